@@ -1,0 +1,15 @@
+"""Fetching an aggregated table that a fit needs in one place."""
+
+from pyspark.sql import DataFrame, Row
+
+
+class SummaryTooLarge(RuntimeError):
+    """An aggregate that should be small has more rows than are safe to hold in one process."""
+
+
+def fetch_summary(summary: DataFrame, max_rows: int) -> list[Row]:
+    """All rows of an aggregate, or :class:`SummaryTooLarge`; never only some of them."""
+    rows = summary.take(max_rows + 1)
+    if len(rows) > max_rows:
+        raise SummaryTooLarge(f"more than {max_rows} rows of {', '.join(summary.columns)}")
+    return rows
