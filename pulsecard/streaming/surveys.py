@@ -1,0 +1,141 @@
+"""What is known about each survey so far, and which ones call for a follow-up."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pulsecard.config import SurveyProgram
+from pulsecard.functions.answers import is_rating, rating, reported_text
+from pulsecard.jobs.deliveries import Delivery, table_by_survey
+from pulsecard.operators.packing import bit_of, word_of
+from pulsecard.operators.segments import segment_of_text
+from pulsecard.operators.tallies import sums
+from pulsecard.plans.scoring import own_ratings
+from pulsecard.sources.scratch import materialize, output_folder
+from pulsecard.sources.warehouse import Source, Warehouse
+from pulsecard.streaming.inbox import Inbox, consume, replay
+
+
+def stream_survey_assembly(
+    spark: SparkSession, source: Source, *, inbox: Inbox | None = None, output: str | None = None
+) -> DataFrame:
+    """Keep one row per survey, with its progress, age segment and current overall rating.
+
+    A survey never closes. Behind its row stand a few fragments of fixed size, one for each run of
+    64 question ids, which absorb later answers in any order.
+    """
+    warehouse = Warehouse.open(spark, source)
+    surveys = table_by_survey(output_folder(spark, output) / "surveys")
+    fragments = table_by_survey(surveys.folder / "fragments")
+    inbox = inbox or replay(warehouse, surveys)
+
+    def update(delivery: Delivery) -> None:
+        arrived = materialize(_merged(_as_fragments(delivery.rows, warehouse.program)), "fragments")
+        touched = fragments.merge(arrived, lambda a, b: _merged(a.unionByName(b)), delivery.name)
+        assembled = _assembled(fragments.read(touched), warehouse.program)
+        surveys.replace_partitions(assembled, touched, delivery.name)
+
+    consume(inbox.stream(spark), surveys, update, poll_seconds=inbox.poll_seconds)
+    return surveys.read()
+
+
+def stream_low_score_alerts(
+    spark: SparkSession,
+    source: Source,
+    *,
+    poor_up_to: int = 2,
+    alert_after: int = 3,
+    inbox: Inbox | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Raise one alert per survey, in the batch in which it has rated enough questions poorly.
+
+    Spark's state holds, for surveys with any poor rating, the first time that each question got
+    one. The alert names the question that reached the threshold by load time, and is revised if
+    an earlier or a further poor rating arrives.
+
+    Args:
+        poor_up_to: The best rating that still counts as poor.
+        alert_after: How many questions must be rated poorly.
+    """
+    warehouse = Warehouse.open(spark, source)
+    alerts = table_by_survey(output_folder(spark, output) / "low_score_alerts")
+    inbox = inbox or replay(warehouse, alerts)
+    first_poor = [
+        F.struct(
+            F.min(F.when(F.col("question_id") == question, F.col("loaded_at"))).alias("alert_at"),
+            F.lit(question).cast("bigint").alias("question_id"),
+        )
+        for question in warehouse.program.rating_questions
+    ]
+    decisive = F.get("poor", alert_after - 1)
+    raised = (
+        own_ratings(inbox.stream(spark), warehouse.program)
+        .where(rating(F.col("value")) <= poor_up_to)
+        .groupBy("survey_id")
+        .agg(F.array(*first_poor).alias("poor"))
+        .withColumn("poor", F.sort_array(F.filter("poor", lambda one: one.alert_at.isNotNull())))
+        .where(F.size("poor") >= alert_after)
+        .select(
+            "survey_id",
+            decisive.alert_at.alias("alert_at"),
+            decisive.question_id.alias("question_id"),
+            F.size("poor").cast("bigint").alias("poor_questions"),
+        )
+    )
+
+    def store(delivery: Delivery) -> None:
+        alerts.merge(delivery.rows, _replace_surveys, delivery.name)
+
+    consume(raised, alerts, store, poll_seconds=inbox.poll_seconds, cache=True)
+    return alerts.read()
+
+
+def _replace_surveys(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    return stored.join(changed, "survey_id", "left_anti").unionByName(changed)
+
+
+def _as_fragments(responses: DataFrame, program: SurveyProgram) -> DataFrame:
+    """Each answer row as a fragment of its own."""
+    question, value = F.col("question_id"), F.col("value")
+    rates_overall = (question == program.overall_question) & is_rating(value)
+    return responses.select(
+        "survey_id",
+        word_of(question).alias("word"),
+        F.when(value.isNotNull(), bit_of(question)).alias("answered"),
+        F.col("loaded_at").alias("first_loaded_at"),
+        F.col("loaded_at").alias("last_loaded_at"),
+        F.lit(1).alias("rows_seen"),
+        F.when(question == program.age_question, reported_text(value)).alias("age_text"),
+        F.when(rates_overall, F.struct("loaded_at", rating(value).alias("rating"))).alias("overall"),
+    )
+
+
+def _shared_facts() -> list[Column]:
+    """The aggregates that combine fragments in the same way, whichever questions they cover."""
+    return [
+        F.min("first_loaded_at").alias("first_loaded_at"),
+        *(F.max(name).alias(name) for name in ("last_loaded_at", "age_text", "overall")),
+        *sums("rows_seen"),
+    ]
+
+
+def _merged(fragments: DataFrame) -> DataFrame:
+    answered = F.bit_or("answered").alias("answered")
+    return fragments.groupBy("survey_id", "word").agg(answered, *_shared_facts())
+
+
+def _assembled(fragments: DataFrame, program: SurveyProgram) -> DataFrame:
+    return (
+        fragments.withColumn("questions_answered", F.bit_count("answered"))
+        .groupBy("survey_id")
+        .agg(*sums("questions_answered"), *_shared_facts())
+        .select(
+            "survey_id",
+            "first_loaded_at",
+            "last_loaded_at",
+            "rows_seen",
+            "questions_answered",
+            segment_of_text(F.col("age_text"), program).alias("age_segment"),
+            F.col("overall.rating").alias("overall_rating"),
+        )
+    )
