@@ -1,6 +1,5 @@
 """The business rules of a survey program, kept apart from the code that applies them."""
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
@@ -128,11 +127,3 @@ class SurveyProgram:
     def standard_questions(self) -> list[int]:
         """The rating questions that count towards means."""
         return sorted(set(self.rating_questions) - set(self.custom_questions))
-
-    @classmethod
-    def from_json(cls, text: str) -> "SurveyProgram":
-        """Build a program from a JSON object that names the attributes to change."""
-        settings = json.loads(text)
-        if "reporting_start" in settings:
-            settings["reporting_start"] = date.fromisoformat(settings["reporting_start"])
-        return cls(**settings)

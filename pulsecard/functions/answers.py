@@ -1,6 +1,6 @@
 """Reading free-text answers as ratings, numbers, scores and age segments."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import add
 
@@ -23,6 +23,13 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def asks(questions: Iterable[int]) -> Column:
+    """Whether a row's ``question_id`` is one of some questions."""
+    # One parsed list, as ``isin`` would make several calls into the JVM for each question.
+    listed = ", ".join(f"{question:d}L" for question in questions)
+    return F.expr(f"question_id IN ({listed})") if listed else F.lit(False)
+
+
 def reported_text(value: Column) -> Column:
     """The answer as reports show it, cut to the width of the dashboard's column."""
     return F.substring(value, 1, ANSWER_WIDTH)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsecard.config import ANSWER_WIDTH
-from pulsecard.functions.answers import is_rating, whole_number
+from pulsecard.functions.answers import asks, is_rating, whole_number
 from pulsecard.operators.calendar import with_day_if_listed
 from pulsecard.operators.joins import broadcast_if_small
 from pulsecard.operators.tallies import respondents, row_count
@@ -49,7 +49,7 @@ def with_status(warehouse: Warehouse) -> DataFrame:
     status = (
         F.when(F.col("is_known").isNull(), "unknown_question")
         .when(F.col("calendar_day").isNull(), "unknown_received_date")
-        .when(~question.isin(*program.questions), "out_of_scope")
+        .when(~asks(program.questions), "out_of_scope")
         .when(value.isNull(), "unanswered")
         .when(F.length(value) > ANSWER_WIDTH, "too_long")
         .when(whole_number(value).isNull(), "not_a_number")

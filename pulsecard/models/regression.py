@@ -7,15 +7,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from pulsecard.functions.answers import points, rating
+from pulsecard.functions.answers import points
 from pulsecard.operators.tallies import row_count
-from pulsecard.plans.scoring import own_service
 from pulsecard.plans.surveys import (
     OLDEST_PLAUSIBLE_AGE,
+    rated_visits,
     rating_column,
     section_means,
     survey_wide_table,
-    visits,
     with_patient,
 )
 from pulsecard.sources.scratch import materialize
@@ -108,21 +107,15 @@ def _least_squares(moments: Row | None, size: int) -> tuple[list[float], list[fl
 
 def _scored_visits(warehouse: Warehouse) -> DataFrame:
     """The visits with an overall rating, a department, and a plausible age and length of stay."""
-    program = warehouse.program
-    scores = (
-        own_service(warehouse["responses"], program)
-        .where(F.col("question_id") == program.overall_question)
-        .groupBy("account_key")
-        .agg(points(F.max(rating(F.col("value")))).alias("score"))
-    )
-    stays = visits(warehouse).where(F.col("stay_minutes") > 0).join(scores, "account_key")
+    stays = rated_visits(warehouse).where(F.col("stay_minutes") > 0).dropna(subset="department_key")
     return (
-        with_patient(stays.dropna(subset=["department_key", "score"]), warehouse["patients"])
+        with_patient(stays, warehouse["patients"])
         .where(F.col("age").between(0, OLDEST_PLAUSIBLE_AGE))
         .withColumns(
             {
                 "log_stay": F.log("stay_minutes"),
                 "is_female": F.col("sex").eqNullSafe("F").cast("int"),
+                "score": points(F.col("rating")),
             }
         )
     )

@@ -3,15 +3,28 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsecard.functions.dates import DateWindow, month_start
+from pulsecard.functions.dates import FISCAL_START_MONTH, DateWindow, month_start
 from pulsecard.operators.joins import broadcast_if_small
 
 _NO_DAYS = DateWindow(date(1970, 1, 2), date(1970, 1, 1))
 
 
+def fiscal_calendar(spark: SparkSession, window: DateWindow) -> DataFrame:
+    """A ``calendar`` table for the days of a window, for a warehouse that keeps none."""
+    day = F.col("day_date")
+    return on_every_day(spark.range(1), window).select(
+        day,
+        (F.year(day) + (F.month(day) >= FISCAL_START_MONTH).cast("int")).alias("fiscal_year"),
+        F.date_format(day, "QQQ").alias("quarter_name"),
+        F.month(day).alias("month_num"),
+        F.date_format(day, "MMM").alias("month_name"),
+        F.year(day).alias("year_num"),
+    )
+
+
 def window_days(calendar: DataFrame, window: DateWindow) -> DataFrame:
     """The calendar's rows for the days of a window."""
     return calendar.where(window.holds("day_date"))

@@ -55,4 +55,5 @@ def unpack(packed: DataFrame, column: str, members: Sequence[int]) -> DataFrame:
 
 
 def _listed(members: Sequence[int]) -> Column:
-    return F.lit(list(members)).cast("array<bigint>")
+    listed = ", ".join(f"{member:d}L" for member in members)
+    return F.expr(f"array({listed})")

@@ -1,4 +1,8 @@
-"""Which candidate goals the answers would receive, from single rows up to a whole year."""
+"""Which candidate goals the answers would receive, from single rows up to a whole year.
+
+An audit that takes a run date covers the fiscal year before that date's, unless given another, as
+far as the dashboard's window shows it.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -7,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsecard.config import PINNED_FISCAL_YEAR, PINNED_RUN_DATE
-from pulsecard.functions.dates import DateWindow
+from pulsecard.functions.dates import DateWindow, day_or_today, fiscal_year_of
 from pulsecard.operators.calendar import span_of
 from pulsecard.operators.goals import with_both_goals
 from pulsecard.operators.joins import broadcast_if_small
@@ -16,8 +20,6 @@ from pulsecard.plans.dashboard.feed import FEED_COLUMNS, dashboard_window, feed_
 from pulsecard.plans.scoring import in_a_domain, scored_answers
 from pulsecard.sources.warehouse import Source, Warehouse
 
-LAST_CLOSED_YEAR = PINNED_FISCAL_YEAR - 1
-
 _CELL = ("fiscal_year", "unit", "age_segment", "domain", "goal_domain")
 _MONTH = ("month_num", "month_name")
 _GOALS = ("goal", "goal_overall")
@@ -27,7 +29,7 @@ def goal_audit_rows(
     spark: SparkSession,
     source: Source,
     *,
-    fiscal_year: int = LAST_CLOSED_YEAR,
+    fiscal_year: int | None = None,
     run_date: date | None = PINNED_RUN_DATE,
     goal_table: str = "goals_staging",
 ) -> DataFrame:
@@ -35,7 +37,7 @@ def goal_audit_rows(
     warehouse = Warehouse.open(spark, source)
     window = dashboard_window(warehouse.program, run_date)
     feed = feed_answers(warehouse, warehouse[goal_table], window)
-    rows = _of_year(feed, warehouse, fiscal_year).dropna(subset="age_segment")
+    rows = _of_year(feed, warehouse, fiscal_year, run_date).dropna(subset="age_segment")
     order = ("event_type", *_CELL, *_MONTH)
     detail = [name for name in FEED_COLUMNS if name not in (*order, *_GOALS)]
     # The survey breaks ties, so that a busy month's rows can be sorted by more than one task.
@@ -46,14 +48,14 @@ def goal_audit_monthly(
     spark: SparkSession,
     source: Source,
     *,
-    fiscal_year: int = LAST_CLOSED_YEAR,
+    fiscal_year: int | None = None,
     run_date: date | None = PINNED_RUN_DATE,
     goal_table: str = "goals_staging",
 ) -> DataFrame:
     """The goals that each age segment and domain received in each month of a fiscal year."""
     warehouse = Warehouse.open(spark, source)
     answers = scored_answers(warehouse, dashboard_window(warehouse.program, run_date))
-    answers = _of_year(answers, warehouse, fiscal_year).withColumn("event_type", F.col("unit"))
+    answers = _of_year(answers, warehouse, fiscal_year, run_date)
     return _goals_received(answers, warehouse[goal_table], ("event_type", *_CELL, *_MONTH))
 
 
@@ -61,14 +63,14 @@ def goal_audit_yearly(
     spark: SparkSession,
     source: Source,
     *,
-    fiscal_year: int = LAST_CLOSED_YEAR,
+    fiscal_year: int | None = None,
     run_date: date | None = PINNED_RUN_DATE,
     goal_table: str = "goals_staging",
 ) -> DataFrame:
     """The goals that each age segment and domain received over a fiscal year."""
     warehouse = Warehouse.open(spark, source)
     answers = scored_answers(warehouse, dashboard_window(warehouse.program, run_date))
-    answers = _of_year(answers, warehouse, fiscal_year).withColumn("event_type", F.col("unit"))
+    answers = _of_year(answers, warehouse, fiscal_year, run_date)
     return _goals_received(answers, warehouse[goal_table], ("event_type", *_CELL))
 
 
@@ -85,12 +87,18 @@ def goal_audit_assigned(
     return _goals_received(answers, warehouse[goal_table], _CELL).dropna("all", subset=_GOALS)
 
 
-def _of_year(answers: DataFrame, warehouse: Warehouse, fiscal_year: int) -> DataFrame:
-    """The answers received in a fiscal year, with the number and name of their month."""
-    in_year, calendar = F.col("fiscal_year") == fiscal_year, warehouse["calendar"]
+def _of_year(
+    answers: DataFrame, warehouse: Warehouse, fiscal_year: int | None, run_date: date | None
+) -> DataFrame:
+    """The answers of the audited year, with ``event_type`` and their month's number and name."""
+    year, calendar = fiscal_year or fiscal_year_of(day_or_today(run_date)) - 1, warehouse["calendar"]
+    in_year = F.col("fiscal_year") == year
     days = calendar.where(in_year).select(F.col("day_date").alias("received_date"), *_MONTH)
-    answers = answers.where(span_of(calendar, in_year).holds("received_date"))
-    return answers.join(broadcast_if_small(days), "received_date")
+    return (
+        answers.where(span_of(calendar, in_year).holds("received_date"))
+        .join(broadcast_if_small(days), "received_date")
+        .withColumn("event_type", F.col("unit"))
+    )
 
 
 def _goals_received(answers: DataFrame, goals: DataFrame, keys: Sequence[str]) -> DataFrame:

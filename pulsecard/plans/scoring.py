@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pulsecard.config import SurveyProgram
 from pulsecard.functions.answers import (
     answered_flag,
+    asks,
     flag,
     is_rating,
     reported_text,
@@ -62,21 +63,20 @@ def own_service(responses: DataFrame, program: SurveyProgram) -> DataFrame:
 
 def own_ratings(responses: DataFrame, program: SurveyProgram) -> DataFrame:
     """The service's rows for its rating questions, whatever they were answered with."""
-    asks_rating = F.col("question_id").isin(program.rating_questions)
-    return own_service(responses, program).where(asks_rating)
+    return own_service(responses, program).where(asks(program.rating_questions))
 
 
 def in_scope(
     responses: DataFrame, program: SurveyProgram, window: DateWindow | None = None
 ) -> DataFrame:
     """The rows for the dashboard's questions, received in ``window`` if one is given."""
-    rows = responses.where(F.col("question_id").isin(*program.questions))
+    rows = responses.where(asks(program.questions))
     return rows.where(window.holds("received_date")) if window else rows
 
 
 def bearing_on_scores(responses: DataFrame, program: SurveyProgram) -> DataFrame:
     """The rows that scoring can have any use for: those in scope and those that state an age."""
-    return responses.where(F.col("question_id").isin(*program.questions, program.age_question))
+    return responses.where(asks([*program.questions, program.age_question]))
 
 
 def reportable(
@@ -168,8 +168,7 @@ def in_a_domain(answers: DataFrame) -> DataFrame:
 
 def standard_ratings(answers: DataFrame, program: SurveyProgram) -> DataFrame:
     """The answers that means are taken over: clean ratings of a domain's standard questions."""
-    standard = F.col("question_id").isin(program.standard_questions)
-    return in_a_domain(answers).where(standard & is_rating(F.col("value")))
+    return in_a_domain(answers).where(asks(program.standard_questions) & is_rating(F.col("value")))
 
 
 def _stored(table: DataFrame, window: DateWindow | None, columns: list[str]) -> DataFrame:
@@ -206,6 +205,6 @@ def _unpack_questions(warehouse: Warehouse, packed: DataFrame) -> DataFrame:
             "unit": F.lit(program.unit),
             "goal_domain": F.col("domain"),
             "value_scaled": F.when(question != program.age_question, F.col("value_scaled")),
-            "custom_question": flag(question.isin(list(program.custom_questions))),
+            "custom_question": flag(asks(program.custom_questions)),
         }
     )

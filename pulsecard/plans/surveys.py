@@ -9,6 +9,7 @@ from pulsecard.config import SurveyProgram
 from pulsecard.functions.answers import (
     age_segment,
     flag,
+    is_rating,
     mean_present,
     rating,
     whole_number,
@@ -112,6 +113,18 @@ def visits(warehouse: Warehouse) -> DataFrame:
     return warehouse["accounts"].withColumn("department_key", home_department(warehouse.program))
 
 
+def rated_visits(warehouse: Warehouse) -> DataFrame:
+    """The visits that were given an overall rating, with the highest one as ``rating``."""
+    program, value = warehouse.program, F.col("value")
+    ratings = (
+        own_service(warehouse["responses"], program)
+        .where((F.col("question_id") == program.overall_question) & is_rating(value))
+        .groupBy("account_key")
+        .agg(F.max(rating(value)).alias("rating"))
+    )
+    return visits(warehouse).join(ratings, "account_key")
+
+
 def with_responded(accounts: DataFrame, responses: DataFrame) -> DataFrame:
     """Add ``responded``: 1 for a visit that any answer refers to, otherwise 0."""
     answered = responses.where(F.col("value").isNotNull()).select("account_key").distinct()

@@ -11,7 +11,7 @@ SETTINGS = {
     # Joins between large tables count on adaptive execution to split their hot partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording a Python call site for every column expression doubles the time to build a plan.
+    # Recording a Python call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -64,7 +64,8 @@ class Warehouse:
         if name in self.overrides:
             return self.overrides[name]
         layout = INPUTS[name]
-        return conform(self.reader(name, layout).select(*layout), layout)
+        stored = self.reader(name, layout)
+        return conform(stored if stored.columns == list(layout) else stored.select(*layout), layout)
 
     def has(self, name: str) -> bool:
         """Whether an input table exists."""
