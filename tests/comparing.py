@@ -14,7 +14,7 @@ _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_n
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table in a folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for name in INPUTS:
         connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
     return connection
@@ -25,6 +25,11 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns), strict=True))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, in its final form once the result has been collected."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def nulls_first(row: tuple) -> list:
     """A sort key that orders rows as Spark does."""
     return [(value is not None, value) for value in row]
@@ -53,11 +58,13 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], tolerance: floa
         assert len(got) == len(wanted) and all(map(agree, got, wanted)), f"{got} is not {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
-    """The result has the columns, types and rows that the SQL gives over a folder's tables."""
+def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> list[tuple]:
+    """Check columns, types and rows against SQL over a folder's tables, and return the rows."""
     with connect(folder) as connection:
         expected = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind).lower(), str(kind).lower()) for kind in expected.types]
         layout = list(zip(expected.columns, types, strict=True))
         assert result.dtypes == layout, f"{result.dtypes} is not {layout}"
-        assert_same_rows(rows_of(result), expected.fetchall())
+        rows = rows_of(result)
+        assert_same_rows(rows, expected.fetchall())
+    return rows
