@@ -31,8 +31,6 @@ def ingest_response_files(
     """
     folder = output_folder(spark, output)
     accepted, rejected = table_by_month(folder / ACCEPTED), PublishedTable(folder / REJECTED)
-    if not accepted.exists():
-        accepted.create(RESPONSES)
 
     def load(delivery: Delivery) -> None:
         is_good = F.col("reason").isNull()

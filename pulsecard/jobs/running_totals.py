@@ -31,7 +31,7 @@ class RunningTotals:
         count: From answer rows to ``keys`` and counts, of which one at least is never 0.
         present: Adds the columns that are stored beside the counts, such as goals.
         basis: A fingerprint of the lookups that ``count`` and ``present`` use. When it changes,
-            the next delivery recounts the whole history.
+            the whole history is recounted.
     """
 
     def __init__(
@@ -48,25 +48,26 @@ class RunningTotals:
 
     def apply(self, delivery: Delivery) -> None:
         """Take a delivery in, unless it has been already."""
+        if self.table.exists() and self.table.version.notes["basis"] != self._basis:
+            self._count_afresh(self._counted_rows())
         if self.table.has_applied(delivery.name):
             return
         labelled = delivery.rows.withColumn("delivery", F.lit(delivery.name))
         self._history.append(labelled, delivery.name)
-        if self.table.version.notes.get("basis") == self._basis:
+        if self.table.exists():
             self._add_difference(delivery)
         else:
-            self._recount(delivery)
+            self._count_afresh(delivery.rows, delivery.name)
 
     def _counted_rows(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The history behind the stored counts, without deliveries that are still to be counted."""
-        pending = [name for name in self._history.version.changes if not self.table.has_applied(name)]
-        rows = self._history.read(partitions if self.table.exists() else ())
-        return rows.where(~F.col("delivery").isin(pending)).drop("delivery")
-
-    def _recount(self, delivery: Delivery) -> None:
-        counts = self._present(self._count(delivery.rows.unionByName(self._counted_rows())))
-        everything = list(self.table.version.parts)
-        self.table.replace_partitions(counts, everything, delivery.name, {"basis": self._basis})
+        pending = set(self._history.version.changes) - set(self.table.version.changes)
+        rows = self._history.read(partitions)
+        return rows.where(~F.col("delivery").isin(sorted(pending))).drop("delivery")
+
+    def _count_afresh(self, rows: DataFrame, change: str | None = None) -> None:
+        counts, everything = self._present(self._count(rows)), list(self.table.version.parts)
+        self.table.replace_partitions(counts, everything, change, {"basis": self._basis})
 
     def _add_difference(self, delivery: Delivery) -> None:
         nearby = self._counted_rows(self._history.partitions_of(delivery.rows))

@@ -27,6 +27,13 @@ def write_options() -> dict[str, str]:
 
 def read_options() -> dict[str, str]:
     """Options for Spark's CSV reader; a header that differs from the declared columns fails."""
-    # Spark turns an empty unquoted field into the null marker, and then every field equal to the
-    # marker into null. The default marker is the empty string, which would take "" with it.
-    return {**_DIALECT, "multiLine": "true", "enforceSchema": "false", "nullValue": uuid4().hex}
+    return {
+        **_DIALECT,
+        "multiLine": "true",
+        "enforceSchema": "false",
+        # Spark turns an empty unquoted field into the null marker, and then every field equal to
+        # the marker into null. The default marker, the empty string, would take "" with it.
+        "nullValue": uuid4().hex,
+        # Left unset this is the NUL character, which is then dropped wherever it meets a quote.
+        "charToEscapeQuoteEscaping": '"',
+    }

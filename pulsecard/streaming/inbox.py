@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pulsecard.jobs.deliveries import Delivery, load_periods
 from pulsecard.sources.published import PublishedTable
-from pulsecard.sources.schemas import RESPONSES, ddl
+from pulsecard.sources.schemas import RESPONSES, ddl, inline_table
 from pulsecard.sources.scratch import scratch_folder
 from pulsecard.sources.warehouse import Warehouse
 
@@ -96,6 +96,8 @@ def consume(
         query.awaitTermination()
     finally:
         query.stop()
+    if not table.exists():
+        apply(Delivery("no files yet", inline_table(stream.sparkSession, [], dict(stream.dtypes))))
 
 
 @contextmanager
