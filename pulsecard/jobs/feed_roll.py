@@ -13,7 +13,12 @@ from pulsecard.jobs.deliveries import table_by_month
 from pulsecard.operators.joins import join_skewed
 from pulsecard.operators.segments import age_answers, deciding_age_text, segment_of_text
 from pulsecard.operators.tallies import FLAGS, row_count, sums
-from pulsecard.plans.dashboard.feed import FEED_LOOKUPS, dashboard_window, feed_answers, with_padding
+from pulsecard.plans.dashboard.feed import (
+    FEED_LOOKUPS,
+    dashboard_window,
+    feed_answers,
+    with_padding,
+)
 from pulsecard.plans.scoring import in_scope, own_service
 from pulsecard.sources.published import PublishedTable
 from pulsecard.sources.scratch import output_folder

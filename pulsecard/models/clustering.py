@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsecard.operators.summaries import fetch_summary
+from pulsecard.operators.sizes import fetch_summary
 from pulsecard.operators.tallies import row_count
 from pulsecard.plans.surveys import section_means, survey_wide_table
 from pulsecard.sources.scratch import materialize

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pulsecard.functions.answers import points
 from pulsecard.operators.joins import broadcast_if_small
-from pulsecard.operators.summaries import fetch_summary
+from pulsecard.operators.sizes import fetch_summary
 from pulsecard.operators.tallies import row_count, sums
 from pulsecard.plans.surveys import rating_column, survey_wide_table
 from pulsecard.sources.schemas import inline_table

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pulsecard.config import PINNED_RUN_DATE
 from pulsecard.functions.dates import DateWindow, day_or_today, first_of_month, fiscal_year_of
-from pulsecard.operators.tallies import FLAGS, tally
-from pulsecard.plans.scoring import in_a_domain, placed_answers
+from pulsecard.operators.tallies import FLAGS
+from pulsecard.plans.scoring import placed_answers
 from pulsecard.sources.warehouse import Source, Warehouse
 
 
@@ -48,7 +48,8 @@ def score_forecast(
         for target in ahead.months()
     ]
     levels = (
-        tally(in_a_domain(answers), [*series, "received_month"])
+        answers.in_a_domain()
+        .tally([*series, "received_month"], *FLAGS)
         .groupBy(*series)
         .agg(
             *(F.sum(weight * F.col(name)).alias(f"past_{name}") for name in FLAGS),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pulsecard.functions.answers import MIDDLE_RATING, RATINGS
 from pulsecard.operators.moments import pairwise_sums
-from pulsecard.operators.summaries import fetch_summary
+from pulsecard.operators.sizes import fetch_summary
 from pulsecard.plans.surveys import rating_column, survey_wide_table
 from pulsecard.sources.scratch import materialize
 from pulsecard.sources.warehouse import Source, Warehouse

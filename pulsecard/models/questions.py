@@ -5,13 +5,13 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsecard.functions.answers import count_present, points, rating, sum_present
+from pulsecard.functions.answers import asks, count_present, is_rating, points, rating, sum_present
 from pulsecard.functions.statistics import co_spread, paired_sums, pearson
 from pulsecard.operators.joins import broadcast_if_small
 from pulsecard.operators.lookups import question_domains
 from pulsecard.operators.moments import pairwise_sums
 from pulsecard.operators.tallies import row_count
-from pulsecard.plans.scoring import own_service, reportable, standard_ratings
+from pulsecard.plans.scoring import own_service, reportable
 from pulsecard.plans.surveys import (
     highest_ratings,
     rating_column,
@@ -85,7 +85,7 @@ def domain_reliability(spark: SparkSession, source: Source) -> DataFrame:
     )
     items = rating_columns(program.standard_questions)
     surveys = (
-        standard_ratings(rows, program)
+        rows.where(asks(program.standard_questions) & is_rating(F.col("value")))
         .withColumn("rating", rating(F.col("value")))
         .groupBy("domain", "survey_id")
         .agg(*highest_ratings(program.standard_questions))

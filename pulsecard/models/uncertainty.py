@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsecard.functions.answers import TOP_RATING
-from pulsecard.operators.tallies import FLAGS, row_count, tally
-from pulsecard.plans.scoring import in_a_domain, placed_answers
+from pulsecard.operators.tallies import FLAGS, row_count
+from pulsecard.plans.scoring import placed_answers
 from pulsecard.plans.surveys import rating_column, survey_wide_table
 from pulsecard.sources.warehouse import Source, Warehouse
 
@@ -55,8 +55,8 @@ def bootstrap_score_intervals(
     kinds of a group meet in one task, and the cost doesn't grow with its surveys.
     """
     keys = ["fiscal_year", "service_line", "domain"]
-    answers = in_a_domain(placed_answers(Warehouse.open(spark, source), segments=False))
-    surveys = tally(answers.where(F.col("answered") == 1), [*keys, "survey_id"])
+    answers = placed_answers(Warehouse.open(spark, source), segments=False).in_a_domain()
+    surveys = answers.where(F.col("answered") == 1).tally([*keys, "survey_id"], *FLAGS)
     kinds = surveys.groupBy(*keys, *FLAGS).agg(row_count("surveys"))
 
     def resample(key: tuple, group: pd.DataFrame) -> pd.DataFrame:

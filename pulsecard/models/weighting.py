@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsecard.operators.joins import broadcast_if_small, join_null_safe
-from pulsecard.operators.summaries import SummaryTooLarge, fetch_summary
+from pulsecard.operators.sizes import SummaryTooLarge, fetch_summary
 from pulsecard.operators.tallies import row_count, sums
 from pulsecard.plans.surveys import visits, with_patient, with_responded
 from pulsecard.sources.schemas import inline_table

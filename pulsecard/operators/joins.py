@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsecard.operators.sizes import estimated_bytes
+
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
 
@@ -13,8 +15,7 @@ def broadcast_if_small(lookup: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) ->
 
     A larger one, or one of unknown size, is left to an ordinary shuffle join.
     """
-    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(lookup) if size <= limit else lookup
+    return F.broadcast(lookup) if estimated_bytes(lookup) <= limit else lookup
 
 
 def join_skewed(

@@ -2,58 +2,101 @@
 
 The rows of a survey differ in little but the question and its answer. Folding the questions into
 a bitmap leaves one row for each answer given, about a seventh as many, before anything crosses the
-network. Setting a bit twice changes nothing, so repeats vanish on the way. Packing and then
-unpacking equals ``distinct()``, and whatever doesn't depend on the question can be done between
-the two, on the short form.
+network. Setting a bit twice changes nothing, so repeats vanish on the way: packing and then
+unpacking equals ``distinct()``.
+
+The expressions here have a term for each question. They are written as SQL text, which Spark
+parses in one call, and hold nothing but integers and column names.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD_BITS = 64
-
-
-def word_of(position: Column) -> Column:
-    """Which 64-bit word of a bitmap holds a position."""
-    return F.shiftright(position, 6)
-
-
-def bit_of(position: Column) -> Column:
-    """A word in which only the given position's bit is set."""
-    offset = position.bitwiseAND(WORD_BITS - 1).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), offset)
-
-
-def pack(rows: DataFrame, column: str, members: Sequence[int]) -> DataFrame:
-    """Group by all other columns and fold ``column``, which must be one of ``members``."""
-    others = [name for name in rows.columns if name != column]
-    position = F.col("_position")
-    return (
-        rows.withColumn("_position", F.array_position(_listed(members), F.col(column)) - 1)
-        .groupBy(*others, word_of(position).alias("_word"))
-        .agg(F.bit_or(bit_of(position)).alias("_bits"))
-    )
-
-
-def member_count() -> Column:
-    """How many rows a packed row stands for."""
-    return F.bit_count("_bits")
-
-
-def unpack(packed: DataFrame, column: str, members: Sequence[int]) -> DataFrame:
-    """Undo :func:`pack`: one row for each member in a row's bitmap."""
-    position = F.col("_position")
-    in_word = word_of(position) == F.col("_word")
-    is_set = F.col("_bits").bitwiseAND(bit_of(position)) != 0
-    return (
-        packed.select("*", F.posexplode(_listed(members)).alias("_position", column))
-        .where(in_word & is_set)
-        .drop("_position", "_word", "_bits")
-    )
-
-
-def _listed(members: Sequence[int]) -> Column:
-    listed = ", ".join(f"{member:d}L" for member in members)
-    return F.expr(f"array({listed})")
+from pulsecard.operators.sizes import largest_input_bytes
+
+# One short of a bigint's bits, which keeps every mask positive.
+WORD_BITS = 63
+
+
+class Bitmap:
+    """A subset of some known integers, held in as many bigint columns as it takes.
+
+    Args:
+        column: The column that is folded into the bitmap and unfolded from it.
+        members: The values that the column can have; any others are lost.
+    """
+
+    def __init__(self, column: str, members: Sequence[int]) -> None:
+        self.column = column
+        self.members = list(members)
+        self._bits: dict[str, dict[int, int]] = {}
+        for position, member in enumerate(self.members):
+            word, offset = divmod(position, WORD_BITS)
+            self._bits.setdefault(f"{column}_bits_{word}", {})[member] = 1 << offset
+        self.words = list(self._bits)
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Replace the column by a bitmap that holds just its value."""
+        words = {}
+        for word, bits in self._bits.items():
+            cases = " ".join(f"WHEN {member:d}L THEN {bit}L" for member, bit in bits.items())
+            words[word] = F.expr(f"CASE {self.column} {cases} ELSE 0L END")
+        return rows.withColumns(words).drop(self.column)
+
+    def merge(self, packed: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+        """One row for each combination of ``keys``, with the union of its rows' bitmaps."""
+        return packed.groupBy(*keys).agg(*(F.bit_or(word).alias(word) for word in self.words), *more)
+
+    def pack(self, rows: DataFrame) -> DataFrame:
+        """One row for each combination of the other columns, with the members that it has."""
+        return self.merge(self.encode(rows), [name for name in rows.columns if name != self.column])
+
+    def unpack(self, packed: DataFrame) -> DataFrame:
+        """One row for each member in a row's bitmap."""
+        slots = ", ".join(
+            f"if({word} & {bit}L = 0, NULL, {member:d}L)"
+            for word, bits in self._bits.items()
+            for member, bit in bits.items()
+        )
+        unfolded = packed.withColumn(self.column, F.expr(f"explode(array({slots}))"))
+        return unfolded.where(F.col(self.column).isNotNull()).drop(*self.words)
+
+    def count_sql(self, members: Iterable[int] | None = None) -> str:
+        """SQL for how many of some members, or of all, a row has; one named twice counts twice."""
+        weights = Counter(self.members if members is None else members)
+        masks = Counter()
+        for word, bits in self._bits.items():
+            for member in bits.keys() & weights.keys():
+                masks[word, weights[member]] |= bits[member]
+        terms = (f"{weight} * bit_count({word} & {mask}L)" for (word, weight), mask in masks.items())
+        return f"({' + '.join(terms) or 0})"
+
+
+def spread_for_unpacking(packed: DataFrame) -> DataFrame:
+    """Keep the cores busy when the input is small.
+
+    Adaptive execution sizes tasks by the bytes shuffled, which for packed rows understates the
+    work to come about tenfold, and so hands a few megabytes of input to a single task. Large
+    inputs fill the cluster anyway and are not shuffled again.
+    """
+    cores = packed.sparkSession.sparkContext.defaultParallelism
+    megabytes = largest_input_bytes(packed) >> 20
+    return packed.repartition(min(megabytes, cores)) if 1 < megabytes < 10 * cores else packed
+
+
+# For questions that aren't known in advance: each block of consecutive ids has its own bitmap.
+BLOCK_BITMAP = Bitmap("slot", range(32))
+
+
+def in_blocks(rows: DataFrame) -> DataFrame:
+    """Split ``question_id`` into ``block`` and the ``slot`` that :data:`BLOCK_BITMAP` folds."""
+    parts = {"block": F.expr("question_id & ~31"), "slot": F.expr("question_id & 31")}
+    return rows.withColumns(parts).drop("question_id")
+
+
+def from_blocks(rows: DataFrame) -> DataFrame:
+    """Undo :func:`in_blocks`."""
+    return rows.withColumn("question_id", F.col("block") + F.col("slot")).drop("block", "slot")

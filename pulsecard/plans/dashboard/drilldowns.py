@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from pulsecard.config import ADULT, PINNED_FISCAL_YEAR, SurveyProgram
 from pulsecard.functions.labels import home_department
+from pulsecard.operators.answer_sets import ROW_COUNT, AnswerSet
 from pulsecard.operators.calendar import span_of
 from pulsecard.operators.joins import broadcast_if_small
-from pulsecard.operators.tallies import row_count, tally
+from pulsecard.operators.tallies import FLAGS
 from pulsecard.plans.scoring import PLACED_COLUMNS, PLACED_TABLE, placed_answers
 from pulsecard.sources.warehouse import Source, Warehouse
 
@@ -29,7 +30,7 @@ DEFAULT_CELL = Cell()
 
 def drilldown_rows(spark: SparkSession, source: Source, *, cell: Cell = DEFAULT_CELL) -> DataFrame:
     """The scored answers behind a cell, of every service and with the unanswered ones."""
-    answers = cell_answers(Warehouse.open(spark, source), cell).select(*PLACED_COLUMNS)
+    answers = cell_answers(Warehouse.open(spark, source), cell).rows().select(*PLACED_COLUMNS)
     # The survey breaks ties, so that a busy month's rows can be sorted by more than one task.
     return answers.orderBy("fiscal_year", "month_num", "month_name", "var_name", "survey_id")
 
@@ -43,7 +44,7 @@ def drilldown_by_question(
         "domain", "age_segment", "var_name", "question_text",
     )
     answers = cell_answers(Warehouse.open(spark, source), cell)
-    return tally(answers, keys, row_count("n")).orderBy(*keys)
+    return answers.tally(keys, *FLAGS, ROW_COUNT).withColumnRenamed(ROW_COUNT, "n").orderBy(*keys)
 
 
 def drilldown_respondents(
@@ -51,10 +52,10 @@ def drilldown_respondents(
 ) -> DataFrame:
     """The surveys behind one calendar month of a cell."""
     answers = cell_answers(Warehouse.open(spark, source), cell, month_num)
-    return answers.select("survey_id").distinct()
+    return answers.rows().select("survey_id").distinct()
 
 
-def cell_answers(warehouse: Warehouse, cell: Cell, month_num: int | None = None) -> DataFrame:
+def cell_answers(warehouse: Warehouse, cell: Cell, month_num: int | None = None) -> AnswerSet:
     """The placed answers of a cell, or of one month of it."""
     in_period = F.col("fiscal_year") == cell.fiscal_year
     if month_num is not None:
@@ -74,6 +75,5 @@ def cell_answers(warehouse: Warehouse, cell: Cell, month_num: int | None = None)
             .join(departments, "department_key", "left_semi")
         )
     window = span_of(warehouse["calendar"], in_period)
-    return placed_answers(warehouse, window, responses=candidates).where(
-        in_period & in_domain & in_department & (F.col("age_segment") == cell.age_segment)
-    )
+    answers = placed_answers(warehouse, window, responses=candidates).of_questions(in_domain)
+    return answers.where(in_period & in_department & (F.col("age_segment") == cell.age_segment))

@@ -44,11 +44,12 @@ def feed_answers(
 ) -> DataFrame:
     """The feed without its padding, for all responses or only the given ones."""
     days = window_days(warehouse["calendar"], window)
-    answers = scored_answers(warehouse, window, responses=responses).withColumns(
-        {"event_type": F.lit(warehouse.program.unit), "event_date": F.col("received_date")}
+    answers = (
+        scored_answers(warehouse, window, responses=responses)
+        .transform(with_day_if_listed, "discharge_date", days, "event_date_discharge")
+        .with_columns(event_type=F.col("unit"), event_date=F.col("received_date"))
     )
-    answers = with_day_if_listed(answers, "discharge_date", days, "event_date_discharge")
-    return with_both_goals(repeat_under_all_ages(answers), goals).select(*FEED_COLUMNS)
+    return with_both_goals(repeat_under_all_ages(answers.rows()), goals).select(*FEED_COLUMNS)
 
 
 def with_padding(answers: DataFrame, warehouse: Warehouse, window: DateWindow) -> DataFrame:

@@ -1,24 +1,21 @@
 """The figures that the dashboard draws from its feed: means, distributions and both time axes."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsecard.config import PINNED_RUN_DATE
-from pulsecard.functions.answers import RATINGS, is_rating, sum_present
+from pulsecard.functions.answers import RATINGS, asks, flag, is_rating, sum_present
 from pulsecard.functions.dates import month_start
+from pulsecard.operators.answer_sets import RESPONDENTS, ROW_COUNT
 from pulsecard.operators.calendar import window_days, with_day_if_listed
 from pulsecard.operators.goals import highest_goals, with_overall_goal
 from pulsecard.operators.segments import with_all_ages
-from pulsecard.operators.tallies import FLAGS, respondents, row_count, sums, tally, with_score
+from pulsecard.operators.tallies import FLAGS, row_count, sums, with_score
 from pulsecard.plans.dashboard.feed import dashboard_window
-from pulsecard.plans.scoring import (
-    distinct_values,
-    in_a_domain,
-    scored_answers,
-    standard_ratings,
-)
+from pulsecard.plans.scoring import distinct_answers, own_ratings, reportable, scored_answers
 from pulsecard.sources.warehouse import Source, Warehouse
 
 
@@ -31,9 +28,7 @@ def domain_mean_scores(spark: SparkSession, source: Source) -> DataFrame:
     warehouse = Warehouse.open(spark, source)
     keys = ["received_month", "age_segment", "domain"]
     totals = (
-        standard_ratings(scored_answers(warehouse), warehouse.program)
-        .groupBy(*keys, "survey_id")
-        .agg(row_count("ratings"), F.avg("value_scaled").alias("points"))
+        _survey_means(warehouse, keys)
         .groupBy(*keys)
         .agg(row_count("respondents"), *sums("ratings", "points"))
     )
@@ -49,9 +44,7 @@ def overall_mean_vs_goal(spark: SparkSession, source: Source) -> DataFrame:
     warehouse = Warehouse.open(spark, source)
     keys = ["fiscal_year", "received_month", "age_segment"]
     totals = (
-        standard_ratings(scored_answers(warehouse), warehouse.program)
-        .groupBy(*keys, "survey_id", "domain")
-        .agg(F.avg("value_scaled").alias("points"))
+        _survey_means(warehouse, [*keys, "domain"])
         .groupBy(*keys, "survey_id")
         .agg(F.avg("points").alias("points"))
         .groupBy(*keys)
@@ -69,37 +62,48 @@ def scores_by_date_basis(
     warehouse = Warehouse.open(spark, source)
     window = dashboard_window(warehouse.program, run_date)
     days = window_days(warehouse["calendar"], window)
-    answers = in_a_domain(scored_answers(warehouse, window))
-    answers = with_day_if_listed(answers, "discharge_date", days, "discharge_day")
-    surveys = tally(
-        answers, ["received_month", "discharge_day", "age_segment", "domain", "survey_id"]
-    )
-    on_both_axes = surveys.unpivot(
-        ["age_segment", "domain", "survey_id", *FLAGS],
-        [F.col("received_month").alias("received"), month_start("discharge_day").alias("discharged")],
-        "date_basis",
-        "month_start",
-    ).dropna(subset="month_start")
+    by_receipt = F.col("date_basis") == "received"
+    day = F.when(by_receipt, F.col("received_date")).otherwise(F.col("discharge_day"))
     keys = ["date_basis", "month_start", "age_segment", "domain"]
-    counts = with_all_ages(tally(on_both_axes, keys, respondents()), keys)
-    return with_score(counts.select(*keys, "respondents", *FLAGS))
+    counts = (
+        scored_answers(warehouse, window)
+        .in_a_domain()
+        .transform(with_day_if_listed, "discharge_date", days, "discharge_day")
+        .with_columns(date_basis=F.explode(F.lit(["received", "discharged"])))
+        .where(day.isNotNull())
+        .with_columns(month_start=month_start(day))
+        .tally(keys, RESPONDENTS, *FLAGS)
+    )
+    return with_score(with_all_ages(counts, keys))
 
 
 def answer_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """How each question's answers spread over the five-point scale, per year and segment."""
     warehouse = Warehouse.open(spark, source)
     keys, value = ["fiscal_year", "age_segment", "question_id"], F.col("value")
-    counts = (
-        distinct_values(warehouse, ["fiscal_year"])
-        .groupBy(*keys)
-        .agg(
-            *(F.count_if(value == str(step)).alias(f"rated_{step}") for step in RATINGS),
-            F.count_if(value.isNull()).alias("unanswered"),
-            F.count_if(~is_rating(value)).alias("other_values"),
-        )
-    )
+    kinds = {
+        **{f"rated_{step}": flag(value == str(step)) for step in RATINGS},
+        "unanswered": flag(value.isNull()),
+        "other_values": flag(~is_rating(value)),
+    }
+    rows = reportable(warehouse, own_ratings(warehouse["responses"], warehouse.program))
+    answers = distinct_answers(warehouse, rows, ["fiscal_year"])
+    counts = answers.with_columns(**kinds).tally(keys, *kinds)
     steps = [F.col(f"rated_{step}") for step in RATINGS]
     rated = sum_present(steps)
     halfway = [F.when(2 * sum_present(steps[:step]) >= rated, step) for step in RATINGS]
     median = F.when(rated > 0, F.coalesce(*halfway))
     return with_all_ages(counts, keys).withColumn("median_rating", median)
+
+
+def _survey_means(warehouse: Warehouse, keys: Sequence[str]) -> DataFrame:
+    """The number of each survey's clean, standard ``ratings`` by ``keys``, and their mean ``points``."""
+    return (
+        scored_answers(warehouse)
+        .in_a_domain()
+        .of_questions(asks(warehouse.program.standard_questions))
+        .where(is_rating(F.col("value")))
+        .tally([*keys, "survey_id"], "value_scaled", ROW_COUNT)
+        .withColumnRenamed(ROW_COUNT, "ratings")
+        .withColumn("points", F.col("value_scaled") / F.col("ratings"))
+    )

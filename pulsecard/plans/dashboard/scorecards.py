@@ -10,12 +10,14 @@ from pulsecard.config import PINNED_FISCAL_YEARS, PINNED_RUN_DATE
 from pulsecard.functions.answers import answered_flag, top_box_flag
 from pulsecard.functions.dates import day_or_today, fiscal_year_of, recent_fiscal_years
 from pulsecard.functions.labels import look_up
+from pulsecard.operators.answer_sets import RESPONDENTS, ROW_COUNT, AnswerSet
 from pulsecard.operators.calendar import span_of, window_days, with_received_day
 from pulsecard.operators.joins import broadcast_if_small
 from pulsecard.operators.lookups import question_domains
-from pulsecard.operators.tallies import FLAGS, respondents, row_count, sums, tally, with_score
+from pulsecard.operators.packing import BLOCK_BITMAP, from_blocks, in_blocks
+from pulsecard.operators.tallies import FLAGS, tally, with_score
 from pulsecard.plans.dashboard.feed import dashboard_window
-from pulsecard.plans.scoring import in_a_domain, placed_answers, scored_answers
+from pulsecard.plans.scoring import placed_answers, scored_answers
 from pulsecard.sources.warehouse import Source, Warehouse
 
 # Domains that surveys append to the core questionnaire.
@@ -39,7 +41,7 @@ def domain_month_counts(
     """Top-box, answer and row counts by month, age segment and domain, over all departments."""
     keys = ("fiscal_year", "month_num", "month_name", "age_segment", "goal_domain")
     answers = _answers_of_years(Warehouse.open(spark, source), fiscal_years)
-    return tally(answers, keys, row_count("n")).orderBy(*keys)
+    return answers.tally(keys, *FLAGS, ROW_COUNT).withColumnRenamed(ROW_COUNT, "n").orderBy(*keys)
 
 
 def domain_scorecard(
@@ -74,9 +76,9 @@ def domain_scorecard(
         "fiscal_year", "age_segment", F.col("domain").alias("goal_domain"), "goal"
     )
     years = fiscal_years or recent_fiscal_years(day_or_today(run_date))
-    counts = tally(_answers_of_years(warehouse, years), keys, row_count("n"))
+    counts = _answers_of_years(warehouse, years).tally(keys, *FLAGS, ROW_COUNT)
     return (
-        with_score(counts)
+        with_score(counts.withColumnRenamed(ROW_COUNT, "n"))
         .join(broadcast_if_small(days), "fiscal_year", "left_semi")
         .join(broadcast_if_small(goals), ["fiscal_year", "age_segment", "goal_domain"], "left")
         .select(F.col("unit").alias("event_type"), *keys, *FLAGS, "score", "n", "goal")
@@ -91,8 +93,8 @@ def scores_excluding_domains(
     warehouse = Warehouse.open(spark, source)
     reported = F.col("fiscal_year") >= fiscal_year_of(warehouse.program.reporting_start)
     answers = placed_answers(warehouse, span_of(warehouse["calendar"], reported), segments=False)
-    core = in_a_domain(answers).where(reported & ~F.col("goal_domain").isin(list(excluded)))
-    return with_score(tally(core, ["year_num", "month_num", "department_key"], respondents()))
+    core = answers.where(reported).in_a_domain().of_questions(~F.col("domain").isin(list(excluded)))
+    return with_score(core.tally(["year_num", "month_num", "department_key"], *FLAGS, RESPONDENTS))
 
 
 def domain_override_scores(
@@ -109,12 +111,10 @@ def domain_override_scores(
         .distinct()
     )
     keys, value = ["fiscal_year", "service_code"], F.col("value")
-    answers = (
-        with_received_day(warehouse["responses"], warehouse["calendar"])
-        .select(*keys, "survey_id", "question_id", "value")
-        .distinct()
-        .withColumns({"top_box": top_box_flag(value), "answered": answered_flag(value)})
-    )
+    dated = with_received_day(warehouse["responses"], warehouse["calendar"])
+    packed = BLOCK_BITMAP.pack(in_blocks(dated.select(*keys, "survey_id", "question_id", value)))
+    flagged = packed.withColumns({"top_box": top_box_flag(value), "answered": answered_flag(value)})
+    answers = from_blocks(BLOCK_BITMAP.unpack(flagged))
     by_question = tally(answers, [*keys, "question_id"]).join(domains, "question_id")
     return with_score(tally(by_question, [*keys, "goal_domain"]))
 
@@ -124,23 +124,18 @@ def service_line_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
     Respondents are recounted at each level, as one survey can stand under two departments.
     """
-    answers = in_a_domain(placed_answers(Warehouse.open(spark, source), segments=False))
-    whole = ["fiscal_year", "domain"]
-    line = [*whole, "service_line"]
-    department = [*line, "department_key"]
-    level = (
-        F.when(F.grouping("service_line") == 1, "total")
-        .when(F.grouping("department_key") == 1, "service_line")
-        .otherwise("department")
-    )
-    levels = (
-        tally(answers, [*department, "survey_id"])
-        .groupingSets([department, line, whole], *department)
-        .agg(level.alias("rollup_level"), respondents(), *sums(*FLAGS))
-    )
-    return with_score(levels).select(
-        *whole, "rollup_level", "service_line", "department_key", "respondents", *FLAGS, "score"
+    level = F.col("rollup_level")
+    at_every_level = (
+        placed_answers(Warehouse.open(spark, source), segments=False)
+        .in_a_domain()
+        .with_columns(rollup_level=F.explode(F.lit(["department", "service_line", "total"])))
+        .with_columns(
+            service_line=F.when(level != "total", F.col("service_line")),
+            department_key=F.when(level == "department", F.col("department_key")),
+        )
     )
+    keys = ["fiscal_year", "domain", "rollup_level", "service_line", "department_key"]
+    return with_score(at_every_level.tally(keys, RESPONDENTS, *FLAGS))
 
 
 def physician_scorecard(
@@ -150,24 +145,19 @@ def physician_scorecard(
 
     Physicians with too few respondents for a fair comparison are listed without a rank.
     """
-    answers = scored_answers(Warehouse.open(spark, source), segments=False).where(
-        (F.col("domain") == domain) & F.col("physician_name").isNotNull()
-    )
     division = ["fiscal_year", "physician_dept", "physician_division"]
-    scores = with_score(tally(answers, [*division, "physician_name"], respondents()))
-    ranked_score = F.when(F.col("respondents") >= min_respondents, F.col("score"))
-    rank = F.rank().over(Window.partitionBy(*division).orderBy(ranked_score.desc_nulls_last()))
-    return scores.select(
-        *division,
-        "physician_name",
-        "respondents",
-        *FLAGS,
-        "score",
-        F.when(ranked_score.isNotNull(), rank).alias("division_rank"),
+    counts = (
+        scored_answers(Warehouse.open(spark, source), segments=False)
+        .of_questions(F.col("domain") == domain)
+        .where(F.col("physician_name").isNotNull())
+        .tally([*division, "physician_name"], RESPONDENTS, *FLAGS)
     )
+    ranked_score = F.when(F.col(RESPONDENTS) >= min_respondents, F.col("score"))
+    rank = F.rank().over(Window.partitionBy(*division).orderBy(ranked_score.desc_nulls_last()))
+    return with_score(counts).withColumn("division_rank", F.when(ranked_score.isNotNull(), rank))
 
 
-def _answers_of_years(warehouse: Warehouse, fiscal_years: Sequence[int]) -> DataFrame:
+def _answers_of_years(warehouse: Warehouse, fiscal_years: Sequence[int]) -> AnswerSet:
     in_years = F.col("fiscal_year").isin(*fiscal_years)
     answers = placed_answers(warehouse, span_of(warehouse["calendar"], in_years))
-    return in_a_domain(answers).where(in_years)
+    return answers.in_a_domain().where(in_years)

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from pulsecard.config import PINNED_FISCAL_YEAR, PINNED_RUN_DATE
 from pulsecard.functions.dates import DateWindow, day_or_today, fiscal_year_of
+from pulsecard.operators.answer_sets import AnswerSet
 from pulsecard.operators.calendar import span_of
 from pulsecard.operators.goals import with_both_goals
 from pulsecard.operators.joins import broadcast_if_small
 from pulsecard.operators.segments import repeat_under_all_ages
 from pulsecard.plans.dashboard.feed import FEED_COLUMNS, dashboard_window, feed_answers
-from pulsecard.plans.scoring import in_a_domain, scored_answers
+from pulsecard.plans.scoring import scored_answers
 from pulsecard.sources.warehouse import Source, Warehouse
 
 _CELL = ("fiscal_year", "unit", "age_segment", "domain", "goal_domain")
@@ -55,7 +56,7 @@ def goal_audit_monthly(
     """The goals that each age segment and domain received in each month of a fiscal year."""
     warehouse = Warehouse.open(spark, source)
     answers = scored_answers(warehouse, dashboard_window(warehouse.program, run_date))
-    answers = _of_year(answers, warehouse, fiscal_year, run_date)
+    answers = answers.transform(_of_year, warehouse, fiscal_year, run_date)
     return _goals_received(answers, warehouse[goal_table], ("event_type", *_CELL, *_MONTH))
 
 
@@ -70,7 +71,7 @@ def goal_audit_yearly(
     """The goals that each age segment and domain received over a fiscal year."""
     warehouse = Warehouse.open(spark, source)
     answers = scored_answers(warehouse, dashboard_window(warehouse.program, run_date))
-    answers = _of_year(answers, warehouse, fiscal_year, run_date)
+    answers = answers.transform(_of_year, warehouse, fiscal_year, run_date)
     return _goals_received(answers, warehouse[goal_table], ("event_type", *_CELL))
 
 
@@ -83,7 +84,7 @@ def goal_audit_assigned(
 ) -> DataFrame:
     """The segments and domains with answers in a fiscal year that received some goal."""
     warehouse = Warehouse.open(spark, source)
-    answers = in_a_domain(scored_answers(warehouse, DateWindow.fiscal_year(fiscal_year)))
+    answers = scored_answers(warehouse, DateWindow.fiscal_year(fiscal_year)).in_a_domain()
     return _goals_received(answers, warehouse[goal_table], _CELL).dropna("all", subset=_GOALS)
 
 
@@ -96,12 +97,13 @@ def _of_year(
     days = calendar.where(in_year).select(F.col("day_date").alias("received_date"), *_MONTH)
     return (
         answers.where(span_of(calendar, in_year).holds("received_date"))
+        .drop(*_MONTH)
         .join(broadcast_if_small(days), "received_date")
         .withColumn("event_type", F.col("unit"))
     )
 
 
-def _goals_received(answers: DataFrame, goals: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _goals_received(answers: AnswerSet, goals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Look goals up once for each combination of ``keys``, rather than once for each answer."""
-    cells = repeat_under_all_ages(answers.select(*keys).distinct())
+    cells = repeat_under_all_ages(answers.tally(keys))
     return with_both_goals(cells.dropna(subset="age_segment").distinct(), goals).orderBy(*keys)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from pulsecard.config import ALL_AGES
 from pulsecard.operators.goals import with_verdict
 from pulsecard.operators.segments import with_all_ages
-from pulsecard.operators.tallies import FLAGS, sums, tally, tally_appearances
-from pulsecard.plans.scoring import in_a_domain, placed_answers
+from pulsecard.operators.tallies import FLAGS, sums
+from pulsecard.plans.scoring import placed_answers
 from pulsecard.sources.warehouse import Source, Warehouse
 
 
@@ -15,7 +15,7 @@ def goal_attainment_year_to_date(spark: SparkSession, source: Source) -> DataFra
     """Each department's score for the fiscal year so far against its goal, at each month's end."""
     warehouse = Warehouse.open(spark, source)
     keys = ["fiscal_year", "department_key", "age_segment", "domain"]
-    appearances = tally_appearances(in_a_domain(placed_answers(warehouse)), keys, "received_month")
+    appearances = placed_answers(warehouse).in_a_domain().tally_appearances(keys, "received_month")
     newcomers = F.when(F.col("last_seen").isNull(), F.col("respondents")).alias("respondents")
     months = with_all_ages(
         appearances.select(*keys, "received_month", newcomers, *FLAGS), [*keys, "received_month"]
@@ -32,8 +32,8 @@ def below_goal_streaks(spark: SparkSession, source: Source, *, min_months: int =
     """
     warehouse = Warehouse.open(spark, source)
     series = ["department_key", "domain"]
-    answers = placed_answers(warehouse, segments=False).dropna(subset=series)
-    months = tally(answers, [*series, "fiscal_year", "received_month"])
+    answers = placed_answers(warehouse, segments=False).in_a_domain()
+    months = answers.tally([*series, "fiscal_year", "received_month"], *FLAGS).dropna()
     months = with_verdict(months.withColumn("age_segment", F.lit(ALL_AGES)), warehouse["goals"])
     # Stepping each missed month back by its rank lands all months of one run on the same date.
     rank = F.row_number().over(Window.partitionBy(*series).orderBy("received_month"))

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsecard.config import PINNED_FISCAL_YEAR
+from pulsecard.operators.answer_sets import RESPONDENTS
 from pulsecard.operators.calendar import span_of
 from pulsecard.operators.goals import GOAL_KEY, highest_goals, with_goal
 from pulsecard.operators.segments import with_all_ages
-from pulsecard.operators.tallies import respondents, tally, with_score
-from pulsecard.plans.scoring import in_a_domain, placed_answers
+from pulsecard.operators.tallies import FLAGS, tally, with_score
+from pulsecard.plans.scoring import placed_answers
 from pulsecard.sources.warehouse import Source, Warehouse
 
 
@@ -23,7 +24,7 @@ def department_percentile_ranks(
     answers = placed_answers(Warehouse.open(spark, source), segments=False)
     peers = ["fiscal_year", "domain"]
     keys = [*peers, "department_key"]
-    scores = with_score(tally(answers.dropna(subset=keys), keys, respondents()))
+    scores = with_score(answers.in_a_domain().tally(keys, *FLAGS, RESPONDENTS).dropna())
     ranked_score = F.when(F.col("respondents") >= min_respondents, F.col("score"))
     ascending = Window.partitionBy(*peers).orderBy(ranked_score)
     ranked, up_to_own, tied = (
@@ -57,9 +58,10 @@ def goal_proposals(
     The proposal closes half of the gap to it, and never asks for less than this year's score.
     """
     warehouse, in_year = Warehouse.open(spark, source), F.col("fiscal_year") == fiscal_year
-    answers = in_a_domain(placed_answers(warehouse, span_of(warehouse["calendar"], in_year)))
+    answers = placed_answers(warehouse, span_of(warehouse["calendar"], in_year)).where(in_year)
     keys = [*GOAL_KEY, "department_key"]
-    departments = with_score(with_all_ages(tally(answers.where(in_year), keys, respondents()), keys))
+    counts = answers.in_a_domain().tally(keys, *FLAGS, RESPONDENTS)
+    departments = with_score(with_all_ages(counts, keys))
     is_peer = F.col("department_key").isNotNull() & (F.col("respondents") >= min_respondents)
     cells = tally(
         departments.dropna(subset="age_segment").withColumn("peer", F.when(is_peer, F.col("score"))),

@@ -64,8 +64,7 @@ def compare_vocabularies(
     answers = scored_answers(warehouse, DateWindow.since(since))
     is_domain = F.col("list_name") == "response_domains"
     in_answers = (
-        answers.select("domain", "age_segment")
-        .distinct()
+        answers.tally(["domain", "age_segment"])
         .withColumn("list_name", F.explode(F.lit(["response_domains", "response_segments"])))
         .where(~is_domain | F.col("domain").isNotNull())
         .select(

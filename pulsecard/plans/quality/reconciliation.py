@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from pulsecard.config import ADULT, CHILD, PINNED_RUN_DATE
 from pulsecard.functions.dates import month_start
+from pulsecard.operators.answer_sets import RESPONDENTS
 from pulsecard.operators.calendar import with_day_if_listed
 from pulsecard.operators.joins import broadcast_if_small, join_skewed
 from pulsecard.operators.segments import survey_segments
-from pulsecard.operators.tallies import FLAGS, respondents, row_count, tally, with_score
+from pulsecard.operators.tallies import FLAGS, row_count, with_score
 from pulsecard.plans.dashboard.summaries import summary_window
-from pulsecard.plans.scoring import in_a_domain, in_scope, placed_answers, scored_answers
+from pulsecard.plans.scoring import in_scope, placed_answers, scored_answers
 from pulsecard.sources.warehouse import Source, Warehouse
 
 _MONTH_AND_DOMAIN = ["received_month", "domain"]
@@ -56,9 +57,9 @@ def feed_summary_reconciliation(
     """
     warehouse = Warehouse.open(spark, source)
     window = summary_window(warehouse.program, run_date=run_date)
-    measures = (*FLAGS, "respondents")
+    measures = (*FLAGS, RESPONDENTS)
     feed, summary = (
-        tally(in_a_domain(build(warehouse, window, segments=False)), _MONTH_AND_DOMAIN, respondents())
+        build(warehouse, window, segments=False).in_a_domain().tally(_MONTH_AND_DOMAIN, *measures)
         for build in (scored_answers, placed_answers)
     )
     both = _side_by_side(feed=feed, summary=summary).fillna(0)
@@ -75,7 +76,7 @@ def score_restatement(spark: SparkSession, source: Source, *, closing_day: int =
     close = F.date_add(F.last_day("received_date"), closing_day).cast("timestamp_ntz")
     on_time = warehouse["responses"].where(F.col("loaded_at") < close)
     first, final = (
-        with_score(tally(in_a_domain(answers), _MONTH_AND_DOMAIN))
+        with_score(answers.in_a_domain().tally(_MONTH_AND_DOMAIN, *FLAGS))
         for answers in (
             scored_answers(warehouse, responses=on_time, segments=False),
             scored_answers(warehouse, segments=False),

@@ -2,8 +2,8 @@
 
 There are two forms. :func:`scored_answers` covers the program's own service and feeds the
 dashboard. :func:`placed_answers` covers every service, tells departments apart, and feeds the
-summaries. In both, a row is a distinct combination of everything that reports can see: a repeated
-delivery counts once, while two different answers to one question both stay.
+summaries. In both, an answer is a distinct combination of everything that reports can see: a
+repeated delivery counts once, while two different answers to one question both stay.
 """
 
 from collections.abc import Sequence
@@ -16,17 +16,17 @@ from pulsecard.functions.answers import (
     answered_flag,
     asks,
     flag,
-    is_rating,
     reported_text,
     scaled_value,
     top_box_flag,
 )
 from pulsecard.functions.dates import DateWindow, month_start
 from pulsecard.functions.labels import home_department
+from pulsecard.operators.answer_sets import AnswerSet, PackedAnswerSet
 from pulsecard.operators.calendar import with_received_day
 from pulsecard.operators.joins import broadcast_if_small, join_skewed
 from pulsecard.operators.lookups import merge_namesakes, with_physician, with_place, with_question
-from pulsecard.operators.packing import pack, unpack
+from pulsecard.operators.packing import Bitmap
 from pulsecard.operators.segments import survey_segments
 from pulsecard.sources.warehouse import Warehouse
 
@@ -50,10 +50,8 @@ PLACED_COLUMNS = (
     "quarter_name", "month_num", "month_name", "year_num",
 )
 
-# The columns of ``responses`` that show in a scored answer, the answer's text aside.
-_VISIBLE = (
-    "survey_id", "question_id", "account_key", "received_date", "discharge_date", "physician_key",
-)
+# Beside its survey, question and value, the columns that tell one scored answer from another.
+_DETAILS = ("account_key", "received_date", "discharge_date", "physician_key")
 
 
 def own_service(responses: DataFrame, program: SurveyProgram) -> DataFrame:
@@ -99,8 +97,8 @@ def scored_answers(
     *,
     responses: DataFrame | None = None,
     segments: bool = True,
-) -> DataFrame:
-    """The service's distinct answers, as :data:`SCORED_COLUMNS` and ``received_month``.
+) -> AnswerSet:
+    """The service's distinct answers, with :data:`SCORED_COLUMNS` and ``received_month``.
 
     A stored copy is used if the warehouse was given one under :data:`SCORED_TABLE`.
 
@@ -108,15 +106,13 @@ def scored_answers(
         window: Keep only the answers received in it.
         responses: Score only these rows. Ages always come from all of the warehouse's responses,
             because a survey's age may be filed under another date or service.
-        segments: Whether to add ``age_segment``, which costs a second scan and a join.
+        segments: Whether ``age_segment`` is needed, which costs a second scan and a join.
     """
-    columns = [name for name in SCORED_COLUMNS if segments or name != "age_segment"]
     if responses is None and SCORED_TABLE in warehouse.overrides:
-        return _stored(warehouse[SCORED_TABLE], window, columns)
+        return _stored(warehouse[SCORED_TABLE], window)
     program = warehouse.program
     rows = in_scope(warehouse["responses"] if responses is None else responses, program, window)
-    packed = _score_packed(warehouse, own_service(rows, program), _VISIBLE, segments)
-    return _unpack_questions(warehouse, packed).select(*columns, "received_month")
+    return _scored(warehouse, own_service(rows, program), _DETAILS, segments)
 
 
 def placed_answers(
@@ -125,86 +121,60 @@ def placed_answers(
     *,
     responses: DataFrame | None = None,
     segments: bool = True,
-) -> DataFrame:
-    """Every service's distinct answers, as :data:`PLACED_COLUMNS` and ``received_month``.
+) -> AnswerSet:
+    """Every service's distinct answers, with :data:`PLACED_COLUMNS` and ``received_month``.
 
     A stored copy is used if the warehouse was given one under :data:`PLACED_TABLE`. The
     arguments are those of :func:`scored_answers`.
     """
-    columns = [name for name in PLACED_COLUMNS if segments or name != "age_segment"]
     if responses is None and PLACED_TABLE in warehouse.overrides:
-        return _stored(warehouse[PLACED_TABLE], window, columns)
+        return _stored(warehouse[PLACED_TABLE], window)
     program = warehouse.program
     rows = in_scope(warehouse["responses"] if responses is None else responses, program, window)
     rows = rows.withColumn("department_key", home_department(program))
-    packed = _score_packed(warehouse, rows, (*_VISIBLE, "department_key"), segments)
-    packed = with_place(packed, warehouse["departments"], warehouse["locations"], program.unit)
-    answers = _unpack_questions(warehouse, packed).withColumns(
-        {"survey_service_line": F.col("service_line"), "survey_unit": F.col("unit")}
+    return (
+        _scored(warehouse, rows, (*_DETAILS, "department_key"), segments)
+        .transform(with_place, warehouse["departments"], warehouse["locations"], program.unit)
+        .with_columns(survey_service_line=F.col("service_line"), survey_unit=F.col("unit"))
     )
-    return answers.select(*columns, "received_month")
-
-
-def distinct_values(warehouse: Warehouse, keys: Sequence[str]) -> DataFrame:
-    """Each different value that a survey of the service gave a rating question, within ``keys``.
-
-    Unlike scored answers, these are not multiplied by a question's labels, or by deliveries that
-    differ in other columns. The columns are ``keys``, ``survey_id``, ``value``, ``age_segment``
-    and ``question_id``.
-    """
-    program, responses = warehouse.program, warehouse["responses"]
-    rows = reportable(warehouse, own_ratings(responses, program)).select(
-        *keys, "survey_id", "question_id", reported_text(F.col("value")).alias("value")
-    )
-    packed = pack(rows, "question_id", program.rating_questions)
-    packed = join_skewed(packed, survey_segments(responses, program), "survey_id", "left")
-    return unpack(packed, "question_id", program.rating_questions)
-
 
-def in_a_domain(answers: DataFrame) -> DataFrame:
-    """The scored answers whose question belongs to a domain, which the age question does not."""
-    return answers.where(F.col("domain").isNotNull())
 
-
-def standard_ratings(answers: DataFrame, program: SurveyProgram) -> DataFrame:
-    """The answers that means are taken over: clean ratings of a domain's standard questions."""
-    return in_a_domain(answers).where(asks(program.standard_questions) & is_rating(F.col("value")))
-
-
-def _stored(table: DataFrame, window: DateWindow | None, columns: list[str]) -> DataFrame:
-    rows = table.where(window.holds("received_date")) if window else table
-    return rows.select(*columns, month_start("received_date").alias("received_month"))
-
-
-def _score_packed(
-    warehouse: Warehouse, rows: DataFrame, visible: tuple[str, ...], segments: bool
-) -> DataFrame:
-    """Remove repeats, then add all that doesn't depend on the question while the rows are few."""
-    program, physicians = warehouse.program, warehouse["physicians"]
-    value = F.col("value")
-    rows = merge_namesakes(rows.select(*visible, reported_text(value).alias("value")), physicians)
-    packed = pack(rows, "question_id", program.questions)
+def distinct_answers(
+    warehouse: Warehouse, rows: DataFrame, details: Sequence[str], segments: bool = True
+) -> AnswerSet:
+    """The distinct combinations of survey, question, value and ``details`` among rows in scope."""
+    bitmap = Bitmap("question_id", warehouse.program.questions)
+    value = reported_text(F.col("value")).alias("value")
+    packed = bitmap.pack(rows.select("survey_id", "question_id", value, *details))
     if segments:
-        ages = survey_segments(warehouse["responses"], program)
+        ages = survey_segments(warehouse["responses"], warehouse.program)
         packed = join_skewed(packed, ages, "survey_id", "left")
-    packed = with_physician(with_received_day(packed, warehouse["calendar"]), physicians)
-    return packed.withColumns(
-        {
-            "answered": answered_flag(value),
-            "top_box": top_box_flag(value),
-            "value_scaled": scaled_value(value),
-        }
+    return PackedAnswerSet(packed, bitmap)
+
+
+def _scored(
+    warehouse: Warehouse, rows: DataFrame, details: Sequence[str], segments: bool
+) -> AnswerSet:
+    program, physicians, value = warehouse.program, warehouse["physicians"], F.col("value")
+    questions, attributes = warehouse["questions"], warehouse["question_attrs"]
+    derived = {"goal_domain": F.col("domain"), "custom_question": flag(asks(program.custom_questions))}
+    # An age of 5 is not scaled as a rating of 5 is, so the two must not be packed together.
+    rows = rows.withColumn("is_age", F.col("question_id") == program.age_question)
+    return (
+        distinct_answers(warehouse, merge_namesakes(rows, physicians), (*details, "is_age"), segments)
+        .transform_questions(lambda asked: with_question(asked, questions, attributes))
+        .transform_questions(lambda asked: asked.withColumns(derived))
+        .transform(with_received_day, warehouse["calendar"])
+        .transform(with_physician, physicians)
+        .with_columns(
+            unit=F.lit(program.unit),
+            answered=answered_flag(value),
+            top_box=top_box_flag(value),
+            value_scaled=F.when(~F.col("is_age"), scaled_value(value)),
+        )
     )
 
 
-def _unpack_questions(warehouse: Warehouse, packed: DataFrame) -> DataFrame:
-    program, question = warehouse.program, F.col("question_id")
-    answers = unpack(packed, "question_id", program.questions)
-    return with_question(answers, warehouse["questions"], warehouse["question_attrs"]).withColumns(
-        {
-            "unit": F.lit(program.unit),
-            "goal_domain": F.col("domain"),
-            "value_scaled": F.when(question != program.age_question, F.col("value_scaled")),
-            "custom_question": flag(asks(program.custom_questions)),
-        }
-    )
+def _stored(table: DataFrame, window: DateWindow | None) -> AnswerSet:
+    rows = table.where(window.holds("received_date")) if window else table
+    return AnswerSet(rows.withColumn("received_month", month_start("received_date")))

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsecard.config import PINNED_FISCAL_YEAR
-from pulsecard.functions.answers import TOP_RATING, points
+from pulsecard.functions.answers import TOP_RATING, flag, points
 from pulsecard.functions.statistics import share
 from pulsecard.operators.calendar import span_of
 from pulsecard.operators.tallies import FLAGS, row_count
-from pulsecard.plans.scoring import in_a_domain, placed_answers
+from pulsecard.plans.scoring import placed_answers
 from pulsecard.plans.surveys import rated_visits
 from pulsecard.sources.warehouse import Source, Warehouse
 
@@ -28,21 +28,22 @@ def score_change_breakdown(
     in_years = F.col("fiscal_year").isin(*years.values())
     answers = placed_answers(warehouse, span_of(warehouse["calendar"], in_years), segments=False)
     counts = (
-        in_a_domain(answers)
+        answers.in_a_domain()
         .where(in_years & (F.col("answered") == 1))
+        .tally(["domain", "department_key", "fiscal_year"], *FLAGS)
         .groupBy("domain", "department_key")
         .agg(
             *(
-                F.count_if((F.col("fiscal_year") == year) & (F.col(flag) == 1)).alias(f"{side}_{flag}")
+                F.sum(flag(F.col("fiscal_year") == year) * F.col(name)).alias(f"{side}_{name}")
                 for side, year in years.items()
-                for flag in FLAGS
+                for name in FLAGS
             )
         )
     )
     domain = Window.partitionBy("domain")
     weights, scores, overall = {}, {}, {}
     for side in years:
-        top_box, answered = (F.col(f"{side}_{flag}") for flag in FLAGS)
+        top_box, answered = (F.col(f"{side}_{name}") for name in FLAGS)
         weights[side] = F.try_divide(answered, F.sum(answered).over(domain))
         scores[side] = F.try_divide(top_box, answered)
         overall[side] = F.try_divide(F.sum(top_box).over(domain), F.sum(answered).over(domain))

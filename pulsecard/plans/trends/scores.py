@@ -10,10 +10,10 @@ from pulsecard.functions.dates import DateWindow, last_of_month
 from pulsecard.operators.calendar import on_every_day
 from pulsecard.operators.joins import broadcast_if_small
 from pulsecard.operators.lookups import question_domains, with_place
-from pulsecard.operators.tallies import FLAGS, sums, tally, tally_appearances, with_score
+from pulsecard.operators.tallies import FLAGS, sums, with_score
 from pulsecard.plans.dashboard.feed import dashboard_window
 from pulsecard.plans.dashboard.summaries import summary_window
-from pulsecard.plans.scoring import in_a_domain, placed_answers, reportable, scored_answers
+from pulsecard.plans.scoring import placed_answers, reportable, scored_answers
 from pulsecard.sources.schemas import inline_table
 from pulsecard.sources.warehouse import Source, Warehouse
 
@@ -37,7 +37,7 @@ def rolling_top_box_trend(
     warehouse = Warehouse.open(spark, source)
     window = dashboard_window(warehouse.program, run_date)
     reach = DateWindow(window.start - timedelta(days=trailing_days - 1), window.end)
-    answers = in_a_domain(placed_answers(warehouse, reach, segments=False))
+    answers = placed_answers(warehouse, reach, segments=False).in_a_domain()
 
     enters, leaves = F.col("received_date"), F.date_add("received_date", trailing_days)
     # A survey that is still counted for an earlier receipt enters again only when that expires.
@@ -49,7 +49,7 @@ def rolling_top_box_trend(
         _step(counts_from, surveys, zero, zero),
         _step(leaves, -surveys, -top_box, -answered),
     )
-    changes = tally_appearances(answers, SERIES, "received_date").select(*SERIES, F.inline(steps))
+    changes = answers.tally_appearances(SERIES, "received_date").select(*SERIES, F.inline(steps))
     daily = (
         changes.unionByName(on_every_day(_all_series(warehouse), window), allowMissingColumns=True)
         .groupBy(*SERIES, "day_date")
@@ -66,8 +66,8 @@ def rolling_top_box_trend(
 
 def year_over_year_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Each service line's monthly domain score beside that of the same month a year earlier."""
-    answers = in_a_domain(placed_answers(Warehouse.open(spark, source), segments=False))
-    months = with_score(tally(answers, [*SERIES, "received_month"]))
+    answers = placed_answers(Warehouse.open(spark, source), segments=False).in_a_domain()
+    months = with_score(answers.tally([*SERIES, "received_month"], *FLAGS))
     month_number = F.year("received_month") * 12 + F.month("received_month")
     a_year_earlier = Window.partitionBy(*SERIES).orderBy(month_number).rangeBetween(-12, -12)
     compared = months.withColumns(
@@ -98,8 +98,8 @@ def reporting_window_backfill(
     ]
     layout = {"run_date": "date", "window_kind": "string", "window_start": "date", "window_end": "date"}
     reach = DateWindow(min(run[2] for run in runs), max(run[3] for run in runs))
-    answers = in_a_domain(scored_answers(warehouse, reach, segments=False))
-    appearances = tally_appearances(answers, [], "received_date")
+    answers = scored_answers(warehouse, reach, segments=False).in_a_domain()
+    appearances = answers.tally_appearances([], "received_date")
 
     start, end = F.col("window_start"), F.col("window_end")
     days = F.explode_outer(F.when(start <= end, F.sequence(start, end)))

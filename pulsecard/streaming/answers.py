@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsecard.jobs.deliveries import Delivery, table_by_survey
 from pulsecard.operators.joins import join_null_safe, join_skewed
-from pulsecard.plans.scoring import scored_answers
+from pulsecard.plans.scoring import SCORED_COLUMNS, scored_answers
 from pulsecard.sources.scratch import output_folder
 from pulsecard.sources.warehouse import Source, Warehouse
 from pulsecard.streaming.inbox import Inbox, consume, replay
 
+_COLUMNS = [name for name in SCORED_COLUMNS if name != "age_segment"]
+
 
 def stream_scored_answers(
     spark: SparkSession, source: Source, *, inbox: Inbox | None = None, output: str | None = None
@@ -24,7 +26,7 @@ def stream_scored_answers(
 
     def append_new(delivery: Delivery) -> None:
         rows = delivery.rows
-        answers = scored_answers(warehouse, responses=rows, segments=False).drop("received_month")
+        answers = scored_answers(warehouse, responses=rows, segments=False).rows().select(_COLUMNS)
         if table.exists():
             nearby = table.read(table.partitions_of(rows))
             seen = join_skewed(nearby, rows.select("survey_id").distinct(), "survey_id", "left_semi")

@@ -4,12 +4,10 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pulsecard.jobs.deliveries import Delivery, load_periods
+from pulsecard.jobs.deliveries import Delivery
 from pulsecard.sources.published import PublishedTable
 from pulsecard.sources.schemas import RESPONSES, ddl, inline_table
 from pulsecard.sources.scratch import scratch_folder
@@ -42,22 +40,19 @@ class Inbox:
 
 
 def replay(warehouse: Warehouse, table: PublishedTable) -> Inbox:
-    """Lay the warehouse's answers out in the order they were loaded, to fill a table from history.
+    """Lay the warehouse's answers out as a few batches of files, to fill a table from history.
 
     The files are noted beside the table once they are complete, and a rerun reads the same ones.
     """
     note, responses = table.folder / "replayed_from", warehouse["responses"]
     if not note.exists():
-        shares = [batch / REPLAY_BATCHES for batch in range(1, REPLAY_BATCHES)]
-        times = responses.agg(F.percentile_approx("loaded_at", shares, 100).cast("array<string>"))
-        cutoffs = [datetime.fromisoformat(time) for time in times.first()[0] or ()]
         folder = scratch_folder(warehouse.spark, "replay")
-        for period in load_periods(cutoffs):
-            responses.where(period).write.mode("append").parquet(folder.path)
+        batch_rows = math.ceil(responses.count() / REPLAY_BATCHES)
+        responses.write.option("maxRecordsPerFile", batch_rows).parquet(folder.path)
         note.create_text(folder.path)
     path = note.read_text()
     files = warehouse.spark.read.schema(ddl(RESPONSES)).parquet(path).inputFiles()
-    return Inbox(path, files_per_batch=math.ceil(len(files) / REPLAY_BATCHES))
+    return Inbox(path, files_per_batch=max(1, round(len(files) / REPLAY_BATCHES)))
 
 
 def consume(

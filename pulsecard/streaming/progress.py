@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from pulsecard.config import SurveyProgram
 from pulsecard.functions.answers import is_rating, rating, reported_text
 from pulsecard.jobs.deliveries import Delivery, table_by_survey
-from pulsecard.operators.packing import bit_of, word_of
+from pulsecard.operators.packing import BLOCK_BITMAP, in_blocks
 from pulsecard.operators.segments import segment_of_text
 from pulsecard.operators.tallies import sums
 from pulsecard.plans.scoring import own_ratings
+from pulsecard.plans.surveys import aggregate_for_question
 from pulsecard.sources.scratch import materialize, output_folder
 from pulsecard.sources.warehouse import Source, Warehouse
 from pulsecard.streaming.inbox import Inbox, consume, replay
@@ -20,8 +21,8 @@ def stream_survey_assembly(
 ) -> DataFrame:
     """Keep one row per survey, with its progress, age segment and current overall rating.
 
-    A survey never closes. Behind its row stand a few fragments of fixed size, one for each run of
-    64 question ids, which absorb later answers in any order.
+    A survey never closes. Behind its row stand a few fragments of fixed size, one for each block
+    of question ids, which absorb later answers in any order.
     """
     warehouse = Warehouse.open(spark, source)
     surveys = table_by_survey(output_folder(spark, output) / "surveys")
@@ -62,7 +63,7 @@ def stream_low_score_alerts(
     inbox = inbox or replay(warehouse, alerts)
     first_poor = [
         F.struct(
-            F.min(F.when(F.col("question_id") == question, F.col("loaded_at"))).alias("alert_at"),
+            aggregate_for_question("min(loaded_at)", question).alias("alert_at"),
             F.lit(question).cast("bigint").alias("question_id"),
         )
         for question in warehouse.program.rating_questions
@@ -98,16 +99,16 @@ def _as_fragments(responses: DataFrame, program: SurveyProgram) -> DataFrame:
     """Each answer row as a fragment of its own."""
     question, value = F.col("question_id"), F.col("value")
     rates_overall = (question == program.overall_question) & is_rating(value)
-    return responses.select(
+    facts = responses.select(
         "survey_id",
-        word_of(question).alias("word"),
-        F.when(value.isNotNull(), bit_of(question)).alias("answered"),
+        F.when(value.isNotNull(), question).alias("question_id"),
         F.col("loaded_at").alias("first_loaded_at"),
         F.col("loaded_at").alias("last_loaded_at"),
         F.lit(1).alias("rows_seen"),
         F.when(question == program.age_question, reported_text(value)).alias("age_text"),
         F.when(rates_overall, F.struct("loaded_at", rating(value).alias("rating"))).alias("overall"),
     )
+    return BLOCK_BITMAP.encode(in_blocks(facts))
 
 
 def _shared_facts() -> list[Column]:
@@ -120,13 +121,12 @@ def _shared_facts() -> list[Column]:
 
 
 def _merged(fragments: DataFrame) -> DataFrame:
-    answered = F.bit_or("answered").alias("answered")
-    return fragments.groupBy("survey_id", "word").agg(answered, *_shared_facts())
+    return BLOCK_BITMAP.merge(fragments, ["survey_id", "block"], *_shared_facts())
 
 
 def _assembled(fragments: DataFrame, program: SurveyProgram) -> DataFrame:
     return (
-        fragments.withColumn("questions_answered", F.bit_count("answered"))
+        fragments.withColumn("questions_answered", F.expr(BLOCK_BITMAP.count_sql()))
         .groupBy("survey_id")
         .agg(*sums("questions_answered"), *_shared_facts())
         .select(

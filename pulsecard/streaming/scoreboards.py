@@ -8,12 +8,13 @@ from pulsecard.functions.answers import answered_flag, top_box_flag
 from pulsecard.functions.labels import home_department
 from pulsecard.jobs.deliveries import Delivery
 from pulsecard.jobs.running_totals import RunningTotals
+from pulsecard.operators.answer_sets import ROW_COUNT
 from pulsecard.operators.goals import GOAL_KEY, with_verdict
-from pulsecard.operators.packing import member_count, pack
+from pulsecard.operators.packing import Bitmap
 from pulsecard.operators.segments import with_all_ages
-from pulsecard.operators.tallies import FLAGS, respondents, row_count, sums, tally
+from pulsecard.operators.tallies import FLAGS, respondents, sums
 from pulsecard.plans.dashboard.feed import FEED_LOOKUPS
-from pulsecard.plans.scoring import bearing_on_scores, in_a_domain, own_ratings, scored_answers
+from pulsecard.plans.scoring import bearing_on_scores, own_ratings, scored_answers
 from pulsecard.sources.published import PublishedTable
 from pulsecard.sources.scratch import output_folder
 from pulsecard.sources.warehouse import Source, Warehouse
@@ -53,8 +54,8 @@ def stream_goal_tracking(
     inbox = inbox or replay(warehouse, table)
 
     def count(responses: DataFrame) -> DataFrame:
-        answers = in_a_domain(scored_answers(warehouse.with_tables(responses=responses)))
-        return with_all_ages(tally(answers, GOAL_KEY, row_count()), GOAL_KEY)
+        answers = scored_answers(warehouse.with_tables(responses=responses)).in_a_domain()
+        return with_all_ages(answers.tally(GOAL_KEY, *FLAGS, ROW_COUNT), GOAL_KEY)
 
     def update(delivery: Delivery) -> None:
         RunningTotals(
@@ -67,15 +68,13 @@ def stream_goal_tracking(
 
     stream = bearing_on_scores(inbox.stream(spark), warehouse.program)
     consume(stream, table, update, poll_seconds=inbox.poll_seconds)
-    return table.read().drop("row_count")
+    return table.read().drop(ROW_COUNT)
 
 
 def _daily_counts(ratings: DataFrame, program: SurveyProgram) -> DataFrame:
-    value = F.col("value")
-    packed = pack(ratings, "question_id", program.rating_questions).withColumns(
-        {
-            "top_box": top_box_flag(value) * member_count(),
-            "answered": answered_flag(value) * member_count(),
-        }
+    bitmap, value = Bitmap("question_id", program.rating_questions), F.col("value")
+    questions = F.expr(bitmap.count_sql())
+    packed = bitmap.pack(ratings).withColumns(
+        {"top_box": top_box_flag(value) * questions, "answered": answered_flag(value) * questions}
     )
     return packed.groupBy(*_DAY).agg(respondents(), *sums(*FLAGS))

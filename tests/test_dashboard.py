@@ -96,7 +96,7 @@ def test_age_is_the_last_in_text_order_from_any_service_or_date(spark, tmp_path)
     rows = [answer(1, 323, "5"), answer(1, 326, "45"), answer(1, 326, "9", service_code="IN", received_date=None)]
     folder = write_tables(tmp_path, **{**tables.hand_worked(), "responses": rows})
     scored = scored_answers(Warehouse.open(spark, folder), DateWindow(JULY_1, JULY_1))
-    assert rows_of(scored.select("age_segment")) == [("Peds",), ("Peds",)]
+    assert rows_of(scored.rows().select("age_segment")) == [("Peds",), ("Peds",)]
 
 
 def test_drilldown_takes_its_cell_and_month(spark, hand_worked):
@@ -129,9 +129,10 @@ def test_another_program_with_more_questions_than_one_word_holds(spark, tmp_path
     )
     scored = scored_answers(Warehouse.open(spark, folder).with_program(ward))
     assert_same_rows(
-        rows_of(scored.select("question_id", "unit", "age_segment", "custom_question")),
+        rows_of(scored.rows().select("question_id", "unit", "age_segment", "custom_question")),
         [(question, "Ward", "Adult", 0) for question in questions[::2]],
     )
+    assert rows_of(scored.tally(["unit"], "top_box", "respondents")) == [("Ward", 75, 1)]
 
 
 def test_reports_share_stored_scores_without_reading_the_responses(spark, awkward, tmp_path):

@@ -9,17 +9,20 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pulsecard import DateWindow, Warehouse
+from pulsecard.definitions import definition
+from pulsecard.operators.answer_sets import RESPONDENTS, ROW_COUNT
 from pulsecard.operators.calendar import fiscal_calendar
 from pulsecard.operators.components import connected_components
 from pulsecard.operators.joins import broadcast_if_small
 from pulsecard.operators.ordering import pair_by_position, with_previous
-from pulsecard.operators.packing import pack, unpack
-from pulsecard.operators.summaries import SummaryTooLarge, fetch_summary
+from pulsecard.operators.packing import Bitmap
+from pulsecard.operators.sizes import SummaryTooLarge, fetch_summary
 from pulsecard.plans.dashboard.feed import dashboard_feed_staging
 from pulsecard.plans.dashboard.summaries import question_summary
 from pulsecard.plans.quality.sampling import audit_sample
+from pulsecard.plans.scoring import placed_answers
 from pulsecard.sources.schemas import inline_table
-from tests.comparing import assert_same_rows, plan_of, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -31,7 +34,30 @@ def test_packing_and_unpacking_equals_distinct(spark, size):
     members = chance.sample(range(-1000, 10**12), size)
     rows = [(chance.choice(["a", "b", None]), chance.choice(members)) for _ in range(4 * size)]
     table = inline_table(spark, rows, {"label": "string", "member": "bigint"})
-    assert_same_rows(rows_of(unpack(pack(table, "member", members), "member", members)), [*set(rows)])
+    bitmap = Bitmap("member", members)
+    assert_same_rows(rows_of(bitmap.unpack(bitmap.pack(table))), [*set(rows)])
+
+
+@pytest.mark.parametrize(
+    "keys",
+    [
+        ["department_key"],
+        ["domain"],
+        ["age_segment", "question_id", "service_line", "question_text"],
+        ["survey_id", "custom_question"],
+    ],
+)
+def test_counting_bits_equals_counting_rows(spark, awkward, keys):
+    packed = placed_answers(Warehouse.open(spark, awkward))
+    measures = (RESPONDENTS, ROW_COUNT, "top_box", "value_scaled")
+    from_bits, from_rows = (answers.tally(keys, *measures) for answers in (packed, packed.unpacked()))
+    assert from_bits.dtypes == from_rows.dtypes
+    assert_same_rows(rows_of(from_bits), rows_of(from_rows))
+
+
+def test_too_many_labels_are_counted_on_rows(spark, awkward, monkeypatch):
+    monkeypatch.setattr("pulsecard.operators.answer_sets.MAX_PACKED_LABELS", 3)
+    assert_matches_sql(question_summary(spark, awkward), definition("question_summary"), awkward)
 
 
 def test_components_of_long_chains_stars_and_random_links(spark):
