@@ -13,8 +13,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsecard.jobs.deliveries import Delivery, table_by_survey
-from pulsecard.operators.joins import join_skewed
+from pulsecard.jobs.deliveries import Delivery, rows_of_surveys, table_by_survey
 from pulsecard.operators.tallies import sums
 from pulsecard.sources.published import PublishedTable
 from pulsecard.sources.scratch import materialize
@@ -49,7 +48,7 @@ class RunningTotals:
     def apply(self, delivery: Delivery) -> None:
         """Take a delivery in, unless it has been already."""
         if self.table.exists() and self.table.version.notes["basis"] != self._basis:
-            self._count_afresh(self._counted_rows())
+            self._count_afresh(self._counted(self._history.read()))
         if self.table.has_applied(delivery.name):
             return
         labelled = delivery.rows.withColumn("delivery", F.lit(delivery.name))
@@ -59,20 +58,18 @@ class RunningTotals:
         else:
             self._count_afresh(delivery.rows, delivery.name)
 
-    def _counted_rows(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The history behind the stored counts, without deliveries that are still to be counted."""
+    def _counted(self, history: DataFrame) -> DataFrame:
+        """The rows behind the stored counts, without deliveries that are still to be counted."""
         pending = set(self._history.version.changes) - set(self.table.version.changes)
-        rows = self._history.read(partitions)
-        return rows.where(~F.col("delivery").isin(sorted(pending))).drop("delivery")
+        return history.where(~F.col("delivery").isin(sorted(pending))).drop("delivery")
 
     def _count_afresh(self, rows: DataFrame, change: str | None = None) -> None:
         counts, everything = self._present(self._count(rows)), list(self.table.version.parts)
         self.table.replace_partitions(counts, everything, change, {"basis": self._basis})
 
     def _add_difference(self, delivery: Delivery) -> None:
-        nearby = self._counted_rows(self._history.partitions_of(delivery.rows))
-        surveys = delivery.rows.select("survey_id").distinct()
-        earlier = materialize(join_skewed(nearby, surveys, "survey_id", "left_semi"), "earlier")
+        history = rows_of_surveys(self._history, delivery.rows)
+        earlier = materialize(self._counted(history), "earlier")
         before, after = self._count(earlier), self._count(delivery.rows.unionByName(earlier))
         withdrawn = before.withColumns({name: -F.col(name) for name in self._measures(before)})
         difference = materialize(self._net(after.unionByName(withdrawn)), "difference")

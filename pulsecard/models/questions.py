@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsecard.functions.answers import asks, count_present, is_rating, points, rating, sum_present
@@ -89,25 +89,31 @@ def domain_reliability(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("rating", rating(F.col("value")))
         .groupBy("domain", "survey_id")
         .agg(*highest_ratings(program.standard_questions))
-        .withColumns({"rated": count_present(items), "total": sum_present(items)})
     )
-    total_spread, *item_spreads = (
-        co_spread(F.count("*"), F.sum(x), F.sum(x), F.sum(x * x)) for x in (F.col("total"), *items)
-    )
-    by_number_rated = surveys.groupBy("domain", "rated").agg(
-        row_count("surveys"),
-        F.try_divide(sum_present(item_spreads), total_spread).alias("unshared"),
-        *(F.max(name).alias(name) for name in map(rating_column, program.standard_questions)),
-    )
-    domains = by_number_rated.groupBy("domain").agg(
-        count_present([F.max(item) for item in items]).alias("question_count"),
-        F.max(F.struct("rated", "surveys", "unshared")).alias("fullest"),
+    given, is_total = F.col("given"), F.col("item") == 0
+    spreads = (
+        surveys.withColumn("rated", count_present(items))
+        .select("domain", "rated", F.posexplode(F.array(sum_present(items), *items)))
+        .toDF("domain", "rated", "item", "given")
+        .where(given.isNotNull())
+        .groupBy("domain", "rated", "item")
+        .agg(
+            row_count("surveys"),
+            co_spread(F.count("*"), F.sum(given), F.sum(given), F.sum(given * given)).alias("spread"),
+        )
     )
+    asked = F.size(F.collect_set(F.when(~is_total, F.col("item"))).over(Window.partitionBy("domain")))
     size = F.col("question_count")
-    complete = F.when(F.col("fullest.rated") == size, F.col("fullest"))
-    return domains.select(
-        "domain",
-        "question_count",
-        F.coalesce(complete.surveys, F.lit(0)).alias("complete_surveys"),
-        (F.try_divide(size, size - 1) * (1 - complete.unshared)).alias("alpha"),
+
+    def when_complete(which: Column, name: str) -> Column:
+        return F.sum(F.when(which & (F.col("rated") == size), F.col(name)))
+
+    unshared = F.try_divide(when_complete(~is_total, "spread"), when_complete(is_total, "spread"))
+    return (
+        spreads.withColumn("question_count", asked)
+        .groupBy("domain", "question_count")
+        .agg(
+            F.coalesce(when_complete(is_total, "surveys"), F.lit(0)).alias("complete_surveys"),
+            (F.try_divide(size, size - 1) * (1 - unshared)).alias("alpha"),
+        )
     )

@@ -5,7 +5,7 @@
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -37,7 +37,7 @@ class AnswerSet:
         return self.table
 
     def transform(self, step: Callable[..., DataFrame], *args: object) -> Self:
-        """Apply a row-by-row step that doesn't look at the question, such as a lookup."""
+        """Apply a step that doesn't look at the question, such as a lookup of the department."""
         return replace(self, table=step(self.table, *args))
 
     def transform_questions(self, step: Callable[[DataFrame], DataFrame]) -> Self:
@@ -98,71 +98,98 @@ class PackedAnswerSet(AnswerSet):
     def transform_questions(self, step: Callable[[DataFrame], DataFrame]) -> Self:
         return replace(self, question_steps=(*self.question_steps, step))
 
+    def unpacked(self) -> AnswerSet:
+        """The same answers as ordinary rows."""
+        return AnswerSet(self.rows())
+
     def tally(self, keys: Sequence[str], *measures: str) -> DataFrame:
-        """Count without unpacking: each label is a mask, and its answers are the bits under it.
+        """Count without unpacking: a label is a mask, and its answers are the bits under it.
 
-        The rows are grouped by the keys that describe surveys, with one set of sums per label,
-        and only those few totals are turned into a row per label.
+        The rows are grouped by the keys that describe surveys, with one sum for each label, and
+        only those few totals are then turned into a row per label. That saves nothing when each
+        survey is a group of its own.
         """
-        survey_keys = [key for key in keys if key in self.table.columns]
-        labels = self._labels().select("_member", *(key for key in keys if key not in survey_keys))
-        questions_of = defaultdict(list)
-        try:
-            for question, *label in fetch_summary(labels, MAX_PACKED_LABELS):
-                questions_of[tuple(label)].append(question)
-        except SummaryTooLarge:
+        if "survey_id" in keys:
             return self.unpacked().tally(keys, *measures)
+        survey_keys = [key for key in keys if key in self.table.columns]
+        labels = self._labels([key for key in keys if key not in survey_keys])
+        questions_of = _questions_by_label(labels)
         if not questions_of:
-            return self.where(F.lit(False)).unpacked().tally(keys, *measures)
+            return self.unpacked().tally(keys, *measures)
 
-        witness = RESPONDENTS if RESPONDENTS in measures else ROW_COUNT
-        counted = list(dict.fromkeys([*measures, witness]))
-        totals = ", ".join(self._totals_sql(group, counted) for group in questions_of.values())
+        # Sums can be 0 where there are answers, so a count tells which labels a group has.
+        count = RESPONDENTS if RESPONDENTS in measures else ROW_COUNT
+        totals = self._totals(survey_keys, sorted({*measures, count}), questions_of.values())
         numbered = inline_table(
             self.table.sparkSession,
             [(number, *label) for number, label in enumerate(questions_of)],
             {"_label": "int", **dict(labels.dtypes[1:])},
         )
         return (
-            self._weighted(survey_keys, counted)
-            .groupBy(*survey_keys)
-            .agg(F.expr(f"array({totals})").alias("_totals"))
-            .selectExpr("*", "posexplode(_totals) AS (_label, _total)")
-            .where(f"_total.{witness} > 0")
+            totals.selectExpr("*", f"posexplode({count}) AS (_label, _count)")
+            .where("_count > 0")
+            .withColumns({name: F.expr(f"coalesce({name}[_label], 0)") for name in measures})
             .join(broadcast_if_small(numbered), "_label")
-            .selectExpr(*keys, *(f"coalesce(_total.{name}, 0) AS {name}" for name in measures))
+            .select(*keys, *measures)
         )
 
-    def unpacked(self) -> AnswerSet:
-        """The same answers as ordinary rows."""
-        return AnswerSet(self.rows())
-
     def _labelled(self, rows: DataFrame) -> DataFrame:
         for step in self.question_steps:
             rows = step(rows)
         return rows
 
-    def _labels(self) -> DataFrame:
+    def _labels(self, columns: Sequence[str]) -> DataFrame:
+        """What the question steps make of each question: its id, then the given columns."""
         members = [(member, member) for member in self.bitmap.members]
         layout = {"_member": "bigint", self.bitmap.column: "bigint"}
-        return self._labelled(inline_table(self.table.sparkSession, members, layout))
+        questions = inline_table(self.table.sparkSession, members, layout)
+        return self._labelled(questions).select("_member", *columns)
+
+    def _totals(
+        self, keys: Sequence[str], measures: Sequence[str], groups: Iterable[Sequence[int]]
+    ) -> DataFrame:
+        """By ``keys``, each measure as an array with one total for each group of questions."""
+        sums_sql = ", ".join(
+            f"sum(_weight * least({self.bitmap.count_sql(group)}, _at_most))" for group in groups
+        )
+        side_by_side = (
+            F.expr(f"any_value(_totals) FILTER (WHERE _measure = '{name}') AS {name}")
+            for name in measures
+        )
+        return (
+            self._weighted(keys, measures)
+            .groupBy(*keys, "_measure")
+            .agg(F.expr(f"array({sums_sql}) AS _totals"))
+            .groupBy(*keys)
+            .agg(*side_by_side)
+        )
 
     def _weighted(self, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-        """The rows to add up, each with what one of its answers adds to each measure.
+        """Bitmaps, each with a ``_measure`` and the ``_weight`` that one of its bits adds to it.
 
-        Respondents are counted on extra rows, one per survey with all of its questions, so an
-        exact distinct count shuffles a row per survey and not one per answer.
+        Respondents are counted on one bitmap per survey, in which a label counts ``_at_most``
+        once. So an exact distinct count shuffles a row per survey, and not one per answer.
         """
-        rows = self.table.withColumn(ROW_COUNT, F.lit(1))
-        if RESPONDENTS not in measures:
-            return rows
-        surveys = self.bitmap.merge(self.table, list(dict.fromkeys([*keys, "survey_id"])))
-        return rows.unionByName(surveys.withColumn(RESPONDENTS, F.lit(1)), allowMissingColumns=True)
-
-    def _totals_sql(self, questions: Sequence[int], measures: Sequence[str]) -> str:
-        answers = self.bitmap.count_sql(questions)
-        terms = (
-            f"sum({name} * {f'least({answers}, 1)' if name == RESPONDENTS else answers}) AS {name}"
-            for name in measures
+        summed = sorted({*measures, ROW_COUNT} - {RESPONDENTS})
+        answers = (
+            self.table.withColumn(ROW_COUNT, F.lit(1))
+            .unpivot([*keys, *self.bitmap.words], summed, "_measure", "_weight")
+            .where(F.col("_measure").isin(*measures) & (F.col("_weight") != 0))
+            .selectExpr("*", "CAST(NULL AS int) AS _at_most")
         )
-        return f"struct({', '.join(terms)})"
+        if RESPONDENTS not in measures:
+            return answers
+        surveys = self.bitmap.merge(self.table, [*keys, "survey_id"]).drop("survey_id")
+        return answers.union(surveys.select("*", F.lit(RESPONDENTS), F.lit(1), F.lit(1)))
+
+
+def _questions_by_label(labels: DataFrame) -> dict[tuple, list[int]]:
+    """The questions under each label, once for each time they are listed; none if too many."""
+    try:
+        listed = fetch_summary(labels, MAX_PACKED_LABELS)
+    except SummaryTooLarge:
+        return {}
+    questions_of = defaultdict(list)
+    for question, *label in listed:
+        questions_of[tuple(label)].append(question)
+    return questions_of

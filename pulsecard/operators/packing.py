@@ -54,6 +54,17 @@ class Bitmap:
         """One row for each combination of the other columns, with the members that it has."""
         return self.merge(self.encode(rows), [name for name in rows.columns if name != self.column])
 
+    def subtract(self, packed: DataFrame, known: DataFrame) -> DataFrame:
+        """``packed`` without the members that ``known`` has for the same other columns."""
+        keys = [name for name in packed.columns if name not in self.words]
+        renamed = known.withColumnsRenamed({word: f"known_{word}" for word in self.words})
+        remaining = (
+            F.expr(f"bit_or({word}) & ~coalesce(bit_or(known_{word}), 0L)").alias(word)
+            for word in self.words
+        )
+        both = packed.unionByName(renamed, allowMissingColumns=True)
+        return both.groupBy(*keys).agg(*remaining).where(f"{self.count_sql()} > 0")
+
     def unpack(self, packed: DataFrame) -> DataFrame:
         """One row for each member in a row's bitmap."""
         slots = ", ".join(

@@ -81,14 +81,20 @@ def answer_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """How each question's answers spread over the five-point scale, per year and segment."""
     warehouse = Warehouse.open(spark, source)
     keys, value = ["fiscal_year", "age_segment", "question_id"], F.col("value")
-    kinds = {
-        **{f"rated_{step}": flag(value == str(step)) for step in RATINGS},
-        "unanswered": flag(value.isNull()),
-        "other_values": flag(~is_rating(value)),
-    }
+    kinds = [*(f"rated_{step}" for step in RATINGS), "unanswered", "other_values"]
+    kind = (
+        F.when(is_rating(value), F.concat(F.lit("rated_"), value))
+        .when(value.isNull(), "unanswered")
+        .otherwise("other_values")
+    )
     rows = reportable(warehouse, own_ratings(warehouse["responses"], warehouse.program))
-    answers = distinct_answers(warehouse, rows, ["fiscal_year"])
-    counts = answers.with_columns(**kinds).tally(keys, *kinds)
+    counts = (
+        distinct_answers(warehouse, rows, ["fiscal_year"])
+        .with_columns(kind=kind)
+        .tally([*keys, "kind"], ROW_COUNT)
+        .withColumns({name: flag(F.col("kind") == name) * F.col(ROW_COUNT) for name in kinds})
+        .select(*keys, *kinds)
+    )
     steps = [F.col(f"rated_{step}") for step in RATINGS]
     rated = sum_present(steps)
     halfway = [F.when(2 * sum_present(steps[:step]) >= rated, step) for step in RATINGS]

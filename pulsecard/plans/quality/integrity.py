@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsecard.config import UNASSIGNED_DEPARTMENT, UNMATCHED_KEY
+from pulsecard.functions.answers import RATINGS, is_rating, rating
 from pulsecard.functions.labels import home_department, look_up
 from pulsecard.operators.components import connected_components
 from pulsecard.operators.joins import join_skewed
 from pulsecard.operators.lookups import question_labels
-from pulsecard.operators.tallies import row_count, sums
+from pulsecard.operators.packing import Bitmap
+from pulsecard.operators.tallies import row_count
 from pulsecard.sources.schemas import RESPONSES
 from pulsecard.sources.warehouse import Source, Warehouse
 
@@ -81,20 +83,40 @@ def orphan_key_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def conflicting_answers(spark: SparkSession, source: Source) -> DataFrame:
-    """Questions that a survey answered in different ways, each of which the reports count."""
-    responses = Warehouse.open(spark, source)["responses"].dropna(subset="question_id")
-    values = responses.groupBy("survey_id", "question_id", "value").agg(
-        row_count(), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last")
+    """Questions that a survey answered in different ways, each of which the reports count.
+
+    Nearly all answers are ratings, and the ratings given to a question fit in five bits. So only
+    the few other answers need a shuffle of their own to be made distinct.
+    """
+    responses = Warehouse.open(spark, source)["responses"].where(F.col("question_id").isNotNull())
+    key, value = ["survey_id", "question_id"], F.col("value")
+    ratings = Bitmap("rating", RATINGS)
+    questions = ratings.merge(
+        ratings.encode(responses.withColumn("rating", rating(value))),
+        key,
+        row_count(),
+        F.count_if(~is_rating(value)).alias("text_rows"),
+        F.min(rating(value)).cast("string").alias("lowest_rating"),
+        F.max(rating(value)).cast("string").alias("highest_rating"),
+        F.min("loaded_at").alias("first_loaded_at"),
+        F.max("loaded_at").alias("last_loaded_at"),
+    ).withColumn("ratings", F.expr(ratings.count_sql()))
+    texts = responses.where(~is_rating(value)).groupBy(*key).agg(
+        F.count_distinct(value).alias("texts"),
+        F.min(value).alias("lowest_text"),
+        F.max(value).alias("highest_text"),
     )
     return (
-        values.groupBy("survey_id", "question_id")
-        .agg(
-            *sums("row_count"),
-            F.count("value").alias("distinct_values"),
-            F.min("value").alias("lowest_value"),
-            F.max("value").alias("highest_value"),
-            F.min("first").alias("first_loaded_at"),
-            F.max("last").alias("last_loaded_at"),
+        questions.where(F.col("ratings") + F.col("text_rows") > 1)
+        .join(texts, key, "left")
+        .select(
+            *key,
+            "row_count",
+            (F.col("ratings") + F.coalesce("texts", F.lit(0))).alias("distinct_values"),
+            F.least("lowest_rating", "lowest_text").alias("lowest_value"),
+            F.greatest("highest_rating", "highest_text").alias("highest_value"),
+            "first_loaded_at",
+            "last_loaded_at",
         )
         .where(F.col("distinct_values") > 1)
     )

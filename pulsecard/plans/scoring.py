@@ -139,11 +139,16 @@ def placed_answers(
     )
 
 
+def question_bitmap(program: SurveyProgram) -> Bitmap:
+    """The bitmap in which the questions of scored answers are packed."""
+    return Bitmap("question_id", program.questions)
+
+
 def distinct_answers(
     warehouse: Warehouse, rows: DataFrame, details: Sequence[str], segments: bool = True
 ) -> AnswerSet:
     """The distinct combinations of survey, question, value and ``details`` among rows in scope."""
-    bitmap = Bitmap("question_id", warehouse.program.questions)
+    bitmap = question_bitmap(warehouse.program)
     value = reported_text(F.col("value")).alias("value")
     packed = bitmap.pack(rows.select("survey_id", "question_id", value, *details))
     if segments:

@@ -5,6 +5,10 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# A row group is read by one task. Answers compress so well that groups of the default size would
+# hold tens of millions of them.
+SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "250000"}
+
 
 @dataclass(frozen=True)
 class Location:

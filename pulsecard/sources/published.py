@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsecard.sources import delimited
-from pulsecard.sources.files import Location
+from pulsecard.sources.files import SMALL_ROW_GROUPS, Location
 from pulsecard.sources.schemas import Layout, conform, ddl, inline_table, unbounded
 
 # The partition of rows whose partition expression is null, and the only one of a plain table.
@@ -125,9 +125,11 @@ class PublishedTable:
         layout = layout or dict(rows.dtypes)
         self.commit(self.write(conform(rows, layout)), layout)
 
-    def append(self, rows: DataFrame, change: str | None = None) -> None:
+    def append(
+        self, rows: DataFrame, change: str | None = None, notes: Mapping[str, str] | None = None
+    ) -> None:
         """Add rows, matching their columns to the table's by name."""
-        self.replace_partitions(rows, (), change)
+        self.replace_partitions(rows, (), change, notes)
 
     def replace_partitions(
         self,
@@ -209,7 +211,8 @@ class PublishedTable:
         if self.version.partition_by:
             labelled = rows.withColumn(_PARTITION_COLUMN, self._partition())
             writer = labelled.write.partitionBy(_PARTITION_COLUMN)
-        options = delimited.write_options() if self.version.file_format == "csv" else {}
+        is_text = self.version.file_format == "csv"
+        options = delimited.write_options() if is_text else SMALL_ROW_GROUPS
         writer.save(target.path, self.version.file_format, **options)
 
 

@@ -5,7 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsecard.sources.files import Location
+from pulsecard.sources.files import SMALL_ROW_GROUPS, Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -38,5 +38,5 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     Losing an executor afterwards costs a re-read, not a recomputation.
     """
     folder = scratch_folder(rows.sparkSession, purpose).path
-    rows.write.parquet(folder)
+    rows.write.options(**SMALL_ROW_GROUPS).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsecard.jobs.deliveries import Delivery, table_by_survey
-from pulsecard.operators.joins import join_null_safe, join_skewed
-from pulsecard.plans.scoring import SCORED_COLUMNS, scored_answers
-from pulsecard.sources.scratch import output_folder
+from pulsecard.jobs.deliveries import Delivery, rows_of_surveys, table_by_month, table_by_survey
+from pulsecard.plans.scoring import SCORED_COLUMNS, question_bitmap, scored_answers
+from pulsecard.sources.scratch import materialize, output_folder
 from pulsecard.sources.warehouse import Source, Warehouse
 from pulsecard.streaming.inbox import Inbox, consume, replay
 
@@ -17,21 +16,30 @@ def stream_scored_answers(
 ) -> DataFrame:
     """Append each distinct scored answer to a table once, however often it is sent.
 
-    Rows carry no age segment, which a later answer could still change. The table is its own
-    memory: a batch is compared only with the stored rows of the surveys that it mentions.
+    Rows carry no age segment, which a later answer could still change. The answers seen so far
+    are remembered in packed form, and a batch is compared only with those of its own surveys.
     """
     warehouse = Warehouse.open(spark, source)
-    table = table_by_survey(output_folder(spark, output) / "scored_answers")
+    table = table_by_month(output_folder(spark, output) / "scored_answers")
+    seen = table_by_survey(table.folder / "seen")
+    bitmap = question_bitmap(warehouse.program)
+    scope = {"questions": str(bitmap.members)}
+    if seen.exists() and seen.version.notes != scope:
+        raise ValueError(f"{table.folder} was started with other questions in scope")
     inbox = inbox or replay(warehouse, table)
 
+    def unseen(packed: DataFrame) -> DataFrame:
+        arrived = materialize(packed, "arrived")
+        if not seen.exists():
+            return arrived
+        known = rows_of_surveys(seen, arrived)
+        return materialize(bitmap.subtract(arrived, known), "unseen")
+
     def append_new(delivery: Delivery) -> None:
-        rows = delivery.rows
-        answers = scored_answers(warehouse, responses=rows, segments=False).rows().select(_COLUMNS)
-        if table.exists():
-            nearby = table.read(table.partitions_of(rows))
-            seen = join_skewed(nearby, rows.select("survey_id").distinct(), "survey_id", "left_semi")
-            answers = join_null_safe(answers, seen, answers.columns, "left_anti")
-        table.append(answers, delivery.name)
+        fresh = scored_answers(warehouse, responses=delivery.rows, segments=False).transform(unseen)
+        # In this order, a stop between the two can't leave answers remembered but not stored.
+        table.append(fresh.rows().select(_COLUMNS), delivery.name)
+        seen.append(fresh.table, delivery.name, scope)
 
     consume(inbox.stream(spark), table, append_new, poll_seconds=inbox.poll_seconds)
     return table.read()

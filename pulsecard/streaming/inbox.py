@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsecard.jobs.deliveries import Delivery
+from pulsecard.sources.files import SMALL_ROW_GROUPS
 from pulsecard.sources.published import PublishedTable
 from pulsecard.sources.schemas import RESPONSES, ddl, inline_table
 from pulsecard.sources.scratch import scratch_folder
@@ -48,7 +49,7 @@ def replay(warehouse: Warehouse, table: PublishedTable) -> Inbox:
     if not note.exists():
         folder = scratch_folder(warehouse.spark, "replay")
         batch_rows = math.ceil(responses.count() / REPLAY_BATCHES)
-        responses.write.option("maxRecordsPerFile", batch_rows).parquet(folder.path)
+        responses.write.options(**SMALL_ROW_GROUPS, maxRecordsPerFile=batch_rows).parquet(folder.path)
         note.create_text(folder.path)
     path = note.read_text()
     files = warehouse.spark.read.schema(ddl(RESPONSES)).parquet(path).inputFiles()
