@@ -8,7 +8,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass
 from datetime import date, datetime
 from decimal import Decimal
@@ -47,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     command = COMMANDS[arguments.command]
     inputs = [_open_warehouse(spark, arguments)] if _reads_warehouse(command) else []
-    options = {parameter.name: getattr(arguments, parameter.name) for parameter in _options(command)}
+    options = {option.name: getattr(arguments, option.name) for option in _options(command)}
     _deliver(command(spark, *inputs, **options), arguments)
 
 
@@ -193,7 +193,7 @@ def _first_choice(kind: Any) -> Any:
     return next(choice for choice in choices if choice is not NoneType)
 
 
-def _text_reader(kind: Any):
+def _text_reader(kind: Any) -> Callable[[str], object]:
     """What argparse calls to read one argument as a value of the given type."""
 
     def option(text: str) -> object:

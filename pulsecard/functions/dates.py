@@ -56,9 +56,9 @@ def nearest_minute(moment: datetime) -> datetime:
     return (moment + timedelta(seconds=30)).replace(second=0, microsecond=0)
 
 
-def timestamp_literal(moment: date | datetime) -> Column:
+def timestamp_literal(moment: date | datetime | str) -> Column:
     """A wall-clock time that no session or machine time zone can shift; a day means its start."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.lit(str(moment)).cast("timestamp_ntz")
 
 
 def month_start(day: Column | str) -> Column:

@@ -10,7 +10,7 @@ _EXACT = "decimal(19,0)"
 def share(part: str, whole: str) -> Column:
     """``part / whole`` rounded half up to three places; null when ``whole`` is 0.
 
-    Integer division rounds once. Dividing decimals and then casting would round twice.
+    It uses integer division, as a quotient of decimals would be rounded twice on its way.
     """
     top, bottom = F.col(part).cast(_EXACT), F.nullif(F.col(whole), F.lit(0)).cast(_EXACT)
     thousandths = F.call_function("div", top * 2000 + bottom, bottom * 2)

@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsecard.config import PINNED_RUN_DATE
-from pulsecard.functions.dates import DateWindow, last_of_month, month_start, timestamp_literal
+from pulsecard.functions.dates import (
+    DateWindow,
+    last_of_month,
+    month_start,
+    parse_day,
+    timestamp_literal,
+)
 from pulsecard.jobs.deliveries import table_by_month
 from pulsecard.operators.joins import join_skewed
 from pulsecard.operators.segments import age_answers, deciding_age_text, segment_of_text
@@ -92,8 +98,8 @@ def roll_feed(warehouse: Warehouse, feed: PublishedTable, run_date: date | None)
 def _stale_months(warehouse: Warehouse, feed: PublishedTable, window: DateWindow) -> list[date]:
     """The window's months with an answer that is new, or that the stored feed shows differently."""
     notes, program = feed.version.notes, warehouse.program
-    previous = DateWindow(*(date.fromisoformat(notes[end]) for end in ("window_start", "window_end")))
-    is_new = F.col("loaded_at") > timestamp_literal(datetime.fromisoformat(notes["loaded_through"]))
+    previous = DateWindow(parse_day(notes["window_start"]), parse_day(notes["window_end"]))
+    is_new = F.col("loaded_at") > timestamp_literal(notes["loaded_through"])
     rows = in_scope(own_service(warehouse["responses"], program), program, window)
     stale = join_skewed(rows, _moved_surveys(warehouse, is_new), "survey_id", "left").where(
         is_new
@@ -107,9 +113,8 @@ def _stale_months(warehouse: Warehouse, feed: PublishedTable, window: DateWindow
 def _moved_surveys(warehouse: Warehouse, is_new: Column) -> DataFrame:
     """The surveys that a new age answer puts in another segment."""
     program, value = warehouse.program, F.col("value")
-    before, after = (
-        segment_of_text(deciding_age_text(text), program) for text in (F.when(~is_new, value), value)
-    )
+    before = segment_of_text(deciding_age_text(F.when(~is_new, value)), program)
+    after = segment_of_text(deciding_age_text(value), program)
     return (
         age_answers(warehouse["responses"], program)
         .groupBy("survey_id")

@@ -38,7 +38,9 @@ LEGACY = "goals_legacy"
 INCOMPLETE = "goals_incomplete"
 
 
-def goal_tables_setup(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
+def goal_tables_setup(
+    spark: SparkSession, source: Source, *, output: str | None = None
+) -> DataFrame:
     """Start the goal tables afresh, empty and with their declared widths, and list their layouts.
 
     The live table is replaced, the staging table is emptied, and the legacy table is created if

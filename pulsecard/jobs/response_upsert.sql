@@ -6,5 +6,6 @@ QUALIFY 1 = row_number() OVER (
     ORDER BY
         loaded_at DESC, value DESC NULLS LAST, account_key DESC NULLS LAST,
         patient_key DESC NULLS LAST, service_code DESC NULLS LAST, received_date DESC NULLS LAST,
-        discharge_date DESC NULLS LAST, department_key DESC NULLS LAST, physician_key DESC NULLS LAST
+        discharge_date DESC NULLS LAST, department_key DESC NULLS LAST,
+        physician_key DESC NULLS LAST
 )

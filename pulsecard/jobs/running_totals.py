@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pulsecard.jobs.deliveries import Delivery, rows_of_surveys, table_by_survey
 from pulsecard.operators.tallies import sums
 from pulsecard.sources.published import PublishedTable
-from pulsecard.sources.scratch import materialize
+from pulsecard.sources.scratch import temporary_tables
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -68,12 +68,12 @@ class RunningTotals:
         self.table.replace_partitions(counts, everything, change, {"basis": self._basis})
 
     def _add_difference(self, delivery: Delivery) -> None:
-        history = rows_of_surveys(self._history, delivery.rows)
-        earlier = materialize(self._counted(history), "earlier")
-        before, after = self._count(earlier), self._count(delivery.rows.unionByName(earlier))
-        withdrawn = before.withColumns({name: -F.col(name) for name in self._measures(before)})
-        difference = materialize(self._net(after.unionByName(withdrawn)), "difference")
-        self.table.merge(difference, self._combine, delivery.name)
+        with temporary_tables(self.table.folder.spark, "delivery") as keep:
+            earlier = keep(self._counted(rows_of_surveys(self._history, delivery.rows)))
+            before, after = self._count(earlier), self._count(delivery.rows.unionByName(earlier))
+            withdrawn = before.withColumns({name: -F.col(name) for name in self._measures(before)})
+            difference = keep(self._net(after.unionByName(withdrawn)))
+            self.table.merge(difference, self._combine, delivery.name)
 
     def _combine(self, stored: DataFrame, difference: DataFrame) -> DataFrame:
         counts = stored.select(*difference.columns).distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsecard.config import PINNED_RUN_DATE
 from pulsecard.functions.dates import DateWindow
-from pulsecard.jobs.deliveries import Delivery, split_by_load_time
+from pulsecard.jobs.deliveries import Delivery, new_deliveries
 from pulsecard.jobs.running_totals import RunningTotals
 from pulsecard.plans.dashboard.summaries import (
     SUMMARY_KEYS,
@@ -34,17 +34,22 @@ def summary_incremental_refresh(
     received_before: date = PINNED_RUN_DATE,
     output: str | None = None,
 ) -> DataFrame:
-    """Take the answers into the stored summary delivery by delivery, and return the summary.
+    """Take the newly loaded answers into the stored summary, and return the summary.
 
     Args:
         cutoffs: The load times at which one delivery ends and the next begins.
         received_before: Where the summary ends. Moving it recounts the history, so a summary
             that is refreshed every day should set it far ahead.
     """
-    warehouse = Warehouse.open(spark, source)
+    warehouse, folder = Warehouse.open(spark, source), output_folder(spark, output)
     window = summary_window(warehouse.program, run_date=received_before)
-    deliveries = split_by_load_time(warehouse["responses"], cutoffs)
-    return refresh_summary(warehouse, window, deliveries, output_folder(spark, output)).read()
+    deliveries = new_deliveries(warehouse["responses"], summary_table(folder), cutoffs)
+    return refresh_summary(warehouse, window, deliveries, folder).read()
+
+
+def summary_table(folder: Location) -> PublishedTable:
+    """The stored summary, with one partition for each month."""
+    return PublishedTable(folder / "monthly_summary", "make_date(year_num, month_num, 1)")
 
 
 def refresh_summary(
@@ -57,7 +62,7 @@ def refresh_summary(
         return summary_counts(in_reported_years(answers, warehouse.program))
 
     summary = RunningTotals(
-        PublishedTable(folder / "monthly_summary", "make_date(year_num, month_num, 1)"),
+        summary_table(folder),
         SUMMARY_KEYS,
         count,
         present=lambda counts: as_summary(counts, warehouse),

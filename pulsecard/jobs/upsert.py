@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsecard.jobs.deliveries import Delivery, split_by_load_time, table_by_survey
+from pulsecard.jobs.deliveries import Delivery, new_deliveries, table_by_survey
 from pulsecard.operators.ordering import greatest_per_key
 from pulsecard.sources.files import Location
 from pulsecard.sources.scratch import output_folder
@@ -25,13 +25,13 @@ def response_upsert(
     cutoffs: Sequence[date] = YEAR_CUTOFFS,
     output: str | None = None,
 ) -> DataFrame:
-    """Merge the answers, delivery by delivery, into one current row per survey and question.
+    """Merge the newly loaded answers into a table of one current row per survey and question.
 
     Args:
         cutoffs: The load times at which one delivery ends and the next begins.
     """
-    folder = output_folder(spark, output)
-    for delivery in split_by_load_time(Warehouse.open(spark, source)["responses"], cutoffs):
+    responses, folder = Warehouse.open(spark, source)["responses"], output_folder(spark, output)
+    for delivery in new_deliveries(responses, table_by_survey(folder / CURRENT), cutoffs):
         merge_delivery(delivery, folder)
     return table_by_survey(folder / CURRENT).read()
 

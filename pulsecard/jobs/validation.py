@@ -32,10 +32,11 @@ def response_validation(
         strict: Fail, before writing anything, if any answer in scope is not a number.
     """
     rows, status = with_status(Warehouse.open(spark, source)), F.col("status")
-    if strict and (faulty := rows.where(status == "not_a_number").count()):
-        raise NonNumericAnswers(f"{faulty} answers in scope are not numbers")
+    if strict and (count := rows.where(status == "not_a_number").count()):
+        raise NonNumericAnswers(f"{count} answers in scope are not numbers")
     folder, is_clean = output_folder(spark, output), status.isin("valid", "unanswered")
-    PublishedTable(folder / QUARANTINE).overwrite(rows.where(~is_clean & (status != "out_of_scope")))
+    is_faulty = ~is_clean & (status != "out_of_scope")
+    PublishedTable(folder / QUARANTINE).overwrite(rows.where(is_faulty))
     PublishedTable(folder / CLEAN).overwrite(rows.where(is_clean).drop("status"))
     return rows.groupBy("service_code", "status").agg(row_count(), respondents("surveys"))
 

@@ -114,12 +114,13 @@ def train(rows: DataFrame, label: str, features: Sequence[str], folder: Location
     values = F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in features))
     observed = rows.select(F.col(label).cast("double"), values, F.lit(1.0))
     # Half a neutral example of each outcome keeps the fit defined on empty or one-sided data.
-    prior = spark.range(2).select(F.col("id").cast("double"), F.lit([0.0] * len(features)), F.lit(0.5))
+    neutral = F.lit([0.0] * len(features))
+    prior = spark.range(0, 2, 1, 1).select(F.col("id").cast("double"), neutral, F.lit(0.5))
     examples = observed.union(prior).toDF("label", "features", "weight")
     fitted = LogisticRegression(weightCol="weight", regParam=_RIDGE).fit(
         examples.withColumn("features", array_to_vector("features"))
     )
-    terms = [(_INTERCEPT, fitted.intercept), *zip(features, fitted.coefficients.toArray(), strict=True)]
+    terms = zip([_INTERCEPT, *features], [fitted.intercept, *fitted.coefficients], strict=True)
     model = inline_table(spark, terms, {"term": "string", "coefficient": "double"})
     PublishedTable(folder).overwrite(model)
 

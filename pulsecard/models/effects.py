@@ -84,7 +84,7 @@ def _explained_by_physicians(cells: DataFrame, keys: np.ndarray, ridge: float) -
 
     For a physician with survey counts ``n`` in the departments ``keys`` and total excess ``r``,
     that is the outer product of ``n`` and ``[n, r]``, over ``sum(n) + ridge``. Tasks add it up
-    for their own physicians.
+    for their own physicians, each of whom has at most one cell per department.
     """
     size = len(keys)
 
@@ -101,8 +101,8 @@ def _explained_by_physicians(cells: DataFrame, keys: np.ndarray, ridge: float) -
 
     entries = (
         cells.groupBy("physician_key")
-        .agg(F.collect_list(F.struct("department_key", "surveys")).alias("at"), *sums("excess"))
-        .select(F.col("at.department_key").alias("departments"), F.col("at.surveys").alias("counts"), "excess")
+        .agg(F.collect_list(F.struct("department_key", "surveys")).alias("cells"), *sums("excess"))
+        .selectExpr("cells.department_key AS departments", "cells.surveys AS counts", "excess")
         .mapInArrow(add_up, "position bigint, amount double")
         .groupBy("position")
         .agg(*sums("amount"))

@@ -2,10 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsecard.config import PINNED_RUN_DATE
+from pulsecard.functions.answers import flag
 from pulsecard.functions.dates import DateWindow, day_or_today, first_of_month, fiscal_year_of
 from pulsecard.operators.tallies import FLAGS
 from pulsecard.plans.scoring import placed_answers
@@ -33,35 +34,33 @@ def score_forecast(
     origin = first_of_month(day_or_today(run_date))
     ahead = DateWindow(origin, DateWindow.fiscal_year(fiscal_year_of(origin)).end)
     series, month = ["service_line", "domain"], F.col("received_month")
-    answers = placed_answers(Warehouse.open(spark, source), segments=False).where(
-        (F.col("answered") == 1) & (F.col("received_date") <= ahead.end)
-    )
-    weight = F.when(month < origin, F.pow(0.5, F.months_between(F.lit(origin), month) / half_life_months))
-    outcomes = [
-        F.struct(
-            F.lit(target).alias("forecast_month"),
-            *(
-                F.sum(F.when(month == target, F.col(name)).otherwise(0)).alias(f"actual_{name}")
-                for name in FLAGS
-            ),
-        )
-        for target in ahead.months()
-    ]
-    levels = (
-        answers.in_a_domain()
+    months = (
+        placed_answers(Warehouse.open(spark, source), segments=False)
+        .in_a_domain()
+        .where((F.col("answered") == 1) & (F.col("received_date") <= ahead.end))
         .tally([*series, "received_month"], *FLAGS)
-        .groupBy(*series)
-        .agg(
-            *(F.sum(weight * F.col(name)).alias(f"past_{name}") for name in FLAGS),
-            F.array(*outcomes).alias("outcomes"),
-        )
-        .where(F.col("past_answered").isNotNull())
     )
-    top_box, answered, domain = F.col("past_top_box"), F.col("past_answered"), Window.partitionBy("domain")
+
+    half_lives = F.months_between(F.lit(origin), month) / half_life_months
+    weight = F.when(month < origin, F.pow(0.5, half_lives))
+    levels = months.groupBy(*series).agg(
+        *(F.sum(weight * F.col(name)).alias(f"past_{name}") for name in FLAGS),
+        F.array(*map(_outcome, ahead.months())).alias("outcomes"),
+    )
+
+    top_box, answered = F.col("past_top_box"), F.col("past_answered")
+    domain = Window.partitionBy("domain")
     usual = F.sum(top_box).over(domain) / F.sum(answered).over(domain)
-    forecast = (top_box + prior_answers * usual) / (answered + prior_answers)
     return (
-        levels.withColumn("forecast", forecast)
+        levels.where(answered.isNotNull())
+        .withColumn("forecast", (top_box + prior_answers * usual) / (answered + prior_answers))
         .select(*series, "forecast", F.inline("outcomes"))
         .select(*series, "forecast_month", "forecast", "actual_top_box", "actual_answered")
     )
+
+
+def _outcome(month: date) -> Column:
+    """The aggregate that picks one month's actual counts out of a series, 0 if it has none."""
+    in_month = flag(F.col("received_month") == month)
+    actual = (F.sum(in_month * F.col(name)).alias(f"actual_{name}") for name in FLAGS)
+    return F.struct(F.lit(month).alias("forecast_month"), *actual)

@@ -39,7 +39,8 @@ def missing_rating_imputation(
     warehouse = Warehouse.open(spark, source)
     questions = warehouse.program.rating_questions
     names = [rating_column(question) for question in questions]
-    surveys = materialize(survey_wide_table(spark, warehouse).select("survey_id", *names), "ratings")
+    wide = survey_wide_table(spark, warehouse)
+    surveys = materialize(wide.select("survey_id", *names), "ratings")
     fold = F.pmod("survey_id", hold_back_every)
     visible = [
         F.when(fold != -question % hold_back_every, F.col(name)).alias(f"visible_{name}")
@@ -70,7 +71,8 @@ def fit_ratings_model(pairs: Sequence[Row], size: int) -> tuple[np.ndarray, np.n
     means = (totals + _MEAN_PRIOR * overall) / (rated + _MEAN_PRIOR)
 
     same = np.eye(size, dtype=bool)
-    variance, common = (scatter[cells].sum() / max(counts[cells].sum(), 1) for cells in (same, ~same))
+    variance = scatter[same].sum() / max(counts[same].sum(), 1)
+    common = scatter[~same].sum() / max(counts[~same].sum(), 1)
     pooled = np.where(same, variance, common)
     covariances = (scatter + _COVARIANCE_PRIOR * pooled) / (counts + _COVARIANCE_PRIOR)
     variances, directions = np.linalg.eigh(covariances)

@@ -11,7 +11,8 @@ WITH
         JOIN asked AS b ON a.question_id < b.question_id
     ),
     rated AS (
-        SELECT a.question_id AS question_a, b.question_id AS question_b, a.rating AS x, b.rating AS y
+        SELECT
+            a.question_id AS question_a, b.question_id AS question_b, a.rating AS x, b.rating AS y
         FROM ratings AS a
         JOIN ratings AS b USING (survey_id)
     )

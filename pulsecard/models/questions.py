@@ -78,42 +78,46 @@ def domain_reliability(spark: SparkSession, source: Source) -> DataFrame:
     Which surveys are complete is known only when all have been read. To need just one pass, sums
     are kept for each number of questions rated, and the one for all of them is picked at the end.
     """
-    warehouse = Warehouse.open(spark, source)
-    program = warehouse.program
-    rows = reportable(warehouse, own_service(warehouse["responses"], program)).join(
-        broadcast_if_small(question_domains(warehouse["question_attrs"])), "question_id"
-    )
-    items = rating_columns(program.standard_questions)
-    surveys = (
-        rows.where(asks(program.standard_questions) & is_rating(F.col("value")))
-        .withColumn("rating", rating(F.col("value")))
-        .groupBy("domain", "survey_id")
-        .agg(*highest_ratings(program.standard_questions))
-    )
-    given, is_total = F.col("given"), F.col("item") == 0
-    spreads = (
-        surveys.withColumn("rated", count_present(items))
-        .select("domain", "rated", F.posexplode(F.array(sum_present(items), *items)))
-        .toDF("domain", "rated", "item", "given")
-        .where(given.isNotNull())
-        .groupBy("domain", "rated", "item")
-        .agg(
-            row_count("surveys"),
-            co_spread(F.count("*"), F.sum(given), F.sum(given), F.sum(given * given)).alias("spread"),
-        )
-    )
-    asked = F.size(F.collect_set(F.when(~is_total, F.col("item"))).over(Window.partitionBy("domain")))
-    size = F.col("question_count")
+    spreads = _item_spreads(Warehouse.open(spark, source))
+    is_total, size = F.col("item") == 0, F.col("question_count")
+    asked = F.collect_set(F.when(~is_total, F.col("item"))).over(Window.partitionBy("domain"))
 
     def when_complete(which: Column, name: str) -> Column:
         return F.sum(F.when(which & (F.col("rated") == size), F.col(name)))
 
     unshared = F.try_divide(when_complete(~is_total, "spread"), when_complete(is_total, "spread"))
     return (
-        spreads.withColumn("question_count", asked)
+        spreads.withColumn("question_count", F.size(asked))
         .groupBy("domain", "question_count")
         .agg(
             F.coalesce(when_complete(is_total, "surveys"), F.lit(0)).alias("complete_surveys"),
             (F.try_divide(size, size - 1) * (1 - unshared)).alias("alpha"),
         )
     )
+
+
+def _item_spreads(warehouse: Warehouse) -> DataFrame:
+    """``surveys`` and ``spread`` by domain, number of questions ``rated``, and ``item``.
+
+    Item 0 is a survey's total, and the others are the standard questions.
+    """
+    questions = warehouse.program.standard_questions
+    domains = broadcast_if_small(question_domains(warehouse["question_attrs"]))
+    surveys = (
+        reportable(warehouse, own_service(warehouse["responses"], warehouse.program))
+        .where(asks(questions) & is_rating(F.col("value")))
+        .withColumn("rating", rating(F.col("value")))
+        .join(domains, "question_id")
+        .groupBy("domain", "survey_id")
+        .agg(*highest_ratings(questions))
+    )
+    items, given = rating_columns(questions), F.col("given")
+    spread = co_spread(F.count("*"), F.sum(given), F.sum(given), F.sum(given * given))
+    return (
+        surveys.withColumn("rated", count_present(items))
+        .select("domain", "rated", F.posexplode(F.array(sum_present(items), *items)))
+        .toDF("domain", "rated", "item", "given")
+        .where(given.isNotNull())
+        .groupBy("domain", "rated", "item")
+        .agg(row_count("surveys"), spread.alias("spread"))
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsecard.functions.answers import TOP_RATING
+from pulsecard.functions.dates import month_start
 from pulsecard.operators.tallies import FLAGS, row_count
 from pulsecard.plans.scoring import placed_answers
 from pulsecard.plans.surveys import rating_column, survey_wide_table
@@ -28,7 +29,7 @@ def top_box_control_chart(spark: SparkSession, source: Source, *, sigmas: float
     months = (
         survey_wide_table(spark, warehouse)
         .dropna(subset=[overall, "received_date", "department_key"])
-        .groupBy("department_key", F.trunc("received_date", "month").alias("received_month"))
+        .groupBy("department_key", month_start("received_date").alias("received_month"))
         .agg(row_count("surveys"), F.count_if(F.col(overall) == TOP_RATING).alias("top_box"))
     )
     department = Window.partitionBy("department_key")
@@ -65,7 +66,8 @@ def bootstrap_score_intervals(
         random = np.random.default_rng([seed, zlib.crc32("|".join(map(str, key)).encode())])
         draws = random.multinomial(counts.sum(), counts / counts.sum(), resamples)
         bounds = np.quantile((draws @ top_box) / (draws @ answered), [0.025, 0.975])
-        return pd.DataFrame([(*key, counts.sum(), (counts @ top_box) / (counts @ answered), *bounds)])
+        observed = (counts @ top_box) / (counts @ answered)
+        return pd.DataFrame([(*key, counts.sum(), observed, *bounds)])
 
     return kinds.groupBy(*keys).applyInPandas(
         resample,

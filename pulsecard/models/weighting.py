@@ -49,7 +49,8 @@ def raked_survey_weights(
 
 def _rake_in_memory(cells: DataFrame, sweeps: int, max_cells: int) -> DataFrame:
     rows = fetch_summary(cells, max_cells)
-    visit_counts, responded = (np.array([row[name] for row in rows]) for name in ("visits", "responded"))
+    visit_counts = np.array([row.visits for row in rows])
+    responded = np.array([row.responded for row in rows])
     memberships = [_class_numbers([row[name] for row in rows]) for name in CLASSES]
     weights = np.ones(len(rows))
     for members in memberships * sweeps:
@@ -69,8 +70,9 @@ def _rake_on_spark(cells: DataFrame, sweeps: int) -> DataFrame:
     cells = materialize(cells.withColumn("weight", F.lit(1.0)), "raking")
     for name in CLASSES * sweeps:
         factors = cells.groupBy(name).agg(F.coalesce(factor, F.lit(1.0)).alias("factor"))
-        scaled = join_null_safe(cells, factors, [name]).withColumn("weight", weight * F.col("factor"))
-        cells = materialize(scaled.drop("factor"), "raking")
+        with_factor = join_null_safe(cells, factors, [name])
+        scaled = with_factor.withColumn("weight", weight * F.col("factor")).drop("factor")
+        cells = materialize(scaled, "raking")
     return cells.select(*CLASSES, "weight")
 
 

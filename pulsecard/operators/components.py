@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsecard.operators.joins import join_skewed
-from pulsecard.sources.scratch import materialize
+from pulsecard.sources.scratch import materialize, temporary_tables
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,12 +20,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    edges = materialize(edges.where(F.col("node") != F.col("parent")).distinct(), "edges")
-    while not _is_forest_of_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges), "edges")), "edges")
-    return edges.select(
-        F.explode(F.array("node", "parent")).alias("node"), F.col("parent").alias("component")
-    ).distinct()
+    with temporary_tables(links.sparkSession, "edges") as keep:
+        edges = keep(edges.where(F.col("node") != F.col("parent")).distinct())
+        while not _is_forest_of_stars(edges):
+            edges = keep(_small_star(keep(_large_star(edges))))
+        members = edges.select(F.explode(F.array("node", "parent")), "parent").distinct()
+        return materialize(members.toDF("node", "component"), "components")
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:

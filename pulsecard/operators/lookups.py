@@ -44,7 +44,9 @@ def merge_namesakes(rows: DataFrame, physicians: DataFrame) -> DataFrame:
 
 def with_physician(rows: DataFrame, physicians: DataFrame) -> DataFrame:
     """Swap ``physician_key`` for the physician's labels; an unmatched key loses no row."""
-    return rows.join(broadcast_if_small(physicians), "physician_key", "left").drop("physician_key")
+    # Knowing the key to be unique, Spark drops the join from reports that use none of the labels.
+    unique = broadcast_if_small(physicians.dropDuplicates(["physician_key"]))
+    return rows.join(unique, "physician_key", "left").drop("physician_key")
 
 
 def with_place(

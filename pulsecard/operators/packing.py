@@ -48,7 +48,8 @@ class Bitmap:
 
     def merge(self, packed: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
         """One row for each combination of ``keys``, with the union of its rows' bitmaps."""
-        return packed.groupBy(*keys).agg(*(F.bit_or(word).alias(word) for word in self.words), *more)
+        unions = [F.bit_or(word).alias(word) for word in self.words]
+        return packed.groupBy(*keys).agg(*unions, *more)
 
     def pack(self, rows: DataFrame) -> DataFrame:
         """One row for each combination of the other columns, with the members that it has."""
@@ -82,7 +83,7 @@ class Bitmap:
         for word, bits in self._bits.items():
             for member in bits.keys() & weights.keys():
                 masks[word, weights[member]] |= bits[member]
-        terms = (f"{weight} * bit_count({word} & {mask}L)" for (word, weight), mask in masks.items())
+        terms = (f"{times} * bit_count({word} & {mask}L)" for (word, times), mask in masks.items())
         return f"({' + '.join(terms) or 0})"
 
 

@@ -1 +1 @@
-"""The reports: lazy query plans over the input tables, which write nothing."""
+"""The reports: query plans over the input tables, which publish nothing."""

@@ -27,5 +27,7 @@ SELECT
 FROM padded
 LEFT JOIN goal_list USING (fiscal_year, age_segment, domain)
 LEFT JOIN (
-    SELECT fiscal_year, age_segment, goal AS goal_overall FROM goal_list WHERE domain = 'Overall Mean'
+    SELECT fiscal_year, age_segment, goal AS goal_overall
+    FROM goal_list
+    WHERE domain = 'Overall Mean'
 ) USING (fiscal_year, age_segment)

@@ -103,7 +103,7 @@ def answer_distribution(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _survey_means(warehouse: Warehouse, keys: Sequence[str]) -> DataFrame:
-    """The number of each survey's clean, standard ``ratings`` by ``keys``, and their mean ``points``."""
+    """By survey and ``keys``: the number of clean, standard ``ratings``, and mean ``points``."""
     return (
         scored_answers(warehouse)
         .in_a_domain()

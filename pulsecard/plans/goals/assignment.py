@@ -92,8 +92,8 @@ def _of_year(
     answers: DataFrame, warehouse: Warehouse, fiscal_year: int | None, run_date: date | None
 ) -> DataFrame:
     """The answers of the audited year, with ``event_type`` and their month's number and name."""
-    year, calendar = fiscal_year or fiscal_year_of(day_or_today(run_date)) - 1, warehouse["calendar"]
-    in_year = F.col("fiscal_year") == year
+    year = fiscal_year or fiscal_year_of(day_or_today(run_date)) - 1
+    in_year, calendar = F.col("fiscal_year") == year, warehouse["calendar"]
     days = calendar.where(in_year).select(F.col("day_date").alias("received_date"), *_MONTH)
     return (
         answers.where(span_of(calendar, in_year).holds("received_date"))

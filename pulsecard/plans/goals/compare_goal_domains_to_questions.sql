@@ -1,11 +1,11 @@
 WITH lists AS (
     SELECT
-        (SELECT list(DISTINCT domain ORDER BY domain NULLS FIRST) FROM raw_goals WHERE service = 'ED')
-            AS planned,
-        (
-            SELECT list(DISTINCT domain ORDER BY domain NULLS FIRST)
-            FROM question_attrs
-            WHERE service_code = 'PD'
+        ARRAY(
+            SELECT DISTINCT domain FROM raw_goals WHERE service = 'ED' ORDER BY domain NULLS FIRST
+        ) AS planned,
+        ARRAY(
+            SELECT DISTINCT domain FROM question_attrs WHERE service_code = 'PD'
+            ORDER BY domain NULLS FIRST
         ) AS asked
 )
 SELECT unnest(planned[:len(asked)]) AS raw_domain, unnest(asked[:len(planned)]) AS question_domain

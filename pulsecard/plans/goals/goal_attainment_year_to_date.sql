@@ -4,7 +4,8 @@ WITH
         FROM {domain_answers}
     ),
     months AS (
-        SELECT DISTINCT fiscal_year, department_key, age_segment, domain, received_month FROM answers
+        SELECT DISTINCT fiscal_year, department_key, age_segment, domain, received_month
+        FROM answers
     ),
     counts AS (
         SELECT

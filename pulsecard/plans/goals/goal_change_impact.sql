@@ -1,5 +1,7 @@
 WITH staged AS (
-    SELECT fiscal_year, age_segment, domain, max(goal) AS staged_goal FROM goals_staging GROUP BY ALL
+    SELECT fiscal_year, age_segment, domain, max(goal) AS staged_goal
+    FROM goals_staging
+    GROUP BY ALL
 )
 SELECT
     fiscal_year, age_segment, domain, top_box, answered,

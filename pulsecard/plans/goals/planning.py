@@ -63,8 +63,9 @@ def goal_proposals(
     counts = answers.in_a_domain().tally(keys, *FLAGS, RESPONDENTS)
     departments = with_score(with_all_ages(counts, keys))
     is_peer = F.col("department_key").isNotNull() & (F.col("respondents") >= min_respondents)
+    departments = departments.withColumn("peer", F.when(is_peer, F.col("score")))
     cells = tally(
-        departments.dropna(subset="age_segment").withColumn("peer", F.when(is_peer, F.col("score"))),
+        departments.dropna(subset="age_segment"),
         GOAL_KEY,
         F.count("peer").alias("ranked_departments"),
         F.expr("percentile_disc(0.75) WITHIN GROUP (ORDER BY peer)").alias("benchmark"),

@@ -36,7 +36,9 @@ def question_skip_rates(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def straight_lining_rates(spark: SparkSession, source: Source, *, min_ratings: int = 10) -> DataFrame:
+def straight_lining_rates(
+    spark: SparkSession, source: Source, *, min_ratings: int = 10
+) -> DataFrame:
     """How many of each department's surveys give one and the same rating to every question.
 
     A department whose share stands out may owe its score to how the survey is handed out.

@@ -2,7 +2,8 @@ WITH RECURSIVE
     mentions AS (
         SELECT survey_id, 'account ' || account_key AS visit FROM responses WHERE account_key <> -1
         UNION
-        SELECT survey_id, patient_key || ' on ' || discharge_date FROM responses WHERE patient_key <> -1
+        SELECT survey_id, patient_key || ' on ' || discharge_date
+        FROM responses WHERE patient_key <> -1
     ),
     links AS (
         SELECT DISTINCT one.survey_id, another.survey_id AS neighbour

@@ -60,10 +60,11 @@ def orphan_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     ).toDF("column_name", "key", "is_listed")
 
     placeholders = {fk.column: fk.placeholder for fk in FOREIGN_KEYS}
+    placeholder = look_up(F.col("column_name"), placeholders, default=F.lit(None))
     kind = (
         F.when(F.col("key").isNull(), "null")
         .when(F.col("is_listed"), "matched")
-        .when(F.col("key") == look_up(F.col("column_name"), placeholders, F.lit(None)), "placeholder")
+        .when(F.col("key") == placeholder, "placeholder")
         .otherwise("orphan")
     )
     counts = (
@@ -156,6 +157,7 @@ def duplicate_survey_groups(spark: SparkSession, source: Source) -> DataFrame:
     same surveys as all their pairs would.
     """
     responses = Warehouse.open(spark, source)["responses"]
+    # An account is a key without a date, and a stay is a patient's key with one.
     account = F.struct(
         F.col("account_key").alias("key"), F.lit(None).cast("date").alias("discharge_date")
     )
@@ -175,8 +177,10 @@ def duplicate_survey_groups(spark: SparkSession, source: Source) -> DataFrame:
         .where(F.col("lowest") < F.col("highest"))
     )
     links = join_skewed(mentions, shared, "key", within=["discharge_date"])
-    members = connected_components(links.select("survey_id", "lowest")).toDF("survey_id", "group_id")
-    return join_skewed(members, members.groupBy("group_id").agg(row_count("group_size")), "group_id")
+    components = connected_components(links.select("survey_id", "lowest"))
+    members = components.toDF("survey_id", "group_id")
+    sizes = members.groupBy("group_id").agg(row_count("group_size"))
+    return join_skewed(members, sizes, "group_id")
 
 
 def _as_number(foreign_key: ForeignKey, column: str) -> Column:

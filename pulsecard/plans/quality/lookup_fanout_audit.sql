@@ -13,7 +13,10 @@ WITH lookups AS (
         'locations',
         department_key,
         count(*),
-        (SELECT count(*) FROM {numbered_responses} WHERE home_department = departments.department_key)
+        (
+            SELECT count(*) FROM {numbered_responses}
+            WHERE home_department = departments.department_key
+        )
     FROM departments
     JOIN (SELECT DISTINCT * FROM locations) USING (department_id)
     GROUP BY department_key

@@ -27,7 +27,7 @@ def survey_count_reconciliation(spark: SparkSession, source: Source) -> DataFram
     """
     warehouse = Warehouse.open(spark, source)
     program = warehouse.program
-    asked = in_scope(warehouse["questions"], program).select("question_id", F.lit(True).alias("asked"))
+    asked = in_scope(warehouse["questions"], program).withColumn("asked", F.lit(True))
     rows = warehouse["responses"].join(broadcast_if_small(asked), "question_id", "left")
     rows = with_day_if_listed(rows, "received_date", warehouse["calendar"], "calendar_day")
     own = F.col("service_code") == program.service_code

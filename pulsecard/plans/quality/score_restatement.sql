@@ -9,13 +9,19 @@ WITH
         GROUP BY ALL
     ),
     at_close AS (
-        SELECT received_month, domain, sum(top_box)::BIGINT AS top_box, sum(answered)::BIGINT AS answered
+        SELECT
+            received_month, domain,
+            sum(top_box)::BIGINT AS top_box,
+            sum(answered)::BIGINT AS answered
         FROM answers
         WHERE first_loaded_at < received_month + INTERVAL 1 MONTH + INTERVAL 5 DAY
         GROUP BY ALL
     ),
     in_the_end AS (
-        SELECT received_month, domain, sum(top_box)::BIGINT AS top_box, sum(answered)::BIGINT AS answered
+        SELECT
+            received_month, domain,
+            sum(top_box)::BIGINT AS top_box,
+            sum(answered)::BIGINT AS answered
         FROM answers
         GROUP BY ALL
     )

@@ -3,7 +3,9 @@ WITH stages AS (
     UNION ALL
     SELECT received_date, survey_id, 'emergency' FROM responses WHERE service_code = 'ER'
     UNION ALL
-    SELECT received_date, survey_id, unnest(['scored', if(accounts.account_key IS NULL, NULL, 'known')])
+    SELECT
+        received_date, survey_id,
+        unnest(['scored', if(accounts.account_key IS NULL, NULL, 'known')])
     FROM {scored_responses}
     LEFT JOIN accounts USING (account_key)
 )

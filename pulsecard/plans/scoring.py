@@ -161,14 +161,18 @@ def _scored(
     warehouse: Warehouse, rows: DataFrame, details: Sequence[str], segments: bool
 ) -> AnswerSet:
     program, physicians, value = warehouse.program, warehouse["physicians"], F.col("value")
-    questions, attributes = warehouse["questions"], warehouse["question_attrs"]
-    derived = {"goal_domain": F.col("domain"), "custom_question": flag(asks(program.custom_questions))}
+
+    def with_labels(asked: DataFrame) -> DataFrame:
+        labelled = with_question(asked, warehouse["questions"], warehouse["question_attrs"])
+        is_custom = flag(asks(program.custom_questions))
+        return labelled.withColumns({"goal_domain": F.col("domain"), "custom_question": is_custom})
+
+    rows = merge_namesakes(rows, physicians)
     # An age of 5 is not scaled as a rating of 5 is, so the two must not be packed together.
     rows = rows.withColumn("is_age", F.col("question_id") == program.age_question)
     return (
-        distinct_answers(warehouse, merge_namesakes(rows, physicians), (*details, "is_age"), segments)
-        .transform_questions(lambda asked: with_question(asked, questions, attributes))
-        .transform_questions(lambda asked: asked.withColumns(derived))
+        distinct_answers(warehouse, rows, (*details, "is_age"), segments)
+        .transform_questions(with_labels)
         .transform(with_received_day, warehouse["calendar"])
         .transform(with_physician, physicians)
         .with_columns(

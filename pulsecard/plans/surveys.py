@@ -63,7 +63,8 @@ def survey_wide_table(spark: SparkSession, source: Source) -> DataFrame:
     rows = own_service(warehouse["responses"], program).withColumns(
         {"department_key": home_department(program), "rating": rating(F.col("value"))}
     )
-    facts = [F.max(name).alias(name) for name in ("received_date", "department_key", "physician_key")]
+    details = ("received_date", "department_key", "physician_key")
+    facts = [F.max(name).alias(name) for name in details]
     return rows.groupBy("survey_id").agg(*facts, *highest_ratings(program.rating_questions))
 
 
@@ -87,7 +88,8 @@ def aggregate_for_question(aggregate: str, question: int) -> Column:
 
     With dozens of them side by side, ``FILTER`` is twice as fast as ``when`` inside the aggregate.
     """
-    return F.expr(f"{aggregate} FILTER (WHERE question_id = {question:d}) AS `{rating_column(question)}`")
+    name = rating_column(question)
+    return F.expr(f"{aggregate} FILTER (WHERE question_id = {question:d}) AS `{name}`")
 
 
 def section_means(program: SurveyProgram, sections: Sequence[str]) -> list[Column]:

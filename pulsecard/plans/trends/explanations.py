@@ -60,7 +60,9 @@ def score_change_breakdown(
     ).dropna(subset="mix_effect")
 
 
-def scores_by_stay_length(spark: SparkSession, source: Source, *, longest_hours: int = 8) -> DataFrame:
+def scores_by_stay_length(
+    spark: SparkSession, source: Source, *, longest_hours: int = 8
+) -> DataFrame:
     """Each department's overall rating by the whole hours that the visit took.
 
     The band of ``longest_hours`` also holds all longer visits.

@@ -12,7 +12,7 @@ from pulsecard.sources.warehouse import Source, Warehouse
 
 
 def repeat_patient_change(spark: SparkSession, source: Source) -> DataFrame:
-    """How a known patient's overall rating changed since their previous survey, by discharge date."""
+    """How a known patient's overall rating changed since the survey of their previous discharge."""
     warehouse = Warehouse.open(spark, source)
     surveys = (
         own_service(warehouse["responses"], warehouse.program)

@@ -1,7 +1,8 @@
 WITH
     runs AS (
         SELECT month, unnest([CAST(month AS DATE), last_day(month)]) AS run_date
-        FROM generate_series(DATE '2019-07-01', DATE '2020-06-01', INTERVAL 1 MONTH) AS months (month)
+        FROM generate_series(DATE '2019-07-01', DATE '2020-06-01', INTERVAL 1 MONTH)
+            AS months (month)
     ),
     windows AS (
         SELECT

@@ -75,13 +75,12 @@ def return_lag_triangle(spark: SparkSession, source: Source) -> DataFrame:
         .agg(row_count("surveys"))
     )
     month = Window.partitionBy("discharge_month")
-    running = weeks.withColumns(
-        {
-            "surveys_so_far": F.sum("surveys").over(month.orderBy("lag_weeks")),
-            "in_the_end": F.sum("surveys").over(month),
-        }
+    return (
+        weeks.withColumn("surveys_so_far", F.sum("surveys").over(month.orderBy("lag_weeks")))
+        .withColumn("in_the_end", F.sum("surveys").over(month))
+        .withColumn("share_so_far", share("surveys_so_far", "in_the_end"))
+        .drop("in_the_end")
     )
-    return running.withColumn("share_so_far", share("surveys_so_far", "in_the_end")).drop("in_the_end")
 
 
 def approx_return_lag_quantiles(spark: SparkSession, source: Source) -> DataFrame:

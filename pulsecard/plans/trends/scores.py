@@ -43,7 +43,7 @@ def rolling_top_box_trend(
     # A survey that is still counted for an earlier receipt enters again only when that expires.
     counts_from = F.greatest(enters, F.date_add("last_seen", trailing_days))
     surveys, top_box, answered = map(F.col, _COUNTS)
-    zero = F.lit(0)
+    zero = F.lit(0).cast("bigint")
     steps = F.array(
         _step(enters, zero, top_box, answered),
         _step(counts_from, surveys, zero, zero),
@@ -96,7 +96,9 @@ def reporting_window_backfill(
             ("to_date", summary_window(program, run_date=run_date)),
         )
     ]
-    layout = {"run_date": "date", "window_kind": "string", "window_start": "date", "window_end": "date"}
+    layout = {
+        "run_date": "date", "window_kind": "string", "window_start": "date", "window_end": "date"
+    }
     reach = DateWindow(min(run[2] for run in runs), max(run[3] for run in runs))
     answers = scored_answers(warehouse, reach, segments=False).in_a_domain()
     appearances = answers.tally_appearances([], "received_date")
@@ -115,7 +117,7 @@ def reporting_window_backfill(
 
 
 def _step(day: Column, *changes: Column) -> Column:
-    named = (change.cast("bigint").alias(name) for change, name in zip(changes, _COUNTS, strict=True))
+    named = (change.alias(name) for change, name in zip(changes, _COUNTS, strict=True))
     return F.struct(day.alias("day_date"), *named)
 
 

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # A row group is read by one task. Answers compress so well that groups of the default size would
@@ -25,19 +26,19 @@ class Location:
 
     def exists(self) -> bool:
         """Whether there is a file or a folder here."""
-        file_system, path = self._open()
+        file_system, path = self.resolve()
         return file_system.exists(path)
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if the folder is missing."""
-        file_system, path = self._open()
+        file_system, path = self.resolve()
         if not file_system.exists(path):
             return []
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
     def read_text(self) -> str:
         """The whole content of a small UTF-8 file."""
-        file_system, path = self._open()
+        file_system, path = self.resolve()
         stream = file_system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -46,7 +47,7 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Make a new file appear whole or not at all; fail if the name is taken."""
-        file_system, path = self._open()
+        file_system, path = self.resolve()
         draft = path.suffix(f".{uuid4().hex}.draft")
         stream = file_system.create(draft, False)
         try:
@@ -56,6 +57,7 @@ class Location:
         if file_system.exists(path) or not file_system.rename(draft, path):
             raise FileExistsError(self.path)
 
-    def _open(self):
+    def resolve(self) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's ``FileSystem`` and ``Path`` for this location."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

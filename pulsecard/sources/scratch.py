@@ -1,6 +1,8 @@
 """Working space that every executor can reach, and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +37,25 @@ def output_folder(spark: SparkSession, output: str | None) -> Location:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from the files.
 
-    Losing an executor afterwards costs a re-read, not a recomputation.
+    Losing an executor afterwards costs a re-read, not a recomputation. The files stay, since the
+    caller's result may still have to read them.
     """
-    folder = scratch_folder(rows.sparkSession, purpose).path
-    rows.write.options(**SMALL_ROW_GROUPS).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _through_files(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_tables(
+    spark: SparkSession, purpose: str
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Offer a :func:`materialize` whose files are removed when the block ends."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield lambda rows: _through_files(rows, folder / uuid4().hex)
+    finally:
+        file_system, path = folder.resolve()
+        file_system.delete(path, True)
+
+
+def _through_files(rows: DataFrame, folder: Location) -> DataFrame:
+    rows.write.options(**SMALL_ROW_GROUPS).parquet(folder.path)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsecard.jobs.deliveries import Delivery, rows_of_surveys, table_by_month, table_by_survey
+from pulsecard.jobs.deliveries import Delivery, rows_of_surveys, table_by_survey
 from pulsecard.plans.scoring import SCORED_COLUMNS, question_bitmap, scored_answers
-from pulsecard.sources.scratch import materialize, output_folder
+from pulsecard.sources.published import PublishedTable
+from pulsecard.sources.scratch import output_folder, temporary_tables
 from pulsecard.sources.warehouse import Source, Warehouse
 from pulsecard.streaming.inbox import Inbox, consume, replay
 
@@ -20,7 +21,7 @@ def stream_scored_answers(
     are remembered in packed form, and a batch is compared only with those of its own surveys.
     """
     warehouse = Warehouse.open(spark, source)
-    table = table_by_month(output_folder(spark, output) / "scored_answers")
+    table = PublishedTable(output_folder(spark, output) / "scored_answers")
     seen = table_by_survey(table.folder / "seen")
     bitmap = question_bitmap(warehouse.program)
     scope = {"questions": str(bitmap.members)}
@@ -28,18 +29,16 @@ def stream_scored_answers(
         raise ValueError(f"{table.folder} was started with other questions in scope")
     inbox = inbox or replay(warehouse, table)
 
-    def unseen(packed: DataFrame) -> DataFrame:
-        arrived = materialize(packed, "arrived")
-        if not seen.exists():
-            return arrived
-        known = rows_of_surveys(seen, arrived)
-        return materialize(bitmap.subtract(arrived, known), "unseen")
-
     def append_new(delivery: Delivery) -> None:
-        fresh = scored_answers(warehouse, responses=delivery.rows, segments=False).transform(unseen)
-        # In this order, a stop between the two can't leave answers remembered but not stored.
-        table.append(fresh.rows().select(_COLUMNS), delivery.name)
-        seen.append(fresh.table, delivery.name, scope)
+        with temporary_tables(spark, "batch") as keep:
+            fresh = scored_answers(warehouse, responses=delivery.rows, segments=False)
+            fresh = fresh.transform(keep)
+            if seen.exists():
+                known = rows_of_surveys(seen, fresh.table)
+                fresh = fresh.transform(bitmap.subtract, known).transform(keep)
+            # In this order, a stop between the two can't leave answers remembered but not stored.
+            table.append(fresh.rows().select(_COLUMNS), delivery.name)
+            seen.append(fresh.table, delivery.name, scope)
 
     consume(inbox.stream(spark), table, append_new, poll_seconds=inbox.poll_seconds)
     return table.read()

@@ -49,7 +49,8 @@ def replay(warehouse: Warehouse, table: PublishedTable) -> Inbox:
     if not note.exists():
         folder = scratch_folder(warehouse.spark, "replay")
         batch_rows = math.ceil(responses.count() / REPLAY_BATCHES)
-        responses.write.options(**SMALL_ROW_GROUPS, maxRecordsPerFile=batch_rows).parquet(folder.path)
+        writer = responses.write.options(**SMALL_ROW_GROUPS, maxRecordsPerFile=batch_rows)
+        writer.parquet(folder.path)
         note.create_text(folder.path)
     path = note.read_text()
     files = warehouse.spark.read.schema(ddl(RESPONSES)).parquet(path).inputFiles()
@@ -79,13 +80,15 @@ def consume(
         finally:
             rows.unpersist()
 
-    trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(deliver)
         .option("checkpointLocation", (table.folder / "checkpoint").path)
-        .trigger(**trigger)
     )
+    if poll_seconds:
+        writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
+    else:
+        writer = writer.trigger(availableNow=True)
     with _state_on_disk(stream.sparkSession):
         query = writer.start()
     try:

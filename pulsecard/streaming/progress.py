@@ -1,5 +1,7 @@
 """What is known about each survey so far, and which ones call for a follow-up."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from pulsecard.operators.segments import segment_of_text
 from pulsecard.operators.tallies import sums
 from pulsecard.plans.scoring import own_ratings
 from pulsecard.plans.surveys import aggregate_for_question
-from pulsecard.sources.scratch import materialize, output_folder
+from pulsecard.sources.scratch import output_folder, temporary_tables
 from pulsecard.sources.warehouse import Source, Warehouse
 from pulsecard.streaming.inbox import Inbox, consume, replay
 
@@ -30,8 +32,9 @@ def stream_survey_assembly(
     inbox = inbox or replay(warehouse, surveys)
 
     def update(delivery: Delivery) -> None:
-        arrived = materialize(_merged(_as_fragments(delivery.rows, warehouse.program)), "fragments")
-        touched = fragments.merge(arrived, lambda a, b: _merged(a.unionByName(b)), delivery.name)
+        with temporary_tables(spark, "batch") as keep:
+            arrived = keep(_merged(_as_fragments(delivery.rows, warehouse.program)))
+            touched = fragments.merge(arrived, _merged, delivery.name)
         assembled = _assembled(fragments.read(touched), warehouse.program)
         surveys.replace_partitions(assembled, touched, delivery.name)
 
@@ -99,6 +102,7 @@ def _as_fragments(responses: DataFrame, program: SurveyProgram) -> DataFrame:
     """Each answer row as a fragment of its own."""
     question, value = F.col("question_id"), F.col("value")
     rates_overall = (question == program.overall_question) & is_rating(value)
+    dated_rating = F.struct("loaded_at", rating(value).alias("rating"))
     facts = responses.select(
         "survey_id",
         F.when(value.isNotNull(), question).alias("question_id"),
@@ -106,7 +110,7 @@ def _as_fragments(responses: DataFrame, program: SurveyProgram) -> DataFrame:
         F.col("loaded_at").alias("last_loaded_at"),
         F.lit(1).alias("rows_seen"),
         F.when(question == program.age_question, reported_text(value)).alias("age_text"),
-        F.when(rates_overall, F.struct("loaded_at", rating(value).alias("rating"))).alias("overall"),
+        F.when(rates_overall, dated_rating).alias("overall"),
     )
     return BLOCK_BITMAP.encode(in_blocks(facts))
 
@@ -120,8 +124,9 @@ def _shared_facts() -> list[Column]:
     ]
 
 
-def _merged(fragments: DataFrame) -> DataFrame:
-    return BLOCK_BITMAP.merge(fragments, ["survey_id", "block"], *_shared_facts())
+def _merged(*fragments: DataFrame) -> DataFrame:
+    together = reduce(DataFrame.unionByName, fragments)
+    return BLOCK_BITMAP.merge(together, ["survey_id", "block"], *_shared_facts())
 
 
 def _assembled(fragments: DataFrame, program: SurveyProgram) -> DataFrame:

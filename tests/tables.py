@@ -53,7 +53,14 @@ def calendar(first: date = date(2017, 7, 1), last: date = date(2021, 6, 30)) ->
     return records(
         "calendar",
         *(
-            (day, day.year + (day.month > 6), f"Q{(day.month + 2) // 3}", day.month, f"{day:%b}", day.year)
+            (
+                day,
+                day.year + (day.month > 6),
+                f"Q{(day.month + 2) // 3}",
+                day.month,
+                f"{day:%b}",
+                day.year,
+            )
             for day in days
         ),
     )
@@ -77,7 +84,9 @@ def answer(survey: int, question: int | None, value: str | None, **changes: obje
     }
 
 
-def goal(year: int | None, segment: str | None, domain: str | None, target: str | None, **more) -> dict:
+def goal(
+    year: int | None, segment: str | None, domain: str | None, target: str | None, **more
+) -> dict:
     return {
         "service_code": "ED",
         "fiscal_year": year,
@@ -101,7 +110,14 @@ def hand_worked() -> dict[str, list[dict]]:
             answer(1, 999, "5", department_key=0),
             answer(2, 326, "5", **child),
             answer(2, 323, "4", **child),
-            answer(3, 323, None, received_date=date(2019, 6, 30), discharge_date=None, department_key=379),
+            answer(
+                3,
+                323,
+                None,
+                received_date=date(2019, 6, 30),
+                discharge_date=None,
+                department_key=379,
+            ),
             answer(4, 323, "5", received_date=date(2019, 7, 5), discharge_date=date(2019, 7, 2)),
             answer(5, 326, "18", **other_service),
             answer(5, 323, "3", **other_service),
@@ -114,7 +130,9 @@ def hand_worked() -> dict[str, list[dict]]:
             (433, "Nurses", "Gave a name", "ER"),
         ),
         "physicians": records("physicians", (1, "Doctor One", "Medicine", "Acute")),
-        "departments": records("departments", (378, 100, "MAIN EMERGENCY DEPT"), (379, 200, "EAST")),
+        "departments": records(
+            "departments", (378, 100, "MAIN EMERGENCY DEPT"), (379, 200, "EAST")
+        ),
         "locations": records(
             "locations",
             (100, "Main", None, None, "Emergency Department"),
@@ -133,7 +151,14 @@ def hand_worked() -> dict[str, list[dict]]:
             ("ED", 2020, "Emergency", "Adults", "Arrival Overall", Decimal("0.700")),
             ("ED", 2020, "Emergency", "Adult", "Arrival", Decimal("0.700")),
             ("ED", 2020, "Emergency", "Emergency", "Overall", Decimal("0.865")),
-            ("ED", 2020, "Emergency", "Pediatric", "Overall Assessment (section)", Decimal("0.859")),
+            (
+                "ED",
+                2020,
+                "Emergency",
+                "Pediatric",
+                "Overall Assessment (section)",
+                Decimal("0.859"),
+            ),
             ("ED", 2020, "Emergency", "Adults", "Parking", Decimal("0.650")),
             ("ED", 2020, "Emergency", None, "Tests Overall", Decimal("0.600")),
             ("ED", 2020, "Emergency", "Adults", "Nurses Overall", None),
@@ -198,7 +223,9 @@ def _awkward_responses(chance: random.Random) -> list[dict]:
             for _ in range(chance.choice([0, *[1] * 8, 2])):
                 changes = dict(chance.sample(list(context().items()), chance.choice([0] * 9 + [2])))
                 row = answer(survey, question, value(question, mood), **{**usual, **changes})
-                arrived = datetime.combine(max(row["received_date"] or date.min, _EDGE_DAYS[1]), time())
+                arrived = datetime.combine(
+                    max(row["received_date"] or date.min, _EDGE_DAYS[1]), time()
+                )
                 row["loaded_at"] = arrived + timedelta(chance.choice([1.1] * 6 + [0, 6, 36, 400]))
                 rows.extend([row] * chance.choice([1] * 19 + [3]))
     chance.shuffle(rows)
@@ -206,7 +233,9 @@ def _awkward_responses(chance: random.Random) -> list[dict]:
 
 
 def _awkward_questions(chance: random.Random) -> dict[str, list[dict]]:
-    known = [question for question in (*SurveyProgram().questions, 6, 7, 11, 2001) if question != 437]
+    known = [
+        question for question in (*SurveyProgram().questions, 6, 7, 11, 2001) if question != 437
+    ]
     domains = ["Arrival", "Nurses", "Doctors", "Tests", "Café", "Shared Decision Making"]
     labels = [
         (question, domains[position // 5 % 6], f"Item {position // 2}", chance.choice(["ER", "PD"]))
@@ -229,12 +258,22 @@ def _awkward_questions(chance: random.Random) -> dict[str, list[dict]]:
 
 
 def _awkward_people_and_places(chance: random.Random) -> dict[str, list[dict]]:
-    births = [None, date(1900, 1, 1), date(1950, 5, 5), date(2000, 2, 29), date(2001, 7, 1), date(2020, 1, 1)]
+    births = [
+        None,
+        date(1900, 1, 1),
+        date(1950, 5, 5),
+        date(2000, 2, 29),
+        date(2001, 7, 1),
+        date(2020, 1, 1),
+    ]
     main = (10243026, "Main", 1, None, "Emergency Department", 1, "Central")
     return {
         "patients": records(
             "patients",
-            *((key, chance.choice(births), chance.choice(["F", "M", "f", None])) for key in range(-1, 25)),
+            *(
+                (key, chance.choice(births), chance.choice(["F", "M", "f", None]))
+                for key in range(-1, 25)
+            ),
         ),
         "accounts": records(
             "accounts",
@@ -282,7 +321,9 @@ def _awkward_people_and_places(chance: random.Random) -> dict[str, list[dict]]:
 
 def _awkward_goals(chance: random.Random) -> dict[str, list[dict]]:
     targets = [None, "0.300", "0.500", "0.824", "0.859", "0.863", "0.880", "1.200"]
-    domains = ["Arrival", "arrival ", "Nurses", "Doctors", "CAFÉ  ", "Overall Assessment", "x" * 160, None]
+    domains = [
+        "Arrival", "arrival ", "Nurses", "Doctors", "CAFÉ  ", "Overall Assessment", "x" * 160, None
+    ]
 
     def stored_goals() -> list[dict]:
         return [

@@ -38,11 +38,15 @@ def test_structured_options_are_read_from_json(tmp_path):
     corrections = parse(["correct_goal_labels", "--data", "in", "--corrections", rule]).corrections
     assert corrections == [LabelCorrection("A", "B", (Decimal("0.7"),))]
 
-    (tmp_path / "ward.json").write_text(json.dumps({"service_code": "IN", "reporting_start": "7/1/2017"}))
+    (tmp_path / "ward.json").write_text(
+        json.dumps({"service_code": "IN", "reporting_start": "7/1/2017"})
+    )
     line = ["domain_override_scores", "--data", "in", "--program", f"@{tmp_path}/ward.json"]
     arguments = parse([*line, "--overrides", '{"8": "Beds"}'])
     assert arguments.overrides == {8: "Beds"}
-    assert (arguments.program.service_code, arguments.program.reporting_start) == ("IN", date(2017, 7, 1))
+    assert (arguments.program.service_code, arguments.program.reporting_start) == (
+        "IN", date(2017, 7, 1)
+    )
 
 
 @pytest.mark.parametrize("mistake", [["--run-date", "soon"], ["--program", '{"colour": "red"}']])
@@ -60,7 +64,17 @@ def test_summary_for_given_dates_is_saved(spark, hand_worked, tmp_path):
 
 
 def test_feed_is_published_located_and_exposed(spark, hand_worked, tmp_path, capsys):
-    main(["dashboard_feed", "--data", str(hand_worked), "--run-date", "2020-01-06", "--output", str(tmp_path)])
+    main(
+        [
+            "dashboard_feed",
+            "--data",
+            str(hand_worked),
+            "--run-date",
+            "2020-01-06",
+            "--output",
+            str(tmp_path),
+        ]
+    )
     assert "event_date_discharge" in capsys.readouterr().out
     main(["table", f"{tmp_path}/dashboard_feed", "--view", "feed"])
     (path,) = capsys.readouterr().out.split()

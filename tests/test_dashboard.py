@@ -57,7 +57,9 @@ def test_hand_worked_feed(spark, hand_worked):
             (3, 323, None, None, 0, 0, 0, "All", "0.690", None),
         ],
     )
-    padding = feed.where("survey_id IS NULL").select("event_date", "fiscal_year", "event_date_discharge")
+    padding = feed.where("survey_id IS NULL").select(
+        "event_date", "fiscal_year", "event_date_discharge"
+    )
     empty_days = [(JUNE_29, 2019, None), (JULY_2, 2020, None)]
     empty_days += [(None, None, day) for day in (JUNE_30, JULY_1, JULY_2)]
     assert_same_rows(rows_of(padding), empty_days * 2)
@@ -80,30 +82,41 @@ def test_hand_worked_summary(spark, hand_worked):
     ]
 
 
-def test_two_answers_are_two_rows_but_one_respondent_and_goals_inflate_neither(spark, tmp_path, caplog):
+def test_two_answers_are_one_respondent_and_goals_inflate_nothing(spark, tmp_path, caplog):
     given = {
         "responses": [answer(1, 323, "4"), answer(1, 323, "5"), answer(1, 323, "5")],
         "goals": [goal(2020, "All", "Arrival", target) for target in ("0.700", "0.700", "0.800")],
     }
     with caplog.at_level(logging.WARNING, "pulsecard"):
-        summary = response_summary(spark, write_tables(tmp_path, **{**tables.hand_worked(), **given}))
-    totals = summary.where("age_segment = 'All'").select("top_box", "answered", "n", as_text("goal"))
+        summary = response_summary(
+            spark, write_tables(tmp_path, **{**tables.hand_worked(), **given})
+        )
+    totals = summary.where("age_segment = 'All'").select(
+        "top_box", "answered", "n", as_text("goal")
+    )
     assert_same_rows(rows_of(totals), [(1, 2, 1, "0.700"), (1, 2, 1, "0.800")])
     assert "goals repeats 2020 / All / Arrival on 3 rows" in caplog.text
 
 
 def test_age_is_the_last_in_text_order_from_any_service_or_date(spark, tmp_path):
-    rows = [answer(1, 323, "5"), answer(1, 326, "45"), answer(1, 326, "9", service_code="IN", received_date=None)]
+    rows = [
+        answer(1, 323, "5"),
+        answer(1, 326, "45"),
+        answer(1, 326, "9", service_code="IN", received_date=None),
+    ]
     folder = write_tables(tmp_path, **{**tables.hand_worked(), "responses": rows})
     scored = scored_answers(Warehouse.open(spark, folder), DateWindow(JULY_1, JULY_1))
     assert rows_of(scored.rows().select("age_segment")) == [("Peds",), ("Peds",)]
 
 
 def test_drilldown_takes_its_cell_and_month(spark, hand_worked):
-    assert rows_of(drilldown_respondents(spark, hand_worked, cell=Cell(age_segment="Peds"))) == [(2,)]
-    assert rows_of(drilldown_respondents(spark, hand_worked, cell=Cell(domain="Nurses"))) == [(1,)]
-    assert rows_of(drilldown_respondents(spark, hand_worked, month_num=8)) == []
-    assert rows_of(drilldown_respondents(spark, hand_worked, cell=Cell(fiscal_year=1990))) == []
+    def surveys(**options):
+        return rows_of(drilldown_respondents(spark, hand_worked, **options))
+
+    assert surveys(cell=Cell(age_segment="Peds")) == [(2,)]
+    assert surveys(cell=Cell(domain="Nurses")) == [(1,)]
+    assert surveys(month_num=8) == []
+    assert surveys(cell=Cell(fiscal_year=1990)) == []
 
 
 def test_goals_can_be_matched_despite_their_spelling(spark, tmp_path):
@@ -143,7 +156,8 @@ def test_reports_share_stored_scores_without_reading_the_responses(spark, awkwar
         result = COMMANDS[name](spark, warehouse)
         assert not [path for path in result.inputFiles() if path.endswith("/responses.parquet")]
         assert_matches_sql(result, definition(name), awkward)
-    assert "scored_responses" not in warehouse.with_tables(responses=warehouse["responses"]).overrides
+    with_new_input = warehouse.with_tables(responses=warehouse["responses"])
+    assert "scored_responses" not in with_new_input.overrides
 
 
 def test_export_is_plain_csv_and_replaces_the_last_one(spark, hand_worked, tmp_path):
@@ -156,14 +170,18 @@ def test_export_is_plain_csv_and_replaces_the_last_one(spark, hand_worked, tmp_p
             reader = csv.DictReader(file)
             lines.extend(reader)
             assert tuple(reader.fieldnames) == FEED_COLUMNS
-    assert len(lines) == len(assert_matches_sql(exported, definition("dashboard_feed"), hand_worked))
-    assert {("2019-07-01", "0.700")} <= {(line["event_date"], line["goal"]) for line in lines}
+    assert len(lines) == len(
+        assert_matches_sql(exported, definition("dashboard_feed"), hand_worked)
+    )
+    assert ("2019-07-01", "0.700") in {(line["event_date"], line["goal"]) for line in lines}
 
 
 def test_refresh_writes_nothing_if_an_input_is_not_as_declared(spark, tmp_path):
     folder = write_tables(tmp_path / "in", **tables.hand_worked())
     tables.write_table(folder / "locations.parquet", "departments", [])
-    with pytest.raises(LayoutError, match="locations: department_name should be string but is missing"):
+    with pytest.raises(
+        LayoutError, match="locations: department_name should be string but is missing"
+    ):
         dashboard.dashboard_refresh(spark, folder, output=tmp_path / "out")
     assert not (tmp_path / "out").exists()
 

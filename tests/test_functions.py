@@ -35,7 +35,9 @@ def test_answers_are_scaled_and_flagged(spark):
     ]
     value = F.col("value")
     read = inline_table(spark, [row[:1] for row in expected], {"value": "string"}).select(
-        value, answers.scaled_value(value), answers.top_box_flag(value), answers.answered_flag(value)
+        value, answers.scaled_value(value), answers.top_box_flag(value), answers.answered_flag(
+            value
+        )
     )
     assert rows_of(read) == expected
 
@@ -64,7 +66,9 @@ def test_labels_are_translated_once_and_null_can_be(spark):
 
 
 def test_rolling_window_reaches_the_end_of_a_leap_february():
-    assert DateWindow.rolling(date(2020, 2, 6), 24) == DateWindow(date(2018, 2, 1), date(2020, 2, 29))
+    assert DateWindow.rolling(date(2020, 2, 6), 24) == DateWindow(
+        date(2018, 2, 1), date(2020, 2, 29)
+    )
 
 
 @given(st.dates(date(1990, 1, 1), date(2100, 1, 1)))

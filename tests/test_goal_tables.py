@@ -59,13 +59,17 @@ def test_load_takes_its_year_time_and_translations(spark, hand_worked):
     [("goals_staging", 2), ("goals_staging", 3), ("goals_staging", 4), ("goals", 2)],
     ids=["emptying", "loading", "correcting", "promoting"],
 )
-def test_release_can_stop_at_any_stage(spark, hand_worked, tmp_path, stopped_before, table, version):
+def test_release_can_stop_at_any_stage(
+    spark, hand_worked, tmp_path, stopped_before, table, version
+):
     with stopped_before(table, version):
         goal_tables.goal_release(spark, hand_worked, output=tmp_path)
     before = rows_of(Warehouse.open(spark, hand_worked)["goals"])
     assert_same_rows(rows_of(stored(spark, tmp_path, "goals").read()), before)
 
-    assert_same_rows(targets(goal_tables.goal_release(spark, hand_worked, output=tmp_path)), RELEASED)
+    assert_same_rows(
+        targets(goal_tables.goal_release(spark, hand_worked, output=tmp_path)), RELEASED
+    )
     assert_same_rows(targets(stored(spark, tmp_path, "goals_staging").read()), RELEASED)
 
 
@@ -93,14 +97,18 @@ def test_running_twice_equals_running_once(spark, awkward, tmp_path, job):
 def test_promotion_needs_no_earlier_live_table(spark, tmp_path):
     candidate = tables.goal(2021, "All", "Arrival", "0.750")
     tables.write_table(tmp_path / "goals_staging.parquet", "goals_staging", [candidate])
-    assert targets(goal_tables.promote_goals(spark, tmp_path)) == [("All", "Arrival", candidate["goal"])]
+    assert targets(goal_tables.promote_goals(spark, tmp_path)) == [
+        ("All", "Arrival", candidate["goal"])
+    ]
 
 
 def test_incomplete_candidates_are_set_aside(spark, awkward, tmp_path):
     goal_tables.goal_upsert(spark, awkward, output=tmp_path)
     candidates = Warehouse.open(spark, awkward)["goals_staging"]
     incomplete = candidates.where(F.concat("fiscal_year", "age_segment", "domain", "goal").isNull())
-    assert_same_rows(rows_of(stored(spark, tmp_path, "goals_incomplete").read()), rows_of(incomplete))
+    assert_same_rows(
+        rows_of(stored(spark, tmp_path, "goals_incomplete").read()), rows_of(incomplete)
+    )
 
 
 def test_declared_widths_hold_through_a_release(spark, hand_worked, tmp_path):

@@ -27,13 +27,16 @@ def delivery(spark, name, *rows):
 
 def rewritten(before, after):
     """The partitions whose files differ between two versions of a table."""
-    return {name for name in {*before.parts, *after.parts} if before.parts.get(name) != after.parts.get(name)}
+    names = {*before.parts, *after.parts}
+    return {name for name in names if before.parts.get(name) != after.parts.get(name)}
 
 
 def test_late_age_moves_a_survey_and_rewrites_only_its_months(spark, hand_worked, tmp_path):
     warehouse, folder = Warehouse.open(spark, hand_worked), Location(spark, str(tmp_path))
     march = answer(2, 323, "4", received_date=MARCH)
-    first = delivery(spark, "first", answer(1, 323, "5"), answer(1, 433, "5", received_date=AUGUST), march)
+    first = delivery(
+        spark, "first", answer(1, 323, "5"), answer(1, 433, "5", received_date=AUGUST), march
+    )
     second = delivery(spark, "second", answer(1, 326, "40", received_date=None), march)
 
     before = refresh_summary(warehouse, REPORTED, [first], folder).version
@@ -47,7 +50,9 @@ def test_late_age_moves_a_survey_and_rewrites_only_its_months(spark, hand_worked
     )
 
 
-def test_stopped_delivery_may_be_retried_after_a_later_one(spark, hand_worked, tmp_path, stopped_before):
+def test_stopped_delivery_may_be_retried_after_a_later_one(
+    spark, hand_worked, tmp_path, stopped_before
+):
     warehouse, folder = Warehouse.open(spark, hand_worked), Location(spark, str(tmp_path))
     rows = tables.hand_worked()["responses"]
     first, second, third = (delivery(spark, f"part {start}", *rows[start::3]) for start in range(3))
@@ -65,6 +70,17 @@ def test_stored_summary_follows_changed_goals_without_a_new_delivery(spark, hand
     assert_matches_sql(summary, definition("response_summary"), changed)
 
 
+def test_later_run_takes_in_only_what_was_loaded_since(spark, hand_worked, tmp_path):
+    summary_incremental_refresh(spark, hand_worked, output=tmp_path / "out")
+    grown = tables.hand_worked()
+    grown["responses"].append(answer(3, 326, "70", loaded_at=datetime(2019, 7, 2, 1, 30, 0, 1)))
+    folder = write_tables(tmp_path / "in", **grown)
+    summary = summary_incremental_refresh(spark, folder, output=tmp_path / "out")
+    assert_matches_sql(summary, definition("response_summary"), folder)
+    history = table_by_survey(Location(spark, f"{tmp_path}/out/monthly_summary/history")).read()
+    assert sorted(row["count"] for row in history.groupBy("delivery").count().collect()) == [1, 10]
+
+
 def test_rolled_feed_equals_a_fresh_one_even_after_a_stop(spark, awkward, tmp_path, stopped_before):
     with stopped_before("monthly_feed", version=2):
         feed_window_roll(spark, awkward, output=tmp_path)
@@ -116,7 +132,9 @@ def test_upsert_ignores_order_overlap_and_stops(spark, awkward, tmp_path, stoppe
         upsert.merge_delivery(older, folder)
     for again in (older, recent):
         upsert.merge_delivery(again, folder)
-    current, aside = (table_by_survey(folder / name).read() for name in (upsert.CURRENT, upsert.SET_ASIDE))
+    current, aside = (
+        table_by_survey(folder / name).read() for name in (upsert.CURRENT, upsert.SET_ASIDE)
+    )
     assert_matches_sql(current, definition("response_upsert"), awkward)
     assert_matches_sql(aside, "FROM responses WHERE question_id IS NULL", awkward)
 
@@ -124,10 +142,14 @@ def test_upsert_ignores_order_overlap_and_stops(spark, awkward, tmp_path, stoppe
 @pytest.mark.parametrize("newer_value", ["1", None])
 def test_upsert_replaces_an_answer_and_leaves_distant_surveys_alone(spark, tmp_path, newer_value):
     folder = Location(spark, str(tmp_path))
-    upsert.merge_delivery(delivery(spark, "first", answer(1, 323, "5"), answer(10**6, 323, "4")), folder)
+    upsert.merge_delivery(
+        delivery(spark, "first", answer(1, 323, "5"), answer(10**6, 323, "4")), folder
+    )
     before = table_by_survey(folder / upsert.CURRENT).version
     correction = answer(1, 323, newer_value, loaded_at=datetime(2019, 8, 1))
     upsert.merge_delivery(delivery(spark, "second", correction), folder)
     current = table_by_survey(folder / upsert.CURRENT)
-    assert_same_rows(rows_of(current.read().select("survey_id", "value")), [(1, newer_value), (10**6, "4")])
+    assert_same_rows(
+        rows_of(current.read().select("survey_id", "value")), [(1, newer_value), (10**6, "4")]
+    )
     assert rewritten(before, current.version) == {"0"}

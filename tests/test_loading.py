@@ -85,7 +85,9 @@ def test_extract_copies_every_row_and_type_and_resumes(spark, awkward, tmp_path,
     }
     source = Warehouse.open(spark, awkward)
     for name in INPUTS:
-        databases["reporting" if name in REPORTING_TABLES else "clinical"].replace_table(source[name], name)
+        databases["reporting" if name in REPORTING_TABLES else "clinical"].replace_table(
+            source[name], name
+        )
 
     add = Release.add
 

@@ -30,7 +30,8 @@ VISITS = """(
         account_key, if(department_key = 0, 378, department_key) AS department, sex, discharge_date,
         year(birth_date) // 10 AS decade,
         discharge_date - birth_date AS age_days,
-        EXISTS (FROM responses WHERE account_key = accounts.account_key AND value IS NOT NULL) AS responded
+        EXISTS (FROM responses WHERE account_key = accounts.account_key AND value IS NOT NULL)
+            AS responded
     FROM accounts LEFT JOIN patients USING (patient_key)
 )"""
 
@@ -46,7 +47,9 @@ def query(folder, sql):
 
 def section_means(wide, sections):
     columns = {name: [f"q{question}" for question in PROGRAM.sections[name]] for name in sections}
-    return pd.DataFrame({name: wide[among].astype(float).mean(axis=1) for name, among in columns.items()})
+    return pd.DataFrame(
+        {name: wide[among].astype(float).mean(axis=1) for name, among in columns.items()}
+    )
 
 
 def area_under_curve(labels, scores):
@@ -77,7 +80,8 @@ def test_no_answers_give_no_rows(spark, empty, name):
 @pytest.mark.parametrize("tables", ["awkward", "large"])
 def test_sketches_estimate_respondents_at_every_level(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    exact = {row[:4]: row[4] for row in connect(folder).sql(definition("exact_respondents_rollup")).fetchall()}
+    counted = connect(folder).sql(definition("exact_respondents_rollup")).fetchall()
+    exact = {row[:4]: row[4] for row in counted}
     estimated = {row[:4]: row[4] for row in rows_of(approx_respondents_rollup(spark, folder))}
     assert estimated == pytest.approx(exact, rel=0.04, abs=1)
 
@@ -98,7 +102,8 @@ def test_lag_quantiles_are_lags_of_nearly_the_right_rank(spark, folder):
 def test_bootstrap_agrees_with_the_clustered_standard_error(spark, folder):
     surveys = query(
         folder,
-        f"""SELECT fiscal_year, service_line, domain, survey_id, sum(top_box) AS top, count(*) AS given
+        f"""SELECT
+            fiscal_year, service_line, domain, survey_id, sum(top_box) AS top, count(*) AS given
         FROM ({definition('domain_answers')}) WHERE answered = 1 GROUP BY ALL""",
     )
     groups = surveys.groupby(["fiscal_year", "service_line", "domain"])
@@ -106,7 +111,9 @@ def test_bootstrap_agrees_with_the_clustered_standard_error(spark, folder):
     assert len(rows) == len(groups)
     for *key, respondents, share, lower, upper in rows:
         group = groups.get_group(tuple(key))
-        assert (respondents, share) == (len(group), pytest.approx(group.top.sum() / group.given.sum()))
+        assert (respondents, share) == (
+            len(group), pytest.approx(group.top.sum() / group.given.sum())
+        )
         assert 0 <= lower <= upper <= 1
         error = np.sqrt(((group.top - share * group.given) ** 2).sum()) / group.given.sum()
         if respondents == 1:
@@ -118,7 +125,12 @@ def test_bootstrap_agrees_with_the_clustered_standard_error(spark, folder):
 
 def test_bootstrap_is_repeatable_however_the_rows_are_partitioned(spark, awkward, settings):
     first = rows_of(bootstrap_score_intervals(spark, awkward))
-    settings({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings(
+        {
+            "spark.sql.shuffle.partitions": "3",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
     assert sorted(rows_of(bootstrap_score_intervals(spark, awkward))) == sorted(first)
 
 
@@ -144,7 +156,8 @@ def test_too_many_cells_are_raked_on_spark(spark, awkward):
 def test_effects_solve_the_full_ridge_problem(spark, folder):
     surveys = query(
         folder,
-        f"""SELECT physician_key AS physician, department_key AS department, 25.0 * (q446 - 1) AS score
+        f"""SELECT
+            physician_key AS physician, department_key AS department, 25.0 * (q446 - 1) AS score
         FROM {WIDE} JOIN physicians USING (physician_key) JOIN departments USING (department_key)
         WHERE q446 IS NOT NULL""",
     )
@@ -165,8 +178,11 @@ def test_section_regression_equals_least_squares_on_the_surveys(spark, folder):
     for department, group in [(None, surveys), *surveys.groupby("department_key")]:
         design = np.column_stack([np.ones(len(group)), group[list(PROGRAM.sections)]])
         overall = group.q446.to_numpy(float)
-        fit = np.linalg.lstsq(np.vstack([design, np.eye(6)[1:]]), np.append(overall, np.zeros(5)))[0]
-        expected.append((department, len(group), *fit, np.sqrt(np.mean((design @ fit - overall) ** 2))))
+        penalised = np.vstack([design, np.eye(6)[1:]])
+        fit = np.linalg.lstsq(penalised, np.append(overall, np.zeros(5)))[0]
+        expected.append(
+            (department, len(group), *fit, np.sqrt(np.mean((design @ fit - overall) ** 2)))
+        )
     assert_same_rows(rows_of(key_driver_regression(spark, folder)), expected, tolerance=1e-7)
 
 
@@ -191,17 +207,23 @@ def adjusted_visit_by_visit(folder):
 
 
 def test_case_mix_equals_least_squares_on_the_visits(spark, folder):
-    assert_same_rows(rows_of(case_mix_adjusted_scores(spark, folder)), adjusted_visit_by_visit(folder))
+    assert_same_rows(
+        rows_of(case_mix_adjusted_scores(spark, folder)), adjusted_visit_by_visit(folder)
+    )
 
 
 def test_case_mix_copes_with_constant_and_redundant_predictors(spark, tmp_path):
     folder = write_tables(
         tmp_path,
         responses=[answer(key, 446, str(key % 5 + 1), account_key=key) for key in range(7)],
-        accounts=records("accounts", *((key, key % 2, 378 + key % 3, date(2019, 7, 1), 77) for key in range(7))),
+        accounts=records(
+            "accounts", *((key, key % 2, 378 + key % 3, date(2019, 7, 1), 77) for key in range(7))
+        ),
         patients=records("patients", (0, date(1950, 1, 1), "F"), (1, date(1990, 1, 1), "M")),
     )
-    assert_same_rows(rows_of(case_mix_adjusted_scores(spark, folder)), adjusted_visit_by_visit(folder))
+    assert_same_rows(
+        rows_of(case_mix_adjusted_scores(spark, folder)), adjusted_visit_by_visit(folder)
+    )
 
 
 def test_profiles_are_settled_and_beat_a_plain_ranking(spark, folder):
@@ -219,7 +241,9 @@ def test_profiles_are_settled_and_beat_a_plain_ranking(spark, folder):
     def cost(groups):
         return ((points - points.groupby(groups).transform("mean")) ** 2).to_numpy().sum()
 
-    assert cost(result.segment) <= cost(pd.qcut(points.sum(axis=1).rank(method="first"), 4, labels=False))
+    assert cost(result.segment) <= cost(
+        pd.qcut(points.sum(axis=1).rank(method="first"), 4, labels=False)
+    )
 
 
 def test_every_profile_is_used_when_one_point_holds_nearly_all_surveys():
@@ -242,7 +266,9 @@ def test_imputation_beats_the_survey_mean_without_seeing_held_back_ratings(spark
     means = f"""SELECT survey_id, coalesce(avg(rating) FILTER (NOT {held_back}), 4.4) AS usual
         FROM ({definition('survey_ratings')}) GROUP BY ALL"""
     checked = result.toPandas().dropna().merge(query(medium, means))
-    errors = [np.sqrt(((checked[name] - checked.actual) ** 2).mean()) for name in ("predicted", "usual")]
+    errors = [
+        np.sqrt(((checked[name] - checked.actual) ** 2).mean()) for name in ("predicted", "usual")
+    ]
     assert len(checked) > 2000 and errors[0] < 0.97 * errors[1]
 
     spoiled = with_changed_values(spark, medium, f"{held_back} AND value = '5'", "1")
@@ -261,7 +287,8 @@ def test_recommendation_model_holds_up_on_later_surveys(spark, medium, tmp_path)
     assert scored.probability.mean() == pytest.approx(scored.label.mean(), abs=0.04)
     assert (tmp_path / "recommend_model").is_dir()
 
-    verdicts = f"question_id IN (446, 449, 450) AND value = '5' AND survey_id IN {tuple(later.survey_id)}"
+    is_later = f"survey_id IN {tuple(later.survey_id)}"
+    verdicts = f"{is_later} AND question_id IN (446, 449, 450) AND value = '5'"
     again = recommend_top_box_model(spark, with_changed_values(spark, medium, verdicts, "2"))
     assert_same_rows(rows_of(again.drop("label")), rows_of(result.drop("label")), tolerance=1e-6)
 
@@ -277,9 +304,13 @@ def test_propensity_model_holds_up_on_later_visits(spark, medium):
     earlier_rate = visits[visits.discharge_date < "2019-07-01"].responded.mean()
     assert scored.probability.mean() == pytest.approx(earlier_rate, abs=0.02)
 
-    silenced = with_changed_values(spark, medium, f"account_key IN {tuple(later.account_key)}", None)
+    silenced = with_changed_values(
+        spark, medium, f"account_key IN {tuple(later.account_key)}", None
+    )
     again = response_propensity(spark, silenced)
-    assert_same_rows(rows_of(again.drop("responded")), rows_of(result.drop("responded")), tolerance=1e-6)
+    assert_same_rows(
+        rows_of(again.drop("responded")), rows_of(result.drop("responded")), tolerance=1e-6
+    )
 
 
 @pytest.mark.parametrize("model", [recommend_top_box_model, response_propensity])
@@ -297,7 +328,9 @@ def test_probabilities_exist_for_odd_rows_and_without_any_history(spark, awkward
 def test_forecast_covers_every_series_and_ignores_the_future(spark, awkward):
     expected = f"""
         WITH answers AS (FROM ({definition('domain_answers')}) WHERE answered = 1),
-        series AS (SELECT DISTINCT service_line, domain FROM answers WHERE received_date < '2020-01-01')
+        series AS (
+            SELECT DISTINCT service_line, domain FROM answers WHERE received_date < '2020-01-01'
+        )
         SELECT service_line, domain, received_month, count(*) FILTER (top_box = 1), count(answered)
         FROM (SELECT *, make_date(2020, unnest(range(1, 7)), 1) AS received_month FROM series)
         LEFT JOIN answers USING (service_line, domain, received_month)
@@ -306,11 +339,14 @@ def test_forecast_covers_every_series_and_ignores_the_future(spark, awkward):
     assert_same_rows([row[:3] + row[4:] for row in rows], connect(awkward).sql(expected).fetchall())
     assert all(0 <= row[3] <= 1 for row in rows)
     spoiled = with_changed_values(spark, awkward, "received_date >= '2020-01-01'", "1")
-    assert_same_rows([row[:4] for row in rows_of(score_forecast(spark, spoiled))], [row[:4] for row in rows])
+    assert_same_rows(
+        [row[:4] for row in rows_of(score_forecast(spark, spoiled))], [row[:4] for row in rows]
+    )
 
 
 def test_forecast_is_no_worse_than_the_long_run_share(spark, large):
-    history = f"""SELECT service_line, domain, avg(top_box) AS usual FROM ({definition('domain_answers')})
+    history = f"""SELECT service_line, domain, avg(top_box) AS usual
+        FROM ({definition('domain_answers')})
         WHERE answered = 1 AND received_date < '2020-01-01' GROUP BY ALL"""
     months = score_forecast(spark, large).toPandas().merge(query(large, history))
     forecast, usual = (

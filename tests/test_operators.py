@@ -50,7 +50,9 @@ def test_packing_and_unpacking_equals_distinct(spark, size):
 def test_counting_bits_equals_counting_rows(spark, awkward, keys):
     packed = placed_answers(Warehouse.open(spark, awkward))
     measures = (RESPONDENTS, ROW_COUNT, "top_box", "value_scaled")
-    from_bits, from_rows = (answers.tally(keys, *measures) for answers in (packed, packed.unpacked()))
+    from_bits, from_rows = (
+        answers.tally(keys, *measures) for answers in (packed, packed.unpacked())
+    )
     assert from_bits.dtypes == from_rows.dtypes
     assert_same_rows(rows_of(from_bits), rows_of(from_rows))
 
@@ -141,6 +143,14 @@ def test_feed_pushes_its_filters_and_columns_into_the_scan(spark, small, setting
         assert "EqualTo(service_code,ER)" in scan and "loaded_at" not in scan
 
 
+def test_summary_scans_the_answers_once_and_the_ages_once(spark, medium):
+    summary = question_summary(spark, medium)
+    summary.toArrow()
+    final = plan_of(summary).partition("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet [survey_id") == 2
+    assert final.count("FileScan parquet [physician_key") == 1
+
+
 def test_survey_with_a_third_of_all_rows_is_split_over_tasks(spark, medium, settings):
     warehouse = Warehouse.open(spark, medium)
     hot = F.when(F.pmod(F.hash("survey_id"), F.lit(3)) == 0, 1).otherwise(F.col("survey_id"))
@@ -161,5 +171,7 @@ def test_survey_with_a_third_of_all_rows_is_split_over_tasks(spark, medium, sett
 
 
 def test_sample_is_cut_off_before_the_shuffle(spark, small):
-    limits = [line for line in plan_of(audit_sample(spark, small)).splitlines() if "GroupLimit" in line]
+    limits = [
+        line for line in plan_of(audit_sample(spark, small)).splitlines() if "GroupLimit" in line
+    ]
     assert any("Partial" in line for line in limits)

@@ -16,7 +16,7 @@ from pulsecard.sources.files import Location
 from pulsecard.sources.published import publish
 from pulsecard.sources.release import Release
 from pulsecard.sources.schemas import LayoutError, inline_table
-from pulsecard.sources.scratch import materialize, scratch_folder, shared_folder
+from pulsecard.sources.scratch import materialize, scratch_folder, shared_folder, temporary_tables
 from tests.comparing import assert_same_rows, rows_of
 from tests.tables import ODD_VALUES
 
@@ -148,6 +148,15 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_temporary_tables_are_removed_and_nothing_else(spark):
+    lasting = materialize(spark.range(2), "trial")
+    with temporary_tables(spark, "trial") as keep:
+        passing = keep(spark.range(3))
+        assert ids(passing) == [0, 1, 2]
+    assert not any(Location(spark, file).exists() for file in passing.inputFiles())
+    assert ids(lasting) == [0, 1]
+
+
 def session_without_shared_folder(master):
     chosen = [None]
     context = SimpleNamespace(

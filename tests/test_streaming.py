@@ -26,7 +26,9 @@ from tests.tables import answer, write_table
         ("stream_low_score_alerts", "low_score_alerts"),
     ],
 )
-def test_stream_ignores_order_and_survives_a_stop(spark, awkward, tmp_path, stopped_before, name, table):
+def test_stream_ignores_order_and_survives_a_stop(
+    spark, awkward, tmp_path, stopped_before, name, table
+):
     rows = tables.awkward()["responses"]
     for number in range(3):
         write_table(tmp_path / "inbox" / f"{number}.parquet", "responses", rows[number::3])
@@ -60,13 +62,19 @@ def test_alert_is_raised_by_the_third_poor_question_and_never_withdrawn(spark, e
 
     assert after("two", rated(323, "1", 2), rated(323, "2", 3), rated(324, "2", 4)) == []
     assert after("third", rated(327, "1", 5)) == [(1, datetime(2019, 7, 5), 327, 3)]
-    assert after("late", rated(327, "5", 6), rated(328, "2", 1)) == [(1, datetime(2019, 7, 4), 324, 4)]
+    assert after("late", rated(327, "5", 6), rated(328, "2", 1)) == [
+        (1, datetime(2019, 7, 4), 324, 4)
+    ]
 
 
 def test_scoreboard_moves_a_survey_with_each_new_age(spark, hand_worked, tmp_path):
-    steps = [(answer(1, 323, "5"), None), (answer(1, 326, "45"), "Adult"), (answer(1, 326, "9"), "Peds")]
+    steps = [
+        (answer(1, 323, "5"), None), (answer(1, 326, "45"), "Adult"), (answer(1, 326, "9"), "Peds")
+    ]
     for number, (row, segment) in enumerate(steps):
         write_table(tmp_path / "inbox" / f"{number}.parquet", "responses", [row])
         inbox = Inbox(f"{tmp_path}/inbox")
         board = stream_goal_tracking(spark, hand_worked, inbox=inbox, output=tmp_path / "out")
-        assert_same_rows(rows_of(board.select("age_segment", "top_box")), [(segment, 1), ("All", 1)])
+        assert_same_rows(
+            rows_of(board.select("age_segment", "top_box")), [(segment, 1), ("All", 1)]
+        )
