@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from pulsecard.sources.scratch import materialize
 
 
+def sort_evenly(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sort a large table by ``keys``, nulls first, however many of its rows tie on them.
+
+    Rows with equal sort keys all go to one task, so ties are broken by a hash of the row.
+    """
+    return rows.withColumn("_tie", F.xxhash64("*")).orderBy(*keys, "_tie").drop("_tie")
+
+
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's greatest whole row by ``order``, ties going by the other columns; null is least.
 

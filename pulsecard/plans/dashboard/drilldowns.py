@@ -10,6 +10,7 @@ from pulsecard.functions.labels import home_department
 from pulsecard.operators.answer_sets import ROW_COUNT, AnswerSet
 from pulsecard.operators.calendar import span_of
 from pulsecard.operators.joins import broadcast_if_small
+from pulsecard.operators.ordering import sort_evenly
 from pulsecard.operators.tallies import FLAGS
 from pulsecard.plans.scoring import PLACED_COLUMNS, PLACED_TABLE, placed_answers
 from pulsecard.sources.warehouse import Source, Warehouse
@@ -31,8 +32,7 @@ DEFAULT_CELL = Cell()
 def drilldown_rows(spark: SparkSession, source: Source, *, cell: Cell = DEFAULT_CELL) -> DataFrame:
     """The scored answers behind a cell, of every service and with the unanswered ones."""
     answers = cell_answers(Warehouse.open(spark, source), cell).rows().select(*PLACED_COLUMNS)
-    # The survey breaks ties, so that a busy month's rows can be sorted by more than one task.
-    return answers.orderBy("fiscal_year", "month_num", "month_name", "var_name", "survey_id")
+    return sort_evenly(answers, ["month_num", "month_name", "var_name"])
 
 
 def drilldown_by_question(

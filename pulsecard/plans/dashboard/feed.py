@@ -15,6 +15,7 @@ from pulsecard.functions.dates import DateWindow, day_or_today
 from pulsecard.operators.calendar import empty_days, window_days, with_day_if_listed
 from pulsecard.operators.goals import with_both_goals
 from pulsecard.operators.joins import broadcast_if_small
+from pulsecard.operators.ordering import sort_evenly
 from pulsecard.operators.segments import repeat_under_all_ages
 from pulsecard.plans.scoring import own_service, reportable, scored_answers
 from pulsecard.sources.warehouse import Source, Warehouse
@@ -100,8 +101,8 @@ def feed_with_area(
     answers = feed_answers(warehouse, warehouse[goal_table], DateWindow.fiscal_year(fiscal_year))
     # Tied to a column, the constant stays a join key; on its own it would leave a nested loop.
     tagged = answers.withColumn("department_id", F.when(F.col("survey_id").isNotNull(), department))
-    return (
-        tagged.join(broadcast_if_small(areas), "department_id", "left")
-        .select("area_id", "area_name", *FEED_COLUMNS, "department_id")
-        .orderBy("survey_id", "goal_domain", "question_id", "age_segment")
+    located = tagged.join(broadcast_if_small(areas), "department_id", "left")
+    return sort_evenly(
+        located.select("area_id", "area_name", *FEED_COLUMNS, "department_id"),
+        ["survey_id", "goal_domain", "question_id", "age_segment"],
     )

@@ -16,6 +16,7 @@ from pulsecard.operators.answer_sets import AnswerSet
 from pulsecard.operators.calendar import span_of
 from pulsecard.operators.goals import with_both_goals
 from pulsecard.operators.joins import broadcast_if_small
+from pulsecard.operators.ordering import sort_evenly
 from pulsecard.operators.segments import repeat_under_all_ages
 from pulsecard.plans.dashboard.feed import FEED_COLUMNS, dashboard_window, feed_answers
 from pulsecard.plans.scoring import scored_answers
@@ -39,10 +40,9 @@ def goal_audit_rows(
     window = dashboard_window(warehouse.program, run_date)
     feed = feed_answers(warehouse, warehouse[goal_table], window)
     rows = _of_year(feed, warehouse, fiscal_year, run_date).dropna(subset="age_segment")
-    order = ("event_type", *_CELL, *_MONTH)
-    detail = [name for name in FEED_COLUMNS if name not in (*order, *_GOALS)]
-    # The survey breaks ties, so that a busy month's rows can be sorted by more than one task.
-    return rows.select(*order, *_GOALS, *detail).orderBy(*order, "survey_id")
+    leading = ("event_type", *_CELL, *_MONTH, *_GOALS)
+    detail = [name for name in FEED_COLUMNS if name not in leading]
+    return sort_evenly(rows.select(*leading, *detail), ["age_segment", "domain", *_MONTH])
 
 
 def goal_audit_monthly(
