@@ -2,6 +2,16 @@
 
 :class:`AnswerSet` holds them as ordinary rows, and states what each operation means.
 :class:`PackedAnswerSet` gives the same results from rows whose questions are packed in bitmaps.
+
+For example, a survey gave 5 to the first two questions and 4 to the third. It is two packed rows::
+
+    value  top_box  bits
+    5      1        011
+    4      0        100
+
+If the last two questions make up a domain, its mask is 110. The domain has as many answers as
+there are bits under the mask, which is two. One of them is on a row with ``top_box`` set. The
+survey is one respondent, because the union of its rows, 111, has some bit under the mask.
 """
 
 from collections import defaultdict
@@ -62,9 +72,11 @@ class AnswerSet:
 
     def tally(self, keys: Sequence[str], *measures: str) -> DataFrame:
         """One row for each combination of ``keys`` that has answers, with the named measures."""
+        if not measures:
+            return self.rows().select(*keys).distinct()
         counts = {RESPONDENTS: respondents(), ROW_COUNT: row_count()}
-        summed = sums(*(name for name in measures if name not in counts))
-        return self.rows().groupBy(*keys).agg(*counts.values(), *summed).select(*keys, *measures)
+        aggregates = [counts[name] if name in counts else sums(name)[0] for name in measures]
+        return self.rows().groupBy(*keys).agg(*aggregates)
 
     def tally_appearances(self, keys: Sequence[str], period: str) -> DataFrame:
         """Tally by ``keys``, ``period`` and ``last_seen``, a survey's previous period in the group.

@@ -69,10 +69,10 @@ def goal_audit_yearly(
     goal_table: str = "goals_staging",
 ) -> DataFrame:
     """The goals that each age segment and domain received over a fiscal year."""
-    warehouse = Warehouse.open(spark, source)
-    answers = scored_answers(warehouse, dashboard_window(warehouse.program, run_date))
-    answers = answers.transform(_of_year, warehouse, fiscal_year, run_date)
-    return _goals_received(answers, warehouse[goal_table], ("event_type", *_CELL))
+    monthly = goal_audit_monthly(
+        spark, source, fiscal_year=fiscal_year, run_date=run_date, goal_table=goal_table
+    )
+    return monthly.drop(*_MONTH).distinct().orderBy(*_CELL)
 
 
 def goal_audit_assigned(

@@ -65,7 +65,7 @@ def response_rate(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def return_lag_triangle(spark: SparkSession, source: Source) -> DataFrame:
-    """How each discharge month's surveys came back week by week, to judge when it is complete."""
+    """How each discharge month's surveys came back week by week, to tell when it is complete."""
     weeks = (
         return_lags(Warehouse.open(spark, source))
         .groupBy(

@@ -30,6 +30,10 @@ DEFAULT_PARTITION = "default"
 
 _PARTITION_COLUMN = "stored_under"
 
+# Every task writes a file for each partition it has rows of. Beyond this many partitions, one more
+# shuffle costs less than the small files would.
+_MANY_PARTITIONS = 16
+
 # The data folders of each partition, relative to the table's ``data`` folder.
 Parts = Mapping[str, list[str]]
 
@@ -154,14 +158,15 @@ class PublishedTable:
         """Rewrite the partitions that ``rows`` fall in as ``combine(stored, rows)``; name them."""
         touched = self.partitions_of(rows)
         stored = self.read(touched) if self.exists() else rows.limit(0)
-        self.replace_partitions(combine(stored, rows), touched, change)
+        merged = combine(stored, rows)
+        if len(touched) > _MANY_PARTITIONS:
+            merged = self._clustered(merged)
+        self.replace_partitions(merged, touched, change)
         return touched
 
     def compact(self) -> None:
         """Rewrite the many small files that frequent changes leave as a few large ones."""
-        rows = self.read().withColumn(_PARTITION_COLUMN, self._partition())
-        balanced = rows.hint("rebalance", _PARTITION_COLUMN).drop(_PARTITION_COLUMN)
-        self.overwrite(balanced, self.version.layout)
+        self.overwrite(self._clustered(self.read()), self.version.layout)
 
     def write(self, rows: DataFrame, reuse: str | None = None) -> Parts:
         """Write rows without showing them to readers yet.
@@ -206,6 +211,11 @@ class PublishedTable:
         value = F.expr(self.version.partition_by or "NULL").cast("string")
         return F.coalesce(value, F.lit(DEFAULT_PARTITION))
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, in as many tasks as its size calls for."""
+        labelled = rows.withColumn(_PARTITION_COLUMN, self._partition())
+        return labelled.hint("rebalance", _PARTITION_COLUMN).drop(_PARTITION_COLUMN)
+
     def _save(self, rows: DataFrame, target: Location) -> None:
         writer = rows.write
         if self.version.partition_by:

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsecard import PublishedTable, Warehouse
@@ -67,6 +68,14 @@ def test_partitions_are_replaced_emptied_and_kept(spark, folder):
     assert reopened.paths(["0", "default"]) == untouched
 
 
+def test_merge_into_many_partitions_writes_few_files(spark, folder):
+    table = PublishedTable(folder, partition_by="pmod(id, 20)")
+    for _ in range(2):
+        table.merge(spark.range(0, 200, 1, 8), DataFrame.unionByName)
+    assert ids(table.read()) == sorted([*range(200)] * 2)
+    assert len(table.read().inputFiles()) == 20
+
+
 def test_compaction_keeps_rows_and_memory_of_changes(spark, folder):
     table = PublishedTable(folder, partition_by="id div 10")
     for start in range(3):
