@@ -91,6 +91,7 @@ class SurveyProgram:
     service_code: str = "ER"
     goal_service_code: str = "ED"
     unit: str = "Emergency Department"
+    # The emergency questionnaire's ids, as the warehouse numbers them.
     questions: Sequence[int] = (
         323, 324, 326, 327, 328, 329, 330, 332, 378, 379, 380, 382, 383,
         384, 385, 388, 389, 396, 397, 398, 399, 400, 401, 429, 431, 433,

@@ -10,6 +10,7 @@ SELECT
     CASE WHEN department_key = 0 THEN 378 ELSE department_key END AS home_department,
     CAST(date_trunc('month', received_date) AS DATE) AS received_month,
     question_id IN (
+        -- The questions in scope of the dashboard.
         323, 324, 326, 327, 328, 329, 330, 332, 378, 379, 380, 382, 383,
         384, 385, 388, 389, 396, 397, 398, 399, 400, 401, 429, 431, 433,
         434, 435, 436, 437, 440, 441, 442, 446, 449, 450, 1212, 1213, 1214
