@@ -4,10 +4,23 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 toxic), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsecard.llm import decontamination, pieces, sharding, simhash
+from pulsecard.llm import (
+    decontamination,
+    embedding_dedup,
+    kneser_ney,
+    licenses,
+    pieces,
+    pii,
+    quality,
+    secret_scan,
+    sharding,
+    simhash,
+    starter_examples,
+    toxicity,
+)
 from pulsecard.llm.rows import read_table, text_of
 
 SHARDS = 40
@@ -19,6 +32,16 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.find_leaks(docs, read_table(spark, folder, "benchmark"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, from a model that never saw the labels of one fifth of the ids."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    score = toxicity.toxicity(toxicity.train(docs, labels.where(~held_out)))
+    return docs.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    )
+
+
 def dropout_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token ids under merge dropout, and whether they decode to its text."""
     vocabulary = pieces.Vocabulary.load()
@@ -30,6 +53,52 @@ def dropout_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds credentials; its source stands in for a file's path."""
+    model = secret_scan.train(starter_examples.labelled_findings(spark))
+    found = secret_scan.with_secrets(read_table(spark, folder, "documents"), model, path="source")
+    return found.select("doc_id", F.size("secrets").cast("long").alias("n_secrets"), "secrets")
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's license labels; the score is 1 for a phrase, or else the best containment."""
+    phrases, notices = F.col("phrases"), F.col("notices")
+    best = F.coalesce(F.array_max(notices["containment"]), F.lit(0.0))
+    return licenses.scan_licenses(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(phrases["first_word"]).alias("first_word"),
+        F.array_max(phrases["first_word"]).alias("last_word"),
+        _label_list(phrases["label"]).alias("base_labels"),
+        _label_list(F.concat(phrases["label"], notices["label"])).alias("labels"),
+        F.when(F.size(phrases) > 0, 1.0).otherwise(best).alias("score"),
+    )
+
+
+def perplexity_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's perplexity under a model of all those labelled good, and if it is kept."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    return quality.grade(docs, kneser_ney.train(quality.trusted_documents(docs, labels)))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the certain spans, and all spans."""
+    model = pii.train(starter_examples.annotated_texts(spark))
+    found = pii.with_personal_data(read_table(spark, folder, "documents"), model)
+    certain = F.filter("personal_data", lambda span: span["certain"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(_span_list(certain), 256).alias("base_sha256"),
+        _span_list(F.col("personal_data")).alias("spans"),
+    )
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and its group of near duplicates."""
     return simhash.near_duplicate_groups(read_table(spark, folder, "documents")).select(
@@ -40,6 +109,11 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of near duplicates, its group, and whether it is the one kept."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard and slot; the law that holds among the shards is near equal bytes."""
     return sharding.assign_shards(read_table(spark, folder, "documents"), SHARDS).select(
@@ -52,3 +126,18 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "tokens",
     )
+
+
+def _label_list(labels: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+
+def _span_list(spans: Column) -> Column:
+    """``kind:start:end`` for each span, by kind and then by position."""
+
+    def keyed(span: Column) -> Column:
+        place = [span["start"], span["end"]]
+        written = F.concat_ws(":", span["kind"], *place).alias("written")
+        return F.struct(F.array_position(F.lit(list(pii.KINDS)), span["kind"]), *place, written)
+
+    return F.array_join(F.sort_array(F.transform(spans, keyed))["written"], ",")
