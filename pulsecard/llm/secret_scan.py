@@ -62,7 +62,7 @@ GENERATORS = (
     ),
     Generator("api_key", "|".join(ISSUED_FORMATS), needs="[-_]|A[KS]IA|AIza|eyJ"),
     Generator("password", r"[^\s@/]{3,}+(?=@)", lead=r"://[^\s:/@]*+:"),
-    Generator("secret", r"""[^\s"'`,;<>()\[\]]{6,}+""", lead=r"""[:=][ \t]{0,8}+["']?"""),
+    Generator("secret", r"""[^\s"'`,;<>()\[\]]{6,}+""", lead=r"""[:=](?!//)[ \t]{0,8}+["']?"""),
     Generator("token", r"(?<![\w+/-])(?!.[a-z]*+(?![\w+/-]))[\w+/-]{20,}+={0,2}"),
 )
 
