@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from pulsecard.llm.arrays import Forest, enumerate_runs, from_bits, to_bits
 from pulsecard.llm.batches import limit_batches, map_texts
+from pulsecard.llm.linking import components
 from pulsecard.llm.rows import keep_once, row_key, text_of
-from pulsecard.operators.components import connected_components
 from pulsecard.operators.joins import join_skewed
 from pulsecard.sources.scratch import materialize, temporary_tables
 
@@ -104,7 +104,7 @@ def fingerprint_components(
         members = _small_buckets(distinct, radius, max(max_bucket, 2**radius), keep)
         buckets = members.groupBy("bucket").agg(F.collect_list("fingerprint")).drop("bucket")
         links = buckets.mapInArrow(partial(_spanning_links, radius), "node long, root long")
-        return connected_components(links).withColumnRenamed("node", "fingerprint")
+        return components(links).withColumnRenamed("node", "fingerprint")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, radius: int, doc_id: str, text: str) -> DataFrame:
@@ -142,7 +142,7 @@ def _small_buckets(
         members = keep(join_skewed(members, shared, "bucket"))
         levels.append(members.where(F.col("count") <= max_bucket).select("bucket", "fingerprint"))
         crowded = members.where(F.col("count") > max_bucket).drop("count")
-        masks = [row.mask for row in crowded.select("mask").distinct().collect()]
+        masks = crowded.agg(F.collect_set("mask")).first()[0]
     return reduce(DataFrame.union, levels)
 
 
