@@ -1,17 +1,18 @@
 """Experience profiles: k-means over the respondents' section means.
 
-A mean of at most five ratings takes one of 41 values, so three sections span at most 68,921
-different points however many surveys there are. Spark counts the surveys at each point, the
-centres are fitted to those weighted points, and Spark assigns every survey to the nearest.
+Spark counts the surveys at each distinct point, and each step of the fit is one aggregate over
+those weighted points. MLlib's k-means cannot be given a start, and it is the start from a plain
+ranking that guarantees a result no worse than that ranking.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsecard.operators.sizes import fetch_summary
+from pulsecard.functions.literals import constant
+from pulsecard.operators.classes import cached
 from pulsecard.operators.tallies import row_count
 from pulsecard.plans.surveys import section_means, survey_wide_table
 from pulsecard.sources.scratch import materialize
@@ -19,8 +20,6 @@ from pulsecard.sources.warehouse import Source, Warehouse
 
 PROFILE_SECTIONS = ("arrival", "nurses", "doctors")
 
-_MAX_POINTS = 1_000_000
-_RANDOM_STARTS = 8
 _MAX_STEPS = 300
 
 
@@ -30,7 +29,6 @@ def respondent_segments(
     *,
     sections: Sequence[str] = PROFILE_SECTIONS,
     profiles: int = 4,
-    seed: int = 0,
 ) -> DataFrame:
     """Group the surveys that rated all the sections into profiles, from least to most pleased."""
     warehouse = Warehouse.open(spark, source)
@@ -38,63 +36,60 @@ def respondent_segments(
         "survey_id", *section_means(warehouse.program, sections)
     )
     surveys = materialize(means.dropna(), "section-means")
-    counted = sorted(fetch_summary(surveys.groupBy(*sections).agg(row_count()), _MAX_POINTS))
-    if not counted:
+    if surveys.isEmpty():
         return surveys.withColumn("segment", F.lit(1))
-    table = np.array(counted, dtype=float)
-    centres = fit_centres(table[:, :-1], table[:, -1], profiles, seed)
-    distances = F.array(
-        *(
-            sum((F.col(name) - at) ** 2 for name, at in zip(sections, centre, strict=True))
-            for centre in sorted(centres.tolist(), key=sum)
-        )
-    )
-    nearest = F.array_position(distances, F.array_min(distances))
-    return surveys.withColumn("segment", nearest.cast("int"))
+    points = surveys.groupBy(F.array(*sections).alias("point")).agg(row_count("weight"))
+    with cached(materialize(points, "points")) as points:
+        centres = fit_centres(points, profiles)
+    distances = _distances(F.array(*sections), centres[np.argsort(centres.sum(axis=1))])
+    return surveys.withColumn("segment", _nearest(distances))
 
 
-def fit_centres(points: np.ndarray, weights: np.ndarray, count: int, seed: int) -> np.ndarray:
-    """The best of several k-means fits to distinct weighted points.
+def fit_centres(points: DataFrame, count: int) -> np.ndarray:
+    """Lloyd's algorithm on distinct rows of ``point`` and ``weight``, of which there must be one.
 
-    One starts from equal-sized groups in order of total rating, so the result is never worse
-    than that plain ranking. The others start from random points.
+    A centre that loses all its points moves to the worst-served one.
     """
-    if len(points) <= count:
-        return points
-    random = np.random.default_rng(seed)
-    starts = [_equal_group_means(points, weights, count)] + [
-        random.choice(points, count, replace=False, p=weights / weights.sum())
-        for _ in range(_RANDOM_STARTS)
-    ]
-    fits = [_settle(points, weights, start) for start in starts]
-    return min(fits, key=lambda centres: weights @ _distances(points, centres).min(axis=1))
+    few = np.array([row.point for row in points.take(count + 1)])
+    if len(few) <= count:
+        return few
+    point, weight = F.col("point"), F.col("weight")
+    mean = F.array(*(F.sum(weight * point[axis]) / F.sum(weight) for axis in range(few.shape[1])))
+    centres = _equal_group_means(points, mean, count)
+    for _ in range(_MAX_STEPS):
+        placed = points.withColumn("distances", _distances(point, centres))
+        groups = placed.groupBy(_nearest(F.col("distances"))).agg(mean).collect()
+        moved = centres.copy()
+        for segment, centre in groups:
+            moved[segment - 1] = centre
+        if unused := set(range(count)) - {segment - 1 for segment, _ in groups}:
+            worst_served = placed.orderBy(F.array_min("distances").desc(), point).first()
+            moved[min(unused)] = worst_served.point
+        elif np.allclose(moved, centres, rtol=0, atol=1e-12):
+            break
+        centres = moved
+    return centres
 
 
-def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres) ** 2).sum(axis=2)
+def _distances(point: Column, centres: np.ndarray) -> Column:
+    at, (count, axes) = constant(centres.tolist(), "array<array<double>>"), centres.shape
+    return F.array(
+        *(sum((point[axis] - at[it][axis]) ** 2 for axis in range(axes)) for it in range(count))
+    )
 
 
-def _equal_group_means(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    """A point whose surveys straddle a boundary is shared between the groups."""
-    order = np.argsort(points.sum(axis=1), kind="stable")
-    ends = np.cumsum(weights[order])
-    boundaries = np.linspace(0, ends[-1], count + 1)[:, None]
-    shares = np.diff(np.clip(boundaries, ends - weights[order], ends), axis=0)
-    return shares @ points[order] / shares.sum(axis=1, keepdims=True)
+def _nearest(distances: Column) -> Column:
+    return F.array_position(distances, F.array_min(distances)).cast("int")
 
 
-def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's algorithm; a centre that loses all its points moves to the worst-served one."""
-    for _ in range(_MAX_STEPS):
-        distances = _distances(points, centres)
-        shares = (distances.argmin(axis=1) == np.arange(len(centres))[:, None]) * weights
-        sizes = shares.sum(axis=1, keepdims=True)
-        if sizes.all():
-            moved = shares @ points / sizes
-        else:
-            moved = centres.copy()
-            moved[sizes.argmin()] = points[distances.min(axis=1).argmax()]
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return centres
+def _equal_group_means(points: DataFrame, mean: Column, count: int) -> np.ndarray:
+    """The means of equal-sized groups in order of total rating; a tie is shared between groups.
+
+    Means of a few ratings add up to a few hundred different totals, however many points there are.
+    """
+    total = F.round(F.aggregate("point", F.lit(0.0), lambda so_far, axis: so_far + axis), 6)
+    _, weights, means = zip(*sorted(points.groupBy(total).agg(F.sum("weight"), mean).collect()))
+    ends = np.cumsum(weights)
+    boundaries = np.linspace(0, ends[-1], count + 1)[:, None]
+    shares = np.diff(np.clip(boundaries, ends - weights, ends), axis=0)
+    return shares @ np.array(means) / shares.sum(axis=1, keepdims=True)

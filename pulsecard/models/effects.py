@@ -2,29 +2,27 @@
 
 The model is ``score = mean + physician effect + department effect``, with a ridge penalty that
 pulls the effects of small samples towards zero. Given the departments' effects, each physician's
-follows on its own. Substituting that in leaves one equation per department, so the exact solution
-needs no iteration, and only a table of departments by departments is ever held in one place.
+follows on its own. Substituting that in leaves one equation per department. They are solved by
+conjugate gradients, each step being one pass of Spark over the cells. No matrix is ever formed, and
+all that leaves the cluster is a number for each department.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsecard.functions.answers import points
+from pulsecard.operators.classes import Classes, cached
 from pulsecard.operators.joins import broadcast_if_small
-from pulsecard.operators.sizes import fetch_summary
 from pulsecard.operators.tallies import row_count, sums
 from pulsecard.plans.surveys import rating_column, survey_wide_table
-from pulsecard.sources.schemas import inline_table
 from pulsecard.sources.scratch import materialize
 from pulsecard.sources.warehouse import Source, Warehouse
 
-# A dense system of this many equations takes 200 MB.
-MAX_DEPARTMENTS = 5000
+# In points. No effect is further than this from the exact solution.
+_TOLERANCE = 1e-10
 
 
 def adjusted_physician_effects(
@@ -35,33 +33,37 @@ def adjusted_physician_effects(
     Args:
         ridge: The number of surveys at which an effect is taken at half its face value.
     """
+    if ridge <= 0:
+        raise ValueError("without a ridge penalty the effects are not unique")
     cells = materialize(_cells(Warehouse.open(spark, source)), "cells")
-    by_department = cells.groupBy("department_key").agg(*sums("surveys", "points"))
-    departments = pd.DataFrame(
-        sorted(fetch_summary(by_department, MAX_DEPARTMENTS)), columns=by_department.columns
-    ).astype("int64")
-    mean = float(departments.points.sum() / max(departments.surveys.sum(), 1))
-    cells = cells.withColumn("excess", F.col("points") - mean * F.col("surveys"))
-
-    explained = _explained_by_physicians(cells, departments.department_key.to_numpy(), ridge)
-    departments["effect"] = np.linalg.solve(
-        np.diag(departments.surveys + ridge) - explained[:, :-1],
-        departments.points - mean * departments.surveys - explained[:, -1],
-    )
-    department_effects = inline_table(
-        spark,
-        departments.drop(columns="points").itertuples(index=False),
-        {"department_key": "bigint", "surveys": "bigint", "effect": "double"},
-    )
-    unexplained = F.sum(F.col("excess") - F.col("surveys") * F.col("effect"))
-    physician_effects = (
-        cells.join(broadcast_if_small(department_effects.drop("surveys")), "department_key")
-        .groupBy("physician_key")
-        .agg(F.sum("surveys"), unexplained / (F.sum("surveys") + ridge))
-    )
+    all_surveys, all_points = cells.agg(*sums("surveys", "points")).first()
+    departments, surveys = Classes.of(cells, "department_key"), F.col("surveys")
+    excess = F.col("points") - surveys * (all_points / max(all_surveys, 1))
+    cells = departments.numbered(cells)
+
+    # A physician has at most one cell for each department.
+    physician = Window.partitionBy("physician_key")
+    share = surveys / (F.sum(surveys).over(physician) + ridge)
+    with cached(cells.withColumn("share", share)) as shared:
+
+        def left_by_physicians(amount: Column) -> np.ndarray:
+            absorbed = F.col("share") * F.sum(amount).over(physician)
+            return departments.sums(shared.withColumn("left", amount - absorbed), F.col("left"))
+
+        effects = _conjugate_gradients(
+            lambda trial: left_by_physicians(surveys * departments.pick(trial)) + ridge * trial,
+            left_by_physicians(excess),
+            departments.sums(shared, surveys * (1 - F.col("share"))) + ridge,
+            _TOLERANCE * ridge,
+        )
+
+    effect = departments.pick(effects)
+    unexplained = F.sum(excess - surveys * effect) / (F.sum(surveys) + ridge)
+    of_physicians = cells.groupBy("physician_key").agg(F.sum(surveys), unexplained)
+    of_departments = cells.groupBy("department_key").agg(F.sum(surveys), F.any_value(effect))
     return (
-        physician_effects.select(F.lit("physician"), "*")
-        .union(department_effects.select(F.lit("department"), "*"))
+        of_physicians.select(F.lit("physician"), "*")
+        .union(of_departments.select(F.lit("department"), "*"))
         .toDF("entity_kind", "entity_key", "surveys", "effect")
     )
 
@@ -79,35 +81,17 @@ def _cells(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _explained_by_physicians(cells: DataFrame, keys: np.ndarray, ridge: float) -> np.ndarray:
-    """What the physicians' effects absorb of the departments' equations.
-
-    For a physician with survey counts ``n`` in the departments ``keys`` and total excess ``r``,
-    that is the outer product of ``n`` and ``[n, r]``, over ``sum(n) + ridge``. Tasks add it up
-    for their own physicians, each of whom has at most one cell per department.
-    """
-    size = len(keys)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size + 1))
-        for batch in batches:
-            for physician in batch.to_pylist():
-                where = np.searchsorted(keys, physician["departments"])
-                counts = np.array(physician["counts"], dtype=float)
-                absorbed = np.outer(counts, [*counts, physician["excess"]]) / (counts.sum() + ridge)
-                total[np.ix_(where, [*where, size])] += absorbed
-        filled = np.flatnonzero(total)
-        yield pa.record_batch({"position": filled, "amount": total.flat[filled]})
-
-    entries = (
-        cells.groupBy("physician_key")
-        .agg(F.collect_list(F.struct("department_key", "surveys")).alias("cells"), *sums("excess"))
-        .selectExpr("cells.department_key AS departments", "cells.surveys AS counts", "excess")
-        .mapInArrow(add_up, "position bigint, amount double")
-        .groupBy("position")
-        .agg(*sums("amount"))
-        .toArrow()
-    )
-    explained = np.zeros((size, size + 1))
-    explained.flat[entries["position"].to_numpy()] = entries["amount"].to_numpy()
-    return explained
+def _conjugate_gradients(
+    times: Callable[[np.ndarray], np.ndarray],
+    wanted: np.ndarray,
+    diagonal: np.ndarray,
+    slack: float,
+) -> np.ndarray:
+    """Solve a positive definite system, until ``times(x)`` is within ``slack`` of ``wanted``."""
+    solution, residual, direction = np.zeros_like(wanted), wanted, wanted / diagonal
+    while np.linalg.norm(residual) > slack:
+        product, before = times(direction), residual @ (residual / diagonal)
+        step = before / (direction @ product)
+        solution, residual = solution + step * direction, residual - step * product
+        direction = residual / diagonal + residual @ (residual / diagonal) / before * direction
+    return solution

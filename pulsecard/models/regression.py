@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pulsecard.functions.answers import points
-from pulsecard.operators.tallies import row_count
+from pulsecard.operators.tallies import row_count, with_total_row
 from pulsecard.plans.surveys import (
     OLDEST_PLAUSIBLE_AGE,
     rated_visits,
@@ -51,11 +51,12 @@ def key_driver_regression(spark: SparkSession, source: Source, *, ridge: float =
     fitted = _moments(surveys.dropna(), [*sections, overall]).withColumn(
         "fit", fit(F.struct("count", "means", "covariances"))
     )
-    return fitted.select(
+    models = fitted.select(
         "department_key",
         F.col("count").alias("surveys"),
         *(F.col("fit")[index].alias(term) for index, term in enumerate(terms)),
     )
+    return with_total_row(models, "department_key", "surveys")
 
 
 def case_mix_adjusted_scores(spark: SparkSession, source: Source) -> DataFrame:

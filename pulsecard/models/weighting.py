@@ -1,33 +1,28 @@
 """Raking: weights that make the visits which responded resemble all visits.
 
-Visits that agree in every class share a weight, so the fitting works on one cell per combination
-of classes rather than on the visits.
+A visit's weight is the product of one factor for each of its classes. Visits that agree in every
+class form a cell, and each step of the fit is one sum over the cells on Spark.
 """
 
+import math
+
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsecard.operators.joins import broadcast_if_small, join_null_safe
-from pulsecard.operators.sizes import SummaryTooLarge, fetch_summary
+from pulsecard.operators.classes import Classes, cached
 from pulsecard.operators.tallies import row_count, sums
 from pulsecard.plans.surveys import visits, with_patient, with_responded
-from pulsecard.sources.schemas import inline_table
 from pulsecard.sources.scratch import materialize
 from pulsecard.sources.warehouse import Source, Warehouse
 
 CLASSES = ("department_key", "birth_decade", "sex")
 
 
-def raked_survey_weights(
-    spark: SparkSession, source: Source, *, sweeps: int = 30, max_local_cells: int = 200_000
-) -> DataFrame:
+def raked_survey_weights(spark: SparkSession, source: Source, *, sweeps: int = 30) -> DataFrame:
     """A weight for each responding visit, matching all visits by department, age and sex.
 
     A sweep takes the classes in turn and rescales each one's weights to its number of visits.
-
-    Args:
-        max_local_cells: Up to this many cells are fitted in memory; more are fitted on Spark.
     """
     warehouse = Warehouse.open(spark, source)
     marked = with_responded(visits(warehouse), warehouse["responses"])
@@ -37,45 +32,22 @@ def raked_survey_weights(
         .select("account_key", *CLASSES, "responded"),
         "visits",
     )
-    cells = classed.groupBy(*CLASSES).agg(row_count("visits"), *sums("responded"))
-    try:
-        weights = _rake_in_memory(cells, sweeps, max_local_cells)
-    except SummaryTooLarge:
-        weights = _rake_on_spark(cells, sweeps)
-    responding = classed.where(F.col("responded") == 1)
-    weighted = join_null_safe(responding, broadcast_if_small(weights), CLASSES)
-    return weighted.select("account_key", "weight")
-
-
-def _rake_in_memory(cells: DataFrame, sweeps: int, max_cells: int) -> DataFrame:
-    rows = fetch_summary(cells, max_cells)
-    visit_counts = np.array([row.visits for row in rows])
-    responded = np.array([row.responded for row in rows])
-    memberships = [_class_numbers([row[name] for row in rows]) for name in CLASSES]
-    weights = np.ones(len(rows))
-    for members in memberships * sweeps:
-        wanted = np.bincount(members, visit_counts)[members]
-        reached = np.bincount(members, weights * responded)[members]
-        weights *= np.divide(wanted, reached, out=np.ones(len(rows)), where=reached > 0)
-    return inline_table(
-        cells.sparkSession,
-        [(*row[: len(CLASSES)], weight) for row, weight in zip(rows, weights, strict=True)],
-        {**dict(cells.select(*CLASSES).dtypes), "weight": "double"},
-    )
+    margins = [Classes.of(classed, name) for name in CLASSES]
+    factors = [np.ones(len(margin)) for margin in margins]
 
+    def numbered(rows: DataFrame) -> DataFrame:
+        for margin in margins:
+            rows = margin.numbered(rows)
+        return rows
 
-def _rake_on_spark(cells: DataFrame, sweeps: int) -> DataFrame:
-    weight = F.col("weight")
-    factor = F.try_divide(F.sum("visits"), F.sum(weight * F.col("responded")))
-    cells = materialize(cells.withColumn("weight", F.lit(1.0)), "raking")
-    for name in CLASSES * sweeps:
-        factors = cells.groupBy(name).agg(F.coalesce(factor, F.lit(1.0)).alias("factor"))
-        with_factor = join_null_safe(cells, factors, [name])
-        scaled = with_factor.withColumn("weight", weight * F.col("factor")).drop("factor")
-        cells = materialize(scaled, "raking")
-    return cells.select(*CLASSES, "weight")
+    def weight() -> Column:
+        return math.prod(map(Classes.pick, margins, factors))
 
-
-def _class_numbers(labels: list) -> np.ndarray:
-    numbers = {label: number for number, label in enumerate(dict.fromkeys(labels))}
-    return np.array([numbers[label] for label in labels], dtype=np.intp)
+    cells = classed.groupBy(*CLASSES).agg(row_count("visits"), *sums("responded"))
+    with cached(materialize(numbered(cells), "cells")) as cells:
+        targets = [margin.sums(cells, F.col("visits")) for margin in margins]
+        for margin, own, wanted in list(zip(margins, factors, targets, strict=True)) * sweeps:
+            reached = margin.sums(cells, weight() * F.col("responded"))
+            own *= np.divide(wanted, reached, out=np.ones_like(own), where=reached > 0)
+    responding = numbered(classed.where(F.col("responded") == 1))
+    return responding.select("account_key", weight().alias("weight"))

@@ -30,6 +30,13 @@ def tally(answers: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
     return answers.groupBy(*keys).agg(*sums(*FLAGS), *more)
 
 
+def with_total_row(rolled_up: DataFrame, key: str, count: str) -> DataFrame:
+    """A rollup by ``key``, with the row for all keys even if there was nothing to count."""
+    total = rolled_up.sparkSession.range(1).select(F.lit(True).alias("_is_total"))
+    marked = rolled_up.withColumn("_is_total", F.col(key).isNull())
+    return marked.join(total, "_is_total", "full").drop("_is_total").fillna(0, count)
+
+
 def with_score(tallies: DataFrame) -> DataFrame:
     """Add ``score``, the share of the answered that are in the top box."""
     return tallies.withColumn("score", share("top_box", "answered"))

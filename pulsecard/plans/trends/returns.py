@@ -10,7 +10,7 @@ from pulsecard.functions.dates import month_start
 from pulsecard.functions.statistics import share
 from pulsecard.operators.calendar import on_every_day, window_days
 from pulsecard.operators.joins import broadcast_if_small
-from pulsecard.operators.tallies import row_count, sums
+from pulsecard.operators.tallies import row_count, sums, with_total_row
 from pulsecard.plans.dashboard.feed import dashboard_window
 from pulsecard.plans.scoring import reportable
 from pulsecard.plans.surveys import return_lags, visits, with_responded
@@ -100,4 +100,5 @@ def approx_return_lag_quantiles(spark: SparkSession, source: Source) -> DataFram
         F.col("quantiles")[index].alias(f"p{percent}_days")
         for index, percent in enumerate(LAG_PERCENTILES)
     ]
-    return estimates.select("department_key", "surveys", *quantiles, "max_days")
+    estimates = estimates.select("department_key", "surveys", *quantiles, "max_days")
+    return with_total_row(estimates, "department_key", "surveys")

@@ -73,8 +73,10 @@ def with_changed_values(spark, folder, condition, value):
         "respondent_segments", "response_propensity", "score_forecast",
     ],
 )
-def test_no_answers_give_no_rows(spark, empty, name):
-    assert COMMANDS[name](spark, empty).collect() == []
+def test_no_answers_give_no_rows_or_only_an_empty_total(spark, empty, name):
+    result = COMMANDS[name](spark, empty)
+    has_total = name in ("approx_return_lag_quantiles", "key_driver_regression")
+    assert rows_of(result) == [(None, 0, *[None] * (len(result.columns) - 2))] * has_total
 
 
 @pytest.mark.parametrize("tables", ["awkward", "large"])
@@ -148,11 +150,6 @@ def test_raking_cells_equals_raking_visits(spark, folder):
     assert_same_rows(rows_of(raked_survey_weights(spark, folder)), raked_visit_by_visit(folder, 30))
 
 
-def test_too_many_cells_are_raked_on_spark(spark, awkward):
-    weights = raked_survey_weights(spark, awkward, sweeps=2, max_local_cells=10)
-    assert_same_rows(rows_of(weights), raked_visit_by_visit(awkward, 2))
-
-
 def test_effects_solve_the_full_ridge_problem(spark, folder):
     surveys = query(
         folder,
@@ -171,6 +168,29 @@ def test_effects_solve_the_full_ridge_problem(spark, folder):
     assert_same_rows(rows_of(adjusted_physician_effects(spark, folder)), expected)
 
 
+def test_effects_of_thousands_of_departments_meet_their_equations(spark, tmp_path):
+    chance, count = np.random.default_rng(0), 21_000
+    surveys = pd.DataFrame(
+        {"department": np.arange(count) % 7000, "physician": chance.integers(900, size=count)}
+    )
+    ratings = chance.integers(1, 4, size=count) + surveys.physician % 3
+    rows = [
+        answer(
+            survey, 446, str(ratings[survey]), department_key=department, physician_key=physician
+        )
+        for survey, department, physician in surveys.itertuples()
+    ]
+    keys = [(key,) for key in range(7000)]
+    lookups = {name: records(name, *keys) for name in ("departments", "physicians")}
+    result = adjusted_physician_effects(spark, write_tables(tmp_path, responses=rows, **lookups))
+
+    effects = result.toPandas().set_index(["entity_kind", "entity_key"]).effect.sort_index()
+    surveys["department"] = surveys.department.replace(0, PROGRAM.main_department_key)
+    errors = 25 * (ratings - ratings.mean()) - sum(surveys[it].map(effects[it]) for it in surveys)
+    for kind in surveys:
+        assert np.allclose(errors.groupby(surveys[kind]).sum(), 10 * effects[kind], atol=1e-6)
+
+
 def test_section_regression_equals_least_squares_on_the_surveys(spark, folder):
     wide = query(folder, f"FROM {WIDE}")
     surveys = section_means(wide, PROGRAM.sections).join(wide[["q446", "department_key"]]).dropna()
@@ -246,9 +266,10 @@ def test_profiles_are_settled_and_beat_a_plain_ranking(spark, folder):
     )
 
 
-def test_every_profile_is_used_when_one_point_holds_nearly_all_surveys():
+def test_every_profile_is_used_when_one_point_holds_nearly_all_surveys(spark):
     points = np.array([[1.0, 1], [1, 2], [2, 1], [4, 4], [5, 5]])
-    centres = fit_centres(points, np.array([1.0, 1, 1, 1, 10**6]), count=4, seed=0)
+    weighted = zip(points.tolist(), [1, 1, 1, 1, 10**6], strict=True)
+    centres = fit_centres(spark.createDataFrame(weighted, "point array<double>, weight long"), 4)
     assert len(set(((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1))) == 4
 
 
