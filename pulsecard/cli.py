@@ -9,7 +9,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import is_dataclass
+from dataclasses import is_dataclass, replace
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -24,9 +24,10 @@ from pulsecard.functions.dates import DateWindow, fiscal_year_of, parse_day, rec
 from pulsecard.jobs.dashboard import with_stored_scores
 from pulsecard.plans.goals.coverage import with_loose_goal_labels
 from pulsecard.session import build_session
-from pulsecard.sources.catalog import expose
+from pulsecard.sources.catalog import export_csv, expose
 from pulsecard.sources.files import Location
 from pulsecard.sources.jdbc import Database
+from pulsecard.sources.mapping import TableMapping
 from pulsecard.sources.published import PublishedTable, publish
 from pulsecard.sources.warehouse import Warehouse
 
@@ -132,10 +133,19 @@ def _add_input_options(parser: argparse.ArgumentParser) -> None:
     group.add_argument(
         "--program", type=_text_reader(SurveyProgram), metavar="JSON", help="survey rules to change"
     )
+    group.add_argument(
+        "--mapping",
+        type=_text_reader(TableMapping),
+        metavar="JSON",
+        help="the warehouse's own names for the input tables and their columns",
+    )
     group.add_argument("--scores", metavar="FOLDER", help="reuse the scored answers stored here")
     group.add_argument(
         "--loose-labels", action="store_true", help="match goals ignoring case and trailing spaces"
     )
+    group.add_argument(
+        "--loose-service", action="store_true", help="match the service code likewise"
+    )
 
 
 def _add_result_options(parser: argparse.ArgumentParser) -> None:
@@ -157,8 +167,12 @@ def _open_warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Wareh
         warehouse = Warehouse.open(spark, arguments.data)
     else:
         warehouse = Warehouse.from_catalog(spark, *arguments.databases)
+    if arguments.mapping:
+        warehouse = warehouse.with_mapping(arguments.mapping)
     if arguments.program:
         warehouse = warehouse.with_program(arguments.program)
+    if arguments.loose_service:
+        warehouse = warehouse.with_program(replace(warehouse.program, loose_service_code=True))
     if arguments.loose_labels:
         warehouse = with_loose_goal_labels(warehouse)
     return with_stored_scores(warehouse, arguments.scores) if arguments.scores else warehouse
@@ -168,7 +182,7 @@ def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.save:
         publish(result, Location(result.sparkSession, arguments.save))
     elif arguments.save_csv:
-        publish(result, Location(result.sparkSession, arguments.save_csv), "csv")
+        export_csv(result, Location(result.sparkSession, arguments.save_csv))
     elif arguments.save_jdbc:
         arguments.save_jdbc.replace_table(result, arguments.command)
     else:

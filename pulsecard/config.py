@@ -76,6 +76,7 @@ class SurveyProgram:
 
     Attributes:
         service_code: The service as ``responses`` names it.
+        loose_service_code: Whether that name is matched ignoring case and trailing spaces.
         goal_service_code: The same service as the goal tables name it.
         unit: The name that the dashboard shows for the service.
         questions: The questions in scope of the dashboard, the age question included.
@@ -89,6 +90,7 @@ class SurveyProgram:
     """
 
     service_code: str = "ER"
+    loose_service_code: bool = False
     goal_service_code: str = "ED"
     unit: str = "Emergency Department"
     # The emergency questionnaire's ids, as the warehouse numbers them.

@@ -102,3 +102,15 @@ class DateWindow:
     def holds(self, column: str) -> Column:
         """Whether a date column lies in the window."""
         return F.col(column).between(self.start, self.end)
+
+
+NO_DAYS = DateWindow(date(1970, 1, 2), date(1970, 1, 1))
+
+
+def given_window(start: date | str | None, end: date | str | None) -> DateWindow | None:
+    """The window between two days, or none if neither is given."""
+    if start is None and end is None:
+        return None
+    if start is None or end is None:
+        raise ValueError("give both a start and an end date, or neither")
+    return DateWindow(parse_day(start), parse_day(end))

@@ -29,6 +29,14 @@ def loose_label(label: Column) -> Column:
     return F.lower(F.rtrim(label))
 
 
+def is_own_service(program: SurveyProgram) -> Column:
+    """Whether a row is filed under the program's service code."""
+    code, wanted = F.col("service_code"), F.lit(program.service_code)
+    if program.loose_service_code:
+        return loose_label(code) == loose_label(wanted)
+    return code == wanted
+
+
 def home_department(program: SurveyProgram) -> Column:
     """``department_key``, with the placeholder for 'unassigned' read as the main department."""
     key = F.col("department_key")

@@ -1,33 +1,32 @@
 """Moving the stored feed on to a new run date by rebuilding only the months that change."""
 
-from datetime import date, datetime
-from functools import reduce
-from operator import or_
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsecard.config import PINNED_RUN_DATE
-from pulsecard.functions.dates import (
-    DateWindow,
-    last_of_month,
-    month_start,
-    parse_day,
-    timestamp_literal,
-)
-from pulsecard.jobs.deliveries import table_by_month
-from pulsecard.operators.joins import join_skewed
-from pulsecard.operators.segments import age_answers, deciding_age_text, segment_of_text
+from pulsecard.config import ALL_AGES, PINNED_RUN_DATE
+from pulsecard.functions.dates import DateWindow, month_start, timestamp_literal
+from pulsecard.operators.digests import bag_digest
 from pulsecard.operators.tallies import FLAGS, row_count, sums
 from pulsecard.plans.dashboard.feed import (
+    AXES,
     FEED_LOOKUPS,
+    as_feed,
     dashboard_window,
-    feed_answers,
     with_padding,
 )
-from pulsecard.plans.scoring import in_scope, own_service
+from pulsecard.plans.scoring import (
+    SEGMENT_TABLE,
+    own_service,
+    reportable,
+    scored_answers,
+    segments_of,
+)
+from pulsecard.sources.monthly import received_in, table_by_month
 from pulsecard.sources.published import PublishedTable
-from pulsecard.sources.scratch import output_folder
+from pulsecard.sources.schemas import RESPONSES
+from pulsecard.sources.scratch import output_folder, temporary_tables
 from pulsecard.sources.warehouse import Source, Warehouse
 
 # The monthly run that precedes the pinned one.
@@ -73,51 +72,43 @@ def feed_window_roll(
 def roll_feed(warehouse: Warehouse, feed: PublishedTable, run_date: date | None) -> None:
     """Drop expired months, rebuild stale ones and renew the padding, all as one change.
 
-    The table remembers its window and the last load time it has seen, and takes later rows to be
-    the only new ones. If a lookup or a goal has changed, every month is stale.
+    The table remembers a digest of what each month was built from: its rows, which of their
+    discharges lay in the window, and the lookups. A month is stale if that differs now, whatever
+    the rows' load times, or if it shows a survey in another age segment than the survey has now.
     """
-    responses, window = warehouse["responses"], dashboard_window(warehouse.program, run_date)
-    latest_load = responses.agg(F.max("loaded_at").cast("string")).first()[0]
-    notes = {
-        "window_start": str(window.start),
-        "window_end": str(window.end),
-        "loaded_through": latest_load or str(datetime.min),
-        "basis": warehouse.fingerprint(*FEED_LOOKUPS),
-    }
-    same_basis = feed.version.notes.get("basis") == notes["basis"]
-    stale = _stale_months(warehouse, feed, window) if same_basis else window.months()
+    window = dashboard_window(warehouse.program, run_date)
+    basis = warehouse.fingerprint(*FEED_LOOKUPS)
+    with temporary_tables(warehouse.spark, "roll") as keep:
+        days, segments = keep(_digests_by_days(warehouse, window)), keep(segments_of(warehouse))
+        months = days.groupBy(feed.partition()).agg(bag_digest(*days.columns)).collect()
+        notes = {month: f"{digest} {basis}" for month, digest in months}
+        same = notes.items() & feed.version.notes.items()
+        kept = feed.version.parts.keys() & {month for month, _ in same}
+        if kept:
+            kept -= set(feed.partitions_of(_moved(feed.read(kept), segments)))
 
-    spans = (DateWindow(month, last_of_month(month)).holds("received_date") for month in stale)
-    rebuilt = responses.where(reduce(or_, spans, F.lit(False)))
-    answers = feed_answers(warehouse, warehouse["goals"], window, rebuilt)
-    kept = {str(month) for month in window.months() if month not in stale}
-    dropped = feed.version.parts.keys() - kept
-    feed.replace_partitions(with_padding(answers, warehouse, window), dropped, notes=notes)
+        warehouse = warehouse.with_tables(**{SEGMENT_TABLE: segments})
+        stale = warehouse["responses"].where(received_in(notes.keys() - kept))
+        scored = scored_answers(warehouse, window, responses=stale).by_month()
+        answers = as_feed(scored, warehouse, warehouse["goals"], window)
+        rows = with_padding(answers, days, warehouse, window)
+        feed.replace_partitions(rows, feed.version.parts.keys() - kept, notes=notes)
 
 
-def _stale_months(warehouse: Warehouse, feed: PublishedTable, window: DateWindow) -> list[date]:
-    """The window's months with an answer that is new, or that the stored feed shows differently."""
-    notes, program = feed.version.notes, warehouse.program
-    previous = DateWindow(parse_day(notes["window_start"]), parse_day(notes["window_end"]))
-    is_new = F.col("loaded_at") > timestamp_literal(notes["loaded_through"])
-    rows = in_scope(own_service(warehouse["responses"], program), program, window)
-    stale = join_skewed(rows, _moved_surveys(warehouse, is_new), "survey_id", "left").where(
-        is_new
-        | F.col("moved")
-        | ~previous.holds("received_date")
-        | (previous.holds("discharge_date") != window.holds("discharge_date"))
-    )
-    return [row[0] for row in stale.select(month_start("received_date")).distinct().collect()]
+def _digests_by_days(warehouse: Warehouse, window: DateWindow) -> DataFrame:
+    """A digest of the rows for each pair of a received and a discharge day that has answers."""
+    rows = reportable(warehouse, own_service(warehouse["responses"], warehouse.program), window)
+    shown = F.when(window.holds("discharge_date"), F.col("discharge_date"))
+    return rows.groupBy("received_date", shown).agg(bag_digest(*RESPONSES)).toDF(*AXES, "digest")
 
 
-def _moved_surveys(warehouse: Warehouse, is_new: Column) -> DataFrame:
-    """The surveys that a new age answer puts in another segment."""
-    program, value = warehouse.program, F.col("value")
-    before = segment_of_text(deciding_age_text(F.when(~is_new, value)), program)
-    after = segment_of_text(deciding_age_text(value), program)
+def _moved(stored: DataFrame, segments: DataFrame) -> DataFrame:
+    """The stored surveys, with their received days, that are now in another segment."""
+    shown = F.col("shown")
     return (
-        age_answers(warehouse["responses"], program)
-        .groupBy("survey_id")
-        .agg((~before.eqNullSafe(after)).alias("moved"))
-        .where("moved")
+        stored.select("survey_id", "received_date", F.col("age_segment").alias("shown"))
+        .where(~shown.eqNullSafe(ALL_AGES))
+        .distinct()
+        .join(segments, "survey_id", "left")
+        .where(~shown.eqNullSafe(F.col("age_segment")))
     )

@@ -1,10 +1,11 @@
 """Keeping the candidate and the live goal table: setup, correction, promotion and merging.
 
 The jobs work on stored copies in their output folder, which they take from the input the first
-time. With the input folder as the output, reports read the stored tables from then on.
+time. With the input folder as the output, reports read the stored tables from then on. The copies
+are tables of Spark's catalog, which holds any writer to their declared widths.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,9 @@ from pulsecard.config import (
 from pulsecard.operators.goals import GOAL_KEY, warn_of_repeated_keys
 from pulsecard.operators.ordering import greatest_per_key
 from pulsecard.plans.goals.loading import corrected, load_goals
+from pulsecard.sources.catalog import TypedTable
 from pulsecard.sources.files import Location
-from pulsecard.sources.published import PublishedTable
+from pulsecard.sources.published import publish
 from pulsecard.sources.schemas import (
     GOAL_TABLE,
     LEGACY_GOAL_TABLE,
@@ -48,16 +50,16 @@ def goal_tables_setup(
     """
     warehouse, folder = Warehouse.open(spark, source), output_folder(spark, output)
     tables = {name: working_copy(warehouse, folder, name, GOAL_TABLE) for name in (LIVE, STAGING)}
-    tables[LEGACY] = PublishedTable(folder / LEGACY)
+    tables[LEGACY] = TypedTable(folder, LEGACY)
 
     tables[LIVE].create(GOAL_TABLE)
-    if tables[STAGING].version.layout == GOAL_TABLE:
+    if tables[STAGING].layout() == GOAL_TABLE:
         tables[STAGING].truncate()
     else:
         tables[STAGING].create(GOAL_TABLE)
     if not tables[LEGACY].exists():
         tables[LEGACY].create(LEGACY_GOAL_TABLE)
-    return describe_tables(folder, list(tables))
+    return describe_tables(spark, tables)
 
 
 def correct_goal_labels(
@@ -74,7 +76,10 @@ def correct_goal_labels(
 
 
 def promote_goals(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
-    """Make the candidates the live goals, exactly as they stand, and return the live table."""
+    """Make the candidates the live goals, exactly as they stand, and return the live table.
+
+    Text is never cut. If any is wider than the live table declares, that table stays as it was.
+    """
     warehouse, folder = Warehouse.open(spark, source), output_folder(spark, output)
     live = working_copy(warehouse, folder, LIVE)
     promote(working_copy(warehouse, folder, STAGING), live)
@@ -98,7 +103,7 @@ def goal_release(
     warehouse, folder = Warehouse.open(spark, source), output_folder(spark, output)
     live, staging = (working_copy(warehouse, folder, name) for name in (LIVE, STAGING))
     staging.truncate()
-    staging.append(load_goals(spark, warehouse, fiscal_year=fiscal_year, run_time=run_time))
+    staging.replace(load_goals(spark, warehouse, fiscal_year=fiscal_year, run_time=run_time))
     correct(staging, corrections)
     warn_of_repeated_keys(staging.read(), STAGING)
     promote(staging, live)
@@ -118,8 +123,8 @@ def goal_upsert(spark: SparkSession, source: Source, *, output: str | None = Non
     complete = candidates.dropna(subset=[*key, "goal"])
     winners = greatest_per_key(complete, key, ["loaded_at", "goal"])
 
-    PublishedTable(folder / INCOMPLETE).overwrite(candidates.exceptAll(complete))
-    live.overwrite(before.join(winners, key, "left_anti").unionByName(winners), live.version.layout)
+    publish(candidates.exceptAll(complete), folder / INCOMPLETE)
+    live.replace(before.join(winners, key, "left_anti").unionByName(winners))
 
     replaced = before.select(*key, F.lit("updated").alias("action")).distinct()
     actions = winners.select(*key).join(replaced, key, "left").fillna("inserted", "action")
@@ -129,38 +134,37 @@ def goal_upsert(spark: SparkSession, source: Source, *, output: str | None = Non
 
 def working_copy(
     warehouse: Warehouse, folder: Location, name: str, layout: Layout | None = None
-) -> PublishedTable:
+) -> TypedTable:
     """The stored goal table, first made from the input's, or empty if the input has none.
 
     Text is cut to fit if a ``layout`` with widths is given, and otherwise copied whole.
     """
-    table, layout = PublishedTable(folder / name), layout or unbounded(GOAL_TABLE)
+    table, layout = TypedTable(folder, name), layout or unbounded(GOAL_TABLE)
     if table.exists():
         return table
     if warehouse.has(name):
-        table.overwrite(cut_to_fit(warehouse[name], layout), layout)
+        table.replace(cut_to_fit(warehouse[name], layout), layout)
     else:
         table.create(layout)
     return table
 
 
-def correct(table: PublishedTable, corrections: Sequence[LabelCorrection]) -> None:
+def correct(table: TypedTable, corrections: Sequence[LabelCorrection]) -> None:
     """Apply all corrections to a stored goal table as one change."""
-    table.overwrite(corrected(table.read(), corrections), table.version.layout)
+    table.replace(corrected(table.read(), corrections))
 
 
-def promote(staging: PublishedTable, live: PublishedTable) -> None:
-    """Recreate the live table with the staging table's declared types and rows."""
-    live.overwrite(staging.read(), staging.version.layout)
+def promote(staging: TypedTable, live: TypedTable) -> None:
+    """Recreate the live table in its declared types, with the staging table's rows."""
+    live.replace(staging.read(), GOAL_TABLE)
 
 
-def describe_tables(folder: Location, names: Sequence[str]) -> DataFrame:
-    """One row for each column of some stored tables, with its declared type and the row count."""
+def describe_tables(spark: SparkSession, tables: Mapping[str, TypedTable]) -> DataFrame:
+    """One row for each column of some tables, with the catalog's type for it and the row count."""
     columns = []
-    for name in names:
-        table = PublishedTable(folder / name)
+    for name, table in tables.items():
         rows = table.read().count()
-        for position, column in enumerate(table.version.layout.items(), start=1):
+        for position, column in enumerate(table.layout().items(), start=1):
             columns.append((name, position, *column, rows))
     layout = {
         "table_name": "string",
@@ -169,4 +173,4 @@ def describe_tables(folder: Location, names: Sequence[str]) -> DataFrame:
         "column_type": "string",
         "row_count": "bigint",
     }
-    return inline_table(folder.spark, columns, layout)
+    return inline_table(spark, columns, layout)

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsecard.jobs.deliveries import Delivery, table_by_month
+from pulsecard.jobs.deliveries import Delivery
 from pulsecard.sources import delimited
+from pulsecard.sources.monthly import table_by_month
 from pulsecard.sources.published import PublishedTable
 from pulsecard.sources.schemas import RESPONSES, ddl
 from pulsecard.sources.scratch import output_folder

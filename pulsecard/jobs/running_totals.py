@@ -6,20 +6,18 @@ by what its surveys contribute now, less what they contributed before. That cove
 surveys split over deliveries and late ages alike, with work in proportion to the delivery.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsecard.jobs.deliveries import Delivery, rows_of_surveys, table_by_survey
+from pulsecard.jobs.deliveries import Delivery, SurveyLog, Transform
 from pulsecard.operators.tallies import sums
 from pulsecard.sources.published import PublishedTable
 from pulsecard.sources.scratch import temporary_tables
 
-Transform = Callable[[DataFrame], DataFrame]
-
 
 class RunningTotals:
     """A stored table of counts, and the history of answers that it was counted from.
@@ -42,38 +40,42 @@ class RunningTotals:
         basis: str = "",
     ) -> None:
         self.table = table
-        self._history = table_by_survey(table.folder / "history")
+        self._history = SurveyLog(table.folder / "history")
         self._keys, self._count, self._present, self._basis = keys, count, present, basis
 
     def apply(self, delivery: Delivery) -> None:
         """Take a delivery in, unless it has been already."""
         if self.table.exists() and self.table.version.notes["basis"] != self._basis:
-            self._count_afresh(self._counted(self._history.read()))
+            self.recount(self._count, list(self.table.version.parts), {"basis": self._basis})
         if self.table.has_applied(delivery.name):
             return
         labelled = delivery.rows.withColumn("delivery", F.lit(delivery.name))
-        self._history.append(labelled, delivery.name)
+        self._history.add(Delivery(delivery.name, labelled))
         if self.table.exists():
             self._add_difference(delivery)
         else:
-            self._count_afresh(delivery.rows, delivery.name)
+            counts = self._present(self._count(delivery.rows))
+            self.table.append(counts, delivery.name, {**delivery.notes, "basis": self._basis})
+
+    def recount(
+        self, count: Transform, partitions: Collection[str], notes: Mapping[str, str]
+    ) -> None:
+        """Replace some partitions by a new ``count`` of the history, which must keep to them."""
+        counts = self._present(count(self._counted(self._history.read())))
+        self.table.replace_partitions(counts, partitions, notes=notes)
 
     def _counted(self, history: DataFrame) -> DataFrame:
         """The rows behind the stored counts, without deliveries that are still to be counted."""
-        pending = set(self._history.version.changes) - set(self.table.version.changes)
+        pending = set(self._history.table.version.changes) - set(self.table.version.changes)
         return history.where(~F.col("delivery").isin(sorted(pending))).drop("delivery")
 
-    def _count_afresh(self, rows: DataFrame, change: str | None = None) -> None:
-        counts, everything = self._present(self._count(rows)), list(self.table.version.parts)
-        self.table.replace_partitions(counts, everything, change, {"basis": self._basis})
-
     def _add_difference(self, delivery: Delivery) -> None:
         with temporary_tables(self.table.folder.spark, "delivery") as keep:
-            earlier = keep(self._counted(rows_of_surveys(self._history, delivery.rows)))
+            earlier = keep(self._counted(self._history.of_surveys(delivery.rows)))
             before, after = self._count(earlier), self._count(delivery.rows.unionByName(earlier))
             withdrawn = before.withColumns({name: -F.col(name) for name in self._measures(before)})
             difference = keep(self._net(after.unionByName(withdrawn)))
-            self.table.merge(difference, self._combine, delivery.name)
+            self.table.merge(difference, self._combine, delivery.name, delivery.notes)
 
     def _combine(self, stored: DataFrame, difference: DataFrame) -> DataFrame:
         counts = stored.select(*difference.columns).distinct()

@@ -1,12 +1,13 @@
 """Keeping the stored monthly summary right without rebuilding it."""
 
 from collections.abc import Iterable, Sequence
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsecard.config import PINNED_RUN_DATE
-from pulsecard.functions.dates import DateWindow
+from pulsecard.functions.dates import DateWindow, first_of_month, parse_day
 from pulsecard.jobs.deliveries import Delivery, new_deliveries
 from pulsecard.jobs.running_totals import RunningTotals
 from pulsecard.plans.dashboard.summaries import (
@@ -37,9 +38,8 @@ def summary_incremental_refresh(
     """Take the newly loaded answers into the stored summary, and return the summary.
 
     Args:
-        cutoffs: The load times at which one delivery ends and the next begins.
-        received_before: Where the summary ends. Moving it recounts the history, so a summary
-            that is refreshed every day should set it far ahead.
+        cutoffs: The load days on which one delivery ends and the next begins.
+        received_before: Where the summary ends. Moving it recounts only the months in between.
     """
     warehouse, folder = Warehouse.open(spark, source), output_folder(spark, output)
     window = summary_window(warehouse.program, run_date=received_before)
@@ -57,17 +57,25 @@ def refresh_summary(
 ) -> PublishedTable:
     """Apply the deliveries not yet applied, rewriting only the months whose counts they change."""
 
-    def count(responses: DataFrame) -> DataFrame:
-        answers = placed_answers(warehouse.with_tables(responses=responses), window)
+    def count(days: DateWindow, responses: DataFrame) -> DataFrame:
+        answers = placed_answers(warehouse.with_tables(responses=responses), days)
         return summary_counts(in_reported_years(answers, warehouse.program))
 
     summary = RunningTotals(
         summary_table(folder),
         SUMMARY_KEYS,
-        count,
+        partial(count, window),
         present=lambda counts: as_summary(counts, warehouse),
-        basis=f"{window.start} {window.end} {warehouse.fingerprint(*SUMMARY_LOOKUPS)}",
+        basis=f"{window.start} {warehouse.fingerprint(*SUMMARY_LOOKUPS)}",
     )
-    for name, rows in deliveries:
-        summary.apply(Delivery(name, bearing_on_scores(rows, warehouse.program)))
+    end = {"end": str(window.end)}
+    earlier, later = sorted(
+        [parse_day(summary.table.version.notes.get("end", window.end)), window.end]
+    )
+    if earlier < later:
+        first = max(first_of_month(earlier + timedelta(1)), window.start)
+        months = [str(month) for month in DateWindow(first, later).months()]
+        summary.recount(partial(count, DateWindow(first, window.end)), months, end)
+    for name, rows, notes in deliveries:
+        summary.apply(Delivery(name, bearing_on_scores(rows, warehouse.program), {**notes, **end}))
     return summary.table

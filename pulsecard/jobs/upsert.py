@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsecard.jobs.deliveries import Delivery, new_deliveries, table_by_survey
+from pulsecard.jobs.deliveries import Delivery, SurveyLog, new_deliveries
 from pulsecard.operators.ordering import greatest_per_key
 from pulsecard.sources.files import Location
 from pulsecard.sources.scratch import output_folder
@@ -23,17 +23,29 @@ def response_upsert(
     source: Source,
     *,
     cutoffs: Sequence[date] = YEAR_CUTOFFS,
+    compact: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """Merge the newly loaded answers into a table of one current row per survey and question.
 
+    A delivery writes only its own winners, which supersede older rows when the table is read.
+
     Args:
-        cutoffs: The load times at which one delivery ends and the next begins.
+        cutoffs: The load days on which one delivery ends and the next begins.
+        compact: Drop the superseded rows from the files now, and not after the usual number of
+            deliveries.
     """
     responses, folder = Warehouse.open(spark, source)["responses"], output_folder(spark, output)
-    for delivery in new_deliveries(responses, table_by_survey(folder / CURRENT), cutoffs):
+    for delivery in new_deliveries(responses, current_answers(folder).table, cutoffs):
         merge_delivery(delivery, folder)
-    return table_by_survey(folder / CURRENT).read()
+    if compact:
+        current_answers(folder).compact()
+    return current_answers(folder).read()
+
+
+def current_answers(folder: Location) -> SurveyLog:
+    """The table that :func:`response_upsert` keeps in its output folder."""
+    return SurveyLog(folder / CURRENT, _latest_answers)
 
 
 def merge_delivery(delivery: Delivery, folder: Location) -> None:
@@ -42,20 +54,15 @@ def merge_delivery(delivery: Delivery, folder: Location) -> None:
     The latest load wins and the other columns break ties, so the outcome is the same in whatever
     order, and however often, rows are delivered.
     """
-    has_question = F.col("question_id").isNotNull()
-    for name, rows, combine in (
-        (SET_ASIDE, delivery.rows.where(~has_question), _with_missing_rows),
-        (CURRENT, delivery.rows.where(has_question), _latest_answers),
-    ):
-        table = table_by_survey(folder / name)
-        if not table.has_applied(delivery.name):
-            table.merge(rows, combine, delivery.name)
-
-
-def _latest_answers(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    both = stored.unionByName(delivered)
-    return greatest_per_key(both, ["survey_id", "question_id"], ["loaded_at", "value"])
+    has_question, aside = F.col("question_id").isNotNull(), SurveyLog(folder / SET_ASIDE)
+    unusable = delivery.rows.where(~has_question)
+    if aside.table.exists():
+        stored = aside.of_surveys(unusable)
+        unusable = unusable.select(*stored.columns).exceptAll(stored)
+    aside.add(Delivery(delivery.name, unusable))
+    winners = _latest_answers(delivery.rows.where(has_question))
+    current_answers(folder).add(delivery._replace(rows=winners))
 
 
-def _with_missing_rows(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    return stored.unionByName(delivered.select(*stored.columns).exceptAll(stored))
+def _latest_answers(rows: DataFrame) -> DataFrame:
+    return greatest_per_key(rows, ["survey_id", "question_id"], ["loaded_at", "value"])

@@ -23,8 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsecard.operators.joins import broadcast_if_small
-from pulsecard.operators.packing import Bitmap, spread_for_unpacking
-from pulsecard.operators.sizes import SummaryTooLarge, fetch_summary
+from pulsecard.operators.packing import Bitmap
 from pulsecard.operators.tallies import FLAGS, respondents, row_count, sums, tally
 from pulsecard.sources.schemas import inline_table
 
@@ -32,9 +31,6 @@ from pulsecard.sources.schemas import inline_table
 RESPONDENTS = "respondents"
 ROW_COUNT = "row_count"
 
-# With more labels than this, an aggregate for each one costs more than unpacking the rows.
-MAX_PACKED_LABELS = 256
-
 
 @dataclass(frozen=True)
 class AnswerSet:
@@ -70,6 +66,14 @@ class AnswerSet:
         """Keep the answers whose question belongs to a domain, as the age question does not."""
         return self.of_questions(F.col("domain").isNotNull())
 
+    def occurring(self, keys: Sequence[str]) -> DataFrame:
+        """The distinct combinations of some columns that don't depend on the question."""
+        return self.rows().select(*keys).distinct()
+
+    def by_month(self) -> Self:
+        """Bring each received month together, in as many tasks as its size calls for."""
+        return self.transform(DataFrame.hint, "rebalance", "received_month")
+
     def tally(self, keys: Sequence[str], *measures: str) -> DataFrame:
         """One row for each combination of ``keys`` that has answers, with the named measures."""
         if not measures:
@@ -105,11 +109,14 @@ class PackedAnswerSet(AnswerSet):
     question_steps: tuple[Callable[[DataFrame], DataFrame], ...] = ()
 
     def rows(self) -> DataFrame:
-        return self._labelled(self.bitmap.unpack(spread_for_unpacking(self.table)))
+        return self._labelled(self.bitmap.unpack(self.table))
 
     def transform_questions(self, step: Callable[[DataFrame], DataFrame]) -> Self:
         return replace(self, question_steps=(*self.question_steps, step))
 
+    def occurring(self, keys: Sequence[str]) -> DataFrame:
+        return self.transform(self.bitmap.merge, keys).unpacked().occurring(keys)
+
     def unpacked(self) -> AnswerSet:
         """The same answers as ordinary rows."""
         return AnswerSet(self.rows())
@@ -117,9 +124,9 @@ class PackedAnswerSet(AnswerSet):
     def tally(self, keys: Sequence[str], *measures: str) -> DataFrame:
         """Count without unpacking: a label is a mask, and its answers are the bits under it.
 
-        The rows are grouped by the keys that describe surveys, with one sum for each label, and
-        only those few totals are then turned into a row per label. That saves nothing when each
-        survey is a group of its own.
+        The rows are grouped by the keys that describe surveys, with one sum for each set of
+        questions that shares a label, and only those few totals are then turned into a row per
+        label. That saves nothing when each survey is a group of its own.
         """
         if "survey_id" in keys:
             return self.unpacked().tally(keys, *measures)
@@ -131,10 +138,11 @@ class PackedAnswerSet(AnswerSet):
 
         # Sums can be 0 where there are answers, so a count tells which labels a group has.
         count = RESPONDENTS if RESPONDENTS in measures else ROW_COUNT
-        totals = self._totals(survey_keys, sorted({*measures, count}), questions_of.values())
+        groups = sorted(set(questions_of.values()))
+        totals = self._totals(survey_keys, sorted({*measures, count}), groups)
         numbered = inline_table(
             self.table.sparkSession,
-            [(number, *label) for number, label in enumerate(questions_of)],
+            [(groups.index(questions), *label) for label, questions in questions_of.items()],
             {"_label": "int", **dict(labels.dtypes[1:])},
         )
         return (
@@ -195,13 +203,9 @@ class PackedAnswerSet(AnswerSet):
         return answers.union(surveys.select("*", F.lit(RESPONDENTS), F.lit(1), F.lit(1)))
 
 
-def _questions_by_label(labels: DataFrame) -> dict[tuple, list[int]]:
-    """The questions under each label, once for each time they are listed; none if too many."""
-    try:
-        listed = fetch_summary(labels, MAX_PACKED_LABELS)
-    except SummaryTooLarge:
-        return {}
+def _questions_by_label(labels: DataFrame) -> dict[tuple, tuple[int, ...]]:
+    """The questions in scope under each label, once for each time they are listed."""
     questions_of = defaultdict(list)
-    for question, *label in listed:
+    for question, *label in labels.collect():
         questions_of[tuple(label)].append(question)
-    return questions_of
+    return {label: tuple(sorted(questions)) for label, questions in questions_of.items()}

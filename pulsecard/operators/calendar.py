@@ -1,16 +1,13 @@
 """Placing rows on the fiscal calendar, and filling the days on which nothing happened."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsecard.functions.dates import FISCAL_START_MONTH, DateWindow, month_start
+from pulsecard.functions.dates import FISCAL_START_MONTH, NO_DAYS, DateWindow, month_start
 from pulsecard.operators.joins import broadcast_if_small
 
-_NO_DAYS = DateWindow(date(1970, 1, 2), date(1970, 1, 1))
-
 
 def fiscal_calendar(spark: SparkSession, window: DateWindow) -> DataFrame:
     """A ``calendar`` table for the days of a window, for a warehouse that keeps none."""
@@ -36,7 +33,7 @@ def span_of(calendar: DataFrame, condition: Column) -> DateWindow:
     It turns a filter on fiscal years into one on dates, which a scan can skip files by.
     """
     first, last = calendar.where(condition).agg(F.min("day_date"), F.max("day_date")).first()
-    return DateWindow(first, last) if first else _NO_DAYS
+    return DateWindow(first, last) if first else NO_DAYS
 
 
 def with_received_day(rows: DataFrame, calendar: DataFrame) -> DataFrame:

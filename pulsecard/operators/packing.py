@@ -15,8 +15,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsecard.operators.sizes import largest_input_bytes
-
 # One short of a bigint's bits, which keeps every mask positive.
 WORD_BITS = 63
 
@@ -87,18 +85,6 @@ class Bitmap:
         return f"({' + '.join(terms) or 0})"
 
 
-def spread_for_unpacking(packed: DataFrame) -> DataFrame:
-    """Keep the cores busy when the input is small.
-
-    Adaptive execution sizes tasks by the bytes shuffled, which for packed rows understates the
-    work to come about tenfold, and so hands a few megabytes of input to a single task. Large
-    inputs fill the cluster anyway and are not shuffled again.
-    """
-    cores = packed.sparkSession.sparkContext.defaultParallelism
-    megabytes = largest_input_bytes(packed) >> 20
-    return packed.repartition(min(megabytes, cores)) if 1 < megabytes < 10 * cores else packed
-
-
 # For questions that aren't known in advance: each block of consecutive ids has its own bitmap.
 BLOCK_BITMAP = Bitmap("slot", range(32))
 

@@ -26,11 +26,10 @@ def segment_of_text(age_text: Column, program: SurveyProgram) -> Column:
     return age_segment(whole_number(age_text), program.adult_age)
 
 
-def survey_segments(responses: DataFrame, program: SurveyProgram) -> DataFrame:
-    """``survey_id`` and ``age_segment`` of every survey that states an age."""
+def survey_segments(ages: DataFrame, program: SurveyProgram) -> DataFrame:
+    """``survey_id`` and ``age_segment`` of every survey, from its answers to the age question."""
     return (
-        age_answers(responses, program)
-        .groupBy("survey_id")
+        ages.groupBy("survey_id")
         .agg(deciding_age_text(F.col("value")).alias("age_text"))
         .select("survey_id", segment_of_text(F.col("age_text"), program).alias("age_segment"))
     )

@@ -12,12 +12,6 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def largest_input_bytes(rows: DataFrame) -> int:
-    """The size of the largest table that ``rows`` is computed from; huge where it is unknown."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-
-
 def fetch_summary(summary: DataFrame, max_rows: int) -> list[Row]:
     """All rows of an aggregate, or :class:`SummaryTooLarge`; never only some of them."""
     rows = summary.take(max_rows + 1)

@@ -64,7 +64,7 @@ def cell_answers(warehouse: Warehouse, cell: Cell, month_num: int | None = None)
     in_department = F.col("survey_department_name") == cell.department_name
 
     candidates = None
-    if PLACED_TABLE not in warehouse.overrides:
+    if PLACED_TABLE not in warehouse.stored:
         # Labels join after the shuffle. Finding their keys first keeps other cells out of it.
         questions = broadcast_if_small(warehouse["question_attrs"].where(in_domain))
         departments = broadcast_if_small(warehouse["departments"].where(in_department))

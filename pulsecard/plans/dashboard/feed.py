@@ -11,56 +11,97 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsecard.config import PINNED_FISCAL_YEAR, PINNED_RUN_DATE, SurveyProgram
-from pulsecard.functions.dates import DateWindow, day_or_today
+from pulsecard.functions.dates import DateWindow, day_or_today, given_window
+from pulsecard.operators.answer_sets import AnswerSet
 from pulsecard.operators.calendar import empty_days, window_days, with_day_if_listed
 from pulsecard.operators.goals import with_both_goals
 from pulsecard.operators.joins import broadcast_if_small
 from pulsecard.operators.ordering import sort_evenly
 from pulsecard.operators.segments import repeat_under_all_ages
-from pulsecard.plans.scoring import own_service, reportable, scored_answers
+from pulsecard.plans.scoring import scored_answers
+from pulsecard.sources.schemas import Layout
 from pulsecard.sources.warehouse import Source, Warehouse
 
 FEED_LOOKUPS = ("questions", "question_attrs", "calendar", "physicians", "goals")
-FEED_COLUMNS = (
-    "event_type", "survey_id", "account_key", "event_date", "event_date_discharge", "fiscal_year",
-    "question_id", "var_name", "question_text", "domain", "goal_domain",
-    "received_date", "discharge_date", "physician_name", "physician_dept", "physician_division",
-    "goal", "goal_overall", "unit",
-    "value", "value_scaled", "custom_question", "top_box", "answered", "age_segment",
-)
-
+FEED_LAYOUT: Layout = {
+    "event_type": "string",
+    "survey_id": "bigint",
+    "account_key": "bigint",
+    "event_date": "date",
+    "event_date_discharge": "date",
+    "fiscal_year": "int",
+    "question_id": "bigint",
+    "var_name": "string",
+    "question_text": "string",
+    "domain": "string",
+    "goal_domain": "string",
+    "received_date": "date",
+    "discharge_date": "date",
+    "physician_name": "string",
+    "physician_dept": "string",
+    "physician_division": "string",
+    "goal": "decimal(4,3)",
+    "goal_overall": "decimal(4,3)",
+    "unit": "string",
+    "value": "string",
+    "value_scaled": "int",
+    "custom_question": "int",
+    "top_box": "int",
+    "answered": "int",
+    "age_segment": "string",
+}
+FEED_COLUMNS = tuple(FEED_LAYOUT)
+AXES = ("received_date", "discharge_date")
+
+
+def dashboard_window(
+    program: SurveyProgram,
+    run_date: date | str | None,
+    start: date | str | None = None,
+    end: date | str | None = None,
+) -> DateWindow:
+    """The given dates, or else the months that the dashboard shows on a run date or today."""
+    rolling = DateWindow.rolling(day_or_today(run_date), program.rolling_months)
+    return given_window(start, end) or rolling
+
+
+def build_feed(
+    warehouse: Warehouse, goals: DataFrame, window: DateWindow, *, by_month: bool = False
+) -> DataFrame:
+    """The whole feed for a window, as :data:`FEED_COLUMNS`.
 
-def dashboard_window(program: SurveyProgram, run_date: date | str | None) -> DateWindow:
-    """The months that the dashboard shows on a run date, which is today if none is given."""
-    return DateWindow.rolling(day_or_today(run_date), program.rolling_months)
+    Args:
+        by_month: Bring each month's answers together, for a table that is stored by month.
+    """
+    scored = scored_answers(warehouse, window)
+    answers = as_feed(scored.by_month() if by_month else scored, warehouse, goals, window)
+    occupied = scored_answers(warehouse, window, segments=False).occurring(AXES)
+    return with_padding(answers, occupied, warehouse, window)
 
 
-def build_feed(warehouse: Warehouse, goals: DataFrame, window: DateWindow) -> DataFrame:
-    """The whole feed for a window, as :data:`FEED_COLUMNS`."""
-    return with_padding(feed_answers(warehouse, goals, window), warehouse, window)
+def feed_answers(warehouse: Warehouse, goals: DataFrame, window: DateWindow) -> DataFrame:
+    """The feed without its padding."""
+    return as_feed(scored_answers(warehouse, window), warehouse, goals, window)
 
 
-def feed_answers(
-    warehouse: Warehouse, goals: DataFrame, window: DateWindow, responses: DataFrame | None = None
+def as_feed(
+    scored: AnswerSet, warehouse: Warehouse, goals: DataFrame, window: DateWindow
 ) -> DataFrame:
-    """The feed without its padding, for all responses or only the given ones."""
+    """The rows that some scored answers have in the feed of a window."""
     days = window_days(warehouse["calendar"], window)
-    answers = (
-        scored_answers(warehouse, window, responses=responses)
-        .transform(with_day_if_listed, "discharge_date", days, "event_date_discharge")
-        .with_columns(event_type=F.col("unit"), event_date=F.col("received_date"))
-    )
+    answers = scored.transform(with_day_if_listed, "discharge_date", days, "event_date_discharge")
+    answers = answers.with_columns(event_type=F.col("unit"), event_date=F.col("received_date"))
     return with_both_goals(repeat_under_all_ages(answers.rows()), goals).select(*FEED_COLUMNS)
 
 
-def with_padding(answers: DataFrame, warehouse: Warehouse, window: DateWindow) -> DataFrame:
-    """Add a row for each day on which the whole feed has no answer, separately for each axis.
+def with_padding(
+    answers: DataFrame, occupied: DataFrame, warehouse: Warehouse, window: DateWindow
+) -> DataFrame:
+    """Add a row for each day that ``occupied`` lacks, separately for each of the :data:`AXES`.
 
     Padding comes twice, like the answers: once for the single segments and once for the total.
     """
-    rows = reportable(warehouse, own_service(warehouse["responses"], warehouse.program), window)
-    days = window_days(warehouse["calendar"], window)
-    gaps = empty_days(rows, ["received_date", "discharge_date"], days)
+    gaps = empty_days(occupied, AXES, window_days(warehouse["calendar"], window))
     received, day = F.col("axis") == "received_date", F.col("day_date")
     padding = gaps.withColumn("copy", F.explode(F.lit([1, 2]))).select(
         F.lit(warehouse.program.unit).alias("event_type"),
@@ -76,11 +117,13 @@ def dashboard_feed_staging(
     source: Source,
     *,
     run_date: date | None = PINNED_RUN_DATE,
+    start: date | str | None = None,
+    end: date | str | None = None,
     goal_table: str = "goals_staging",
 ) -> DataFrame:
     """Preview the feed against candidate goals, touching neither the live feed nor its goals."""
     warehouse = Warehouse.open(spark, source)
-    window = dashboard_window(warehouse.program, run_date)
+    window = dashboard_window(warehouse.program, run_date, start, end)
     return build_feed(warehouse, warehouse[goal_table], window)
 
 

@@ -1,5 +1,6 @@
 """Explaining why two counts of the same surveys differ."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,13 +8,13 @@ from pyspark.sql import functions as F
 
 from pulsecard.config import ADULT, CHILD, PINNED_RUN_DATE
 from pulsecard.functions.dates import month_start
+from pulsecard.functions.labels import is_own_service
 from pulsecard.operators.answer_sets import RESPONDENTS
 from pulsecard.operators.calendar import with_day_if_listed
-from pulsecard.operators.joins import broadcast_if_small, join_skewed
-from pulsecard.operators.segments import survey_segments
+from pulsecard.operators.joins import broadcast_if_small, join_null_safe, join_skewed
 from pulsecard.operators.tallies import FLAGS, row_count, with_score
 from pulsecard.plans.dashboard.summaries import summary_window
-from pulsecard.plans.scoring import in_scope, placed_answers, scored_answers
+from pulsecard.plans.scoring import in_scope, placed_answers, scored_answers, segments_of
 from pulsecard.sources.warehouse import Source, Warehouse
 
 _MONTH_AND_DOMAIN = ["received_month", "domain"]
@@ -30,7 +31,7 @@ def survey_count_reconciliation(spark: SparkSession, source: Source) -> DataFram
     asked = in_scope(warehouse["questions"], program).withColumn("asked", F.lit(True))
     rows = warehouse["responses"].join(broadcast_if_small(asked), "question_id", "left")
     rows = with_day_if_listed(rows, "received_date", warehouse["calendar"], "calendar_day")
-    own = F.col("service_code") == program.service_code
+    own = is_own_service(program)
     mentions = rows.groupBy("received_date", "survey_id", "account_key").agg(
         F.bool_or(own).alias("emergency"),
         F.bool_or(own & F.col("asked") & F.col("calendar_day").isNotNull()).alias("scored"),
@@ -92,7 +93,7 @@ def age_segment_check(spark: SparkSession, source: Source) -> DataFrame:
     surveys = responses.groupBy("survey_id").agg(
         F.max("patient_key").alias("patient_key"), F.max("discharge_date").alias("discharged")
     )
-    surveys = surveys.join(survey_segments(responses, program), "survey_id", "left")
+    surveys = surveys.join(segments_of(warehouse), "survey_id", "left")
     discharged, born = F.col("discharged"), F.col("birth_date")
     came_of_age = F.add_months(born, 12 * program.adult_age)
     recorded = F.when(discharged >= came_of_age, ADULT).when(discharged >= born, CHILD)
@@ -112,3 +113,19 @@ def _side_by_side(**sides: DataFrame) -> DataFrame:
         for side, rows in sides.items()
     )
     return left.join(right, _MONTH_AND_DOMAIN, "full")
+
+
+def service_match_normalized(spark: SparkSession, source: Source) -> DataFrame:
+    """Monthly domain scores by the exact service code, and ignoring case and trailing spaces."""
+    warehouse, counts = Warehouse.open(spark, source), (RESPONDENTS, *FLAGS)
+
+    def side(name: str, loose: bool) -> DataFrame:
+        program = replace(warehouse.program, loose_service_code=loose)
+        answers = scored_answers(warehouse.with_program(program), segments=False)
+        scores = with_score(answers.tally(_MONTH_AND_DOMAIN, *counts))
+        return scores.withColumnsRenamed({it: f"{name}_{it}" for it in (*counts, "score")})
+
+    exact, normalized = side("exact", loose=False), side("normalized", loose=True)
+    both = join_null_safe(normalized, exact, _MONTH_AND_DOMAIN, "left")
+    columns = dict.fromkeys([*exact.columns, *normalized.columns])
+    return both.fillna(0, [f"exact_{name}" for name in counts]).select(*columns)

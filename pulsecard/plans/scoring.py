@@ -6,7 +6,7 @@ summaries. In both, an answer is a distinct combination of everything that repor
 repeated delivery counts once, while two different answers to one question both stay.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,13 +21,15 @@ from pulsecard.functions.answers import (
     top_box_flag,
 )
 from pulsecard.functions.dates import DateWindow, month_start
-from pulsecard.functions.labels import home_department
+from pulsecard.functions.labels import home_department, is_own_service
 from pulsecard.operators.answer_sets import AnswerSet, PackedAnswerSet
 from pulsecard.operators.calendar import with_received_day
 from pulsecard.operators.joins import broadcast_if_small, join_skewed
 from pulsecard.operators.lookups import merge_namesakes, with_physician, with_place, with_question
 from pulsecard.operators.packing import Bitmap
-from pulsecard.operators.segments import survey_segments
+from pulsecard.operators.segments import age_answers, survey_segments
+from pulsecard.sources.monthly import read_window
+from pulsecard.sources.published import PublishedTable
 from pulsecard.sources.warehouse import Warehouse
 
 SCORED_TABLE = "scored_responses"
@@ -50,13 +52,17 @@ PLACED_COLUMNS = (
     "quarter_name", "month_num", "month_name", "year_num",
 )
 
+# Intermediate results that the reports of one run can share.
+PACKED_TABLE = "packed_responses"
+SEGMENT_TABLE = "survey_segments"
+
 # Beside its survey, question and value, the columns that tell one scored answer from another.
 _DETAILS = ("account_key", "received_date", "discharge_date", "physician_key")
 
 
 def own_service(responses: DataFrame, program: SurveyProgram) -> DataFrame:
-    """The rows filed under exactly the program's service code."""
-    return responses.where(F.col("service_code") == program.service_code)
+    """The rows filed under the program's service code."""
+    return responses.where(is_own_service(program))
 
 
 def own_ratings(responses: DataFrame, program: SurveyProgram) -> DataFrame:
@@ -108,11 +114,10 @@ def scored_answers(
             because a survey's age may be filed under another date or service.
         segments: Whether ``age_segment`` is needed, which costs a second scan and a join.
     """
-    if responses is None and SCORED_TABLE in warehouse.overrides:
-        return _stored(warehouse[SCORED_TABLE], window)
-    program = warehouse.program
-    rows = in_scope(warehouse["responses"] if responses is None else responses, program, window)
-    return _scored(warehouse, own_service(rows, program), _DETAILS, segments)
+    if responses is None and SCORED_TABLE in warehouse.stored:
+        return _stored(warehouse.stored[SCORED_TABLE], window)
+    rows = own_service(_encoded_in_scope(warehouse, window, responses), warehouse.program)
+    return _scored(warehouse, rows, _DETAILS, segments)
 
 
 def placed_answers(
@@ -127,10 +132,9 @@ def placed_answers(
     A stored copy is used if the warehouse was given one under :data:`PLACED_TABLE`. The
     arguments are those of :func:`scored_answers`.
     """
-    if responses is None and PLACED_TABLE in warehouse.overrides:
-        return _stored(warehouse[PLACED_TABLE], window)
-    program = warehouse.program
-    rows = in_scope(warehouse["responses"] if responses is None else responses, program, window)
+    if responses is None and PLACED_TABLE in warehouse.stored:
+        return _stored(warehouse.stored[PLACED_TABLE], window)
+    program, rows = warehouse.program, _encoded_in_scope(warehouse, window, responses)
     rows = rows.withColumn("department_key", home_department(program))
     return (
         _scored(warehouse, rows, (*_DETAILS, "department_key"), segments)
@@ -139,21 +143,67 @@ def placed_answers(
     )
 
 
+def with_shared_answers(
+    warehouse: Warehouse, window: DateWindow | None, keep: Callable[[DataFrame], DataFrame]
+) -> Warehouse:
+    """Read the responses once for any number of reports on ``window`` or on parts of it.
+
+    Args:
+        keep: Stores a result for as long as those reports need it.
+    """
+    program, responses = warehouse.program, warehouse["responses"]
+    wanted = F.col("is_age") | (window.holds("received_date") if window else F.lit(True))
+    rows = _encoded(bearing_on_scores(responses, program), program).where(wanted)
+    keys = ["survey_id", "value", "is_age", "service_code", "department_key", *_DETAILS]
+    packed = keep(question_bitmap(program).merge(rows, keys))
+    segments = keep(survey_segments(packed.where("is_age"), program))
+    return warehouse.with_tables(**{PACKED_TABLE: packed, SEGMENT_TABLE: segments})
+
+
+def segments_of(warehouse: Warehouse) -> DataFrame:
+    """``survey_id`` and ``age_segment`` of the surveys that state an age."""
+    if SEGMENT_TABLE in warehouse.overrides:
+        return warehouse[SEGMENT_TABLE]
+    return survey_segments(
+        age_answers(warehouse["responses"], warehouse.program), warehouse.program
+    )
+
+
 def question_bitmap(program: SurveyProgram) -> Bitmap:
     """The bitmap in which the questions of scored answers are packed."""
     return Bitmap("question_id", program.questions)
 
 
-def distinct_answers(
-    warehouse: Warehouse, rows: DataFrame, details: Sequence[str], segments: bool = True
-) -> AnswerSet:
+def distinct_answers(warehouse: Warehouse, rows: DataFrame, details: Sequence[str]) -> AnswerSet:
     """The distinct combinations of survey, question, value and ``details`` among rows in scope."""
+    return _distinct(warehouse, _encoded(rows, warehouse.program), details, segments=True)
+
+
+def _encoded(rows: DataFrame, program: SurveyProgram) -> DataFrame:
+    """Rows with their values as reported, and their questions as bitmaps that can be merged."""
+    # An age of 5 is not scaled as a rating of 5 is, so the two must not be packed together.
+    is_age = F.col("question_id") == program.age_question
+    marked = rows.withColumns({"value": reported_text(F.col("value")), "is_age": is_age})
+    return question_bitmap(program).encode(marked)
+
+
+def _encoded_in_scope(
+    warehouse: Warehouse, window: DateWindow | None, responses: DataFrame | None
+) -> DataFrame:
+    if responses is None and PACKED_TABLE in warehouse.overrides:
+        packed = warehouse[PACKED_TABLE]
+        return packed.where(window.holds("received_date")) if window else packed
+    rows = warehouse["responses"] if responses is None else responses
+    return _encoded(in_scope(rows, warehouse.program, window), warehouse.program)
+
+
+def _distinct(
+    warehouse: Warehouse, encoded: DataFrame, details: Sequence[str], segments: bool
+) -> AnswerSet:
     bitmap = question_bitmap(warehouse.program)
-    value = reported_text(F.col("value")).alias("value")
-    packed = bitmap.pack(rows.select("survey_id", "question_id", value, *details))
+    packed = bitmap.merge(encoded, ["survey_id", "value", *details])
     if segments:
-        ages = survey_segments(warehouse["responses"], warehouse.program)
-        packed = join_skewed(packed, ages, "survey_id", "left")
+        packed = join_skewed(packed, segments_of(warehouse), "survey_id", "left")
     return PackedAnswerSet(packed, bitmap)
 
 
@@ -167,11 +217,8 @@ def _scored(
         is_custom = flag(asks(program.custom_questions))
         return labelled.withColumns({"goal_domain": F.col("domain"), "custom_question": is_custom})
 
-    rows = merge_namesakes(rows, physicians)
-    # An age of 5 is not scaled as a rating of 5 is, so the two must not be packed together.
-    rows = rows.withColumn("is_age", F.col("question_id") == program.age_question)
     return (
-        distinct_answers(warehouse, rows, (*details, "is_age"), segments)
+        _distinct(warehouse, merge_namesakes(rows, physicians), (*details, "is_age"), segments)
         .transform_questions(with_labels)
         .transform(with_received_day, warehouse["calendar"])
         .transform(with_physician, physicians)
@@ -184,6 +231,6 @@ def _scored(
     )
 
 
-def _stored(table: DataFrame, window: DateWindow | None) -> AnswerSet:
-    rows = table.where(window.holds("received_date")) if window else table
+def _stored(table: PublishedTable, window: DateWindow | None) -> AnswerSet:
+    rows = read_window(table, window)
     return AnswerSet(rows.withColumn("received_month", month_start("received_date")))

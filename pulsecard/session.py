@@ -11,6 +11,8 @@ SETTINGS = {
     # Joins between large tables count on adaptive execution to split their hot partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Packed answers unfold into ten times their bytes, so even a small shuffle is worth all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A job that works batch by batch runs several hundred generated classes again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows the building of plans.

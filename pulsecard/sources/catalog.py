@@ -1,9 +1,99 @@
-"""Making published tables visible to SQL users and dashboard tools through Spark's catalog."""
+"""Making published tables known to SQL users and dashboard tools."""
+
+from hashlib import sha256
+from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pulsecard.sources.files import Location
+from pulsecard.sources.published import DEFAULT_PARTITION, PublishedTable
+from pulsecard.sources.schemas import Layout, LayoutError, conform, ddl, text_width, unbounded
+
+
+class TypedTable:
+    """A Parquet table in Spark's catalog, which holds every writer to its declared types.
+
+    New content is inserted into a second catalog table in a new folder, which then takes the
+    first one's place. The folder is published too, so a stop leaves the old rows or the new, and a
+    session with an empty catalog finds the table again.
+
+    Attributes:
+        name: Its name in SQL. The tables of one folder share a database.
+    """
+
+    def __init__(self, folder: Location, name: str) -> None:
+        database = f"pulsecard_{sha256(folder.qualified().encode()).hexdigest()[:12]}"
+        self.name = f"{database}.{name}"
+        self._spark, self._published = folder.spark, PublishedTable(folder / name)
+        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(folder)}")
+        if self.exists():
+            self._register()
+
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return self._published.exists()
+
+    def layout(self) -> Layout:
+        """The columns and their types, as the catalog declares them."""
+        return {row[0]: row[1] for row in self._spark.sql(f"DESCRIBE {self.name}").collect()}
+
+    def read(self) -> DataFrame:
+        """The current rows; a later replacement doesn't affect the result."""
+        return self._spark.table(self.name)
+
+    def replace(self, rows: DataFrame | None, layout: Layout | None = None) -> None:
+        """Become exactly ``rows``, or empty, in the given layout or else in the present one.
 
-from pulsecard.sources.published import PublishedTable
-from pulsecard.sources.schemas import unbounded
+        Columns are matched by name, and those that ``rows`` lacks are null.
+        """
+        layout, folder = layout or self.layout(), uuid4().hex
+        successor, place = f"{self.name}_{folder}", self._published.folder / "data" / folder
+        place.make_folder()
+        if rows is not None:
+            rows = conform(rows, unbounded(layout))
+            _check_widths(rows, layout)
+            self._declare(successor, layout, place)
+            try:
+                rows.write.insertInto(successor)
+            finally:
+                self._spark.sql(f"DROP TABLE {successor}")
+        self._published.commit({DEFAULT_PARTITION: [folder]}, layout)
+        self._register()
+
+    def create(self, layout: Layout) -> None:
+        """Become an empty table of this layout, whatever was here before."""
+        self.replace(None, layout)
+
+    def truncate(self) -> None:
+        """Drop all rows and keep the layout."""
+        self.replace(None)
+
+    def _register(self) -> None:
+        """Point the catalog at the published files. The table is external: no file is deleted."""
+        (path,), layout = self._published.paths(), self._published.version.layout
+        self._spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self._declare(self.name, layout, Location(self._spark, path))
+
+    def _declare(self, name: str, layout: Layout, place: Location) -> None:
+        self._spark.sql(
+            f"CREATE TABLE {name} ({ddl(layout)}) USING parquet LOCATION {_quoted(place)}"
+        )
+
+
+def export_csv(rows: DataFrame, folder: Location) -> DataFrame:
+    """Publish rows as comma-separated files, list those for other tools, and read them back.
+
+    The last file by name in ``folder/listings`` holds the address of each file of the current
+    export, one to a line. It appears only when the export is complete.
+    """
+    table = PublishedTable(folder, file_format="csv")
+    table.overwrite(rows)
+    exported = table.read()
+    listing = "".join(f"{unquote(file)}\n" for file in sorted(exported.inputFiles()))
+    (folder / "listings" / f"{table.version.number:08d}.txt").create_text(listing)
+    return exported
 
 
 def expose(table: PublishedTable, view: str) -> DataFrame:
@@ -21,3 +111,17 @@ def expose(table: PublishedTable, view: str) -> DataFrame:
     body = " UNION ALL ".join(scans) or f"SELECT {nulls} WHERE false"
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS {body}")
     return spark.table(view)
+
+
+def _check_widths(rows: DataFrame, layout: Layout) -> None:
+    """Spark would drop surplus spaces silently, and would not name the column that is too long."""
+    widths = {name: width for name, kind in layout.items() if (width := text_width(kind))}
+    if not widths:
+        return
+    longest = rows.agg(*(F.max(F.length(name)).alias(name) for name in widths)).first()
+    if too_long := [name for name, width in widths.items() if (longest[name] or 0) > width]:
+        raise LayoutError(f"text is too long for column {', '.join(too_long)}")
+
+
+def _quoted(place: Location) -> str:
+    return "'" + place.qualified().replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -36,6 +36,16 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
+    def qualified(self) -> str:
+        """The whole address, with the file system's scheme."""
+        file_system, path = self.resolve()
+        return file_system.makeQualified(path).toString()
+
+    def make_folder(self) -> None:
+        """Make this folder and those above it, unless they exist."""
+        file_system, path = self.resolve()
+        file_system.mkdirs(path)
+
     def read_text(self) -> str:
         """The whole content of a small UTF-8 file."""
         file_system, path = self.resolve()
@@ -48,7 +58,7 @@ class Location:
     def create_text(self, text: str) -> None:
         """Make a new file appear whole or not at all; fail if the name is taken."""
         file_system, path = self.resolve()
-        draft = path.suffix(f".{uuid4().hex}.draft")
+        draft = path.getParent().suffix(f"/.{uuid4().hex}.draft")
         stream = file_system.create(draft, False)
         try:
             stream.write(text.encode())

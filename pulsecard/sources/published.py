@@ -30,10 +30,6 @@ DEFAULT_PARTITION = "default"
 
 _PARTITION_COLUMN = "stored_under"
 
-# Every task writes a file for each partition it has rows of. Beyond this many partitions, one more
-# shuffle costs less than the small files would.
-_MANY_PARTITIONS = 16
-
 # The data folders of each partition, relative to the table's ``data`` folder.
 Parts = Mapping[str, list[str]]
 
@@ -103,26 +99,18 @@ class PublishedTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong in."""
-        return [row[0] for row in rows.select(self._partition()).distinct().collect()]
+        return [row[0] for row in rows.select(self.partition()).distinct().collect()]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows in their declared types; later changes don't affect the result."""
         if not self.exists():
             raise FileNotFoundError(f"no table has been published in {self.folder}")
-        spark, layout = self.folder.spark, unbounded(self.version.layout)
-        paths = self.paths(partitions)
-        if not paths:
-            return inline_table(spark, [], layout)
-        options = delimited.read_options() if self.version.file_format == "csv" else {}
-        return spark.read.load(paths, self.version.file_format, ddl(layout), **options)
+        return self._load(self.paths(partitions), self.version.layout)
 
-    def create(self, layout: Layout) -> None:
-        """Become an empty table of this layout, whatever was here before."""
-        self.commit({}, layout)
-
-    def truncate(self) -> None:
-        """Drop all rows and keep the layout."""
-        self.commit({}, self.version.layout)
+    def open(self, parts: Parts, layout: Layout) -> DataFrame:
+        """The rows in some written folders, whether or not they have been published."""
+        paths = [(self.folder / "data" / part).path for each in parts.values() for part in each]
+        return self._load(paths, layout)
 
     def overwrite(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Become exactly ``rows``, stored in the given layout or else in their own."""
@@ -154,38 +142,28 @@ class PublishedTable:
         rows: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         change: str | None = None,
-    ) -> list[str]:
-        """Rewrite the partitions that ``rows`` fall in as ``combine(stored, rows)``; name them."""
+        notes: Mapping[str, str] | None = None,
+    ) -> None:
+        """Rewrite the partitions that ``rows`` fall in as ``combine(stored, rows)``."""
         touched = self.partitions_of(rows)
         stored = self.read(touched) if self.exists() else rows.limit(0)
-        merged = combine(stored, rows)
-        if len(touched) > _MANY_PARTITIONS:
-            merged = self._clustered(merged)
-        self.replace_partitions(merged, touched, change)
-        return touched
+        self.replace_partitions(self.clustered(combine(stored, rows)), touched, change, notes)
 
     def compact(self) -> None:
         """Rewrite the many small files that frequent changes leave as a few large ones."""
-        self.overwrite(self._clustered(self.read()), self.version.layout)
+        self.overwrite(self.clustered(self.read()), self.version.layout)
 
-    def write(self, rows: DataFrame, reuse: str | None = None) -> Parts:
-        """Write rows without showing them to readers yet.
+    def write(self, rows: DataFrame, label: str | None = None) -> Parts:
+        """Write rows without showing them to readers yet, under a label if they may be reused."""
+        name = f"{label}.{uuid4().hex}" if label else uuid4().hex
+        self._save(rows, self.folder / "data" / name)
+        return self._parts_in(name)
 
-        Args:
-            reuse: A name for this piece of work. If an earlier attempt finished writing under
-                the same name, its files are used and ``rows`` is not computed.
-        """
+    def written_as(self, label: str) -> list[Parts]:
+        """What earlier attempts finished writing under a label."""
         data = self.folder / "data"
-        attempts = [name for name in data.names() if name.startswith(f"{reuse}.")] if reuse else []
-        name = next((name for name in attempts if (data / name / "_SUCCESS").exists()), None)
-        if name is None:
-            name = f"{reuse}.{uuid4().hex}" if reuse else uuid4().hex
-            self._save(rows, data / name)
-        if not self.version.partition_by:
-            return {DEFAULT_PARTITION: [name]}
-        prefix = f"{_PARTITION_COLUMN}="
-        found = [child for child in (data / name).names() if child.startswith(prefix)]
-        return {child.removeprefix(prefix): [f"{name}/{child}"] for child in found}
+        attempts = [name for name in data.names() if name.startswith(f"{label}.")]
+        return [self._parts_in(name) for name in attempts if (data / name / "_SUCCESS").exists()]
 
     def commit(
         self,
@@ -207,27 +185,44 @@ class PublishedTable:
         record.create_text(json.dumps(asdict(version), indent=1))
         self.version = version
 
-    def _partition(self) -> Column:
+    def partition(self) -> Column:
+        """The name of the partition that a row belongs in."""
         value = F.expr(self.version.partition_by or "NULL").cast("string")
         return F.coalesce(value, F.lit(DEFAULT_PARTITION))
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
+    def clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, in as many tasks as its size calls for."""
-        labelled = rows.withColumn(_PARTITION_COLUMN, self._partition())
+        labelled = rows.withColumn(_PARTITION_COLUMN, self.partition())
         return labelled.hint("rebalance", _PARTITION_COLUMN).drop(_PARTITION_COLUMN)
 
+    def _parts_in(self, name: str) -> Parts:
+        if not self.version.partition_by:
+            return {DEFAULT_PARTITION: [name]}
+        prefix, children = f"{_PARTITION_COLUMN}=", (self.folder / "data" / name).names()
+        found = [child for child in children if child.startswith(prefix)]
+        return {child.removeprefix(prefix): [f"{name}/{child}"] for child in found}
+
+    def _load(self, paths: list[str], layout: Layout) -> DataFrame:
+        spark, layout = self.folder.spark, unbounded(layout)
+        if not paths:
+            return inline_table(spark, [], layout)
+        options = delimited.read_options() if self.version.file_format == "csv" else {}
+        return spark.read.load(paths, self.version.file_format, ddl(layout), **options)
+
     def _save(self, rows: DataFrame, target: Location) -> None:
         writer = rows.write
         if self.version.partition_by:
-            labelled = rows.withColumn(_PARTITION_COLUMN, self._partition())
+            labelled = rows.withColumn(_PARTITION_COLUMN, self.partition())
             writer = labelled.write.partitionBy(_PARTITION_COLUMN)
         is_text = self.version.file_format == "csv"
         options = delimited.write_options() if is_text else SMALL_ROW_GROUPS
         writer.save(target.path, self.version.file_format, **options)
 
 
-def publish(rows: DataFrame, folder: Location, file_format: str = "parquet") -> DataFrame:
+def publish(
+    rows: DataFrame, folder: Location, file_format: str = "parquet", partition_by: str | None = None
+) -> DataFrame:
     """Replace the table in ``folder`` with ``rows`` and read it back."""
-    table = PublishedTable(folder, file_format=file_format)
+    table = PublishedTable(folder, partition_by, file_format)
     table.overwrite(rows)
     return table.read()

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsecard.config import SurveyProgram
+from pulsecard.operators.digests import bag_digest
 from pulsecard.sources.files import Location
+from pulsecard.sources.mapping import TableMapping, source_table
 from pulsecard.sources.published import PublishedTable
 from pulsecard.sources.schemas import INPUTS, Layout, LayoutError, conform, ddl, layout_faults
 
@@ -24,12 +26,16 @@ class Warehouse:
     """Typed input tables, with the rules of the survey program whose answers they hold.
 
     ``warehouse["responses"]`` is that table with its declared columns and types.
+
+    Attributes:
+        stored: Published results that reports read instead of computing them again.
     """
 
     spark: SparkSession
     reader: TableReader
     program: SurveyProgram = field(default_factory=SurveyProgram)
     overrides: Mapping[str, DataFrame] = field(default_factory=dict)
+    stored: Mapping[str, PublishedTable] = field(default_factory=dict)
 
     @classmethod
     def open(cls, spark: SparkSession, source: "Source") -> "Warehouse":
@@ -78,8 +84,19 @@ class Warehouse:
         return True
 
     def with_program(self, program: SurveyProgram) -> "Warehouse":
-        """The same tables under another program's rules."""
-        return replace(self, program=program)
+        """The same tables under another program's rules, without results stored under the old."""
+        return replace(self, program=program, stored={})
+
+    def with_mapping(self, mapping: TableMapping) -> "Warehouse":
+        """The same warehouse, whose tables and columns go by other names and types."""
+        if unknown := mapping.keys() - INPUTS.keys():
+            raise LayoutError(f"there is no input table {', '.join(sorted(unknown))}")
+
+        def read(name: str, layout: Layout | None) -> DataFrame:
+            source = source_table(mapping, name)
+            return source.translate(self.reader(source.name, None), INPUTS[name])
+
+        return replace(self, reader=read)
 
     def with_tables(self, **tables: DataFrame) -> "Warehouse":
         """Stand DataFrames in for input tables, or supply stored results for reports to share.
@@ -92,7 +109,8 @@ class Warehouse:
             for name, rows in self.overrides.items()
             if name in INPUTS or not inputs_change
         }
-        return replace(self, overrides={**kept, **tables})
+        stored = {} if inputs_change else self.stored
+        return replace(self, overrides={**kept, **tables}, stored=stored)
 
     def check(self, *names: str) -> None:
         """Raise :class:`LayoutError`, listing every fault, unless the tables are as declared."""
@@ -101,17 +119,18 @@ class Warehouse:
             raise LayoutError("; ".join(faults))
 
     def fingerprint(self, *names: str) -> str:
-        """A digest of the program and some lookups, by which a stored result sees them change."""
-        rows = (self[name].select(F.lit(name), F.to_json(F.struct("*"))) for name in names)
-        hashes = reduce(DataFrame.union, rows).select(F.xxhash64("*").alias("hash"))
-        total = hashes.agg(F.sum(F.col("hash").cast("decimal(20,0)"))).first()[0]
-        return sha256(f"{self.program} {total}".encode()).hexdigest()
+        """A digest of the program and some tables, by which a stored result sees them change."""
+        digests = (self[name].agg(F.lit(name), bag_digest(*INPUTS[name])) for name in names)
+        found = sorted(map(tuple, reduce(DataFrame.union, digests).collect()))
+        return sha256(f"{self.program} {found}".encode()).hexdigest()
 
     def _faults(self, name: str) -> list[str]:
         try:
             stored = self.overrides[name] if name in self.overrides else self.reader(name, None)
         except AnalysisException as error:
             return [f"cannot be read ({error.getCondition()})"]
+        except LayoutError as error:
+            return [str(error)]
         return layout_faults(stored, INPUTS[name])
 
 

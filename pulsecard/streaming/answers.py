@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsecard.jobs.deliveries import Delivery, rows_of_surveys, table_by_survey
+from pulsecard.jobs.deliveries import Delivery, SurveyLog
 from pulsecard.plans.scoring import SCORED_COLUMNS, question_bitmap, scored_answers
 from pulsecard.sources.published import PublishedTable
 from pulsecard.sources.scratch import output_folder, temporary_tables
@@ -22,10 +22,10 @@ def stream_scored_answers(
     """
     warehouse = Warehouse.open(spark, source)
     table = PublishedTable(output_folder(spark, output) / "scored_answers")
-    seen = table_by_survey(table.folder / "seen")
+    seen = SurveyLog(table.folder / "seen")
     bitmap = question_bitmap(warehouse.program)
     scope = {"questions": str(bitmap.members)}
-    if seen.exists() and seen.version.notes != scope:
+    if seen.table.exists() and seen.table.version.notes != scope:
         raise ValueError(f"{table.folder} was started with other questions in scope")
     inbox = inbox or replay(warehouse, table)
 
@@ -33,12 +33,12 @@ def stream_scored_answers(
         with temporary_tables(spark, "batch") as keep:
             fresh = scored_answers(warehouse, responses=delivery.rows, segments=False)
             fresh = fresh.transform(keep)
-            if seen.exists():
-                known = rows_of_surveys(seen, fresh.table)
+            if seen.table.exists():
+                known = seen.of_surveys(fresh.table)
                 fresh = fresh.transform(bitmap.subtract, known).transform(keep)
             # In this order, a stop between the two can't leave answers remembered but not stored.
             table.append(fresh.rows().select(_COLUMNS), delivery.name)
-            seen.append(fresh.table, delivery.name, scope)
+            seen.add(Delivery(delivery.name, fresh.table, scope))
 
     consume(inbox.stream(spark), table, append_new, poll_seconds=inbox.poll_seconds)
     return table.read()

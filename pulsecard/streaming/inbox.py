@@ -71,12 +71,14 @@ def consume(
     the delivery's name on to the tables therefore makes its effect happen exactly once.
 
     Args:
-        cache: Compute a batch only once, however often ``apply`` reads it.
+        cache: Compute each batch exactly once, even one that ``apply`` skips, as state requires.
     """
 
     def deliver(rows: DataFrame, number: int) -> None:
         try:
-            apply(Delivery(f"batch {number}", rows.persist() if cache else rows))
+            if cache:
+                rows.persist().count()
+            apply(Delivery(f"batch {number}", rows))
         finally:
             rows.unpersist()
 

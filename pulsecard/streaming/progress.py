@@ -1,13 +1,11 @@
 """What is known about each survey so far, and which ones call for a follow-up."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsecard.config import SurveyProgram
 from pulsecard.functions.answers import is_rating, rating, reported_text
-from pulsecard.jobs.deliveries import Delivery, table_by_survey
+from pulsecard.jobs.deliveries import Delivery, SurveyLog, SurveyStates
 from pulsecard.operators.packing import BLOCK_BITMAP, in_blocks
 from pulsecard.operators.segments import segment_of_text
 from pulsecard.operators.tallies import sums
@@ -27,18 +25,18 @@ def stream_survey_assembly(
     of question ids, which absorb later answers in any order.
     """
     warehouse = Warehouse.open(spark, source)
-    surveys = table_by_survey(output_folder(spark, output) / "surveys")
-    fragments = table_by_survey(surveys.folder / "fragments")
-    inbox = inbox or replay(warehouse, surveys)
+    surveys = SurveyStates(output_folder(spark, output) / "surveys")
+    fragments = SurveyLog(surveys.table.folder / "fragments", _merged)
+    inbox = inbox or replay(warehouse, surveys.table)
 
     def update(delivery: Delivery) -> None:
         with temporary_tables(spark, "batch") as keep:
             arrived = keep(_merged(_as_fragments(delivery.rows, warehouse.program)))
-            touched = fragments.merge(arrived, _merged, delivery.name)
-        assembled = _assembled(fragments.read(touched), warehouse.program)
-        surveys.replace_partitions(assembled, touched, delivery.name)
+            fragments.add(Delivery(delivery.name, arrived))
+            assembled = _assembled(fragments.of_surveys(arrived), warehouse.program)
+            surveys.replace(Delivery(delivery.name, assembled))
 
-    consume(inbox.stream(spark), surveys, update, poll_seconds=inbox.poll_seconds)
+    consume(inbox.stream(spark), surveys.table, update, poll_seconds=inbox.poll_seconds)
     return surveys.read()
 
 
@@ -62,8 +60,8 @@ def stream_low_score_alerts(
         alert_after: How many questions must be rated poorly.
     """
     warehouse = Warehouse.open(spark, source)
-    alerts = table_by_survey(output_folder(spark, output) / "low_score_alerts")
-    inbox = inbox or replay(warehouse, alerts)
+    alerts = SurveyStates(output_folder(spark, output) / "low_score_alerts")
+    inbox = inbox or replay(warehouse, alerts.table)
     first_poor = [
         F.struct(
             aggregate_for_question("min(loaded_at)", question).alias("alert_at"),
@@ -86,18 +84,10 @@ def stream_low_score_alerts(
             F.size("poor").cast("bigint").alias("poor_questions"),
         )
     )
-
-    def store(delivery: Delivery) -> None:
-        alerts.merge(delivery.rows, _replace_surveys, delivery.name)
-
-    consume(raised, alerts, store, poll_seconds=inbox.poll_seconds, cache=True)
+    consume(raised, alerts.table, alerts.replace, poll_seconds=inbox.poll_seconds, cache=True)
     return alerts.read()
 
 
-def _replace_surveys(stored: DataFrame, changed: DataFrame) -> DataFrame:
-    return stored.join(changed, "survey_id", "left_anti").unionByName(changed)
-
-
 def _as_fragments(responses: DataFrame, program: SurveyProgram) -> DataFrame:
     """Each answer row as a fragment of its own."""
     question, value = F.col("question_id"), F.col("value")
@@ -124,9 +114,8 @@ def _shared_facts() -> list[Column]:
     ]
 
 
-def _merged(*fragments: DataFrame) -> DataFrame:
-    together = reduce(DataFrame.unionByName, fragments)
-    return BLOCK_BITMAP.merge(together, ["survey_id", "block"], *_shared_facts())
+def _merged(fragments: DataFrame) -> DataFrame:
+    return BLOCK_BITMAP.merge(fragments, ["survey_id", "block"], *_shared_facts())
 
 
 def _assembled(fragments: DataFrame, program: SurveyProgram) -> DataFrame:

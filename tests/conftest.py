@@ -22,8 +22,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={derby_home}",
             "spark.buffer.pageSize": "2m",
-            # Narrow buckets, so that even the small tables spread over several.
-            "spark.pulsecard.surveyBucketSpan": "32768",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
@@ -47,6 +45,12 @@ def large() -> Path:
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"
 
 
+@pytest.fixture(scope="session")
+def odd() -> Path:
+    """A small copy of the sample tables with nulls, repeated rows and repeated keys."""
+    return Path(os.environ["TEST_DATA_DIR"]) / "odd"
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory: pytest.TempPathFactory) -> Path:
     return tables.write_tables(tmp_path_factory.mktemp("awkward"), **tables.awkward())

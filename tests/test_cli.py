@@ -77,8 +77,8 @@ def test_feed_is_published_located_and_exposed(spark, hand_worked, tmp_path, cap
     )
     assert "event_date_discharge" in capsys.readouterr().out
     main(["table", f"{tmp_path}/dashboard_feed", "--view", "feed"])
-    (path,) = capsys.readouterr().out.split()
-    for feed in (spark.read.parquet(path), spark.table("feed")):
+    paths = capsys.readouterr().out.split()
+    for feed in (spark.read.parquet(*paths), spark.table("feed")):
         assert_matches_sql(feed, definition("dashboard_feed"), hand_worked)
 
 

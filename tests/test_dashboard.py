@@ -5,6 +5,7 @@ import logging
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -157,15 +158,23 @@ def test_reports_share_stored_scores_without_reading_the_responses(spark, awkwar
         assert not [path for path in result.inputFiles() if path.endswith("/responses.parquet")]
         assert_matches_sql(result, definition(name), awkward)
     with_new_input = warehouse.with_tables(responses=warehouse["responses"])
-    assert "scored_responses" not in with_new_input.overrides
+    assert "scored_responses" not in with_new_input.stored
+
+
+def test_drilldown_on_stored_scores_opens_only_its_month(spark, awkward, tmp_path):
+    dashboard.scored_responses_by_department(spark, awkward, output=tmp_path)
+    warehouse = dashboard.with_stored_scores(Warehouse.open(spark, awkward), tmp_path)
+    july = COMMANDS["drilldown_respondents"](spark, warehouse, month_num=7)
+    assert {Path(file).parent.name for file in july.inputFiles()} == {"stored_under=2019-07-01"}
+    assert_matches_sql(july, definition("drilldown_respondents"), awkward)
 
 
 def test_export_is_plain_csv_and_replaces_the_last_one(spark, hand_worked, tmp_path):
     dashboard.feed_export_csv(spark, hand_worked, run_date=date(2019, 6, 1), output=tmp_path)
     exported = dashboard.feed_export_csv(spark, hand_worked, output=tmp_path)
-    (folder,) = PublishedTable(Location(spark, f"{tmp_path}/dashboard_feed_csv")).paths()
+    listing = max((tmp_path / "dashboard_feed_csv" / "listings").glob("*.txt"))
     lines = []
-    for path in Path(folder).glob("*.csv"):
+    for path in (Path(urlparse(address).path) for address in listing.read_text().splitlines()):
         with path.open(newline="", encoding="utf-8") as file:
             reader = csv.DictReader(file)
             lines.extend(reader)
@@ -195,6 +204,33 @@ def test_stopped_refresh_resumes_without_rewriting(spark, hand_worked, tmp_path,
     assert_matches_sql(totals, definition("dashboard_refresh"), hand_worked)
 
 
+@pytest.mark.parametrize("changed", ["responses", "goals"])
+def test_resumed_refresh_follows_changed_inputs(
+    spark, hand_worked, tmp_path, stopped_before, changed
+):
+    warehouse = Warehouse.open(spark, hand_worked)
+    earlier = warehouse.with_tables(**{changed: warehouse[changed].limit(2)})
+    with stopped_before("question_summary", version=1):
+        dashboard.dashboard_refresh(spark, earlier, run_date=date(2020, 1, 6), output=tmp_path)
+    dashboard.dashboard_refresh(spark, warehouse, run_date=date(2020, 1, 6), output=tmp_path)
+    for name in ("dashboard_feed", "question_summary", "response_summary"):
+        table = PublishedTable(Location(spark, f"{tmp_path}/{name}"))
+        assert_matches_sql(table.read(), definition(name), hand_worked)
+
+
+def test_refresh_reads_the_responses_twice(spark, hand_worked, tmp_path):
+    warehouse, rows_read = Warehouse.open(spark, hand_worked), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    counted = warehouse["responses"].mapInArrow(counting, warehouse["responses"].schema)
+    dashboard.dashboard_refresh(spark, warehouse.with_tables(responses=counted), output=tmp_path)
+    assert rows_read.value == 2 * len(tables.hand_worked()["responses"])
+
+
 def test_departments_effects_add_up_to_the_change_of_the_domain(spark, awkward):
     effects = score_change_breakdown(spark, awkward).groupBy("domain")
     change = "avg(top_box) FILTER (fiscal_year = 2020) - avg(top_box) FILTER (fiscal_year = 2019)"

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pulsecard import PublishedTable, Warehouse
 from pulsecard.jobs import goal_tables
 from pulsecard.plans.goals.loading import load_goals
+from pulsecard.sources.catalog import TypedTable
 from pulsecard.sources.files import Location
+from pulsecard.sources.schemas import GOAL_TABLE, LayoutError
 from tests import tables
 from tests.comparing import assert_same_rows, rows_of
 
@@ -89,8 +91,9 @@ def test_reports_read_goals_released_into_their_folder(spark, tmp_path):
         goal_tables.goal_tables_setup,
     ],
 )
-def test_running_twice_equals_running_once(spark, awkward, tmp_path, job):
-    once, twice = (rows_of(job(spark, awkward, output=tmp_path).drop("action")) for _ in range(2))
+def test_running_twice_equals_running_once(spark, awkward, small, tmp_path, job):
+    folder = small if job is goal_tables.promote_goals else awkward
+    once, twice = (rows_of(job(spark, folder, output=tmp_path).drop("action")) for _ in range(2))
     assert_same_rows(twice, once)
 
 
@@ -115,8 +118,22 @@ def test_declared_widths_hold_through_a_release(spark, hand_worked, tmp_path):
     goal_tables.goal_tables_setup(spark, hand_worked, output=tmp_path)
     goal_tables.goal_release(spark, hand_worked, output=tmp_path)
     for name in ("goals", "goals_staging", "goals_legacy"):
-        table = stored(spark, tmp_path, name)
-        table.append(spark.range(1).select(F.lit("😀" * 150).alias("domain")))
-        with pytest.raises(SparkRuntimeException, match="too long for column domain"):
-            table.append(spark.range(1).select(F.lit("x" * 151).alias("domain")))
+        table = TypedTable(Location(spark, str(tmp_path)), name)
+        spark.sql(f"INSERT INTO {table.name} (domain) VALUES (repeat('😀', 150))")
+        with pytest.raises(SparkRuntimeException, match="EXCEED_LIMIT_LENGTH"):
+            spark.sql(f"INSERT INTO {table.name} (domain) VALUES (repeat('x', 151))")
         assert stored(spark, tmp_path, name).read().where("length(domain) >= 150").count() == 1
+
+
+def test_promotion_declares_the_widths_and_cuts_nothing(spark, hand_worked, tmp_path):
+    promoted = rows_of(goal_tables.promote_goals(spark, hand_worked, output=tmp_path))
+    folder = Location(spark, str(tmp_path))
+    spark.sql(
+        f"INSERT INTO {TypedTable(folder, 'goals_staging').name} (service_code) VALUES ('ED ')"
+    )
+    with pytest.raises(LayoutError, match="too long for column service_code"):
+        goal_tables.promote_goals(spark, hand_worked, output=tmp_path)
+
+    spark.sql(f"DROP TABLE {TypedTable(folder, 'goals').name}")
+    found_again = TypedTable(folder, "goals")
+    assert found_again.layout() == GOAL_TABLE and rows_of(found_again.read()) == promoted

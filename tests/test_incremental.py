@@ -1,17 +1,23 @@
 """Stored tables that are kept up to date delivery by delivery."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from pulsecard import DateWindow, Warehouse
 from pulsecard.definitions import definition
-from pulsecard.jobs import upsert
-from pulsecard.jobs.deliveries import Delivery, table_by_month, table_by_survey
+from pulsecard.jobs import deliveries, upsert
+from pulsecard.jobs.deliveries import Delivery, SurveyLog
 from pulsecard.jobs.feed_roll import feed_window_roll, roll_feed
-from pulsecard.jobs.summary_refresh import refresh_summary, summary_incremental_refresh
+from pulsecard.jobs.summary_refresh import (
+    refresh_summary,
+    summary_incremental_refresh,
+    summary_table,
+)
+from pulsecard.plans.dashboard.summaries import response_summary
 from pulsecard.sources.files import Location
+from pulsecard.sources.monthly import table_by_month
 from pulsecard.sources.schemas import RESPONSES, inline_table
 from tests import tables
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -70,17 +76,58 @@ def test_stored_summary_follows_changed_goals_without_a_new_delivery(spark, hand
     assert_matches_sql(summary, definition("response_summary"), changed)
 
 
-def test_later_run_takes_in_only_what_was_loaded_since(spark, hand_worked, tmp_path):
+def test_later_run_takes_in_only_the_load_days_that_are_new(spark, hand_worked, tmp_path):
     summary_incremental_refresh(spark, hand_worked, output=tmp_path / "out")
     grown = tables.hand_worked()
-    grown["responses"].append(answer(3, 326, "70", loaded_at=datetime(2019, 7, 2, 1, 30, 0, 1)))
+    grown["responses"].append(answer(3, 326, "70", loaded_at=datetime(2019, 7, 3)))
     folder = write_tables(tmp_path / "in", **grown)
     summary = summary_incremental_refresh(spark, folder, output=tmp_path / "out")
     assert_matches_sql(summary, definition("response_summary"), folder)
-    history = table_by_survey(Location(spark, f"{tmp_path}/out/monthly_summary/history")).read()
+    history = SurveyLog(Location(spark, f"{tmp_path}/out/monthly_summary/history")).read()
     assert sorted(row["count"] for row in history.groupBy("delivery").count().collect()) == [1, 10]
 
 
+@pytest.mark.parametrize(
+    "seen_first",
+    [
+        "loaded_at < '2019-07-02' OR date(loaded_at) = '2019-07-02' AND question_id < 400",
+        "loaded_at >= '2020-01-01'",
+        "survey_id % 2 = 0 AND question_id != 326",
+    ],
+    ids=["half of a load", "only the latest loads", "no ages"],
+)
+@pytest.mark.parametrize(
+    ("job", "options", "expected"),
+    [
+        (upsert.response_upsert, {"cutoffs": ()}, "response_upsert"),
+        (summary_incremental_refresh, {"cutoffs": ()}, "response_summary"),
+        (feed_window_roll, {"first_run_date": None}, "feed_window_roll"),
+    ],
+    ids=["upsert", "summary", "feed"],
+)
+def test_second_run_finds_rows_whatever_their_load_time(
+    spark, awkward, tmp_path, job, options, expected, seen_first
+):
+    warehouse = Warehouse.open(spark, awkward)
+    part = warehouse.with_tables(responses=warehouse["responses"].where(seen_first))
+    job(spark, part, **options, output=tmp_path)
+    result = job(spark, warehouse, **options, output=tmp_path)
+    assert_matches_sql(result, definition(expected), awkward)
+
+
+def test_moving_the_summarys_end_rewrites_only_the_months_in_between(spark, awkward, tmp_path):
+    def run(received_before):
+        options = {"cutoffs": (), "received_before": received_before, "output": tmp_path}
+        stored = summary_incremental_refresh(spark, awkward, **options)
+        fresh = response_summary(spark, awkward, run_date=received_before)
+        assert_same_rows(rows_of(stored), rows_of(fresh))
+        return summary_table(Location(spark, str(tmp_path))).version
+
+    first, next_day, earlier = map(run, (date(2020, 1, 6), date(2020, 1, 7), date(2019, 12, 31)))
+    assert rewritten(first, next_day) == {"2020-01-01"}
+    assert rewritten(next_day, earlier) == {"2019-12-01", "2020-01-01"}
+
+
 def test_rolled_feed_equals_a_fresh_one_even_after_a_stop(spark, awkward, tmp_path, stopped_before):
     with stopped_before("monthly_feed", version=2):
         feed_window_roll(spark, awkward, output=tmp_path)
@@ -132,9 +179,8 @@ def test_upsert_ignores_order_overlap_and_stops(spark, awkward, tmp_path, stoppe
         upsert.merge_delivery(older, folder)
     for again in (older, recent):
         upsert.merge_delivery(again, folder)
-    current, aside = (
-        table_by_survey(folder / name).read() for name in (upsert.CURRENT, upsert.SET_ASIDE)
-    )
+    current = upsert.current_answers(folder).read()
+    aside = SurveyLog(folder / upsert.SET_ASIDE).read()
     assert_matches_sql(current, definition("response_upsert"), awkward)
     assert_matches_sql(aside, "FROM responses WHERE question_id IS NULL", awkward)
 
@@ -145,11 +191,34 @@ def test_upsert_replaces_an_answer_and_leaves_distant_surveys_alone(spark, tmp_p
     upsert.merge_delivery(
         delivery(spark, "first", answer(1, 323, "5"), answer(10**6, 323, "4")), folder
     )
-    before = table_by_survey(folder / upsert.CURRENT).version
+    before = upsert.current_answers(folder).table.paths()
     correction = answer(1, 323, newer_value, loaded_at=datetime(2019, 8, 1))
     upsert.merge_delivery(delivery(spark, "second", correction), folder)
-    current = table_by_survey(folder / upsert.CURRENT)
+    current = upsert.current_answers(folder)
     assert_same_rows(
         rows_of(current.read().select("survey_id", "value")), [(1, newer_value), (10**6, "4")]
     )
-    assert rewritten(before, current.version) == {"0"}
+    assert current.table.paths()[:-1] == before
+
+
+def test_one_night_writes_no_more_than_its_own_rows(spark, large, tmp_path):
+    warehouse, night = Warehouse.open(spark, large), date(2020, 1, 7)
+    for day in (night, night + timedelta(1)):
+        loaded = warehouse["responses"].where(F.to_date("loaded_at") < day)
+        upsert.response_upsert(
+            spark, warehouse.with_tables(responses=loaded), cutoffs=(), output=tmp_path
+        )
+    paths = upsert.current_answers(Location(spark, str(tmp_path))).table.paths()
+    history, added = (spark.read.parquet(path).count() for path in paths)
+    assert 0 < added <= loaded.where(F.to_date("loaded_at") == night).count() < history / 100
+
+
+def test_superseded_rows_are_dropped_after_enough_deliveries(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "COMPACT_AFTER", 3)
+    log = upsert.current_answers(Location(spark, str(tmp_path)))
+    for day in range(1, 5):
+        log.add(
+            delivery(spark, str(day), answer(1, 323, str(day), loaded_at=datetime(2019, 8, day)))
+        )
+    assert sorted(rows_of(log.table.read().select("value"))) == [("3",), ("4",)]
+    assert rows_of(log.read().select("value")) == [("4",)] and log.table.has_applied("1")

@@ -11,7 +11,8 @@ from pulsecard.jobs.extract import REPORTING_TABLES, extract_warehouse
 from pulsecard.jobs.ingest import REJECTED, ingest_response_files
 from pulsecard.sources.files import Location
 from pulsecard.sources.jdbc import Database
-from pulsecard.sources.release import Release
+from pulsecard.sources.mapping import SourceTable
+from pulsecard.sources.release import Release, RowCountMismatch
 from pulsecard.sources.schemas import INPUTS, RESPONSES
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
@@ -91,10 +92,10 @@ def test_extract_copies_every_row_and_type_and_resumes(spark, awkward, tmp_path,
 
     add = Release.add
 
-    def add_until_2020(release, name, rows, piece):
+    def add_until_2020(release, name, rows, piece, is_current):
         if piece.startswith("2020"):
             raise ConnectionError
-        add(release, name, rows, piece)
+        add(release, name, rows, piece, is_current)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Release, "add", add_until_2020)
@@ -111,6 +112,39 @@ def test_extract_copies_every_row_and_type_and_resumes(spark, awkward, tmp_path,
         assert_matches_sql(copy[name], f"FROM {name}", awkward)
 
 
+def test_extract_follows_changed_sources_and_refuses_a_wrong_count(
+    spark, hand_worked, tmp_path, monkeypatch
+):
+    database = Database("jdbc:derby:memory:own;create=true")
+    source = Warehouse.open(spark, hand_worked)
+    mapped = SourceTable("answers", {name: f"The {name}" for name in RESPONSES})
+    options = {"clinical": database, "reporting": database, "mapping": {"responses": mapped}}
+
+    def fill(warehouse, names):
+        for name in names:
+            table = mapped if name == "responses" else SourceTable(name)
+            database.replace_table(
+                warehouse[name].toDF(*map(table.column, INPUTS[name])), table.name
+            )
+
+    earlier = {"responses": source["responses"].replace("5", "1"), "goals": source["goals_staging"]}
+    fill(source.with_tables(**earlier), INPUTS)
+    written = Release.written
+
+    def losing_candidates(release, name):
+        return written(release, name).where(f"{name != 'goals_staging'}")
+
+    with monkeypatch.context() as patch, pytest.raises(RowCountMismatch, match="goals_staging"):
+        patch.setattr(Release, "written", losing_candidates)
+        extract_warehouse(spark, **options, output=tmp_path)
+    assert not any(stored(spark, tmp_path, name).exists() for name in INPUTS)
+
+    fill(source, earlier)
+    extract_warehouse(spark, **options, output=tmp_path)
+    for name in earlier:
+        assert_matches_sql(stored(spark, tmp_path, name).read(), f"FROM {name}", hand_worked)
+
+
 def test_validation_stores_each_row_where_its_status_says(spark, awkward, tmp_path):
     report = validation.response_validation(spark, awkward, output=tmp_path)
     counts = dict(rows_of(report.groupBy("status").sum("row_count")))

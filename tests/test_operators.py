@@ -22,6 +22,7 @@ from pulsecard.plans.dashboard.summaries import question_summary
 from pulsecard.plans.quality.sampling import audit_sample
 from pulsecard.plans.scoring import placed_answers
 from pulsecard.sources.schemas import inline_table
+from tests import tables
 from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -57,9 +58,11 @@ def test_counting_bits_equals_counting_rows(spark, awkward, keys):
     assert_same_rows(rows_of(from_bits), rows_of(from_rows))
 
 
-def test_too_many_labels_are_counted_on_rows(spark, awkward, monkeypatch):
-    monkeypatch.setattr("pulsecard.operators.answer_sets.MAX_PACKED_LABELS", 3)
-    assert_matches_sql(question_summary(spark, awkward), definition("question_summary"), awkward)
+def test_hundreds_of_labels_are_counted_on_the_bits(spark, tmp_path):
+    wordings = [(323, "Arrival", f"Wording {number}", "ER") for number in range(600)]
+    changes = {"question_attrs": tables.records("question_attrs", *wordings)}
+    folder = tables.write_tables(tmp_path, **{**tables.hand_worked(), **changes})
+    assert_matches_sql(question_summary(spark, folder), definition("question_summary"), folder)
 
 
 def test_components_of_long_chains_stars_and_random_links(spark):

@@ -147,7 +147,7 @@ def test_warehouse_reads_views_across_catalog_databases(spark, hand_worked, fold
 
 def test_view_of_an_empty_table_keeps_its_columns(folder):
     table = PublishedTable(folder)
-    table.create({"label": "varchar(3)", "goal": "decimal(4,3)"})
+    table.commit({}, {"label": "varchar(3)", "goal": "decimal(4,3)"})
     view = expose(table, "empty_goals")
     assert view.dtypes == [("label", "string"), ("goal", "decimal(4,3)")] and view.isEmpty()
 
