@@ -7,10 +7,15 @@ from pyspark.sql import DataFrame
 from pulsecard.jobs import (
     dashboard,
     extract,
+    feed_archive,
+    feed_parity,
     feed_roll,
     goal_tables,
     ingest,
+    onboarding,
+    research_release,
     respondent_sketches,
+    snapshot_sync,
     summary_refresh,
     upsert,
     validation,
@@ -30,17 +35,19 @@ from pulsecard.plans import surveys
 from pulsecard.plans.dashboard import drilldowns, feed, measures, scorecards, summaries
 from pulsecard.plans.goals import assignment, attainment, coverage, loading, planning, vocabulary
 from pulsecard.plans.quality import completeness, integrity, reconciliation, sampling
-from pulsecard.plans.trends import explanations, patients, returns, scores
+from pulsecard.plans.trends import comments, explanations, patients, returns, scores
 from pulsecard.streaming import answers, progress, scoreboards
 
 Command = Callable[..., DataFrame]
 
 SUBJECTS: dict[str, tuple[Command, ...]] = {
     "Loading answers": (
+        onboarding.onboard_warehouse,
         extract.extract_warehouse,
         ingest.ingest_response_files,
         validation.response_validation,
         upsert.response_upsert,
+        snapshot_sync.sync_responses,
     ),
     "Publishing the dashboard": (
         dashboard.dashboard_refresh,
@@ -49,8 +56,10 @@ SUBJECTS: dict[str, tuple[Command, ...]] = {
         dashboard.scored_responses,
         dashboard.scored_responses_by_department,
         feed_roll.feed_window_roll,
+        feed_archive.feed_period_archive,
         summary_refresh.summary_incremental_refresh,
         respondent_sketches.approx_respondents_rollup,
+        research_release.survey_research_release,
     ),
     "Summaries and scorecards": (
         summaries.response_summary,
@@ -109,6 +118,7 @@ SUBJECTS: dict[str, tuple[Command, ...]] = {
         returns.return_lag_triangle,
         returns.approx_return_lag_quantiles,
         patients.repeat_patient_change,
+        comments.comment_rating_drivers,
     ),
     "Data quality": (
         integrity.orphan_key_audit,
@@ -119,6 +129,8 @@ SUBJECTS: dict[str, tuple[Command, ...]] = {
         reconciliation.feed_summary_reconciliation,
         reconciliation.score_restatement,
         reconciliation.age_segment_check,
+        reconciliation.service_match_normalized,
+        feed_parity.compare_feeds,
         completeness.question_skip_rates,
         completeness.straight_lining_rates,
         completeness.load_latency,
