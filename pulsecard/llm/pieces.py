@@ -15,7 +15,6 @@ from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +39,35 @@ _NO_ENTRY = 2**63 - 1
 _MERGED_AWAY = -1
 
 
+class _PairTable:
+    """The agenda entry of each pair of symbols, found in one probe.
+
+    Each left symbol has a stretch of the table of its own, of a length by which no two of its right
+    symbols leave the same remainder.
+    """
+
+    def __init__(self, pairs: np.ndarray, entries: np.ndarray, symbols: int) -> None:
+        lefts, rights = pairs >> _FIELD_BITS, pairs & _FIELD
+        self._lengths = np.maximum(np.bincount(lefts, minlength=symbols), 1).astype(np.int32)
+        while True:
+            self._starts = running_totals(self._lengths, np.int32)
+            slots = self._slots(lefts, rights)
+            clashing = np.unique(lefts[np.bincount(slots)[slots] > 1])
+            if not len(clashing):
+                break
+            self._lengths[clashing] += 1 + self._lengths[clashing] // 16
+        self._rights = np.full(self._starts[-1], -1, np.int32)
+        self._entries = np.full(self._starts[-1], _NO_ENTRY)
+        self._rights[slots], self._entries[slots] = rights, entries
+
+    def entries(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        slots = self._slots(lefts, rights)
+        return np.where(self._rights.take(slots) == rights, self._entries.take(slots), _NO_ENTRY)
+
+    def _slots(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        return self._starts.take(lefts) + rights % self._lengths.take(lefts)
+
+
 class Vocabulary:
     """The pieces and merges of a BPE model that keeps text as it is and falls back to bytes."""
 
@@ -70,8 +98,8 @@ class Vocabulary:
             if text[:cut] in ids and text[cut:] in ids
         }
         made = np.array(list(merges.values()))
-        self._pairs = pd.Index(list(merges))
-        self._entries = np.append(ranks[made] << 2 * _FIELD_BITS | made, _NO_ENTRY)
+        self._pairs, self._entries = np.array(list(merges)), ranks[made] << 2 * _FIELD_BITS | made
+        self._table = _PairTable(self._pairs, self._entries, self.size + 1)
         self._piece_keys = mix(np.arange(self.size, dtype=np.uint64)) | np.uint64(1)
 
     @classmethod
@@ -95,7 +123,9 @@ class Vocabulary:
         skip_below = round(dropout * 2**64)
 
         spaces = letters == ord(" ")
-        starts = np.flatnonzero((place == 0) | spaces & ~np.roll(spaces, 1) | (symbols == self.size))
+        starts = np.flatnonzero(
+            (place == 0) | spaces & ~np.roll(spaces, 1) | (symbols == self.size)
+        )
         sizes = np.diff(starts, append=len(letters))
         for narrower, width in pairwise(_WORD_WIDTHS):
             words = np.flatnonzero((sizes > narrower) & (sizes <= width))
@@ -140,21 +170,22 @@ class Vocabulary:
         before, after = np.arange(len(cells)) - words, np.arange(len(cells)) + words
         agenda = np.full(len(cells), _NO_ENTRY)
 
-        def offer(left: np.ndarray) -> None:
-            pair = self._pairs.get_indexer(cells[left] << _FIELD_BITS | cells[after[left]])
-            agenda[left] = self._entries[pair] | left << _FIELD_BITS
+        def offer(left: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
+            agenda[left] = self._table.entries(first, second) | left << _FIELD_BITS
 
-        offer(filled)
+        paired = np.flatnonzero((rows >= 0) & (rows < sizes - 1))
+        offer(paired, cells[paired], cells[paired + words])
         while len(best := (tops := agenda.reshape(-1, words).min(axis=0))[tops != _NO_ENTRY]):
             left, piece = best >> _FIELD_BITS & _FIELD, best & _FIELD
             agenda[left] = _NO_ENTRY
-            taken = draws[origin[left]] * self._piece_keys[piece] >= skip_below
+            taken = np.flatnonzero(draws[origin[left]] * self._piece_keys[piece] >= skip_below)
             left, piece = left[taken], piece[taken]
-            right = after[left]
+            earlier, right = before[left], after[left]
+            later = after[right]
             cells[left], cells[right], agenda[right] = piece, _MERGED_AWAY, _NO_ENTRY
-            after[left] = after[right]
-            before[after[right]] = left
-            offer(np.concatenate([before[left], left]))
+            after[left], before[later] = later, left
+            offer(earlier, cells[earlier], piece)
+            offer(left, piece, cells[later])
         symbols[origin[filled]] = cells[filled]
 
     def _merge_alone(self, symbols: np.ndarray, draws: np.ndarray, skip_below: int) -> list[int]:
@@ -186,7 +217,7 @@ class Vocabulary:
     @cached_property
     def _merges(self) -> dict[int, tuple[int, int, int]]:
         """The rank, piece and piece's key of each pair of symbols that can merge."""
-        ranks, pieces = self._entries[:-1] >> 2 * _FIELD_BITS, self._entries[:-1] & _FIELD
+        ranks, pieces = self._entries >> 2 * _FIELD_BITS, self._entries & _FIELD
         fields = zip(ranks.tolist(), pieces.tolist(), self._piece_keys[pieces].tolist())
         return dict(zip(self._pairs.tolist(), fields, strict=True))
 
