@@ -70,10 +70,10 @@ def near_duplicate_vectors(
 
     The links are the other rows found at the least cosine or above. The component is the least id
     that a row reaches by links, and the row with that id is kept. Vectors that are null, empty or
-    zero, or that hold null or non-finite numbers, link with nothing; neither do vectors of different
-    lengths. Repeated rows link with each other. A row without an id is linked like any other, and
-    kept only if no member has an id. Other columns are ignored, and an empty table gives an empty
-    result.
+    zero, or that hold null or non-finite numbers, link with nothing; neither do vectors of
+    different lengths. Repeated rows link with each other. A row without an id is linked like any
+    other, and kept only if no member has an id. Other columns are ignored, and an empty table gives
+    an empty result.
     """
     rows = _nodes(embeddings, vec_id, vector).drop("vector")
     index = build_index(embeddings, search, vec_id=vec_id, vector=vector)
@@ -99,7 +99,7 @@ def build_index(
     vec_id: str = "vec_id",
     vector: str = "embedding",
 ) -> DataFrame:
-    """Each distinct usable vector with its ``neighbours``, and its shard's ``beam`` and ``recall``."""
+    """Each distinct usable vector's ``neighbours``, and its shard's ``beam`` and ``recall``."""
     distinct = (
         _nodes(embeddings, vec_id, vector)
         .where(F.col("node").isNotNull())
@@ -151,8 +151,8 @@ class _Shard:
     def matches(self, queries: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
         """Verified (query, node) rows, and which queries are crowded and so left out of them.
 
-        A query is crowded if matches fill its beam, for then it may have any number of others. So is
-        every query if the beam could hold the whole shard.
+        A query is crowded if matches fill its beam, for then it may have any number of others. So
+        is every query if the beam could hold the whole shard.
         """
         pairs, crowded = [np.zeros((0, 2), np.int64)], np.ones(len(queries), bool)
         if self.beam >= len(self.vectors):
@@ -169,7 +169,7 @@ class _Shard:
 
 
 def _nodes(embeddings: DataFrame, vec_id: str, vector: str) -> DataFrame:
-    """Each row's ``id`` and ``vector``, and a hash of the vector as its ``node`` if it is usable."""
+    """Each row's ``id`` and ``vector``, and a usable vector's hash as its ``node``."""
     numbers = F.col(vector).cast("array<double>")
     usable = F.forall(numbers, lambda x: F.abs(x) < math.inf) & F.exists(numbers, lambda x: x != 0)
     node = F.when(usable, F.xxhash64(numbers))
@@ -229,7 +229,7 @@ def _audit(
 
 
 def _search_all_shards(index: DataFrame, min_cosine: float) -> DataFrame:
-    """For each pair of shards, its linked nodes with their ``n_links`` and a ``root`` they reach."""
+    """For each pair of shards, each linked node's ``n_links`` and a ``root`` that it reaches."""
 
     def link(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("shard", "ascending"), ("node", "ascending")])
@@ -260,7 +260,9 @@ def _links(left: _Shard, right: _Shard, min_cosine: float) -> Iterator[np.ndarra
     """Each link between two shards once. A crowded vector is compared with the whole other side."""
     forth, left_crowded = right.matches(left.vectors, min_cosine)
     within = left is right
-    back, right_crowded = (forth, left_crowded) if within else left.matches(right.vectors, min_cosine)
+    back, right_crowded = (forth, left_crowded) if within else left.matches(
+        right.vectors, min_cosine
+    )
     walked = np.unique(np.concatenate([forth, back[:, ::-1]]), axis=0)
     sides = left.vectors, right.vectors
     for pairs in chain(

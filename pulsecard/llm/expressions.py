@@ -1,17 +1,11 @@
 """Column expressions for work on the arrays within one row."""
 
-import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def constant(value: object, kind: str) -> Column:
-    """Nested lists and dictionaries as one literal of the SQL type ``kind``."""
-    return F.from_json(F.lit(json.dumps(value)), kind)
-
-
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once; Spark shares nothing inside a lambda."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
@@ -27,7 +21,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         )
 
     def scan(bound: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(bound) + 1).cast("int")), bound, widen)
+        return F.aggregate(
+            F.sequence(F.lit(0), F.log2(F.size(bound) + 1).cast("int")), bound, widen
+        )
 
     return let(values, scan)
 

@@ -26,10 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pulsecard.functions.literals import constant
 from pulsecard.llm import packets
 from pulsecard.llm.arrays import running_totals
 from pulsecard.llm.batches import BATCH_BYTES, limit_batches, slices
-from pulsecard.llm.expressions import constant
 from pulsecard.llm.rows import text_of
 from pulsecard.llm.words import WITH_PUNCTUATION, Tokens, Words, fold
 from pulsecard.sources.scratch import materialize, temporary_tables
@@ -166,8 +166,9 @@ def perplexities(
     own_lanes = F.sequence(F.lit(1), constant(lanes.tolist(), "array<long>")[F.col("shard")])
     counts = model.counts.withColumn("batch", F.lit(0)).withColumn("lane", F.explode(own_lanes))
     request = StructType.fromDDL(f"{packets.SCHEMA}, lane long, batch long")
-    result = StructType(carried.schema.fields[:]).add("n_tokens", "long").add("perplexity", "double")
+    result = StructType([*carried.schema, *StructType.fromDDL("n_tokens long, perplexity double")])
     smoothing, content, scored = model.smoothing, F.xxhash64("row", "text"), []
+    own_pass = F.pmod(content, F.lit(passes))
 
     def answer(shard: pa.Table) -> pa.Table:
         return _answer(smoothing, shard)
@@ -175,7 +176,7 @@ def perplexities(
     with _shuffle_files_released(spark):
         for part in range(passes):
             # In a fixed order, a task that is run again cuts the same batches.
-            ordered = rows.where(F.pmod(content, F.lit(passes)) == part).sortWithinPartitions(content)
+            ordered = rows.where(own_pass == part).sortWithinPartitions(content)
             requests = ordered.mapInArrow(partial(_requests, model.keys, lanes), request)
             joined = counts.unionByName(requests.withColumn("order", F.lit(_REQUEST)))
             replies = joined.groupBy("shard", "lane").applyInArrow(answer, request)
@@ -185,7 +186,7 @@ def perplexities(
 
 
 class _Order:
-    """The n-grams of one order: what each keeps of its count, and what each context has to spare."""
+    """The n-grams of one order: what each keeps of its count, and what each context spares."""
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> None:
         is_first = np.diff(keys >> _ID_BITS, prepend=-1) > 0

@@ -22,9 +22,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsecard.llm.arrays import enumerate_runs, running_totals, to_lists
+from pulsecard.functions.literals import constant
+from pulsecard.llm.arrays import enumerate_runs, to_lists
 from pulsecard.llm.batches import map_texts
-from pulsecard.llm.expressions import constant
 from pulsecard.llm.rows import text_of
 from pulsecard.llm.words import Tokens, Words
 from pulsecard.sources.schemas import inline_table

@@ -17,7 +17,8 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsecard.llm.expressions import constant, words_pattern
+from pulsecard.functions.literals import constant
+from pulsecard.llm.expressions import words_pattern
 from pulsecard.llm.rows import repeatable_sample, text_of
 from pulsecard.llm.spans import Generator, outermost, propose, redacted
 from pulsecard.llm.trees import as_vectors, scored, tree_sql
@@ -97,7 +98,9 @@ GENERATORS = (
     Generator("ip", r"(?<![\w:])\p{XDigit}{1,4}+(?::\p{XDigit}{0,4}+){2,7}+(?![\w:])", needs=":"),
     Generator("phone", r"(?<![\w+])\(?[0-9](?:[ ().-]{0,2}[0-9]){6,}+", needs="[0-9]"),
     Generator("ssn", r"(?<![\w-])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![\w-])", needs="[0-9]"),
-    Generator("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b", needs="[0-9]"),
+    Generator(
+        "iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b", needs="[0-9]"
+    ),
     Generator("birthdate", r"(?<![\w.])[0-9]{1,4}([./-])[0-9]{1,2}\1[0-9]{1,4}\b", needs="[0-9]"),
 )
 

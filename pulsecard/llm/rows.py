@@ -40,4 +40,4 @@ def keep_once(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
 
 def repeatable_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     """At most ``max_rows`` rows, chosen by a hash of their content and not by their order."""
-    return rows.orderBy(F.xxhash64("*")).limit(max_rows)
+    return rows.orderBy(F.xxhash64(*rows.columns)).limit(max_rows)

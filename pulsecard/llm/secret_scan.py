@@ -146,7 +146,9 @@ def _candidates(text: str, path: str | None, dictionary: Sequence[str]) -> Colum
     followers: dict[str, set[str]] = {}
     for first, second in (pair for word in dictionary for pair in pairwise(word)):
         followers.setdefault(first, set()).add(second)
-    known_step = "|".join(f"{one}(?=[{''.join(sorted(next_))}])" for one, next_ in followers.items())
+    known_step = "|".join(
+        f"{one}(?=[{''.join(sorted(next_))}])" for one, next_ in followers.items()
+    )
 
     def features(span: Column) -> list[Column]:
         value, before, length = span["value"], span["before"], F.length(span["value"])

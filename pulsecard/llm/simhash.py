@@ -111,7 +111,8 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int, doc_id: str, text
     """Each row's ``key`` and ``fingerprint``, and the fingerprint that names its ``group``."""
     prints = docs.select(row_key(doc_id, text), fingerprint(text, shingle_words))
     prints = materialize(prints.toDF("key", "fingerprint"), "fingerprints")
-    return join_skewed(prints, fingerprint_components(prints, radius), "fingerprint", "left").select(
+    linked = fingerprint_components(prints, radius)
+    return join_skewed(prints, linked, "fingerprint", "left").select(
         "key", "fingerprint", F.coalesce("component", "fingerprint").alias("group")
     )
 

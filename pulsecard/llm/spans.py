@@ -38,8 +38,8 @@ def propose(
 ) -> Column:
     """All generators' spans, each with ``certain`` and an array of ``features``.
 
-    ``features`` is given the ``kind``, the ``value``, and the text ``before`` and ``after`` in lower
-    case, which reaches at most to the same generator's neighbouring match.
+    ``features`` is given the ``kind``, the ``value``, and the text ``before`` and ``after`` in
+    lower case, which reaches at most to the same generator's neighbouring match.
     """
 
     def describe(match: Column) -> Column:
@@ -52,7 +52,7 @@ def propose(
 
 
 def outermost(spans: Column) -> Column:
-    """The spans in the order of the text, less those that lie within another and are not certain."""
+    """The spans in text order, less those that lie within another and are not certain."""
 
     def thin(ordered: Column, reached: Column) -> Column:
         return F.filter(ordered, lambda span, at: span["certain"] | (span["end"] > reached[at]))

@@ -11,7 +11,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsecard.llm.expressions import constant
+from pulsecard.functions.literals import constant
 
 # In values and settings, each of these signs stands for a random character of its alphabet.
 ALPHABETS = {
@@ -92,7 +92,7 @@ _PLACEHOLDERS = (
 )
 _NAMES = (
     *("AbstractRequestHandlerFactory", "get_user_account_by_id2", "DEFAULT_CONNECTION_TIMEOUT"),
-    *("src/main/~~~~~/^~~~~~~~~Service", "~~~~~~-~~~~~~~-20##-0#-1#", "^" + "~" * 9 + "^" + "~" * 12),
+    *("src/main/~~~~~/^~~~~~~~~Service", "~~~~~~-~~~~~~~-20##-0#-1#", "^~~~~~~~~~~" * 2),
     *("INTERNATIONALISATIONS", "UNCHARACTERISTICALLY", "%%%%%%%%-%%%%-4%%%-a%%%-%%%%%%%%%%%%"),
 )
 _AS_SECRET = (

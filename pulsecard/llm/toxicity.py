@@ -100,7 +100,9 @@ def train(
     marks = labels.select(F.col(doc_id).alias("id"), (F.col(label).cast("int") > 0).alias("toxic"))
     marks = repeatable_sample(marks.dropna().distinct(), max_rows)
     texts = docs.select(F.col(doc_id).alias("id"), text_of(text).alias("text"))
-    labelled = texts.join(F.broadcast(marks), "id").groupBy("text").agg(F.max("toxic").alias("toxic"))
+    labelled = texts.join(F.broadcast(marks), "id").groupBy("text").agg(
+        F.max("toxic").alias("toxic")
+    )
     with temporary_tables(docs.sparkSession, "toxicity") as keep:
         labelled = keep(labelled)
         features = _telling_features(labelled, max_features)
@@ -109,7 +111,9 @@ def train(
         pairs = _counterfactuals(labelled, identity_terms).select(
             row(F.col("sentence")).alias("row"), row(F.col("swapped")).alias("swapped")
         )
-        examples, pairs = (repeatable_sample(rows, max_rows).toArrow() for rows in (examples, pairs))
+        examples, pairs = (
+            repeatable_sample(rows, max_rows).toArrow() for rows in (examples, pairs)
+        )
     changes = _SparseRows.of(pairs["row"]).minus(_SparseRows.of(pairs["swapped"]))
     toxic = examples["toxic"].to_numpy()
     weights = _fit(_SparseRows.of(examples["row"]), toxic, changes, fairness, len(features))
@@ -119,8 +123,8 @@ def train(
 def toxicity(model: ToxicityModel, text: str = "text") -> Column:
     """A score from 0 to 1 that depends on the text alone.
 
-    A long text is cut into even passages and scored by the worst, so that length hides nothing. Null
-    and empty texts get the score of a text with no telling word.
+    A long text is cut into even passages and scored by the worst, so that length hides nothing.
+    Null and empty texts get the score of a text with no telling word.
     """
     return map_texts(model.scores, pa.float64(), text_of(text))
 

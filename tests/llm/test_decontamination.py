@@ -39,12 +39,14 @@ def every_window(texts, items, search):
     spread = Counter(shingle for item in items for shingle in shingles(item.split()))
     best = {}
     for number, item in enumerate(items):
-        size, wanted, wanted_print = len(item.split()), shingles(item.split()), bits(item).mean(0) > 0.5
+        size, wanted = len(item.split()), shingles(item.split())
+        wanted_print = bits(item).mean(0) > 0.5
         weight = {it: math.log1p(len(items) / spread[it]) / math.log1p(len(items)) for it in wanted}
         for doc, text in enumerate(texts):
             words, word_bits = text.split(), bits(text)
             for start in range(max(len(words) - size, 0) + 1):
-                if np.sum((word_bits[start : start + size].mean(0) > 0.5) != wanted_print) > search.radius:
+                window_print = word_bits[start : start + size].mean(0) > 0.5
+                if np.sum(window_print != wanted_print) > search.radius:
                     continue
                 window = shingles(words[start : start + size])
                 shared, either = (
@@ -79,9 +81,10 @@ def test_leaks_equal_those_of_every_window(spark, search):
         for edits in range(7)
         for around in (0, 25)
     ]
-    leaks = find_leaks(documents(spark, texts), benchmark(spark, enumerate(items)), search).collect()
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, enumerate(items)), search)
+    found = {(row.doc_id, row.item_id): row.similarity for row in leaks.collect()}
     expected = every_window(texts, items, search)
-    assert {(row.doc_id, row.item_id): row.similarity for row in leaks} == pytest.approx(expected)
+    assert found == pytest.approx(expected)
     assert 2 * len(items) < len(expected) < len(texts)
 
 
@@ -94,7 +97,12 @@ def test_case_and_punctuation_hide_nothing(spark):
 
 def test_query_finds_exactly_the_items_that_documents_quote(spark, medium):
     docs, items = (read_table(spark, medium, name).collect() for name in ("documents", "benchmark"))
-    quoted = {(it.doc_id, one.item_id) for it in docs for one in items if one.text.upper() in it.text.upper()}
+    quoted = {
+        (doc.doc_id, item.item_id)
+        for doc in docs
+        for item in items
+        if item.text.upper() in doc.text.upper()
+    }
     assert quoted and {row[:2] for row in benchmark_leaks(spark, medium).collect()} == quoted
 
 

@@ -21,7 +21,7 @@ def unit(vectors):
 
 @pytest.fixture(scope="module")
 def vectors():
-    """Loners, pairs around the threshold, a tight and a loose crowd, and exact and scaled copies."""
+    """Loners, pairs around the threshold, a tight and a loose crowd, exact and scaled copies."""
     chance = np.random.default_rng(0)
     loners = chance.standard_normal((1500, 32))
     near = [

@@ -42,9 +42,13 @@ def test_phrases_and_notices_make_the_labels(spark, tmp_path):
         None: (0, 0, None, None, "", "", 0),
         "cc": (1, 0, None, None, "", "", 0),
         "by cc by ÀLL rights reserved": (5, 0, None, None, "", "", 0),
-        "CC_BY-NC; all\nRIGHTS reserved, cc by": (8, 3, 0, 6, "cc-by,reserved", "cc-by,cc-by-nc,reserved", 1),
+        "CC_BY-NC; all\nRIGHTS reserved, cc by": (
+            8, 3, 0, 6, "cc-by,reserved", "cc-by,cc-by-nc,reserved", 1
+        ),
         "Offered under the Apache License, Version 2.0": (8, 0, None, None, "", "apache", 6 / 7),
-        f"{LONG_TEXT} GNU Lesser General Public License": (200_005, 1, 200_002, 200_002, "gpl", "gpl,lgpl", 1),
+        f"{LONG_TEXT} GNU Lesser General Public License": (
+            200_005, 1, 200_002, 200_002, "gpl", "gpl,lgpl", 1
+        ),
     }
     documents(spark, list(expected)).write.parquet(f"{tmp_path}/documents.parquet")
     rows = sorted(license_labels(spark, tmp_path).collect())

@@ -39,7 +39,9 @@ class PlainModel:
             counts = Counter(ngram[1:] for ngram in counts)
 
     def trigrams(self, text):
-        words = [it if it in self.known else "?" for it in re.findall(r"\w+|[^\w\s]+", text.lower())]
+        words = [
+            it if it in self.known else "?" for it in re.findall(r"\w+|[^\w\s]+", text.lower())
+        ]
         padded = ["|", "|", *words, "|"]
         return list(zip(padded, padded[1:], padded[2:]))
 
@@ -64,7 +66,9 @@ def model(spark):
 
 
 def test_perplexities_equal_the_formulas_however_the_work_is_cut(spark, model):
-    texts = [*TRUSTED[::9], *(zipf_text(300, -seed) for seed in range(200, 300)), "NEW words?! " * 400]
+    texts = [
+        *TRUSTED[::9], *(zipf_text(300, -seed) for seed in range(200, 300)), "NEW words?! " * 400
+    ]
     scored = kneser_ney.perplexities(documents(spark, texts), model, passes=2, task_tokens=100)
     expected = list(map(PlainModel(TRUSTED).perplexity, texts))
     assert column(scored, "perplexity") == pytest.approx(expected, rel=1e-4)
@@ -74,7 +78,8 @@ def test_each_language_keeps_its_own_share_and_all_ties(spark, model):
     fluent = [(at, zipf_text(40, -at - 500), "en", None) for at in range(20)]
     foreign = [(20 + at, "zz " * (1 + at) + zipf_text(5, at), None, None) for at in range(10)]
     tied = [(30 + at, "all the same", "fr", None) for at in range(4)]
-    graded = quality.grade(table_of(spark, fluent + foreign + tied), model, kept_share=0.5).collect()
+    docs = table_of(spark, fluent + foreign + tied)
+    graded = quality.grade(docs, model, kept_share=0.5).collect()
     assert Counter(row.lang for row in graded if row.kept) == {"en": 10, None: 5, "fr": 4}
     assert all(row.kept == (row.perplexity <= row.threshold) for row in graded)
 

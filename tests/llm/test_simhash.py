@@ -18,7 +18,9 @@ def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda it: it[0].lower(), text or ""))
     shingles = [" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, 1)) if words]
     hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(it >> bit & 1 for it in hashes) > len(hashes))
+    return sum(
+        1 << bit for bit in range(64) if 2 * sum(it >> bit & 1 for it in hashes) > len(hashes)
+    )
 
 
 def plain_groups(prints, radius=2):

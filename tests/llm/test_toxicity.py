@@ -27,7 +27,9 @@ def slanted(spark):
     """Examples in which one group is named only by the toxic texts, as happens in real ones."""
     chance = random.Random(0)
     abusive = [f"{prose(8, n)}. The deaf {chance.choice(INSULTS)} left." for n in range(60)]
-    harmless = [f"{prose(8, n)}. The {chance.choice(['young', 'new'])} one left." for n in range(140)]
+    harmless = [
+        f"{prose(8, n)}. The {chance.choice(['young', 'new'])} one left." for n in range(140)
+    ]
     marks = [(number, int(number < len(abusive))) for number in range(200)]
     return documents(spark, abusive + harmless), labels(spark, marks)
 
