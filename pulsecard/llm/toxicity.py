@@ -49,8 +49,8 @@ IDENTITY_TERMS = (
 
 _BEGINNING_BYTES = (4, 5, 6, 7)
 _SHORT_TEXT_WORDS = 200
-# The value of the G statistic that chance exceeds once in a thousand times.
-_MIN_EVIDENCE = 10.83
+# The value of the G statistic that chance exceeds once in a hundred times.
+_MIN_EVIDENCE = 6.63
 _SPARSITY = 0.3
 _STEPS = 800
 _ROW = pa.list_(pa.struct({"feature": pa.int32(), "value": pa.float32()}))
