@@ -1,5 +1,6 @@
 """Releasing ratings to outside analysts, with ids replaced and rare traits masked."""
 
+import logging
 from functools import reduce
 from hashlib import sha256
 
@@ -27,6 +28,8 @@ MASKED_IN_TURN = ("department_key", "sex", "age_band")
 _OLDEST_BAND = 90
 _HASH_BLOCK_BYTES = 64
 
+log = logging.getLogger(__name__)
+
 
 def survey_research_release(
     spark: SparkSession,
@@ -46,6 +49,8 @@ def survey_research_release(
         secret: The key of the tokens. Give your own for a real release, and keep it from the
             analysts; the default is public. It shows in this run's query plans, but in no table.
     """
+    if secret == TRIAL_SECRET:
+        log.warning("the tokens use the public trial secret; do not hand this release out")
     warehouse, folder = Warehouse.open(spark, source), output_folder(spark, output)
     level, release = F.col("mask_level"), PublishedTable(folder / RELEASE)
     masked = {name: F.when(level <= turn, F.col(name)) for turn, name in enumerate(MASKED_IN_TURN)}

@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from pulsecard import PublishedTable, Warehouse
 from pulsecard.jobs import validation
@@ -145,6 +146,16 @@ def test_extract_follows_changed_sources_and_refuses_a_wrong_count(
         assert_matches_sql(stored(spark, tmp_path, name).read(), f"FROM {name}", hand_worked)
 
 
+def test_outlying_keys_leave_no_connection_with_most_rows(spark):
+    database = Database("jdbc:derby:memory:uneven;create=true")
+    keys = spark.range(1000).union(spark.sql(f"VALUES (NULL), ({-(2**63)}L), ({2**63 - 1}L)"))
+    database.replace_table(keys, "numbers")
+    read = database.read_in_ranges(spark, "numbers", "id", connections=8)
+    assert_same_rows(rows_of(read), rows_of(keys))
+    loads = read.groupBy(F.spark_partition_id()).count().collect()
+    assert len(loads) <= 8 and max(rows for _, rows in loads) < 300
+
+
 def test_validation_stores_each_row_where_its_status_says(spark, awkward, tmp_path):
     report = validation.response_validation(spark, awkward, output=tmp_path)
     counts = dict(rows_of(report.groupBy("status").sum("row_count")))
