@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import pytest
 
+from pulsecard.llm.__main__ import main
 from pulsecard.llm.licenses import scan_licenses
 from pulsecard.llm.queries import license_labels
 from tests.llm.corpus import LONG_TEXT, WORDS, column, documents
@@ -55,6 +56,11 @@ def test_phrases_and_notices_make_the_labels(spark, tmp_path):
     assert [row[1:] for row in rows] == list(expected.values())
 
 
+def test_command_line_saves_the_labels(spark, small, tmp_path):
+    main(["license_labels", "--data", str(small), "--save", f"{tmp_path}/labels"])
+    assert column(spark.read.parquet(f"{tmp_path}/labels"), "doc_id") == list(range(200))
+
+
 def test_odd_rows(odd_docs):
     expected = [len(words_of(text)) for text in column(odd_docs, "text")]
     assert column(scan_licenses(odd_docs), "n_words") == expected
