@@ -45,14 +45,15 @@ class GraphSearch:
         min_recall: What each shard must find of the true neighbours of the audit's queries.
         audit_queries: How many vectors of the table, and how many made-up points at just the
             threshold from a shard's own, each audit asks for.
-        shard_rows, min_shards: About the most distinct vectors in a shard, and the fewest shards.
+        shard_bytes: About the largest shard; a task needs some ten times as much memory.
+        min_shards: The fewest shards.
         degree, build_beam, first_beam: The graph's links per node, and its beams.
     """
 
     min_cosine: float = 0.9
     min_recall: float = 0.95
     audit_queries: int = 400
-    shard_rows: int = 50_000
+    shard_bytes: int = 32 * 1024 * 1024
     min_shards: int = 4
     degree: int = 16
     build_beam: int = 32
@@ -107,7 +108,8 @@ def build_index(
         .agg(F.count("*").alias("copies"), F.any_value("vector").alias("vector"))
     )
     distinct = materialize(distinct, "vectors")
-    shards = max(search.min_shards, math.ceil(distinct.count() / search.shard_rows))
+    (total_bytes,) = distinct.agg(F.sum(8 * (F.size("vector") + search.degree))).first()
+    shards = max(search.min_shards, math.ceil((total_bytes or 0) / search.shard_bytes))
     sample = [row.vector for row in repeatable_sample(distinct, search.audit_queries).collect()]
 
     def build(rows: pa.Table) -> pa.Table:
