@@ -36,10 +36,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by marks and count ``n_chars`` anew; all rows and nulls stay."""
+    """Replace credentials by marks and correct ``n_chars``; other rows stay as they are."""
     model = secret_scan.train(starter_examples.labelled_findings(spark))
-    cleaned = secret_scan.redact_secrets(docs, model, path="source")
-    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+    return secret_scan.redact_secrets(docs, model, path="source", length="n_chars")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ no text makes them backtrack far or overflow the stack.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from uuid import uuid4
+from functools import partial
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pulsecard.functions.literals import constant
 from pulsecard.llm.expressions import words_pattern
 from pulsecard.llm.rows import repeatable_sample, text_of
-from pulsecard.llm.spans import Generator, outermost, propose, redacted
+from pulsecard.llm.spans import Generator, outermost, propose, redact
 from pulsecard.llm.trees import as_vectors, scored, tree_sql
 from pulsecard.sources.scratch import temporary_tables
 
@@ -167,12 +167,15 @@ def with_personal_data(
     return docs.withColumn(output, _candidates(text)).withColumn(output, outermost(selected))
 
 
-def redact_personal_data(docs: DataFrame, model: PiiModel, *, text: str = "text") -> DataFrame:
-    """The same rows and columns, with marks such as ``[EMAIL]`` in the text; null stays null."""
-    spans = f"spans_{uuid4().hex}"
-    cleaned = F.when(F.col(text).isNotNull(), redacted(text_of(text), F.col(spans)))
-    found = with_personal_data(docs, model, text=text, output=spans)
-    return found.withColumn(text, cleaned).drop(spans)
+def redact_personal_data(
+    docs: DataFrame, model: PiiModel, *, text: str = "text", length: str | None = None
+) -> DataFrame:
+    """The same rows and columns, with marks such as ``[EMAIL]`` in the text; null stays null.
+
+    Args:
+        length: A column of character counts to keep true.
+    """
+    return redact(partial(with_personal_data, docs, model, text=text), text, length)
 
 
 def _candidates(text: str) -> Column:

@@ -9,8 +9,8 @@ in the JVM with no shuffle.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
-from uuid import uuid4
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pulsecard.llm.expressions import words_pattern
 from pulsecard.llm.rows import repeatable_sample, text_of
-from pulsecard.llm.spans import Generator, outermost, propose, redacted
+from pulsecard.llm.spans import Generator, outermost, propose, redact
 from pulsecard.llm.trees import as_vectors, scored, tree_sql
 from pulsecard.sources.scratch import temporary_tables
 
@@ -55,6 +55,9 @@ HARMLESS_CUES = "commit sha md hash digest checksum etag rev id uuid version pub
 
 _KEY_FILE_EDGE = "-----{}[A-Z ]{{1,20}}PRIVATE KEY-----"
 
+# An equals sign, or a colon that is no part of an address.
+_ASSIGNS = r"""[:=](?!//)(?<!://[^\s:/@]{0,64}:)[ \t]{0,8}+["']?"""
+
 GENERATORS = (
     Generator(
         "private_key",
@@ -62,7 +65,7 @@ GENERATORS = (
     ),
     Generator("api_key", "|".join(ISSUED_FORMATS), needs="[-_]|A[KS]IA|AIza|eyJ"),
     Generator("password", r"[^\s@/]{3,}+(?=@)", lead=r"://[^\s:/@]*+:"),
-    Generator("secret", r"""[^\s"'`,;<>()\[\]]{6,}+""", lead=r"""[:=](?!//)[ \t]{0,8}+["']?"""),
+    Generator("secret", r"""[^\s"'`,;<>()\[\]]{6,}+""", lead=_ASSIGNS),
     Generator("token", r"(?<![\w+/-])(?!.[a-z]*+(?![\w+/-]))[\w+/-]{20,}+={0,2}"),
 )
 
@@ -131,13 +134,19 @@ def with_secrets(
 
 
 def redact_secrets(
-    docs: DataFrame, model: SecretModel, *, text: str = "text", path: str | None = None
+    docs: DataFrame,
+    model: SecretModel,
+    *,
+    text: str = "text",
+    path: str | None = None,
+    length: str | None = None,
 ) -> DataFrame:
-    """The same rows and columns, with marks such as ``[API_KEY]`` in the text; null stays null."""
-    spans = f"spans_{uuid4().hex}"
-    cleaned = F.when(F.col(text).isNotNull(), redacted(text_of(text), F.col(spans)))
-    found = with_secrets(docs, model, text=text, path=path, output=spans)
-    return found.withColumn(text, cleaned).drop(spans)
+    """The same rows and columns, with marks such as ``[API_KEY]`` in the text; null stays null.
+
+    Args:
+        length: A column of character counts to keep true.
+    """
+    return redact(partial(with_secrets, docs, model, text=text, path=path), text, length)
 
 
 def _candidates(text: str, path: str | None, dictionary: Sequence[str]) -> Column:

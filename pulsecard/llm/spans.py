@@ -7,11 +7,13 @@ A span is a struct with at least ``kind``, ``start`` and ``end``. Positions coun
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsecard.llm.expressions import let, running
+from pulsecard.llm.rows import text_of
 
 CONTEXT_CHARS = 40
 
@@ -60,9 +62,23 @@ def outermost(spans: Column) -> Column:
     return _sweep(spans, thin)
 
 
-def redacted(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by ``[KIND]``; spans that overlap share the first's mark."""
+def redact(find: Callable[..., DataFrame], text: str, length: str | None) -> DataFrame:
+    """The rows of ``find(output=...)``, with each span that it adds replaced by ``[KIND]``.
 
+    Spans that overlap share the first one's mark. The column ``length``, if one is named, is
+    counted anew. Rows without spans stay exactly as they are.
+    """
+    spans = f"spans_{uuid4().hex}"
+    changes = {text: _marked(text_of(text), F.col(spans))}
+    if length:
+        changes[length] = F.length(text)
+    rows = find(output=spans)
+    for name, value in changes.items():
+        rows = rows.withColumn(name, F.when(F.size(spans) > 0, value).otherwise(F.col(name)))
+    return rows.drop(spans)
+
+
+def _marked(text: Column, spans: Column) -> Column:
     def rebuild(wide: Column, ordered: Column, reached: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             # Fixed-width characters can be cut anywhere without counting from the start.
@@ -78,8 +94,7 @@ def redacted(text: Column, spans: Column) -> Column:
         return F.concat(F.array_join(F.transform(ordered, up_to), ""), rest)
 
     def replace(ordered: Column, reached: Column) -> Column:
-        rebuilt = let(F.encode(text, "UTF-32"), lambda wide: rebuild(wide, ordered, reached))
-        return F.when(F.size(ordered) > 0, rebuilt).otherwise(text)
+        return let(F.encode(text, "UTF-32"), lambda wide: rebuild(wide, ordered, reached))
 
     return _sweep(spans, replace)
 

@@ -7,6 +7,7 @@ import pytest
 
 from pulsecard.llm.embedding_dedup import GraphSearch, build_index, near_duplicate_vectors
 from pulsecard.llm.hnsw import Graph
+from pulsecard.llm.queries import embedding_groups
 from pulsecard.sources.schemas import inline_table
 from tests.llm.corpus import column, with_clashing_columns
 
@@ -41,12 +42,13 @@ def test_graph_finds_the_nearest_neighbours():
     assert np.mean([np.isin(true, got) for true, got in zip(nearest, found, strict=True)]) > 0.95
 
 
-def test_links_and_groups_match_all_pairs(spark, vectors):
+def test_links_and_groups_match_all_pairs(spark, vectors, tmp_path):
     linked = unit(vectors) @ unit(vectors).T >= 0.9
     least = np.arange(len(vectors))
     while not np.array_equal(lower := np.where(linked, least, len(least)).min(axis=1), least):
         least = lower
-    result = near_duplicate_vectors(embeddings(spark, enumerate(vectors.tolist())))
+    embeddings(spark, enumerate(vectors.tolist())).write.parquet(f"{tmp_path}/embeddings.parquet")
+    result = embedding_groups(spark, tmp_path)
     found, true = result.toPandas().sort_values("vec_id"), linked.sum(axis=1) - 1
     assert (found.n_links <= true).all() and (found.component_id >= least).all()
     assert np.mean(found.n_links[true > 0] / true[true > 0]) > 0.99 and found.n_links.sum() % 2 == 0

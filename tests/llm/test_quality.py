@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulsecard.llm import kneser_ney, quality
+from pulsecard.llm.queries import perplexity_grades
 from pulsecard.llm.rows import read_table
 from tests.llm.corpus import WORDS, column, documents, table_of
 
@@ -84,10 +85,11 @@ def test_each_language_keeps_its_own_share_and_all_ties(spark, model):
     assert all(row.kept == (row.perplexity <= row.threshold) for row in graded)
 
 
-def test_held_out_documents_are_graded_well(spark, medium):
+def test_held_out_documents_are_graded_well(spark, medium, tmp_path):
     docs, labels = (read_table(spark, medium, name) for name in ("documents", "labels"))
-    trusted = quality.trusted_documents(docs, labels.where("doc_id % 2 = 0"))
-    graded = quality.grade(docs, kneser_ney.train(trusted)).join(labels, "doc_id")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels.where("doc_id % 2 = 0").write.parquet(f"{tmp_path}/labels.parquet")
+    graded = perplexity_grades(spark, tmp_path).join(labels, "doc_id")
     shares = graded.where("doc_id % 2 = 1").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
     kept = dict(shares.collect())
     assert kept[1] > 0.97 and kept[0] < 0.5

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulsecard.llm import secret_scan, starter_examples
+from pulsecard.llm.queries import secret_findings
 from pulsecard.llm.rows import read_table
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, column, documents, table_of
 
@@ -36,8 +37,10 @@ def test_secrets_are_replaced_and_their_look_alikes_are_not(spark, model):
         f"{LONG_TEXT} {ISSUED}": f"{LONG_TEXT} [API_KEY]",
     }
     harmless = [f"fixed in commit {HEX}", "password = your_password_here", "api_key: ${API_KEY}"]
-    cleaned = secret_scan.redact_secrets(documents(spark, [*cases, *harmless]), model)
-    assert column(cleaned, "text") == [*cases.values(), *harmless]
+    docs = documents(spark, [*cases, *harmless])
+    cleaned = sorted(secret_scan.redact_secrets(docs, model, length="n_chars").collect())
+    assert [row.text for row in cleaned] == [*cases.values(), *harmless]
+    assert all(row.n_chars == len(row.text) for row in cleaned)
 
 
 def test_path_tells_a_fixture_from_a_setting(spark, model):
@@ -47,8 +50,8 @@ def test_path_tells_a_fixture_from_a_setting(spark, model):
     assert list(map(len, column(found, "secrets"))) == [1, 0]
 
 
-def test_sample_documents_have_exactly_their_credentials_found(spark, medium, model):
-    found = secret_scan.with_secrets(read_table(spark, medium, "documents"), model, path="source")
+def test_sample_documents_have_exactly_their_credentials_found(spark, medium):
+    found = secret_findings(spark, medium).join(read_table(spark, medium, "documents"), "doc_id")
     planted = F.regexp_count("text", F.lit('(?i:password=|token = ")|AKIA[A-Z0-9]{16}'))
     counts = found.select(F.size("secrets"), planted).collect()
     assert any(true for _, true in counts) and all(got == true for got, true in counts)
