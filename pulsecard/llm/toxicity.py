@@ -51,6 +51,8 @@ _BEGINNING_BYTES = (4, 5, 6, 7)
 _SHORT_TEXT_WORDS = 200
 # The value of the G statistic that chance exceeds once in a hundred times.
 _MIN_EVIDENCE = 6.63
+# Among many rows even a slight excess is significant, as of a language's commonest words.
+_MIN_LIFT = 3
 _SPARSITY = 0.3
 _STEPS = 800
 _ROW = pa.list_(pa.struct({"feature": pa.int32(), "value": pa.float32()}))
@@ -191,7 +193,7 @@ def _feature_rows(features: np.ndarray, texts: pa.Array) -> pa.Array:
 
 
 def _telling_features(labelled: DataFrame, max_features: int) -> np.ndarray:
-    """The features that toxic texts have most clearly more often than others, by the G-test."""
+    """The features that toxic texts most clearly have far more often than others, by the G-test."""
 
     def listed(texts: pa.Array) -> pa.Array:
         words = Words(fold(texts))
@@ -209,12 +211,13 @@ def _telling_features(labelled: DataFrame, max_features: int) -> np.ndarray:
     toxic, total = F.col("toxic"), F.col("total")
     apart = log_likelihood(toxic, total) + log_likelihood(all_toxic - toxic, all_texts - total)
     evidence = 2 * (apart - log_likelihood(all_toxic, all_texts))
+    is_lifted = toxic * (all_texts - all_toxic) > _MIN_LIFT * (total - toxic) * all_toxic
     best = (
         labelled.withColumn("features", map_texts(listed, pa.list_(pa.int64()), F.col("text")))
         .select("toxic", F.explode(F.array_distinct("features")).alias("feature"))
         .groupBy("feature")
         .agg(*tally)
-        .where((toxic * all_texts > total * all_toxic) & (evidence >= _MIN_EVIDENCE))
+        .where(is_lifted & (evidence >= _MIN_EVIDENCE))
         .orderBy(evidence.desc(), "feature")
         .limit(max_features)
     )
