@@ -28,12 +28,14 @@ def keep_once(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """
     # Random names cannot clash with the caller's columns.
     held, copy = f"key_{uuid4().hex}", f"copy_{uuid4().hex}"
+    # The join reuses the window's partitioning only as an inner join on keys of the very same type.
+    key = key.cast(wanted.schema[0].dataType)
     by_content = Window.partitionBy(held).orderBy(copy)
     return (
         rows.withColumns({held: key, copy: F.xxhash64(F.struct("*").cast("string"))})
         .withColumn(copy, F.row_number().over(by_content))
         .where(F.col(copy) == 1)
-        .join(wanted.toDF(held), held, "left_semi")
+        .join(wanted.toDF(held).distinct(), held)
         .drop(held, copy)
     )
 

@@ -11,6 +11,7 @@ from pulsecard.llm import simhash
 from pulsecard.llm.queries import simhash_groups
 from pulsecard.llm.rows import read_table
 from pulsecard.sources.schemas import inline_table
+from tests.comparing import plan_of
 from tests.llm.corpus import column, documents, prose
 
 
@@ -68,5 +69,12 @@ def test_odd_rows(odd_docs):
     assert column(groups, "component_id") == [1, 1, 1, 4, 4, 5, 5, 6, 7, 8, None]
 
 
+def test_dropping_shuffles_the_texts_once(odd_docs, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(simhash.drop_near_duplicates(odd_docs))
+    down_to_the_texts = plan[: plan.index("FileScan parquet [doc_id")]
+    assert down_to_the_texts.count("Exchange") == 1
+
+
 def test_empty_table(no_docs):
     assert simhash.near_duplicate_groups(no_docs).isEmpty()
