@@ -28,6 +28,9 @@ from pulsecard.llm.rows import text_of
 DEFAULT_MODEL = "piece_bpe_32k.model"
 DROPOUT = 0.1
 
+_IDS = pa.list_(pa.int32())
+_VERIFIED = pa.struct({"token_ids": _IDS, "round_trip": pa.bool_()})
+
 _SPACE_MARK = "▁"
 _WORD_WIDTHS = (1, 3, 5, 7, 9, 12, 16, 32, 64)
 _WORDS_AT_ONCE = 4096
@@ -228,6 +231,7 @@ def encode(
     *,
     dropout: float = DROPOUT,
     seed: int = 0,
+    verify: bool = False,
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -238,12 +242,23 @@ def encode(
 
     Null and empty texts have no ids, and texts and words of any length are encoded whole. Rows with
     equal keys and texts get equal ids, and null is a key like any other. Every row is kept.
+
+    Args:
+        verify: Decode the ids in the same task, and add ``round_trip``: whether that gave the text.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("the dropout rate must lie between 0 and 1")
     compute, keys = partial(vocabulary.encode, dropout=dropout), F.xxhash64(F.lit(seed), key)
-    ids = map_texts(compute, pa.list_(pa.int32()), text_of(text), keys)
-    return docs.withColumn("token_ids", ids)
+    if not verify:
+        return docs.withColumn("token_ids", map_texts(compute, _IDS, text_of(text), keys))
+
+    def there_and_back(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        ids = compute(texts, keys)
+        same = pc.equal(vocabulary.decode(ids), texts)
+        return pa.StructArray.from_arrays([ids, same], _VERIFIED.names)
+
+    both = docs.withColumn("token_ids", map_texts(there_and_back, _VERIFIED, text_of(text), keys))
+    return both.withColumns({name: F.col("token_ids")[name] for name in _VERIFIED.names})
 
 
 def decode(token_ids: str, vocabulary: Vocabulary) -> Column:

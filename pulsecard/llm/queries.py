@@ -21,7 +21,7 @@ from pulsecard.llm import (
     starter_examples,
     toxicity,
 )
-from pulsecard.llm.rows import read_table, text_of
+from pulsecard.llm.rows import read_table
 
 SHARDS = 40
 
@@ -44,12 +44,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def dropout_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token ids under merge dropout, and whether they decode to its text."""
-    vocabulary = pieces.Vocabulary.load()
-    return pieces.encode(read_table(spark, folder, "documents"), vocabulary).select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (pieces.decode("token_ids", vocabulary) == text_of("text")).alias("round_trip"),
+    docs = read_table(spark, folder, "documents")
+    return pieces.encode(docs, pieces.Vocabulary.load(), verify=True).select(
+        "doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "round_trip"
     )
 
 
