@@ -47,9 +47,9 @@ def assign_shards(
 
     Rows with equal texts share a shard. Slots number a shard's rows from 0 without gaps, in a
     shuffled order. Ties go to the lowest shard, and nothing depends on how the input is
-    partitioned. A null text is an empty one; null ids and repeated rows get slots like any other.
-    A text larger than a shard overfills it. Other columns are ignored, and an empty table gives an
-    empty result.
+    partitioned. A null text is an empty one. Null ids and repeated rows are copies like any other,
+    however many there are. A text larger than a shard overfills it. Other columns are ignored, and
+    an empty table gives an empty result.
 
     Args:
         tokens: Each row's token count, null being none; by default its words are counted.
@@ -112,7 +112,7 @@ def _plan(
         F.greatest(tokens.cast("long"), F.lit(0)).alias("tokens"),
         F.crc32(content).alias("crc32"),
     )
-    rows = materialize(measured, "sizes").withColumns(
+    rows = materialize(_with_draws(measured), "sizes").withColumns(
         {"group": F.col("key.digest"), "rows": F.lit(1)}
     )
     totals = rows.agg(*(F.greatest(F.sum(load), F.lit(1)).alias(load) for load in LOADS)).first()
@@ -124,6 +124,22 @@ def _plan(
     return _with_slots(materialize(join_skewed(rows, placed, "group"), "placed"), blocks)
 
 
+def _with_draws(rows: DataFrame) -> DataFrame:
+    """Give each row a random ``draw`` that differs even between the repeats of one row.
+
+    Repeats are counted, and then numbered in runs of bounded length that many tasks share.
+    """
+    run, count, first = F.lit(_ROWS_NUMBERED_AT_ONCE), F.col("count"), F.col("first")
+    return (
+        rows.groupBy(*rows.columns)
+        .count()
+        .withColumn("first", F.explode(F.sequence(F.lit(1), count, run)))
+        .repartition("key", "first")
+        .withColumn("repeat", F.explode(F.sequence(first, F.least(first + run - 1, count))))
+        .select(*rows.columns, F.xxhash64(*rows.columns, "repeat").alias("draw"))
+    )
+
+
 def _groups(rows: DataFrame) -> DataFrame:
     return rows.groupBy("group").agg(*(F.sum(load).alias(load) for load in LOADS))
 
@@ -140,7 +156,7 @@ def _split_oversized(rows: DataFrame, capacity: np.ndarray) -> DataFrame:
         .where((_fill(capacity) > 1) & (F.col("rows") > _ALWAYS_WHOLE_ROWS))
         .select("group", F.ceil(_fill(capacity) * _HEAVY_PARTS).alias("parts"))
     )
-    part = F.pmod(F.xxhash64("key"), F.col("parts"))
+    part = F.pmod(F.xxhash64("draw"), F.col("parts"))
     cut = rows.join(F.broadcast(oversized), "group", "left")
     return cut.withColumn("group", F.xxhash64("group", part)).drop("parts")
 
@@ -176,9 +192,9 @@ def _loads(groups: pa.Table, capacity: np.ndarray) -> np.ndarray:
 
 def _with_slots(rows: DataFrame, blocks: int) -> DataFrame:
     """Number each shard's rows block by block, so that no task has to hold a whole shard."""
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks)))
+    rows = rows.withColumn("block", F.pmod("draw", F.lit(blocks)))
     up_to_here = F.sum("count").over(Window.partitionBy("shard").orderBy("block"))
     offsets = rows.groupBy("shard", "block").count().withColumn("end", up_to_here)
-    in_block = Window.partitionBy("shard", "block").orderBy(F.xxhash64("key"))
+    in_block = Window.partitionBy("shard", "block").orderBy("draw")
     slot = F.col("end") - F.row_number().over(in_block)
     return rows.join(offsets, ["shard", "block"]).withColumn("slot", slot)

@@ -9,7 +9,7 @@ import pytest
 from pulsecard.llm.queries import balanced_shards
 from pulsecard.llm.rows import read_table
 from pulsecard.llm.sharding import assign_shards, place, write_shards
-from tests.llm.corpus import ODD_IDS, ODD_ROWS, column, documents, prose
+from tests.llm.corpus import ODD_IDS, ODD_ROWS, column, documents, prose, table_of
 
 
 def assert_gapless(rows):
@@ -56,6 +56,16 @@ def test_lanes_balance_all_loads_whatever_the_partitioning(mixed, monkeypatch):
     assert_gapless(first)
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_row_that_makes_up_a_third_of_the_table_is_spread(spark, monkeypatch, doc_id):
+    monkeypatch.setattr("pulsecard.llm.sharding._ROWS_NUMBERED_AT_ONCE", 64)
+    others = [(number, prose(1 + number % 79, number), "en", "web") for number in range(2000)]
+    docs = table_of(spark, others + [(doc_id, prose(40, seed=-1), "en", "web")] * 1000)
+    rows = assign_shards(docs, 6).toPandas()
+    assert len(rows) == 3000 and (unevenness(rows) < 0.05).all()
+    assert_gapless(rows)
+
+
 def test_oversized_group_can_be_kept_whole(mixed):
     rows = assign_shards(mixed, 6, split_oversized=False).toPandas()
     assert rows[rows.doc_id >= 2000].shard.nunique() == 1
