@@ -21,7 +21,12 @@ _TEXT_RECORD = dict.fromkeys((*RESPONSES, "malformed_record"), "string")
 
 
 def ingest_response_files(
-    spark: SparkSession, *, files: str, output: str | None = None
+    spark: SparkSession,
+    *,
+    files: str,
+    single_line: bool = False,
+    crlf: bool = False,
+    output: str | None = None,
 ) -> DataFrame:
     """Load the extracts in a folder that have not been loaded yet, and return the whole table.
 
@@ -29,6 +34,11 @@ def ingest_response_files(
     record with any unreadable field goes whole to ``rejected_records``, as text, with its file
     and the reason. Spark's file stream remembers which files it has read, so loading the same
     folder again adds nothing.
+
+    Args:
+        single_line: Each line is a record, so that many tasks can share a large file. Otherwise
+            fields may hold line breaks, and each file is read by one task.
+        crlf: Records end in a carriage return and a line feed, as Windows tools write them.
     """
     folder = output_folder(spark, output)
     accepted, rejected = table_by_month(folder / ACCEPTED), PublishedTable(folder / REJECTED)
@@ -41,7 +51,8 @@ def ingest_response_files(
 
     records = (
         spark.readStream.schema(ddl(_TEXT_RECORD))
-        .options(**delimited.read_options(), columnNameOfCorruptRecord="malformed_record")
+        .options(**delimited.read_options(single_line=single_line, crlf=crlf))
+        .option("columnNameOfCorruptRecord", "malformed_record")
         .csv(str(files))
         .select("*", F.col("_metadata.file_path").alias("file"), _reason().alias("reason"))
     )

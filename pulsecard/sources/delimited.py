@@ -25,11 +25,17 @@ def write_options() -> dict[str, str]:
     return {**_DIALECT, "maxRecordsPerFile": str(_RECORDS_PER_FILE)}
 
 
-def read_options() -> dict[str, str]:
-    """Options for Spark's CSV reader; a header that differs from the declared columns fails."""
+def read_options(*, single_line: bool = False, crlf: bool = False) -> dict[str, str]:
+    """Options for Spark's CSV reader; a header that differs from the declared columns fails.
+
+    Args:
+        single_line: No field holds a line break, so that many tasks can share one file.
+        crlf: Records end in a carriage return and a line feed, not in a line feed alone.
+    """
     return {
         **_DIALECT,
-        "multiLine": "true",
+        "lineSep": "\r\n" if crlf else "\n",
+        "multiLine": "false" if single_line else "true",
         "enforceSchema": "false",
         # Spark turns an empty unquoted field into the null marker, and then every field equal to
         # the marker into null. The default marker, the empty string, would take "" with it.

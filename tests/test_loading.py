@@ -72,11 +72,38 @@ def test_ingest_types_good_records_and_explains_bad_ones(spark, tmp_path, stoppe
     assert ingest_response_files(spark, files=files, output=output).count() == 4
 
 
-def test_ingest_refuses_columns_in_another_order(spark, tmp_path):
+def test_ingest_reads_windows_line_ends_and_keeps_those_within_a_field(spark, tmp_path):
+    (tmp_path / "windows.csv").write_bytes(EXTRACT.replace("\n", "\r\n").encode())
+    loaded = ingest_response_files(spark, files=tmp_path, crlf=True)
+    assert_same_rows(
+        rows_of(loaded.select("survey_id", "value")),
+        [(1, "5"), (2, ""), (3, ' two, "odd"\r\nlines\\')],
+    )
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_many_tasks_share_an_extract_of_single_lines(spark, tmp_path, settings, line_end):
+    settings({"spark.sql.files.maxPartitionBytes": "4096"})
+    files, output = tmp_path / "files", tmp_path / "out"
+    files.mkdir()
+    good = [f'{n},323,,,ER,7/1/2019,,"é, ""{n}""",,,2019-07-02 01:30:00' for n in range(300)]
+    (files / "large.csv").write_bytes(line_end.join([HEADER, *good, "300,323", ""]).encode())
+    loaded = ingest_response_files(
+        spark, files=files, single_line=True, crlf=line_end != "\n", output=output
+    )
+    assert_same_rows(
+        rows_of(loaded.select("survey_id", "value")), [(n, f'é, "{n}"') for n in range(300)]
+    )
+    assert len(loaded.inputFiles()) > 1
+    assert rows_of(stored(spark, output, REJECTED).read().select("survey_id")) == [("300",)]
+
+
+@pytest.mark.parametrize("single_line", [False, True])
+def test_ingest_refuses_columns_in_another_order(spark, tmp_path, single_line):
     swapped = EXTRACT.replace("account_key,patient_key", "patient_key,account_key")
     (tmp_path / "swapped.csv").write_text(swapped)
     with pytest.raises(StreamingQueryException, match="header"):
-        ingest_response_files(spark, files=tmp_path)
+        ingest_response_files(spark, files=tmp_path, single_line=single_line)
 
 
 def test_extract_copies_every_row_and_type_and_resumes(spark, awkward, tmp_path, monkeypatch):
