@@ -113,12 +113,14 @@ def train(
 
     The vocabulary is the most frequent of the tokens that occur more than once. Null texts are
     empty, and repeated rows count each time. A model of no texts finds all tokens equally likely.
+    ``trusted`` is computed only once, since choosing it may take a join of the whole corpus.
     """
     if max_vocabulary + _FIRST_WORD > _LAST_ID:
         raise ValueError(f"the vocabulary can hold at most {_LAST_ID - _FIRST_WORD} words")
-    spark, texts = trusted.sparkSession, trusted.select(text_of(text).alias("text"))
+    spark = trusted.sparkSession
     limit_batches(spark)
     with _shuffle_files_released(spark), temporary_tables(spark, "ngrams") as keep:
+        texts = keep(trusted.select(text_of(text).alias("text")))
         words = texts.mapInArrow(_count_words, "word long, count long")
         words = keep(words.groupBy("word").agg(F.sum("count").alias("count")))
         keys, unknown_words = _choose_keys(words, texts.count(), max_vocabulary, shard_tokens)

@@ -75,6 +75,19 @@ def test_perplexities_equal_the_formulas_however_the_work_is_cut(spark, model):
     assert column(scored, "perplexity") == pytest.approx(expected, rel=1e-4)
 
 
+def test_training_computes_its_texts_once(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    trusted = documents(spark, TRUSTED)
+    kneser_ney.train(trusted.mapInArrow(counting, trusted.schema))
+    assert rows_read.value == len(TRUSTED)
+
+
 def test_each_language_keeps_its_own_share_and_all_ties(spark, model):
     fluent = [(at, zipf_text(40, -at - 500), "en", None) for at in range(20)]
     foreign = [(20 + at, "zz " * (1 + at) + zipf_text(5, at), None, None) for at in range(10)]
