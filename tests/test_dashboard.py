@@ -23,7 +23,7 @@ from pulsecard.plans.trends.explanations import score_change_breakdown
 from pulsecard.sources.files import Location
 from pulsecard.sources.schemas import LayoutError
 from tests import tables
-from tests.comparing import assert_matches_sql, assert_same_rows, connect, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, connect, plan_of, rows_of
 from tests.tables import answer, goal, records, write_tables
 
 JUNE_29, JUNE_30 = date(2019, 6, 29), date(2019, 6, 30)
@@ -218,6 +218,15 @@ def test_resumed_refresh_follows_changed_inputs(
         assert_matches_sql(table.read(), definition(name), hand_worked)
 
 
+@pytest.mark.parametrize("by_month", [False, True])
+def test_feed_finds_its_empty_days_without_a_scan_of_their_own(spark, small, by_month):
+    warehouse, window = Warehouse.open(spark, small), DateWindow.fiscal_year(2020)
+    feed = build_feed(warehouse, warehouse["goals"], window, by_month=by_month)
+    assert rows_of(feed)
+    final_plan = plan_of(feed).split("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan parquet [survey_id") == 2
+
+
 def test_refresh_reads_the_responses_twice(spark, hand_worked, tmp_path):
     warehouse, rows_read = Warehouse.open(spark, hand_worked), spark.sparkContext.accumulator(0)
 
