@@ -1,14 +1,14 @@
 """A trigram language model with interpolated modified Kneser-Ney smoothing, kept in shards.
 
 The estimator is that of Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language
-Modeling" (1998). No count is pruned. Only the vocabulary, whose size is a parameter, goes to every
-task. The bigram and trigram counts stay in Spark, and texts are scored by sending their trigrams to
-the shards that hold the counts.
-
-A trigram ``u v w`` has the key ``(v, u, w)`` and a bigram ``v w`` the key ``(v, w)``. A range of
-keys thus has all that is needed for ``P(w | u v)``, and one join serves every order. The ranges
-hold equal shares of the text, so a common word spreads over many shards, each with a copy of its
-bigrams. A shard that the scored texts ask much of is copied to several tasks.
+Modeling" (1998). Every word of the trusted texts is in the vocabulary, and no count is pruned. The
+counts stay in Spark, laid out as :mod:`pulsecard.llm.ngrams` describes, and texts are scored by
+sending their trigrams to the shards that hold them.
+
+``P(w | u v)`` is a sum of three products, one for each order: a *weight* that depends on the
+context alone, and the *evidence* for the word. A context shard knows both for a common word, and
+replies with summed costs. For a rare word it replies with the weights, and the word's shard with
+the evidence. One join thus serves all orders and all words.
 """
 
 import math
@@ -18,7 +18,6 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -28,76 +27,48 @@ from pyspark.sql.types import StructType
 
 from pulsecard.functions.literals import constant
 from pulsecard.llm import packets
-from pulsecard.llm.arrays import running_totals
 from pulsecard.llm.batches import BATCH_BYTES, limit_batches, slices
+from pulsecard.llm.ngrams import BOUNDARY, FIRST_RARE, MAX_COMMON_WORDS, Layout, tokenize
 from pulsecard.llm.rows import text_of
-from pulsecard.llm.words import WITH_PUNCTUATION, Tokens, Words, fold
 from pulsecard.sources.scratch import materialize, temporary_tables
 
-MAX_VOCABULARY = 500_000
+COMMON_WORDS = 500_000
 SHARD_TOKENS = 1_000_000
 TASK_TOKENS = 8_000_000
 PASSES = 3
 
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_ID_BITS = 20
-_LAST_ID = 2**_ID_BITS - 1
-_BOUNDARY, _UNKNOWN, _FIRST_WORD = range(3)
-
 # Log probabilities are added as integers, so that no sum depends on the order of its terms.
 _STEPS_PER_NAT = 2**14
 
-# What a row of the join holds, beside counts of order 2 and 3; and the shard of a batch's own rows.
+# What a row of the join holds, beside counts of order 1 to 3; and the shard of a batch's own rows.
 _REQUEST = 0
 _ROSTER = -1
 
-
-@dataclass(frozen=True)
-class Keys:
-    """Turns texts into trigram keys, and knows the first key of each shard and the end."""
-
-    words: pd.Index
-    bounds: np.ndarray
-
-    def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A key for each token and each end of a text, and how many belong to each text."""
-        tokens = _tokens(texts)
-        known = self.words.get_indexer(tokens.hashes.view(np.int64))
-        ids = np.where(known < 0, _UNKNOWN, known + _FIRST_WORD)
-        ids = np.insert(ids, np.repeat(running_totals(tokens.counts), 2), _BOUNDARY)
-        keys = ids[1:-1] << 2 * _ID_BITS | ids[:-2] << _ID_BITS | ids[2:]
-        return np.delete(keys, np.cumsum(tokens.counts + 2) - 1), tokens.counts + 1
+# In place of a word, this asks a context shard for the weights alone.
+_ANY_WORD = 0
 
 
 @dataclass(frozen=True)
 class Smoothing:
-    """The discounts of each order for counts of 0, 1, 2 and more, and the lowest order whole.
+    """The discounts of each order for counts of 0, 1, 2 and more, and the lowest order.
 
-    The words outside the vocabulary share the probability of one id, in ``unknown_words`` parts.
+    By itself, a word has the probability ``floor`` plus ``scale`` times its discounted count, which
+    ``common`` lists for the common words. An unseen word has the floor.
     """
 
     discounts: dict[int, np.ndarray]
-    unigrams: np.ndarray
-    unknown_words: int
-
-    def costs(self, counts: dict[int, packets.Entries]) -> Callable[[np.ndarray], np.ndarray]:
-        """From one shard's counts, the function that gives its keys' negative log probabilities."""
-        bigrams, trigrams = (_Order(*counts[order], self.discounts[order]) for order in (2, 3))
-
-        def cost(keys: np.ndarray) -> np.ndarray:
-            words = _last_words(keys)
-            chances = trigrams.blend(keys, bigrams.blend(_suffixes(keys), self.unigrams[words]))
-            return np.log(np.where(words == _UNKNOWN, self.unknown_words, 1) / chances)
-
-        return cost
+    common: np.ndarray
+    scale: float
+    floor: float
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """The parts that every task gets, and the table of counts by ``shard`` and ``order``."""
 
-    keys: Keys
+    layout: Layout
     smoothing: Smoothing
     counts: DataFrame
 
@@ -105,40 +76,50 @@ class LanguageModel:
 def train(
     trusted: DataFrame,
     *,
-    max_vocabulary: int = MAX_VOCABULARY,
+    common_words: int = COMMON_WORDS,
     shard_tokens: int = SHARD_TOKENS,
     text: str = "text",
 ) -> LanguageModel:
     """Count the trigrams of all the texts. Tokens are words in lower case, and runs of signs.
 
-    The vocabulary is the most frequent of the tokens that occur more than once. Null texts are
-    empty, and repeated rows count each time. A model of no texts finds all tokens equally likely.
-    ``trusted`` is computed only once, since choosing it may take a join of the whole corpus.
+    Null texts are empty, and repeated rows count each time. A model of no texts finds all tokens
+    equally likely. ``trusted`` is computed only once, since choosing it may take a join of the
+    whole corpus.
+
+    Args:
+        common_words: How many of the most frequent words every task is told of, so that they cross
+            shuffles as short ids. No result depends on it.
+        shard_tokens: About how many trusted tokens one shard counts. No result depends on it.
     """
-    if max_vocabulary + _FIRST_WORD > _LAST_ID:
-        raise ValueError(f"the vocabulary can hold at most {_LAST_ID - _FIRST_WORD} words")
+    if common_words > MAX_COMMON_WORDS:
+        raise ValueError(f"there are short ids for at most {MAX_COMMON_WORDS} words")
     spark = trusted.sparkSession
     limit_batches(spark)
     with _shuffle_files_released(spark), temporary_tables(spark, "ngrams") as keep:
         texts = keep(trusted.select(text_of(text).alias("text")))
         words = texts.mapInArrow(_count_words, "word long, count long")
         words = keep(words.groupBy("word").agg(F.sum("count").alias("count")))
-        keys, unknown_words = _choose_keys(words, texts.count(), max_vocabulary, shard_tokens)
+        n_words, n_tokens = words.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
+        common = words.orderBy(F.desc("count"), "word").limit(common_words).toArrow()
+        rare_tokens = n_tokens - int(common["count"].to_numpy().sum())
+        layout = Layout.even(common, rare_tokens, texts.count(), shard_tokens)
 
-        counted = texts.mapInArrow(partial(_count_trigrams, keys), packets.SCHEMA)
+        counted = texts.mapInArrow(partial(_count_trigrams, layout), packets.SCHEMA)
         trigrams = materialize(packets.summed(counted), "trigrams")
-        first_bigrams = _suffixes(keys.bounds)
-        bigrams = keep(_continuations(trigrams, _suffixes, first_bigrams))
-        unigrams = keep(_continuations(bigrams, _last_words, first_bigrams >> _ID_BITS))
+        bigrams = keep(_recounted(trigrams, partial(_continuations, 2), layout, 2))
+        unigrams = keep(_recounted(bigrams, partial(_continuations, 1), layout, 1))
         discounts = _discounts({1: unigrams, 2: bigrams, 3: trigrams})
 
-        ids = np.arange(len(keys.words) + _FIRST_WORD)
-        whole = packets.total(map(packets.unpack, unigrams.toArrow()["packet"]))
-        chances = _Order(*whole, discounts[1]).blend(ids, 1 / len(ids))
-        lows, highs = first_bigrams[:-1], first_bigrams[1:] + _LAST_ID + 1
-        copies = _map_packets(bigrams, partial(packets.cut, lows=lows, highs=highs))
-        counts = _by_order({2: materialize(copies, "bigrams"), 3: trigrams})
-    return LanguageModel(keys, Smoothing(discounts, chances, unknown_words), counts)
+        is_rare = F.col("shard") >= layout.first_word_shard
+        tallies = {
+            order: _recounted(table.where(is_rare), _tallies, layout, order)
+            for order, table in {1: unigrams, 2: bigrams, 3: trigrams}.items()
+        }
+        smoothing = _smoothing(unigrams.where(~is_rare).union(tallies[1]), discounts, n_words)
+        copies = _map_packets(bigrams.union(tallies[2]), layout.copy_bigrams)
+        rest = _by_order({1: unigrams.where(is_rare), 2: copies, 3: tallies[3]})
+        counts = materialize(rest, "ngrams").union(_by_order({3: trigrams}))
+    return LanguageModel(layout, smoothing, counts)
 
 
 def perplexities(
@@ -164,7 +145,7 @@ def perplexities(
     carried = docs.drop(text, "n_tokens", "perplexity")
     fields = [F.col(f"`{name}`") for name in carried.columns]
     rows = docs.select(F.struct(*fields).alias("row"), text_of(text).alias("text"))
-    lanes = _lanes(rows, model.keys, task_tokens * passes)
+    lanes = _lanes(rows, model.layout, task_tokens * passes)
     own_lanes = F.sequence(F.lit(1), constant(lanes.tolist(), "array<long>")[F.col("shard")])
     counts = model.counts.withColumn("batch", F.lit(0)).withColumn("lane", F.explode(own_lanes))
     request = StructType.fromDDL(f"{packets.SCHEMA}, lane long, batch long")
@@ -179,7 +160,7 @@ def perplexities(
         for part in range(passes):
             # In a fixed order, a task that is run again cuts the same batches.
             ordered = rows.where(own_pass == part).sortWithinPartitions(content)
-            requests = ordered.mapInArrow(partial(_requests, model.keys, lanes), request)
+            requests = ordered.mapInArrow(partial(_requests, model.layout, lanes), request)
             joined = counts.unionByName(requests.withColumn("order", F.lit(_REQUEST)))
             replies = joined.groupBy("shard", "lane").applyInArrow(answer, request)
             totals = replies.groupBy("batch").applyInArrow(_add_up_replies, result)
@@ -188,18 +169,72 @@ def perplexities(
 
 
 class _Order:
-    """The n-grams of one order: what each keeps of its count, and what each context spares."""
+    """The n-grams of one order, looked up by their names.
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> None:
-        is_first = np.diff(keys >> _ID_BITS, prepend=-1) > 0
-        context = np.cumsum(is_first) - 1
-        taken, totals = discounts[np.minimum(counts, 3)], np.bincount(context, counts)
-        self._kept = _lookup(keys, (counts - taken) / totals[context], 0.0)
-        self._spare = _lookup(keys[is_first] >> _ID_BITS, np.bincount(context, taken) / totals, 1.0)
+    Attributes:
+        kept: An n-gram's count less its discount.
+        scale: One over the summed counts of a context.
+        spare: The share of those counts that the discounts leave to the next lower order.
+    """
+
+    def __init__(self, entries: packets.Entries, discounts: np.ndarray) -> None:
+        v, u, w, values = entries
+        is_tally = w < BOUNDARY
+        seen = np.where(is_tally, values * np.clip(w, 1, 3), values)
+        taken = discounts[np.where(is_tally, w, np.minimum(values, 3))]
+        taken[is_tally] *= values[is_tally]
+        contexts, context = np.unique(packets.names(v, u, 0), return_inverse=True)
+        totals = np.bincount(context, seen)
+        self.kept = _lookup(packets.names(v, u, w), seen - taken, 0.0)
+        self.scale = _lookup(contexts, 1 / totals, 0.0)
+        self.spare = _lookup(contexts, np.bincount(context, taken) / totals, 1.0)
+
+
+class _Shard:
+    """Answers requests from one shard's counts."""
+
+    def __init__(self, smoothing: Smoothing, counts: pa.Table) -> None:
+        def order(n: int) -> _Order:
+            own = counts.filter(pc.field("order") == n)["packet"]
+            return _Order(packets.total(map(packets.unpack, own)), smoothing.discounts[n])
+
+        self._smoothing = smoothing
+        self._unigrams, self._bigrams, self._trigrams = map(order, (1, 2, 3))
+
+    def reply(self, request: packets.Entries) -> packets.Entries:
+        """For each slot: the bits of its three factors, or else two zeros and its summed cost."""
+        v, u, w, slots = request
+        if w[0] >= FIRST_RARE:
+            evidence = self._evidence(v, u, w, self._unigrams.kept(packets.names(0, 0, w)))
+            return np.vstack([slots, evidence.view(np.int32)])
+        weights, is_open = self._weights(v, u), w == _ANY_WORD
+        costs = _costs(weights, self._evidence(v, u, w, self._smoothing.common[w]))
+        sums = np.bincount(slots[~is_open], costs[~is_open]).astype(np.int64)
+        rows = np.flatnonzero(sums)
+        return np.hstack(
+            [
+                np.vstack([rows, np.zeros((2, len(rows)), np.int64), sums[rows]]),
+                np.vstack([slots[is_open], weights.view(np.int32)[:, is_open]]),
+            ]
+        )
+
+    def _weights(self, v: np.ndarray, u: np.ndarray) -> np.ndarray:
+        long, short = packets.names(v, u, 0), packets.names(v, 0, 0)
+        spare = self._trigrams.spare(long)
+        lower = spare * self._bigrams.scale(short), spare * self._bigrams.spare(short)
+        return np.array([self._trigrams.scale(long), *lower], np.float32)
+
+    def _evidence(self, v: np.ndarray, u: np.ndarray, w: np.ndarray, own: np.ndarray) -> np.ndarray:
+        trigrams = self._trigrams.kept(packets.names(v, u, w))
+        bigrams = self._bigrams.kept(packets.names(v, 0, w))
+        alone = own * self._smoothing.scale + self._smoothing.floor
+        return np.array([trigrams, bigrams, alone], np.float32)
 
-    def blend(self, keys: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
-        """The keys' probabilities, given those of the next lower order."""
-        return self._kept(keys) + self._spare(keys >> _ID_BITS) * lower
+
+def _costs(weights: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+    """Each token's negative log probability, in whole steps."""
+    chances = np.einsum("ij,ij->j", weights, evidence, dtype=np.float64)
+    return np.rint(-np.log(chances) * _STEPS_PER_NAT)
 
 
 def _lookup(keys: np.ndarray, values: np.ndarray, default: float) -> Callable:
@@ -212,19 +247,6 @@ def _lookup(keys: np.ndarray, values: np.ndarray, default: float) -> Callable:
     return find
 
 
-def _suffixes(trigrams: np.ndarray) -> np.ndarray:
-    return trigrams >> 2 * _ID_BITS << _ID_BITS | trigrams & _LAST_ID
-
-
-def _last_words(keys: np.ndarray) -> np.ndarray:
-    return keys & _LAST_ID
-
-
-def _tokens(texts: pa.Array) -> Tokens:
-    parts = [Words(fold(texts[run]), WITH_PUNCTUATION).tokens() for run in slices(texts)]
-    return Tokens(*map(np.concatenate, zip(*((part.hashes, part.counts) for part in parts))))
-
-
 def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[run] for batch in batches for run in slices(batch["text"], 2 * BATCH_BYTES))
 
@@ -242,34 +264,13 @@ def _shuffle_files_released(spark: SparkSession) -> Iterator[None]:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _bounded(batches):
-        words, counts = np.unique(_tokens(batch["text"]).hashes, return_counts=True)
+        words, counts = np.unique(tokenize(batch["text"]).hashes, return_counts=True)
         yield pa.record_batch({"word": words.view(np.int64), "count": counts})
 
 
-def _choose_keys(
-    words: DataFrame, n_texts: int, max_vocabulary: int, shard_tokens: int
-) -> tuple[Keys, int]:
-    """The vocabulary and the shards' bounds, and the number of words that are left unknown."""
-    n_words, n_tokens = words.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-    frequent = words.where(F.col("count") > 1).orderBy(F.desc("count"), "word")
-    known = frequent.limit(max_vocabulary).toArrow()
-    counts = known["count"].to_numpy()
-    mass = np.concatenate([[n_texts + 1, n_tokens - counts.sum()], counts])
-    below = running_totals(mass) / mass.sum()
-
-    # A share of all trigrams falls within the range of one ``v``, and there within that of a ``u``.
-    shards = math.ceil(mass.sum() / shard_tokens)
-    shares = np.arange(shards) / shards
-    v = np.searchsorted(below, shares, "right") - 1
-    u = np.searchsorted(below, (shares - below[v]) / np.diff(below)[v], "right") - 1
-    bounds = np.append(v << 2 * _ID_BITS | u << _ID_BITS, _LAST_ID << 2 * _ID_BITS)
-    return Keys(pd.Index(known["word"].to_numpy()), bounds), n_words - len(known) + 1
-
-
-def _count_trigrams(keys: Keys, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_trigrams(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _bounded(batches):
-        counted = np.unique(keys.trigrams(batch["text"])[0], return_counts=True)
-        yield packets.cut(counted, keys.bounds[:-1], keys.bounds[1:])
+        yield layout.deal(packets.total(layout.trigrams(batch["text"])[:1]))
 
 
 def _map_packets(
@@ -283,14 +284,27 @@ def _map_packets(
     )
 
 
-def _continuations(longer: DataFrame, shorten: Callable, bounds: np.ndarray) -> DataFrame:
-    """For the n-grams one word shorter: how many different words they follow."""
+def _recounted(table: DataFrame, change: Callable, layout: Layout, order: int) -> DataFrame:
+    """The sums of the entries of an order that ``change`` makes of a table's entries."""
+    changed = _map_packets(table, lambda it: layout.deal(packets.total([change(it)]), order))
+    return packets.summed(changed)
+
+
+def _continuations(order: int, longer: packets.Entries) -> packets.Entries:
+    """Each n-gram without its first word, to count how many different words the rest follows."""
+    v, u, w, _ = longer
+    return np.stack([v * (order == 2), np.zeros_like(u), w, np.ones_like(w)])
+
 
-    def count(entries: packets.Entries) -> pa.RecordBatch:
-        counted = np.unique(shorten(entries[0]), return_counts=True)
-        return packets.cut(counted, bounds[:-1], bounds[1:])
+def _tallies(rare: packets.Entries) -> packets.Entries:
+    """What a context must know of its rare followers, under the ids that are no words.
 
-    return packets.summed(_map_packets(longer, count))
+    Ids 1, 2 and 3 count the followers seen once, twice and more often, and 0 the sightings beyond
+    the third.
+    """
+    v, u, _, counts = rare
+    often = np.minimum(counts, 3)
+    return np.hstack([[v, u, often, np.ones_like(v)], [v, u, np.zeros_like(v), counts - often]])
 
 
 def _by_order(tables: dict[int, DataFrame]) -> DataFrame:
@@ -302,7 +316,7 @@ def _discounts(tables: dict[int, DataFrame]) -> dict[int, np.ndarray]:
     """Estimated from how many n-grams occur once to four times; halves where those are too few."""
 
     def tally(entries: packets.Entries) -> pa.RecordBatch:
-        often = np.bincount(np.minimum(entries[1], 5), minlength=5)
+        often = np.bincount(np.minimum(entries[3], 5), minlength=5)
         return pa.record_batch({"times": np.arange(1, 5), "ngrams": often[1:5]})
 
     tallies = {n: _map_packets(it, tally, "times long, ngrams long") for n, it in tables.items()}
@@ -321,36 +335,60 @@ def _discounts(tables: dict[int, DataFrame]) -> dict[int, np.ndarray]:
     return {order: estimate(n) for order, n in often.items()}
 
 
-def _lanes(rows: DataFrame, keys: Keys, task_tokens: int, fraction: float = 0.02) -> np.ndarray:
+def _smoothing(unigrams: DataFrame, discounts: dict[int, np.ndarray], n_words: int) -> Smoothing:
+    """From the common words' counts and the others' tallies, which are all that is fetched."""
+    entries = packets.total(map(packets.unpack, unigrams.toArrow()["packet"]))
+    lowest = _Order(entries, discounts[1])
+    common = lowest.kept(np.arange(entries[2].max(initial=BOUNDARY) + 1))
+    # Beside the words, the end of a text and the unseen word share what the discounts spare.
+    return Smoothing(discounts, common, float(lowest.scale(0)), lowest.spare(0) / (n_words + 2))
+
+
+def _lanes(rows: DataFrame, layout: Layout, task_tokens: int, fraction: float = 0.02) -> np.ndarray:
     """How many tasks each shard needs. A sample tells, and no result depends on it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _bounded(batches):
-            shards = np.searchsorted(keys.bounds, keys.trigrams(batch["text"])[0], "right") - 1
+            shards = np.hstack([*map(layout.shards, _questions(layout, batch["text"])[0])])
             yield pa.record_batch(list(np.unique(shards, return_counts=True)), ["shard", "asked"])
 
     asked = rows.select("text").sample(fraction, seed=0).mapInArrow(count, "shard long, asked long")
-    lanes = np.ones(len(keys.bounds) - 1, np.int64)
+    lanes = np.ones(len(layout.bounds) - 1, np.int64)
     for shard, tokens in asked.groupBy("shard").sum("asked").collect():
         lanes[shard] = math.ceil(tokens / fraction / task_tokens)
     return lanes
 
 
+def _questions(layout: Layout, texts: pa.Array) -> tuple[list[packets.Entries], dict]:
+    """What to ask context shards and word shards, and each text's numbers of tokens and rare ones.
+
+    An entry's value is the slot for its reply. There is a slot for each text's common words, then
+    one for each rare token's weights, and then one for each rare token's evidence.
+    """
+    contexts, counts = layout.trigrams(texts)
+    contexts[3] = np.repeat(np.arange(len(texts)), counts)
+    rare = np.flatnonzero(contexts[2] >= FIRST_RARE)
+    words = contexts.take(rare, axis=1)
+    sizes = {"n": counts, "rare": np.bincount(words[3], minlength=len(texts))}
+    contexts[2, rare] = _ANY_WORD
+    contexts[3, rare], words[3] = np.split(len(texts) + np.arange(2 * len(rare)), 2)
+    return [contexts, words], sizes
+
+
 def _requests(
-    keys: Keys, lanes: np.ndarray, batches: Iterator[pa.RecordBatch]
+    layout: Layout, lanes: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For each batch, its trigrams by shard with their rows' places, and a roster of the rows."""
+    """For each batch, its questions by shard, and a roster of the rows."""
     task = TaskContext.get().partitionId()
-    for number, batch in enumerate(_bounded(batches)):
-        trigrams, counts = keys.trigrams(batch["text"])
-        order = np.argsort(trigrams, kind="stable")
-        asked = trigrams[order], np.repeat(np.arange(len(batch)), counts)[order]
-        shards, packed = packets.cut(asked, keys.bounds[:-1], keys.bounds[1:]).columns
-        roster = pa.record_batch({"row": batch["row"], "n": counts})
+
+    def ask(number: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+        questions, sizes = _questions(layout, batch["text"])
+        shards, packed = pa.concat_batches(map(layout.deal, questions)).columns
+        roster = pa.record_batch({"row": batch["row"], **sizes})
         with pa.ipc.new_stream(written := pa.BufferOutputStream(), roster.schema) as stream:
             stream.write(roster)
         name = task << 32 | number
-        yield pa.record_batch(
+        return pa.record_batch(
             {
                 "shard": np.append(shards, _ROSTER),
                 "packet": pa.concat_arrays([packed, pa.array([written.getvalue().to_pybytes()])]),
@@ -359,27 +397,28 @@ def _requests(
             }
         )
 
+    return (ask(*numbered) for numbered in enumerate(_bounded(batches)))
+
 
-def _answer(smoothing: Smoothing, shard: pa.Table) -> pa.Table:
-    """Turn each request into the summed costs of its rows; a roster passes through."""
-    by_order = {order: shard.filter(pc.field("order") == order) for order in (_REQUEST, 2, 3)}
-    requests = by_order.pop(_REQUEST).select(["shard", "packet", "lane", "batch"])
+def _answer(smoothing: Smoothing, rows: pa.Table) -> pa.Table:
+    """Turn each request to one shard into its reply; a roster passes through."""
+    requests = rows.filter(pc.field("order") == _REQUEST).drop_columns("order")
     if not len(requests) or requests["shard"][0].as_py() == _ROSTER:
         return requests
-    counts = {n: packets.total(map(packets.unpack, it["packet"])) for n, it in by_order.items()}
-    cost, replies = smoothing.costs(counts), []
-    for trigrams, rows in map(packets.unpack, requests["packet"]):
-        sums = np.bincount(rows, np.rint(cost(trigrams) * _STEPS_PER_NAT)).astype(np.int64)
-        replies.append(packets.pack(np.flatnonzero(sums), sums[sums != 0]))
-    return requests.set_column(1, "packet", pa.array(replies))
+    replies = map(_Shard(smoothing, rows).reply, map(packets.unpack, requests["packet"]))
+    return requests.set_column(1, "packet", pa.array(map(packets.pack, replies), pa.binary()))
 
 
 def _add_up_replies(batch: pa.Table) -> pa.Table:
     is_roster = pc.field("shard") == _ROSTER
     roster = pa.ipc.open_stream(batch.filter(is_roster)["packet"][0].as_py()).read_next_batch()
-    costs = np.zeros(len(roster), np.int64)
-    for rows, sums in map(packets.unpack, batch.filter(~is_roster)["packet"]):
-        costs[rows] += sums
+    rows = len(roster)
+    owners = np.repeat(np.arange(rows), roster["rare"])
+    slots = np.zeros((3, rows + 2 * len(owners)), np.int64)
+    for reply in map(packets.unpack, batch.filter(~is_roster)["packet"]):
+        slots[:, reply[0]] += reply[1:]
+    factors = np.hsplit(slots[:, rows:].astype(np.int32).view(np.float32), 2)
+    costs = slots[2, :rows] + np.bincount(owners, _costs(*factors), rows)
     perplexity = np.exp(costs / _STEPS_PER_NAT / roster["n"].to_numpy())
     carried = dict(zip(roster["row"].type.names, roster["row"].flatten(), strict=True))
     return pa.table({**carried, "n_tokens": roster["n"], "perplexity": perplexity})

@@ -13,51 +13,82 @@ from pyspark.sql import DataFrame
 
 SCHEMA = "shard long, packet binary"
 
-# Sorted integer keys, and an integer value for each.
-Entries = tuple[np.ndarray, np.ndarray]
-
-
-def pack(keys: np.ndarray, values: np.ndarray) -> bytes:
-    """Compress the keys' differences and the values, each byte position by itself."""
-    numbers = np.column_stack([np.diff(keys, prepend=0), values]).astype("<i8", copy=False)
-    stream, parts = zstandard.ZstdCompressor(level=1).compressobj(numbers.nbytes), []
-    for plane in numbers.view(np.uint8).T:
-        parts += stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+# A matrix of 64-bit integers with a column for each entry: the three parts of its key, and a value.
+Entries = np.ndarray
+
+# Stands in for a number that needs more than four bytes, and that follows in full.
+_WIDE = 2**32 - 1
+_RADIX = 2**21 + 1
+
+
+def pack(entries: Entries) -> bytes:
+    """Compress each byte position by itself, with the leading parts of the keys as differences."""
+    is_wide = entries.view(np.uint64) >= _WIDE
+    narrow = np.ascontiguousarray(np.where(is_wide, _WIDE, entries), "<u4")
+    narrow[:2, 1:] = np.diff(narrow[:2])
+    planes = [plane for numbers in narrow for plane in numbers.view(np.uint8).reshape(-1, 4).T]
+    blocks = [np.array(entries.shape[1], "<i8"), *planes, entries[is_wide].astype("<i8")]
+    stream = zstandard.ZstdCompressor(level=1).compressobj(sum(it.nbytes for it in blocks))
+    parts = []
+    for block in blocks:
+        parts += stream.compress(block.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
     return b"".join([*parts, stream.flush()])
 
 
 def unpack(packet: pa.BinaryScalar) -> Entries:
     """The inverse of :func:`pack`."""
-    planes = np.frombuffer(zstandard.decompress(packet.as_buffer()), np.uint8).reshape(16, -1)
-    steps, values = np.ascontiguousarray(planes.T).view("<i8").T
-    return np.cumsum(steps), values.copy()
-
-
-def cut(entries: Entries, lows: np.ndarray, highs: np.ndarray) -> pa.RecordBatch:
-    """A row for each shard that has keys, from its ``lows`` up to but without its ``highs``."""
-    keys, values = entries
-    starts, ends = np.searchsorted(keys, lows), np.searchsorted(keys, highs)
+    content = np.frombuffer(zstandard.decompress(packet.as_buffer()), np.uint8)
+    (length,) = content[:8].view("<i8")
+    planes, wide = np.split(content[8:], [16 * length])
+    narrow = planes.reshape(4, 4, length).mT.copy().view("<u4").reshape(4, length)
+    narrow[:2] = np.cumsum(narrow[:2], axis=1, dtype=np.uint32)
+    entries = narrow.astype(np.int64)
+    entries[narrow == _WIDE] = wide.view("<i8")
+    return entries
+
+
+def names(first: np.ndarray, second: np.ndarray | int, third: np.ndarray | int) -> np.ndarray:
+    """One number for each key, whose parts must be either below 2**20 or hashes.
+
+    Keys of small parts keep their order. Two others share a name as rarely as two hashes agree.
+    """
+    return (first * _RADIX + second) * _RADIX + third
+
+
+def cut(
+    entries: Entries, places: np.ndarray, lows: np.ndarray, highs: np.ndarray
+) -> pa.RecordBatch:
+    """A row for each shard that has places, from its ``lows`` up to but without its ``highs``."""
+    order = np.argsort(places, kind="stable")
+    starts, ends = np.searchsorted(places, [lows, highs], sorter=order)
     shards = np.flatnonzero(ends > starts)
-    packets = [pack(keys[a:b], values[a:b]) for a, b in zip(starts[shards], ends[shards])]
+    packets = [pack(entries.take(order[starts[it] : ends[it]], axis=1)) for it in shards]
     return pa.record_batch({"shard": shards, "packet": pa.array(packets, pa.binary())})
 
 
 def total(parts: Iterable[Entries]) -> Entries:
-    """The sum of the values of each key."""
-    nothing = np.zeros(0, np.int64)
-    keys, values = map(np.concatenate, zip((nothing, nothing), *parts))
-    order = np.argsort(keys, kind="stable")
-    firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-    return keys[order[firsts]], np.add.reduceat(values[order], firsts)
+    """Each key once, in the order of the names, with the sum of its values."""
+    entries = np.hstack([np.zeros((4, 0), np.int64), *parts])
+    named = names(*entries[:3])
+    order = np.argsort(named, kind="stable")
+    firsts = np.flatnonzero(np.diff(named[order], prepend=~named[order[:1]]))
+    sums = entries.take(order[firsts], axis=1)
+    sums[3] = np.add.reduceat(entries[3].take(order), firsts)
+    return sums
 
 
 def summed(packets: DataFrame) -> DataFrame:
     """One packet for each shard. A task holds the sums so far, never all that it is sent."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = total([])
+        sums, waiting, n_waiting = total([]), [], 0
         for batch in batches:
-            sums = total([sums, *map(unpack, batch["packet"])])
-        yield pa.record_batch({"shard": batch["shard"][:1], "packet": [pack(*sums)]})
+            for entries in map(unpack, batch["packet"]):
+                waiting.append(entries)
+                n_waiting += entries.size
+                if n_waiting >= sums.size:
+                    sums, waiting, n_waiting = total([sums, *waiting]), [], 0
+        packet = pack(total([sums, *waiting]))
+        yield pa.record_batch({"shard": batch["shard"][:1], "packet": [packet]})
 
     return packets.groupBy("shard").applyInArrow(add_up, SCHEMA)

@@ -5,10 +5,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pulsecard.llm import kneser_ney, quality
+from pulsecard.llm import kneser_ney, packets, quality
 from pulsecard.llm.queries import perplexity_grades
 from pulsecard.llm.rows import read_table
 from tests.llm.corpus import WORDS, column, documents, table_of
@@ -26,9 +27,7 @@ class PlainModel:
     """Interpolated modified Kneser-Ney on dictionaries."""
 
     def __init__(self, texts):
-        words = Counter(word for text in texts for word in text.split())
-        self.known = {word for word, count in words.items() if count > 1}
-        self.unknown_words = len(words) - len(self.known) + 1
+        self.known = {word for text in texts for word in text.split()}
         counts = Counter(ngram for text in texts for ngram in self.trigrams(text))
         self.followers, self.discounts = defaultdict(dict), {}
         for order in (3, 2, 1):
@@ -40,10 +39,7 @@ class PlainModel:
             counts = Counter(ngram[1:] for ngram in counts)
 
     def trigrams(self, text):
-        words = [
-            it if it in self.known else "?" for it in re.findall(r"\w+|[^\w\s]+", text.lower())
-        ]
-        padded = ["|", "|", *words, "|"]
+        padded = ["|", "|", *re.findall(r"\w+|[^\w\s]+", text.lower()), "|"]
         return list(zip(padded, padded[1:], padded[2:]))
 
     def chance(self, ngram):
@@ -55,8 +51,7 @@ class PlainModel:
         return (own - discount[min(own, 3)] + spare * lower) / sum(counts.values())
 
     def perplexity(self, text):
-        ngrams = self.trigrams(text)
-        chances = [self.chance(it) / (self.unknown_words if it[2] == "?" else 1) for it in ngrams]
+        chances = list(map(self.chance, self.trigrams(text)))
         return math.exp(-sum(map(math.log, chances)) / len(chances))
 
 
@@ -75,6 +70,25 @@ def test_perplexities_equal_the_formulas_however_the_work_is_cut(spark, model):
     assert column(scored, "perplexity") == pytest.approx(expected, rel=1e-4)
 
 
+@pytest.mark.parametrize("common_words", [0, 25])
+def test_words_without_a_short_id_are_modelled_all_the_same(spark, common_words):
+    texts = [*TRUSTED[::9], *(zipf_text(300, -seed) for seed in range(200, 230)), "NEW words?!"]
+    model = kneser_ney.train(documents(spark, TRUSTED), common_words=common_words, shard_tokens=400)
+    scored = kneser_ney.perplexities(documents(spark, texts), model, passes=1)
+    expected = list(map(PlainModel(TRUSTED).perplexity, texts))
+    assert len(model.layout.words) == common_words
+    assert column(scored, "perplexity") == pytest.approx(expected, rel=1e-4)
+
+
+def test_no_shard_holds_all_followers_of_a_frequent_context(spark):
+    texts = [" ".join(f"of the w{row}x{at}" for at in range(100)) for row in range(60)]
+    model = kneser_ney.train(documents(spark, texts), common_words=10, shard_tokens=200)
+    held = Counter()
+    for shard, packet, _ in model.counts.collect():
+        held[shard] += packets.unpack(pa.scalar(packet)).shape[1]
+    assert held.total() > 6 * 6000 and max(held.values()) < 1000
+
+
 def test_training_computes_its_texts_once(spark):
     rows_read = spark.sparkContext.accumulator(0)
 

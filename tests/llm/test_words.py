@@ -1,6 +1,7 @@
 """The routines that run inside tasks, against plain Python."""
 
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -40,11 +41,18 @@ def test_slices_are_bounded_and_cover_every_text():
 
 
 @quickly
-@given(st.dictionaries(st.integers(0, 2**60), st.integers(-5, 2**40)))
-def test_packets_lose_nothing(entries):
-    keys = np.array(sorted(entries), np.int64)
-    packed = packets.pack(keys, np.array([entries[key] for key in keys], np.int64))
-    assert dict(zip(*packets.unpack(pa.scalar(packed)), strict=True)) == entries
+@given(st.lists(st.tuples(*[st.integers(-(2**63), 2**63 - 1) | st.just(2**32 - 1)] * 4)))
+def test_packets_lose_nothing(rows):
+    entries = np.array(rows, np.int64).reshape(-1, 4).T
+    assert np.array_equal(packets.unpack(pa.scalar(packets.pack(entries))), entries)
+
+
+@quickly
+@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 2**20 - 1, 0x2545F4914F6CDD1D])] * 3)))
+def test_totals_count_each_key_by_itself(keys):
+    entries = np.array([(*key, 1) for key in keys], np.int64).reshape(-1, 4).T
+    sums = packets.total(np.array_split(entries, 3, axis=1)).T.tolist()
+    assert sorted(sums) == sorted([*key, count] for key, count in Counter(keys).items())
 
 
 def test_components_join_chains_that_span_several_tasks(spark):
