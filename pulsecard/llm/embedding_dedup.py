@@ -29,9 +29,10 @@ from pulsecard.operators.joins import join_skewed
 from pulsecard.sources.scratch import materialize
 
 _INDEX = (
-    "dimension int, shard int, node long, copies long, vector array<double>,"
-    " neighbours array<array<int>>, beam long, recall double"
+    "dimension int, shard int, hash long, rehash long, copies long, vector array<double>,"
+    " node long, neighbours array<array<int>>, beam long, recall double"
 )
+_GRAPH_ORDER = [(name, "ascending") for name in ("shard", "hash", "rehash")]
 # More than single precision can be off by, so that the graph withholds no link from verification.
 _SLACK = 1e-4
 _CELLS_AT_ONCE = 2**20
@@ -76,12 +77,16 @@ def near_duplicate_vectors(
     other, and kept only if no member has an id. Other columns are ignored, and an empty table gives
     an empty result.
     """
-    rows = _nodes(embeddings, vec_id, vector).drop("vector")
+    rows = _hashed(embeddings, vec_id, vector).drop("vector")
     index = build_index(embeddings, search, vec_id=vec_id, vector=vector)
     found = materialize(_search_all_shards(index, search.min_cosine), "vector-links")
-    counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    linked = counts.join(components(found.select("node", "root")), "node", "left")
-    rows = join_skewed(rows, linked, "node", "left")
+    linked = (
+        found.groupBy("node")
+        .agg(F.sum("n_links").alias("n_links"))
+        .join(index.select("node", "hash", "rehash"), "node")
+        .join(components(found.select("node", "root")), "node", "left")
+    )
+    rows = join_skewed(rows, linked, "hash", "left", within=["rehash"])
     rows = rows.withColumn("component", F.coalesce("component", "node"))
     least = rows.groupBy("component").agg(F.min("id").alias("least"))
     component_id = F.coalesce("least", "id")
@@ -102,18 +107,20 @@ def build_index(
 ) -> DataFrame:
     """Each distinct usable vector's ``neighbours``, and its shard's ``beam`` and ``recall``."""
     distinct = (
-        _nodes(embeddings, vec_id, vector)
-        .where(F.col("node").isNotNull())
-        .groupBy("node")
+        _hashed(embeddings, vec_id, vector)
+        .where(F.col("hash").isNotNull())
+        .groupBy("hash", "rehash")
         .agg(F.count("*").alias("copies"), F.any_value("vector").alias("vector"))
     )
-    distinct = materialize(distinct, "vectors")
+    # The node numbers hold once they are written. They only name vectors, and never order them.
+    distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
     (total_bytes,) = distinct.agg(F.sum(8 * (F.size("vector") + search.degree))).first()
     shards = max(search.min_shards, math.ceil((total_bytes or 0) / search.shard_bytes))
-    sample = [row.vector for row in repeatable_sample(distinct, search.audit_queries).collect()]
+    audited = repeatable_sample(distinct.select("vector"), search.audit_queries)
+    sample = [row.vector for row in audited.collect()]
 
     def build(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("node")
+        rows = rows.sort_by(_GRAPH_ORDER)
         vectors = _unit(_matrix(rows["vector"]))
         graph = Graph.build(vectors, search.degree, search.build_beam)
         dimension = vectors.shape[1]
@@ -128,7 +135,7 @@ def build_index(
 
     sharded = distinct.select(
         F.size("vector").alias("dimension"),
-        F.pmod("node", F.lit(shards)).cast("int").alias("shard"),
+        F.pmod("hash", F.lit(shards)).cast("int").alias("shard"),
         "*",
     )
     return materialize(sharded.groupBy("dimension", "shard").applyInArrow(build, _INDEX), "graphs")
@@ -170,12 +177,19 @@ class _Shard:
         return np.concatenate(pairs), crowded
 
 
-def _nodes(embeddings: DataFrame, vec_id: str, vector: str) -> DataFrame:
-    """Each row's ``id`` and ``vector``, and a usable vector's hash as its ``node``."""
+def _hashed(embeddings: DataFrame, vec_id: str, vector: str) -> DataFrame:
+    """Each row's ``id`` and ``vector``, a usable vector's ``hash``, and an independent ``rehash``.
+
+    Among billions of vectors, some that differ would share one hash of 64 bits.
+    """
     numbers = F.col(vector).cast("array<double>")
     usable = F.forall(numbers, lambda x: F.abs(x) < math.inf) & F.exists(numbers, lambda x: x != 0)
-    node = F.when(usable, F.xxhash64(numbers))
-    return embeddings.select(F.col(vec_id).alias("id"), numbers.alias("vector"), node.alias("node"))
+    return embeddings.select(
+        F.col(vec_id).alias("id"),
+        numbers.alias("vector"),
+        F.when(usable, F.xxhash64(numbers)).alias("hash"),
+        F.xxhash64(F.lit("rehash"), numbers).alias("rehash"),
+    )
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -234,7 +248,7 @@ def _search_all_shards(index: DataFrame, min_cosine: float) -> DataFrame:
     """For each pair of shards, each linked node's ``n_links`` and a ``root`` that it reaches."""
 
     def link(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("shard", "ascending"), ("node", "ascending")])
+        rows = rows.sort_by(_GRAPH_ORDER)
         shards, nodes, copies = (rows[name].to_numpy() for name in ("shard", "node", "copies"))
         low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
         offset = np.searchsorted(shards, high)

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pulsecard.llm.embedding_dedup import GraphSearch, build_index, near_duplicate_vectors
 from pulsecard.llm.hnsw import Graph
@@ -63,6 +64,15 @@ def test_audit_widens_a_beam_that_is_too_narrow(spark, vectors):
     assert all(beam > 2 and recall >= 0.98 for beam, recall in audits)
 
 
+def test_vectors_that_share_a_hash_are_not_taken_for_copies(spark, monkeypatch):
+    xxhash64 = F.xxhash64
+    monkeypatch.setattr(F, "xxhash64", lambda *parts: xxhash64(*parts) * int(len(parts) > 1))
+    colliding = [[1.0, 0.0], [0.0, 1.0], [1.0, 0.0], [0.1, 1.0], [1.0, -1.0]]
+    result = near_duplicate_vectors(embeddings(spark, enumerate(colliding)))
+    assert column(result, "n_links", "vec_id") == [1, 1, 1, 1, 0]
+    assert column(result, "component_id", "vec_id") == [0, 1, 0, 1, 4]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     usable = [(20, [1e300, 0.0]), (21, [1e-300, 0.0]), (None, [2.0, 0.1]), (22, [1.0, 0.0, 0.0])]
