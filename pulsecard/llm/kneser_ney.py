@@ -20,7 +20,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -42,7 +42,7 @@ _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Log probabilities are added as integers, so that no sum depends on the order of its terms.
 _STEPS_PER_NAT = 2**14
 
-# What a row of the join holds, beside counts of order 1 to 3; and the shard of a batch's own rows.
+# What a row of the join holds, beside counts of order 2 and 3; and the shard of a batch's own rows.
 _REQUEST = 0
 _ROSTER = -1
 
@@ -59,7 +59,7 @@ class Smoothing:
     """
 
     discounts: dict[int, np.ndarray]
-    common: np.ndarray
+    common: Broadcast[np.ndarray]
     scale: float
     floor: float
 
@@ -116,10 +116,9 @@ def train(
             for order, table in {1: unigrams, 2: bigrams, 3: trigrams}.items()
         }
         smoothing = _smoothing(unigrams.where(~is_rare).union(tallies[1]), discounts, n_words)
-        copies = _map_packets(bigrams.union(tallies[2]), layout.copy_bigrams)
-        rest = _by_order({1: unigrams.where(is_rare), 2: copies, 3: tallies[3]})
-        counts = materialize(rest, "ngrams").union(_by_order({3: trigrams}))
-    return LanguageModel(layout, smoothing, counts)
+        copies = _map_packets(bigrams.where(~is_rare).union(tallies[2]), layout.copy_bigrams)
+        for_contexts = materialize(_by_order({2: copies, 3: tallies[3]}), "contexts")
+    return LanguageModel(layout, smoothing, for_contexts.union(_by_order({3: trigrams})))
 
 
 def perplexities(
@@ -191,15 +190,21 @@ class _Order:
 
 
 class _Shard:
-    """Answers requests from one shard's counts."""
+    """Answers requests from one shard's counts.
 
-    def __init__(self, smoothing: Smoothing, counts: pa.Table) -> None:
-        def order(n: int) -> _Order:
-            own = counts.filter(pc.field("order") == n)["packet"]
-            return _Order(packets.total(map(packets.unpack, own)), smoothing.discounts[n])
+    All trigrams that end in a rare word lie together, so its lower orders need not be stored.
+    """
 
+    def __init__(self, smoothing: Smoothing, counts: pa.Table) -> None:
+        def stored(order: int) -> Iterator[packets.Entries]:
+            return map(packets.unpack, counts.filter(pc.field("order") == order)["packet"])
+
+        trigrams = packets.total(stored(3))
+        rare = packets.total([_continuations(2, trigrams[:, trigrams[2] >= FIRST_RARE])])
+        self._trigrams = _Order(trigrams, smoothing.discounts[3])
+        self._bigrams = _Order(packets.total([rare, *stored(2)]), smoothing.discounts[2])
+        self._unigrams = _Order(packets.total([_continuations(1, rare)]), smoothing.discounts[1])
         self._smoothing = smoothing
-        self._unigrams, self._bigrams, self._trigrams = map(order, (1, 2, 3))
 
     def reply(self, request: packets.Entries) -> packets.Entries:
         """For each slot: the bits of its three factors, or else two zeros and its summed cost."""
@@ -208,7 +213,7 @@ class _Shard:
             evidence = self._evidence(v, u, w, self._unigrams.kept(packets.names(0, 0, w)))
             return np.vstack([slots, evidence.view(np.int32)])
         weights, is_open = self._weights(v, u), w == _ANY_WORD
-        costs = _costs(weights, self._evidence(v, u, w, self._smoothing.common[w]))
+        costs = _costs(weights, self._evidence(v, u, w, self._smoothing.common.value[w]))
         sums = np.bincount(slots[~is_open], costs[~is_open]).astype(np.int64)
         rows = np.flatnonzero(sums)
         return np.hstack(
@@ -303,8 +308,9 @@ def _tallies(rare: packets.Entries) -> packets.Entries:
     the third.
     """
     v, u, _, counts = rare
-    often = np.minimum(counts, 3)
-    return np.hstack([[v, u, often, np.ones_like(v)], [v, u, np.zeros_like(v), counts - often]])
+    followers = np.stack([v, u, np.minimum(counts, 3), np.ones_like(v)])
+    beyond = np.stack([v, u, np.zeros_like(v), counts - 3])
+    return np.hstack([followers, beyond[:, counts > 3]])
 
 
 def _by_order(tables: dict[int, DataFrame]) -> DataFrame:
@@ -339,7 +345,8 @@ def _smoothing(unigrams: DataFrame, discounts: dict[int, np.ndarray], n_words: i
     """From the common words' counts and the others' tallies, which are all that is fetched."""
     entries = packets.total(map(packets.unpack, unigrams.toArrow()["packet"]))
     lowest = _Order(entries, discounts[1])
-    common = lowest.kept(np.arange(entries[2].max(initial=BOUNDARY) + 1))
+    ids = np.arange(entries[2].max(initial=BOUNDARY) + 1)
+    common = unigrams.sparkSession.sparkContext.broadcast(lowest.kept(ids))
     # Beside the words, the end of a text and the unseen word share what the discounts spare.
     return Smoothing(discounts, common, float(lowest.scale(0)), lowest.spare(0) / (n_words + 2))
 

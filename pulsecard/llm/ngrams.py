@@ -15,6 +15,8 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 
 from pulsecard.llm import packets
 from pulsecard.llm.arrays import running_totals
@@ -39,7 +41,7 @@ _SIGNIFICANCE = {3: (0, 1, 2), 2: (0, 2, 1), 1: (2, 0, 1)}
 class Layout:
     """The hashes of the common words, and the first place of each shard and the end of the last."""
 
-    words: pd.Index
+    words: Broadcast[pd.Index]
     bounds: np.ndarray
 
     @classmethod
@@ -60,7 +62,8 @@ class Layout:
         word_shards = rare_tokens // shard_tokens + 1
         steps = FIRST_RARE // word_shards * np.arange(word_shards)
         bounds = [[0], (v << _BITS | u) << _BITS, FIRST_RARE + _floor(steps), [2 * FIRST_RARE]]
-        return cls(pd.Index(common["word"].to_numpy()), np.concatenate(bounds))
+        words = SparkSession.active().sparkContext.broadcast(pd.Index(common["word"].to_numpy()))
+        return cls(words, np.concatenate(bounds))
 
     @property
     def first_word_shard(self) -> int:
@@ -70,7 +73,7 @@ class Layout:
     def trigrams(self, texts: pa.Array) -> tuple[packets.Entries, np.ndarray]:
         """An entry of value 1 for each token and each end of a text, and how many each text has."""
         tokens = tokenize(texts)
-        known = self.words.get_indexer(tokens.hashes.view(np.int64))
+        known = self.words.value.get_indexer(tokens.hashes.view(np.int64))
         ids = known + FIRST_WORD
         ids[known < 0] = tokens.hashes[known < 0] % FIRST_RARE + FIRST_RARE
         ids = np.insert(ids, np.repeat(running_totals(tokens.counts), 2), BOUNDARY)

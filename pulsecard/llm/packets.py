@@ -22,10 +22,16 @@ _RADIX = 2**21 + 1
 
 
 def pack(entries: Entries) -> bytes:
-    """Compress each byte position by itself, with the leading parts of the keys as differences."""
+    """Compress each byte position by itself.
+
+    A part of a key is stored as the step from the previous key's if all earlier parts are equal.
+    """
     is_wide = entries.view(np.uint64) >= _WIDE
     narrow = np.ascontiguousarray(np.where(is_wide, _WIDE, entries), "<u4")
-    narrow[:2, 1:] = np.diff(narrow[:2])
+    continues = True
+    for part in narrow[:3]:
+        part[1:] -= part[:-1] * continues
+        continues = continues & (part[1:] == 0)
     planes = [plane for numbers in narrow for plane in numbers.view(np.uint8).reshape(-1, 4).T]
     blocks = [np.array(entries.shape[1], "<i8"), *planes, entries[is_wide].astype("<i8")]
     stream = zstandard.ZstdCompressor(level=1).compressobj(sum(it.nbytes for it in blocks))
@@ -40,8 +46,12 @@ def unpack(packet: pa.BinaryScalar) -> Entries:
     content = np.frombuffer(zstandard.decompress(packet.as_buffer()), np.uint8)
     (length,) = content[:8].view("<i8")
     planes, wide = np.split(content[8:], [16 * length])
-    narrow = planes.reshape(4, 4, length).mT.copy().view("<u4").reshape(4, length)
-    narrow[:2] = np.cumsum(narrow[:2], axis=1, dtype=np.uint32)
+    narrow = np.stack(list(planes.reshape(4, 4, length).swapaxes(0, 1)), -1).view("<u4")[..., 0]
+    restarts = np.arange(length) == 0
+    for part in narrow[:3]:
+        firsts, reached = np.flatnonzero(restarts), np.cumsum(part, dtype=np.uint32)
+        restarts |= part != 0
+        part[:] = reached - np.repeat((reached - part)[firsts], np.diff(firsts, append=length))
     entries = narrow.astype(np.int64)
     entries[narrow == _WIDE] = wide.view("<i8")
     return entries

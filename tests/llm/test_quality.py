@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pulsecard.llm import kneser_ney, packets, quality
+from pulsecard.llm import kneser_ney, ngrams, packets, quality
 from pulsecard.llm.queries import perplexity_grades
 from pulsecard.llm.rows import read_table
 from tests.llm.corpus import WORDS, column, documents, table_of
@@ -76,17 +76,19 @@ def test_words_without_a_short_id_are_modelled_all_the_same(spark, common_words)
     model = kneser_ney.train(documents(spark, TRUSTED), common_words=common_words, shard_tokens=400)
     scored = kneser_ney.perplexities(documents(spark, texts), model, passes=1)
     expected = list(map(PlainModel(TRUSTED).perplexity, texts))
-    assert len(model.layout.words) == common_words
+    assert len(model.layout.words.value) == common_words
     assert column(scored, "perplexity") == pytest.approx(expected, rel=1e-4)
 
 
 def test_no_shard_holds_all_followers_of_a_frequent_context(spark):
     texts = [" ".join(f"of the w{row}x{at}" for at in range(100)) for row in range(60)]
     model = kneser_ney.train(documents(spark, texts), common_words=10, shard_tokens=200)
-    held = Counter()
-    for shard, packet, _ in model.counts.collect():
-        held[shard] += packets.unpack(pa.scalar(packet)).shape[1]
-    assert held.total() > 6 * 6000 and max(held.values()) < 1000
+    held, counted = Counter(), 0
+    for shard, packet, order in model.counts.collect():
+        _, _, words, counts = packets.unpack(pa.scalar(packet))
+        held[shard] += len(words)
+        counted += counts[words >= ngrams.BOUNDARY].sum() * (order == 3)
+    assert counted == 60 * 301 and max(held.values()) < 1000
 
 
 def test_training_computes_its_texts_once(spark):
