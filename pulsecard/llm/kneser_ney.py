@@ -12,10 +12,11 @@ the evidence. One join thus serves all orders and all words.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -116,7 +117,8 @@ def train(
             for order, table in {1: unigrams, 2: bigrams, 3: trigrams}.items()
         }
         smoothing = _smoothing(unigrams.where(~is_rare).union(tallies[1]), discounts, n_words)
-        copies = _map_packets(bigrams.where(~is_rare).union(tallies[2]), layout.copy_bigrams)
+        # Summing and copying within one task would take two Python workers for each core.
+        copies = _map_packets(bigrams.where(~is_rare).union(keep(tallies[2])), layout.copy_bigrams)
         for_contexts = materialize(_by_order({2: copies, 3: tallies[3]}), "contexts")
     return LanguageModel(layout, smoothing, for_contexts.union(_by_order({3: trigrams})))
 
@@ -168,25 +170,24 @@ def perplexities(
 
 
 class _Order:
-    """The n-grams of one order, looked up by their names.
+    """The n-grams of one order, looked up by their names. Each must be in just one of the parts.
 
     Attributes:
         kept: An n-gram's count less its discount.
-        scale: One over the summed counts of a context.
-        spare: The share of those counts that the discounts leave to the next lower order.
+        shares: One over the summed counts of a context, and the share of those counts that the
+            discounts spare for the next lower order.
     """
 
-    def __init__(self, entries: packets.Entries, discounts: np.ndarray) -> None:
-        v, u, w, values = entries
-        is_tally = w < BOUNDARY
-        seen = np.where(is_tally, values * np.clip(w, 1, 3), values)
-        taken = discounts[np.where(is_tally, w, np.minimum(values, 3))]
-        taken[is_tally] *= values[is_tally]
-        contexts, context = np.unique(packets.names(v, u, 0), return_inverse=True)
-        totals = np.bincount(context, seen)
-        self.kept = _lookup(packets.names(v, u, w), seen - taken, 0.0)
-        self.scale = _lookup(contexts, 1 / totals, 0.0)
-        self.spare = _lookup(contexts, np.bincount(context, taken) / totals, 1.0)
+    def __init__(self, parts: Iterable[packets.Entries], discounts: np.ndarray) -> None:
+        # Each part is boiled down before the next is unpacked.
+        summaries = map(partial(_discounted, discounts), chain(parts, [packets.total([])]))
+        names, kept, contexts, seen, taken = map(np.concatenate, zip(*summaries))
+        order = np.argsort(names, kind="stable")
+        self.kept = _lookup(names[order], kept[order], np.float32([0]))
+        del names, kept, order
+        contexts, context = np.unique(contexts, return_inverse=True)
+        shares = np.ones(len(contexts)), np.bincount(context, taken)
+        self.shares = _lookup(contexts, shares / np.bincount(context, seen), np.array([[0], [1]]))
 
 
 class _Shard:
@@ -199,11 +200,10 @@ class _Shard:
         def stored(order: int) -> Iterator[packets.Entries]:
             return map(packets.unpack, counts.filter(pc.field("order") == order)["packet"])
 
-        trigrams = packets.total(stored(3))
-        rare = packets.total([_continuations(2, trigrams[:, trigrams[2] >= FIRST_RARE])])
-        self._trigrams = _Order(trigrams, smoothing.discounts[3])
-        self._bigrams = _Order(packets.total([rare, *stored(2)]), smoothing.discounts[2])
-        self._unigrams = _Order(packets.total([_continuations(1, rare)]), smoothing.discounts[1])
+        rare = packets.total(_continuations(2, it[:, it[2] >= FIRST_RARE]) for it in stored(3))
+        self._trigrams = _Order(stored(3), smoothing.discounts[3])
+        self._bigrams = _Order(chain([rare], stored(2)), smoothing.discounts[2])
+        self._unigrams = _Order([packets.merged(_continuations(1, rare))], smoothing.discounts[1])
         self._smoothing = smoothing
 
     def reply(self, request: packets.Entries) -> packets.Entries:
@@ -224,10 +224,8 @@ class _Shard:
         )
 
     def _weights(self, v: np.ndarray, u: np.ndarray) -> np.ndarray:
-        long, short = packets.names(v, u, 0), packets.names(v, 0, 0)
-        spare = self._trigrams.spare(long)
-        lower = spare * self._bigrams.scale(short), spare * self._bigrams.spare(short)
-        return np.array([self._trigrams.scale(long), *lower], np.float32)
+        scale, spare = self._trigrams.shares(packets.names(v, u, 0))
+        return np.array([scale, *spare * self._bigrams.shares(packets.names(v, 0, 0))], np.float32)
 
     def _evidence(self, v: np.ndarray, u: np.ndarray, w: np.ndarray, own: np.ndarray) -> np.ndarray:
         trigrams = self._trigrams.kept(packets.names(v, u, w))
@@ -242,12 +240,26 @@ def _costs(weights: np.ndarray, evidence: np.ndarray) -> np.ndarray:
     return np.rint(-np.log(chances) * _STEPS_PER_NAT)
 
 
-def _lookup(keys: np.ndarray, values: np.ndarray, default: float) -> Callable:
-    keys, values = np.append(keys, np.iinfo(np.int64).max), np.append(values, default)
+def _discounted(discounts: np.ndarray, entries: packets.Entries) -> tuple[np.ndarray, ...]:
+    """Each n-gram's name and what it keeps; then each run's context, counts and discounts."""
+    v, u, w, values = entries
+    seen, taken = values.copy(), discounts[np.minimum(values, 3)]
+    tallies = np.flatnonzero(w < BOUNDARY)
+    seen[tallies] *= np.maximum(w[tallies], 1)
+    taken[tallies] = discounts[w[tallies]] * values[tallies]
+    contexts = packets.names(v, u, 0)
+    runs = packets.run_starts(contexts)
+    sums = (np.add.reduceat(amounts, runs) for amounts in (seen, taken))
+    return contexts + w, (seen - taken).astype(np.float32), contexts[runs], *sums
 
-    def find(wanted: np.ndarray) -> np.ndarray:
+
+def _lookup(keys: np.ndarray, values: np.ndarray, default: np.ndarray) -> Callable:
+    """Finds sorted keys, whose values lie along the last axis."""
+    keys, values = np.append(keys, np.iinfo(np.int64).max), np.append(values, default, axis=-1)
+
+    def find(wanted: np.ndarray | int) -> np.ndarray:
         places = np.searchsorted(keys, wanted)
-        return np.where(keys[places] == wanted, values[places], default)
+        return values.take(np.where(keys[places] == wanted, places, -1), axis=-1)
 
     return find
 
@@ -275,7 +287,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _count_trigrams(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _bounded(batches):
-        yield layout.deal(packets.total(layout.trigrams(batch["text"])[:1]))
+        yield layout.deal(packets.merged(layout.trigrams(batch["text"])[0]))
 
 
 def _map_packets(
@@ -291,7 +303,7 @@ def _map_packets(
 
 def _recounted(table: DataFrame, change: Callable, layout: Layout, order: int) -> DataFrame:
     """The sums of the entries of an order that ``change`` makes of a table's entries."""
-    changed = _map_packets(table, lambda it: layout.deal(packets.total([change(it)]), order))
+    changed = _map_packets(table, lambda it: layout.deal(packets.merged(change(it)), order))
     return packets.summed(changed)
 
 
@@ -344,11 +356,12 @@ def _discounts(tables: dict[int, DataFrame]) -> dict[int, np.ndarray]:
 def _smoothing(unigrams: DataFrame, discounts: dict[int, np.ndarray], n_words: int) -> Smoothing:
     """From the common words' counts and the others' tallies, which are all that is fetched."""
     entries = packets.total(map(packets.unpack, unigrams.toArrow()["packet"]))
-    lowest = _Order(entries, discounts[1])
+    lowest = _Order([entries], discounts[1])
+    scale, spare = lowest.shares(0)
     ids = np.arange(entries[2].max(initial=BOUNDARY) + 1)
     common = unigrams.sparkSession.sparkContext.broadcast(lowest.kept(ids))
     # Beside the words, the end of a text and the unseen word share what the discounts spare.
-    return Smoothing(discounts, common, float(lowest.scale(0)), lowest.spare(0) / (n_words + 2))
+    return Smoothing(discounts, common, scale, spare / (n_words + 2))
 
 
 def _lanes(rows: DataFrame, layout: Layout, task_tokens: int, fraction: float = 0.02) -> np.ndarray:

@@ -76,17 +76,26 @@ def cut(
     return pa.record_batch({"shard": shards, "packet": pa.array(packets, pa.binary())})
 
 
-def total(parts: Iterable[Entries]) -> Entries:
+def run_starts(numbers: np.ndarray) -> np.ndarray:
+    """Where each run of equal integers begins."""
+    return np.flatnonzero(np.diff(numbers, prepend=~numbers[:1]))
+
+
+def merged(entries: Entries) -> Entries:
     """Each key once, in the order of the names, with the sum of its values."""
-    entries = np.hstack([np.zeros((4, 0), np.int64), *parts])
     named = names(*entries[:3])
     order = np.argsort(named, kind="stable")
-    firsts = np.flatnonzero(np.diff(named[order], prepend=~named[order[:1]]))
+    firsts = run_starts(named[order])
     sums = entries.take(order[firsts], axis=1)
     sums[3] = np.add.reduceat(entries[3].take(order), firsts)
     return sums
 
 
+def total(parts: Iterable[Entries]) -> Entries:
+    """The entries of all the parts, :func:`merged`."""
+    return merged(np.hstack([np.zeros((4, 0), np.int64), *parts]))
+
+
 def summed(packets: DataFrame) -> DataFrame:
     """One packet for each shard. A task holds the sums so far, never all that it is sent."""
 
