@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from pulsecard.functions.literals import constant
 from pulsecard.llm import packets
-from pulsecard.llm.batches import BATCH_BYTES, limit_batches, slices
+from pulsecard.llm.batches import limit_batches, slices
 from pulsecard.llm.ngrams import BOUNDARY, FIRST_RARE, MAX_COMMON_WORDS, Layout, tokenize
 from pulsecard.llm.rows import text_of
 from pulsecard.sources.scratch import materialize, temporary_tables
@@ -40,6 +40,9 @@ PASSES = 3
 
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The work arrays for the trigrams of a slice of texts take some 25 times its size.
+_SLICE_BYTES = 3 * 1024 * 1024
+
 # Log probabilities are added as integers, so that no sum depends on the order of its terms.
 _STEPS_PER_NAT = 2**14
 
@@ -265,7 +268,7 @@ def _lookup(keys: np.ndarray, values: np.ndarray, default: np.ndarray) -> Callab
 
 
 def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[run] for batch in batches for run in slices(batch["text"], 2 * BATCH_BYTES))
+    return (batch[run] for batch in batches for run in slices(batch["text"], _SLICE_BYTES))
 
 
 @contextmanager

@@ -100,14 +100,20 @@ def summed(packets: DataFrame) -> DataFrame:
     """One packet for each shard. A task holds the sums so far, never all that it is sent."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, waiting, n_waiting = total([]), [], 0
+        held, unmerged = [total([])], 0
         for batch in batches:
             for entries in map(unpack, batch["packet"]):
-                waiting.append(entries)
-                n_waiting += entries.size
-                if n_waiting >= sums.size:
-                    sums, waiting, n_waiting = total([sums, *waiting]), [], 0
-        packet = pack(total([sums, *waiting]))
+                held.append(entries)
+                unmerged += entries.size
+                if unmerged >= held[0].size:
+                    held, unmerged = [total(_drained(held))], 0
+        packet = pack(total(_drained(held)))
         yield pa.record_batch({"shard": batch["shard"][:1], "packet": [packet]})
 
     return packets.groupBy("shard").applyInArrow(add_up, SCHEMA)
+
+
+def _drained(parts: list[Entries]) -> Iterator[Entries]:
+    """Empty a list, so that its arrays are freed as soon as they have been copied."""
+    while parts:
+        yield parts.pop()
