@@ -1,6 +1,6 @@
 """Checking the size of a table before relying on its being small."""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 
 class SummaryTooLarge(RuntimeError):
@@ -12,6 +12,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks the session shares a shuffle among."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fetch_summary(summary: DataFrame, max_rows: int) -> list[Row]:
     """All rows of an aggregate, or :class:`SummaryTooLarge`; never only some of them."""
     rows = summary.take(max_rows + 1)

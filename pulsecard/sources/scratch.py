@@ -43,6 +43,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _through_files(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+def materialize_in_buckets(rows: DataFrame, key: str, buckets: int, purpose: str) -> DataFrame:
+    """A :func:`materialize` after which grouping or joining by ``key`` never shuffles the rows."""
+    spark, name = rows.sparkSession, f"pulsecard_{uuid4().hex}"
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    place = scratch_folder(spark, purpose).qualified()
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=place, compression="zstd")
+    # Spark learns of buckets only from its catalog, but the DataFrame outlives the entry.
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 @contextmanager
 def temporary_tables(
     spark: SparkSession, purpose: str

@@ -7,16 +7,15 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from pulsecard.sources.schemas import INPUTS
-
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each input table in a folder."""
+    """An in-process DuckDB with a view for each table in a folder."""
     connection = duckdb.connect(config={"threads": 2})
-    for name in INPUTS:
-        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+    for table in Path(folder).glob("*.parquet"):
+        files = table / "*.parquet" if table.is_dir() else table
+        connection.read_parquet(str(files)).create_view(table.stem)
     return connection
 
 
