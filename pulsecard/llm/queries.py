@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsecard.llm import (
+    collocations,
     decontamination,
+    divergence,
     embedding_dedup,
     kneser_ney,
     licenses,
@@ -19,9 +21,11 @@ from pulsecard.llm import (
     sharding,
     simhash,
     starter_examples,
+    substring_dedup,
+    term_counts,
     toxicity,
 )
-from pulsecard.llm.rows import read_table
+from pulsecard.llm.rows import read_table, text_of
 
 SHARDS = 40
 
@@ -125,6 +129,29 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to repeated passages, and a digest of those that stay."""
+    cleaned = substring_dedup.remove_repeats(
+        read_table(spark, folder, "documents").select("doc_id", "text")
+    )
+    kept = F.trim(F.regexp_replace(text_of("text"), r"\s{2,}|[\t-\r]", " "))
+    return cleaned.select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"), "removed"
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Each source's distance from the others of its language, and the terms that it overuses."""
+    return divergence.audit_sources(term_counts.count_terms(read_table(spark, folder, "documents")))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's closest phrases, with the counts of the phrase and of its two parts."""
+    return collocations.top_collocations(read_table(spark, folder, "documents")).selectExpr(
+        "lang", "rank", "phrase", "count AS a", "left AS l", "right AS r", "n", "score"
+    )
+
+
 def _label_list(labels: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
 
