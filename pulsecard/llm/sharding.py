@@ -10,13 +10,14 @@ parallel, and each lane fills its own share of the capacity that is left.
 """
 
 import math
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsecard.llm.rows import keep_once, row_key, text_of
+from pulsecard.llm.rows import row_key, text_of
 from pulsecard.operators.joins import join_skewed
 from pulsecard.sources.scratch import materialize
 
@@ -28,7 +29,6 @@ LOADS = {"size": 4.0, "tokens": 2.0, "rows": 1.0}
 # A group is heavy from this part of a shard's capacity in some respect, so that there are at most
 # ``len(LOADS) * shards * _HEAVY_PARTS`` heavy groups.
 _HEAVY_PARTS = 32
-_ALWAYS_WHOLE_ROWS = 100
 _ROW_OVERHEAD_BYTES = 16
 _ROWS_NUMBERED_AT_ONCE = 100_000
 
@@ -38,7 +38,7 @@ def assign_shards(
     shards: int,
     *,
     tokens: Column | None = None,
-    split_oversized: bool = True,
+    split_to: float | None = None,
     lane_groups: int = LANE_GROUPS,
     doc_id: str = "doc_id",
     text: str = "text",
@@ -53,11 +53,12 @@ def assign_shards(
 
     Args:
         tokens: Each row's token count, null being none; by default its words are counted.
-        split_oversized: Spread a group of over 100 copies that would not fit in an empty shard.
-            If it is kept whole instead, the shards cannot be even.
+        split_to: By default every group stays whole, and one that is larger than a shard makes them
+            uneven. With this, such a group is dealt at random into the fewest parts that take about
+            this share of a shard each: 1 spreads it least, and smaller shares balance best.
         lane_groups: About how many groups one task places.
     """
-    plan = _plan(docs, shards, tokens, split_oversized, lane_groups, doc_id, text)
+    plan = _plan(docs, shards, tokens, split_to, lane_groups, doc_id, text)
     return plan.select(F.col("key.id").alias(doc_id), "size", "tokens", "crc32", "shard", "slot")
 
 
@@ -67,19 +68,21 @@ def write_shards(
     path: str,
     *,
     tokens: Column | None = None,
-    doc_id: str = "doc_id",
+    split_to: float | None = None,
     text: str = "text",
 ) -> None:
     """Write the rows to new Parquet folders ``path/shard=N``, in the order of their ``slot``.
 
-    Input columns of those two names are replaced. Rows with the same id and text are taken to be
-    repeats of one row. Many tasks write each shard.
+    Every input row is written once with its own values, whichever it shares with others. Input
+    columns of those two names are replaced. Many tasks write each shard. The arguments are those of
+    :func:`assign_shards`.
     """
-    plan = _plan(docs, shards, tokens, True, LANE_GROUPS, doc_id, text)
-    plan = materialize(plan.select("key", "shard", "slot"), "shard-plan")
-    rows = keep_once(docs.drop("shard", "slot"), row_key(doc_id, text), plan.select("key"))
-    rows = rows.select(row_key(doc_id, text).alias("key"), F.struct("*").alias("row"))
-    placed = plan.join(rows, "key").select("row.*", "shard", "slot")
+    # The numbers tell equal rows apart, and hold once they are written.
+    number = f"number_{uuid4().hex}"
+    rows = materialize(docs.withColumn(number, F.monotonically_increasing_id()), "numbered")
+    plan = assign_shards(rows, shards, tokens=tokens, split_to=split_to, doc_id=number, text=text)
+    placed = rows.drop("shard", "slot").join(plan.select(number, "shard", "slot"), number)
+    placed = placed.drop(number)
     placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
@@ -96,7 +99,7 @@ def _plan(
     docs: DataFrame,
     shards: int,
     tokens: Column | None,
-    split_oversized: bool,
+    split_to: float | None,
     lane_groups: int,
     doc_id: str,
     text: str,
@@ -117,8 +120,8 @@ def _plan(
     )
     totals = rows.agg(*(F.greatest(F.sum(load), F.lit(1)).alias(load) for load in LOADS)).first()
     capacity = np.array(totals) / shards
-    if split_oversized:
-        rows = _split_oversized(rows, capacity)
+    if split_to:
+        rows = _split_oversized(rows, capacity, split_to)
     placed = _place_groups(materialize(_groups(rows), "groups"), shards, capacity, lane_groups)
     blocks = math.ceil(totals["rows"] / shards / _ROWS_NUMBERED_AT_ONCE)
     return _with_slots(materialize(join_skewed(rows, placed, "group"), "placed"), blocks)
@@ -149,12 +152,12 @@ def _fill(capacity: np.ndarray) -> Column:
     return F.greatest(*(F.col(load) / room for load, room in zip(LOADS, capacity.tolist())))
 
 
-def _split_oversized(rows: DataFrame, capacity: np.ndarray) -> DataFrame:
-    """Cut the groups that overflow a shard, at most three for each shard, into light parts."""
+def _split_oversized(rows: DataFrame, capacity: np.ndarray, split_to: float) -> DataFrame:
+    """Cut the groups that overflow a shard, at most three for each shard, into parts."""
     oversized = (
         _groups(rows)
-        .where((_fill(capacity) > 1) & (F.col("rows") > _ALWAYS_WHOLE_ROWS))
-        .select("group", F.ceil(_fill(capacity) * _HEAVY_PARTS).alias("parts"))
+        .where(_fill(capacity) > 1)
+        .select("group", F.ceil(_fill(capacity) / split_to).alias("parts"))
     )
     part = F.pmod(F.xxhash64("draw"), F.col("parts"))
     cut = rows.join(F.broadcast(oversized), "group", "left")

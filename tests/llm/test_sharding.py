@@ -1,7 +1,9 @@
 """Sharding by its laws: even loads, copies together, and slots without gaps."""
 
+import math
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -49,7 +51,7 @@ def test_query_keeps_copies_together_in_even_shards(spark, large):
 def test_lanes_balance_all_loads_whatever_the_partitioning(mixed, monkeypatch):
     monkeypatch.setattr("pulsecard.llm.sharding._ROWS_NUMBERED_AT_ONCE", 100)
     first, second = (
-        assign_shards(docs, 6, lane_groups=700).toPandas().sort_values("doc_id", ignore_index=True)
+        assign_shards(docs, 6, split_to=1 / 32, lane_groups=700).orderBy("doc_id").toPandas()
         for docs in (mixed, mixed.repartition(3))
     )
     assert (unevenness(first) < 0.05).all() and first.equals(second)
@@ -57,18 +59,52 @@ def test_lanes_balance_all_loads_whatever_the_partitioning(mixed, monkeypatch):
 
 
 @pytest.mark.parametrize("doc_id", [7, None])
-def test_a_row_that_makes_up_a_third_of_the_table_is_spread(spark, monkeypatch, doc_id):
+def test_a_row_that_makes_up_a_third_of_the_table_can_be_spread(spark, monkeypatch, doc_id):
     monkeypatch.setattr("pulsecard.llm.sharding._ROWS_NUMBERED_AT_ONCE", 64)
     others = [(number, prose(1 + number % 79, number), "en", "web") for number in range(2000)]
     docs = table_of(spark, others + [(doc_id, prose(40, seed=-1), "en", "web")] * 1000)
-    rows = assign_shards(docs, 6).toPandas()
+    rows = assign_shards(docs, 6, split_to=1 / 32).toPandas()
     assert len(rows) == 3000 and (unevenness(rows) < 0.05).all()
     assert_gapless(rows)
 
 
-def test_oversized_group_can_be_kept_whole(mixed):
-    rows = assign_shards(mixed, 6, split_oversized=False).toPandas()
-    assert rows[rows.doc_id >= 2000].shard.nunique() == 1
+def test_groups_of_any_size_stay_whole(spark):
+    texts = ["a b" * 400] * 100 + ["c d" * 400] * 101 + ["e"] * 5000 + list(map(str, range(900)))
+    rows = assign_shards(documents(spark, texts), 40).orderBy("doc_id").toPandas()
+    assert rows.assign(text=texts).groupby("text").shard.nunique().max() == 1
+    assert_gapless(rows)
+
+
+def test_an_oversized_group_can_be_split_into_the_fewest_parts(mixed):
+    rows = assign_shards(mixed, 7, split_to=1).toPandas()
+    loads = rows.assign(rows=1)[["size", "tokens", "rows"]]
+    needed = math.ceil((7 * loads[rows.doc_id >= 2000].sum() / loads.sum()).max())
+    assert rows[rows.doc_id >= 2000].shard.nunique() == needed
+
+
+def test_heavy_groups_are_placed_as_a_plain_sequential_packer_does(spark):
+    texts = [prose(20 + 7 * seed, seed) for seed in range(30) for _ in range(1 + seed % 3)]
+    loads = {
+        text: [copies * (len(text.encode()) + 16), copies * len(text.split()), copies]
+        for text, copies in Counter(texts).items()
+    }
+    scales = [5 * full / sum(load) for full, load in zip((4, 2, 1), zip(*loads.values()))]
+    loads = {text: np.multiply(load, scales) for text, load in loads.items()}
+    room, expected = [np.array([4.0, 2.0, 1.0]) for _ in range(5)], {}
+    for text in sorted(loads, key=lambda it: -sum(loads[it])):
+        fits = [sum(own * loads[text]) for own in room]
+        # Of shards that tie, as the empty ones do, this is the lowest.
+        expected[text] = fits.index(max(fits))
+        room[expected[text]] -= loads[text]
+    placed = assign_shards(documents(spark, texts), 5)
+    assert column(placed, "shard") == [expected[text] for text in texts]
+
+
+def test_rows_that_share_id_and_text_keep_their_own_values(spark, tmp_path):
+    rows = [(None, "same", "en", "web"), (None, "same", "en", "books")] * 2
+    write_shards(table_of(spark, rows), 2, f"{tmp_path}/shards")
+    written = spark.read.parquet(f"{tmp_path}/shards")
+    assert sorted(column(written, "source")) == ["books", "books", "web", "web"]
 
 
 def test_odd_rows_are_all_written(spark, odd_docs, tmp_path):
