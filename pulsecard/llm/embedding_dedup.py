@@ -1,19 +1,18 @@
 """Near-duplicate embeddings, found with a navigable graph for each shard.
 
 Equal vectors are merged, and the rest are hashed into shards, so that even a huge group of near
-copies spreads evenly. Each shard builds its graph and audits it against brute force, doubling its
-beam until the recall passes. Every vector then queries every shard. One task serves a pair of
-shards in both directions, so a link that either end finds counts for both. It verifies the cosines
-in double precision and reports one row for each linked vector, never the pairs.
+copies spreads evenly. A shard gathers such crowds into classes, builds its graph over the classes
+and the lone vectors, and audits it against brute force, doubling its beam until the recall passes.
+For every two shards, one task has the vectors of the one query the graph of the other. A verified
+link counts for both its ends, and the task reports one row for each linked vector, never the pairs.
 
-Every vector visits every shard, so the work grows with the number of vectors times the number of
+Every vector meets every shard, so the work grows with the number of vectors times the number of
 shards. Make the shards as large as a task's memory allows.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,21 +20,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsecard.llm.arrays import Forest
-from pulsecard.llm.hnsw import QUERIES_AT_ONCE, Graph
+from pulsecard.llm.arrays import Forest, running_totals
+from pulsecard.llm.hnsw import Graph
 from pulsecard.llm.linking import components
 from pulsecard.llm.rows import repeatable_sample
-from pulsecard.operators.joins import join_skewed
+from pulsecard.llm.vector_classes import Classes, Links, gather, unit
+from pulsecard.operators.joins import broadcast_if_small, join_skewed
 from pulsecard.sources.scratch import materialize
 
 _INDEX = (
     "dimension int, shard int, hash long, rehash long, copies long, vector array<double>,"
-    " node long, neighbours array<array<int>>, beam long, recall double"
+    " node long, place long, neighbours array<array<int>>, beam long, recall double"
 )
-_GRAPH_ORDER = [(name, "ascending") for name in ("shard", "hash", "rehash")]
-# More than single precision can be off by, so that the graph withholds no link from verification.
-_SLACK = 1e-4
-_CELLS_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
@@ -52,7 +48,7 @@ class GraphSearch:
     """
 
     min_cosine: float = 0.9
-    min_recall: float = 0.95
+    min_recall: float = 0.98
     audit_queries: int = 400
     shard_bytes: int = 32 * 1024 * 1024
     min_shards: int = 4
@@ -77,20 +73,24 @@ def near_duplicate_vectors(
     other, and kept only if no member has an id. Other columns are ignored, and an empty table gives
     an empty result.
     """
-    rows = _hashed(embeddings, vec_id, vector).drop("vector")
     index = build_index(embeddings, search, vec_id=vec_id, vector=vector)
     found = materialize(_search_all_shards(index, search.min_cosine), "vector-links")
     linked = (
-        found.groupBy("node")
-        .agg(F.sum("n_links").alias("n_links"))
-        .join(index.select("node", "hash", "rehash"), "node")
-        .join(components(found.select("node", "root")), "node", "left")
+        found.unionByName(components(found.select("node", "root")), allowMissingColumns=True)
+        .groupBy("node")
+        .agg(
+            *(F.max(name).alias(name) for name in ("hash", "rehash")),
+            F.sum("n_links").alias("n_links"),
+            F.coalesce(F.max("component"), "node").alias("component"),
+        )
     )
+    linked = broadcast_if_small(materialize(linked, "linked-vectors"))
+    rows = _hashed(embeddings, vec_id, vector).drop("vector")
     rows = join_skewed(rows, linked, "hash", "left", within=["rehash"])
-    rows = rows.withColumn("component", F.coalesce("component", "node"))
+    rows = materialize(rows.select("id", "n_links", "component"), "vector-groups")
     least = rows.groupBy("component").agg(F.min("id").alias("least"))
     component_id = F.coalesce("least", "id")
-    return join_skewed(rows, least, "component", "left").select(
+    return join_skewed(rows, broadcast_if_small(least), "component", "left").select(
         F.col("id").alias(vec_id),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),
@@ -105,7 +105,11 @@ def build_index(
     vec_id: str = "vec_id",
     vector: str = "embedding",
 ) -> DataFrame:
-    """Each distinct usable vector's ``neighbours``, and its shard's ``beam`` and ``recall``."""
+    """Each distinct usable vector's ``place`` in its shard, and that one's ``beam`` and ``recall``.
+
+    The first vector of each class has the class's ``neighbours``. The recall is null if no query of
+    the audit had anything to find.
+    """
     distinct = (
         _hashed(embeddings, vec_id, vector)
         .where(F.col("hash").isNotNull())
@@ -120,17 +124,24 @@ def build_index(
     sample = [row.vector for row in audited.collect()]
 
     def build(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by(_GRAPH_ORDER)
-        vectors = _unit(_matrix(rows["vector"]))
-        graph = Graph.build(vectors, search.degree, search.build_beam)
+        rows = rows.sort_by([("hash", "ascending"), ("rehash", "ascending")])
+        vectors = unit(_matrix(rows["vector"]))
+        firsts = gather(vectors, search.min_cosine)
+        order = np.argsort(firsts, kind="stable")
+        classes = Classes(vectors[order], np.flatnonzero(firsts[order] == order), search.min_cosine)
+        graph = Graph.build(classes.centres, search.degree, search.build_beam)
         dimension = vectors.shape[1]
         queries = np.reshape([it for it in sample if len(it) == dimension], (-1, dimension))
-        beam, recall = _audit(vectors, graph, _unit(queries), search)
-        neighbours = [[it[n] for it in graph.layers[::-1] if n < len(it)] for n in range(len(rows))]
+        beam, recall = _audit(classes, graph, unit(queries), search)
+        neighbours = [None] * len(rows)
+        for node, start in enumerate(classes.starts):
+            neighbours[start] = [links[node] for links in graph.layers[::-1] if node < len(links)]
         return (
-            rows.append_column("neighbours", pa.array(neighbours))
+            rows.take(order)
+            .append_column("place", [np.arange(len(rows))])
+            .append_column("neighbours", pa.array(neighbours))
             .append_column("beam", pa.repeat(beam, len(rows)))
-            .append_column("recall", pa.repeat(recall, len(rows)))
+            .append_column("recall", pa.repeat(pa.scalar(recall, pa.float64()), len(rows)))
         )
 
     sharded = distinct.select(
@@ -143,38 +154,27 @@ def build_index(
 
 @dataclass(frozen=True)
 class _Shard:
-    """A shard's unit vectors in double precision, its graph, and the beam to search it with."""
+    """A shard's classes, the graph of their centres, and the beam to search it with."""
 
-    vectors: np.ndarray
+    classes: Classes
     graph: Graph
     beam: int
 
     @classmethod
-    def load(cls, rows: pa.Table) -> "_Shard":
-        vectors, lists = _unit(_matrix(rows["vector"])), rows["neighbours"].combine_chunks()
+    def load(cls, rows: pa.Table, min_cosine: float) -> "_Shard":
+        opening = np.flatnonzero(rows["neighbours"].is_valid())
+        classes = Classes(unit(_matrix(rows["vector"])), opening, min_cosine)
+        lists = rows["neighbours"].take(opening).combine_chunks()
         starts, heights = lists.offsets.to_numpy()[:-1], lists.value_lengths().to_numpy()
         levels = reversed(range(heights[0]))
         layers = [_matrix(lists.values.take(starts[heights > level] + level)) for level in levels]
-        return cls(vectors, Graph(vectors.astype(np.float32), layers), rows["beam"][0].as_py())
-
-    def matches(self, queries: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-        """Verified (query, node) rows, and which queries are crowded and so left out of them.
-
-        A query is crowded if matches fill its beam, for then it may have any number of others. So
-        is every query if the beam could hold the whole shard.
-        """
-        pairs, crowded = [np.zeros((0, 2), np.int64)], np.ones(len(queries), bool)
-        if self.beam >= len(self.vectors):
-            return pairs[0], crowded
-        for first in range(0, len(queries), QUERIES_AT_ONCE):
-            nodes, cosines = self.graph.search(queries[first : first + QUERIES_AT_ONCE], self.beam)
-            close = cosines >= min_cosine - _SLACK
-            crowded[first : first + QUERIES_AT_ONCE] = close[:, -1]
-            query, place = np.nonzero(close & ~close[:, -1:])
-            query, node = query + first, nodes[query, place]
-            verified = np.vecdot(queries[query], self.vectors[node]) >= min_cosine
-            pairs.append(np.column_stack([query, node])[verified])
-        return np.concatenate(pairs), crowded
+        graph = Graph(classes.centres.astype(np.float32), layers)
+        return cls(classes, graph, rows["beam"][0].as_py())
+
+    def links(self, queries: np.ndarray) -> Iterator[Links]:
+        """What the graph finds for some unit vectors, verified."""
+        for found in self.graph.within(queries, self.beam, self.classes.reach):
+            yield from self.classes.verify(queries, *found)
 
 
 def _hashed(embeddings: DataFrame, vec_id: str, vector: str) -> DataFrame:
@@ -196,94 +196,98 @@ def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-
-
-def _exact_matches(
-    left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray, min_cosine: float
-) -> Iterator[np.ndarray]:
-    """All matching pairs of the chosen ``rows`` of one side and ``columns`` of the other."""
-    rows, columns = np.flatnonzero(rows), np.flatnonzero(columns)
-    against, at_once = right[columns].T, _CELLS_AT_ONCE // (len(columns) + 1) + 1
-    for first in range(0, len(rows), at_once):
-        row, column = np.nonzero(left[rows[first : first + at_once]] @ against >= min_cosine)
-        yield np.column_stack([rows[row + first], columns[column]])
-
-
 def _audit(
-    vectors: np.ndarray, graph: Graph, sample: np.ndarray, search: GraphSearch
-) -> tuple[int, float]:
+    classes: Classes, graph: Graph, sample: np.ndarray, search: GraphSearch
+) -> tuple[int, float | None]:
     """The first beam whose recall passes, on the sample and on the hardest queries, and the recall.
 
-    Few vectors of a table may have a near copy, so the sample alone could prove too little. A beam
-    as wide as the shard finds everything, which ends the widening.
+    Few vectors of a table may have a near copy, so the sample alone could prove too little. The
+    widening also ends with a beam that can hold the whole graph.
     """
-    chance = np.random.default_rng(0)
-    origins = vectors[chance.integers(len(vectors), size=search.audit_queries)]
+    vectors, chance = classes.vectors, np.random.default_rng(0)
+    origins = vectors[chance.choice(classes.starts, search.audit_queries)]
     aside = chance.standard_normal(origins.shape)
     aside -= np.vecdot(aside, origins)[:, None] * origins
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
-    angle = math.acos(min(search.min_cosine + _SLACK, 1))
-    query_sets = [sample, _unit(math.cos(angle) * origins + math.sin(angle) * aside)]
-
-    def recall(shard: _Shard, queries: np.ndarray, true: np.ndarray) -> float:
-        pairs, crowded = shard.matches(queries, search.min_cosine)
-        found = np.bincount(pairs[:, 0], minlength=len(queries))
-        judged = ~crowded & (true > 0)
-        return float(np.mean(found[judged] / true[judged])) if judged.any() else 1.0
-
+    angle = 0.999 * math.acos(search.min_cosine)
+    query_sets = [sample, unit(math.cos(angle) * origins + math.sin(angle) * aside)]
     truths = [
-        np.array([np.sum(vectors @ query >= search.min_cosine) for query in queries])
+        (queries, np.array([np.sum(vectors @ query >= search.min_cosine) for query in queries]))
         for queries in query_sets
     ]
-    shard = _Shard(vectors, graph, search.first_beam)
-    while (least := min(map(recall, [shard] * 2, query_sets, truths))) < min(search.min_recall, 1):
-        shard = _Shard(vectors, graph, 2 * shard.beam)
-    return shard.beam, least
+
+    def recall(shard: _Shard, queries: np.ndarray, true: np.ndarray) -> float:
+        found = np.zeros(len(queries))
+        for query, first, end in shard.links(queries):
+            found += np.bincount(query, end - first, len(queries))
+        return float(np.mean(found[true > 0] / true[true > 0]))
+
+    shard = _Shard(classes, graph, search.first_beam)
+    while True:
+        least = min((recall(shard, *it) for it in truths if it[1].any()), default=None)
+        if least is None or least >= search.min_recall or shard.beam >= len(classes.starts):
+            return shard.beam, least
+        shard = _Shard(classes, graph, 2 * shard.beam)
 
 
 def _search_all_shards(index: DataFrame, min_cosine: float) -> DataFrame:
     """For each pair of shards, each linked node's ``n_links`` and a ``root`` that it reaches."""
 
     def link(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by(_GRAPH_ORDER)
-        shards, nodes, copies = (rows[name].to_numpy() for name in ("shard", "node", "copies"))
+        rows = rows.sort_by([("shard", "ascending"), ("place", "ascending")])
         low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
-        offset = np.searchsorted(shards, high)
-        n_links, forest = (copies - 1) * (low == high), Forest(len(rows))
+        shards, counter = rows["shard"].to_numpy(), _LinkCounter(rows["copies"].to_numpy())
         if (shards[0], shards[-1]) == (low, high):
-            right = _Shard.load(rows[offset:])
-            for pairs in _links(_Shard.load(rows[:offset]) if offset else right, right, min_cosine):
-                one, other = pairs[:, 0], pairs[:, 1] + offset
-                np.add.at(n_links, one, copies[other])
-                np.add.at(n_links, other, copies[one])
-                forest.link(one, other)
-        found = pa.table({"node": nodes, "n_links": n_links, "root": nodes[forest.roots()]})
-        return found.filter(n_links > 0)
+            offset = np.searchsorted(shards, high)
+            searched = _Shard.load(rows[offset:], min_cosine)
+            if low == high:
+                _link_within(searched, counter)
+            else:
+                for query, first, end in searched.links(unit(_matrix(rows["vector"][:offset]))):
+                    counter.add(query, first + offset, end + offset)
+        n_links = counter.totals() + (rows["copies"].to_numpy() - 1) * (low == high)
+        return (
+            rows.select(["hash", "rehash", "node"])
+            .append_column("n_links", [n_links])
+            .append_column("root", rows["node"].take(counter.forest.roots()))
+            .filter(n_links > 0)
+        )
 
     last_shard = index.agg(F.max("shard")).first()[0] or 0
     return (
         index.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(last_shard))))
         .withColumns({"low": F.least("shard", "other"), "high": F.greatest("shard", "other")})
+        .withColumn("neighbours", F.when(F.col("shard") == F.col("high"), F.col("neighbours")))
         .groupBy("dimension", "low", "high")
-        .applyInArrow(link, "node long, n_links long, root long")
+        .applyInArrow(link, "hash long, rehash long, node long, n_links long, root long")
     )
 
 
-def _links(left: _Shard, right: _Shard, min_cosine: float) -> Iterator[np.ndarray]:
-    """Each link between two shards once. A crowded vector is compared with the whole other side."""
-    forth, left_crowded = right.matches(left.vectors, min_cosine)
-    within = left is right
-    back, right_crowded = (forth, left_crowded) if within else left.matches(
-        right.vectors, min_cosine
-    )
-    walked = np.unique(np.concatenate([forth, back[:, ::-1]]), axis=0)
-    sides = left.vectors, right.vectors
-    for pairs in chain(
-        [walked[~left_crowded[walked[:, 0]] & ~right_crowded[walked[:, 1]]]],
-        _exact_matches(*sides, left_crowded, np.ones_like(right_crowded), min_cosine),
-        _exact_matches(*sides, ~left_crowded, right_crowded, min_cosine),
-    ):
-        yield pairs[pairs[:, 0] < pairs[:, 1]] if within else pairs
+class _LinkCounter:
+    """Counts the links of rows that each stand for some ``copies``, and unites what they link."""
+
+    def __init__(self, copies: np.ndarray) -> None:
+        self.forest = Forest(len(copies))
+        self._copies, self._before = copies, running_totals(copies)
+        self._asked, self._steps = np.zeros_like(copies), np.zeros_like(self._before)
+
+    def add(self, query: np.ndarray, first: np.ndarray, end: np.ndarray) -> None:
+        """Link each query with a run of rows, which are of one class."""
+        np.add.at(self._asked, query, self._before[end] - self._before[first])
+        np.add.at(self._steps, first, self._copies[query])
+        np.add.at(self._steps, end, -self._copies[query])
+        self.forest.link(query, first)
+
+    def totals(self) -> np.ndarray:
+        """Each row's links, from either end."""
+        return self._asked + np.cumsum(self._steps[:-1])
+
+
+def _link_within(shard: _Shard, counter: _LinkCounter) -> None:
+    """Count each link of one shard at its earlier end."""
+    own_ends = shard.classes.ends[shard.classes.of_members]
+    earlier = np.flatnonzero(np.arange(len(own_ends)) + 1 < own_ends)
+    counter.add(earlier, earlier + 1, own_ends[earlier])
+    for query, first, end in shard.links(shard.classes.vectors):
+        later = first >= own_ends[query]
+        counter.add(query[later], first[later], end[later])

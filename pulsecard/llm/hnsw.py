@@ -6,15 +6,18 @@ each layer is simply the first part of the one below. Hundreds of searches advan
 array step for each hop, and nodes are inserted in batches too.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from pulsecard.llm.arrays import enumerate_runs
+from pulsecard.llm.arrays import enumerate_runs, running_totals
 
 NO_NODE = -1
 QUERIES_AT_ONCE = 256
 
+_NODES_AT_ONCE = 4096
+
 # A place in a beam is one integer: the distance, the node, and whether its links were followed.
 _VACANT = 2**63 - 1
 
@@ -56,6 +59,42 @@ class Graph:
         cosines = 1 - (found >> 32).astype(np.int32).view(np.float32)
         return _nodes(found), np.where(found == _VACANT, -np.inf, cosines)
 
+    def within(
+        self, queries: np.ndarray, beam: int, reach: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Each query, node and cosine once, where that cosine is at least the node's ``reach``.
+
+        The beam finds a query's first matches. The others, of which there may be any number, are
+        found by following the links from and to every match, until no new one turns up.
+        """
+        starts, adjacent = self._undirected()
+        for first in range(0, len(queries), QUERIES_AT_ONCE):
+            nodes, cosines = self.search(queries[first : first + QUERIES_AT_ONCE], beam)
+            matches = cosines >= reach[nodes]
+            asking = first + np.flatnonzero(matches.any(axis=1))
+            some, waiting = queries[asking].astype(np.float32), np.unique(nodes[matches])
+            seen = np.zeros(len(self.vectors) + 1, bool)
+            seen[waiting] = seen[NO_NODE] = True
+            while len(waiting):
+                fresh, waiting = np.split(waiting, [_NODES_AT_ONCE])
+                cosines = some @ self.vectors[fresh].T
+                matches = cosines >= reach[fresh]
+                query, node = np.nonzero(matches)
+                yield asking[query], fresh[node], cosines[matches]
+                matched = fresh[matches.any(axis=0)]
+                origin, place = enumerate_runs(starts[matched + 1] - starts[matched])
+                linked = adjacent[starts[matched][origin] + place]
+                waiting = np.append(waiting, np.unique(linked[~seen[linked]]))
+                seen[linked] = True
+
+    def _undirected(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bottom layer's links both ways. In a crowd, none leads to many of the nodes."""
+        source, place = np.nonzero(self.layers[-1] != NO_NODE)
+        target = self.layers[-1][source, place]
+        one, other = np.append(source, target), np.append(target, source)
+        starts = running_totals(np.bincount(one, minlength=len(self.vectors)))
+        return starts, other[np.argsort(one)].astype(np.int32)
+
     def _walk(
         self, queries: np.ndarray, fresh: np.ndarray, links: np.ndarray, beam: int
     ) -> np.ndarray:

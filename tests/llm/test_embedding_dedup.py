@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pulsecard.llm.embedding_dedup import GraphSearch, build_index, near_duplicate_vectors
 from pulsecard.llm.hnsw import Graph
 from pulsecard.llm.queries import embedding_groups
+from pulsecard.llm.vector_classes import Classes, gather
 from pulsecard.sources.schemas import inline_table
 from tests.llm.corpus import column, with_clashing_columns
 
@@ -43,11 +44,37 @@ def test_graph_finds_the_nearest_neighbours():
     assert np.mean([np.isin(true, got) for true, got in zip(nearest, found, strict=True)]) > 0.95
 
 
-def test_links_and_groups_match_all_pairs(spark, vectors, tmp_path):
+def all_pairs(vectors):
     linked = unit(vectors) @ unit(vectors).T >= 0.9
     least = np.arange(len(vectors))
     while not np.array_equal(lower := np.where(linked, least, len(least)).min(axis=1), least):
         least = lower
+    return linked, least
+
+
+def test_tight_loose_and_chained_crowds_lose_no_link(spark):
+    chance, axes = np.random.default_rng(2), np.eye(24)
+    angles = np.repeat(np.arange(0, 3, 0.4), 80)[:, None]
+    chained = np.cos(angles) * axes[2] + np.sin(angles) * axes[3]
+    crowds = [(axes[[0] * 900], 0.005), (axes[[1] * 700], 0.06), (chained, 0.02)]
+    vectors = np.concatenate([it + chance.normal(0, spread, it.shape) for it, spread in crowds])
+    linked, least = all_pairs(vectors)
+    found = near_duplicate_vectors(embeddings(spark, enumerate(vectors.tolist())))
+    assert column(found, "n_links", "vec_id") == (linked.sum(axis=1) - 1).tolist()
+    assert column(found, "component_id", "vec_id") == least.tolist() and len(set(least)) < 9
+
+
+@pytest.mark.parametrize("size", [2000, 16_000])
+def test_a_crowd_costs_a_step_for_each_member_and_none_for_a_pair(size):
+    crowd = unit(np.eye(32)[0] + np.random.default_rng(3).normal(0, 0.02, (size, 32)))
+    classes = Classes(crowd, np.unique(gather(crowd, 0.9)), 0.9)
+    found = Graph.build(classes.centres, degree=8, beam=8).within(crowd, 8, classes.reach)
+    steps = [end - first for it in found for _, first, end in classes.verify(crowd, *it)]
+    assert np.concatenate(steps).tolist() == [size] * size
+
+
+def test_links_and_groups_match_all_pairs(spark, vectors, tmp_path):
+    linked, least = all_pairs(vectors)
     embeddings(spark, enumerate(vectors.tolist())).write.parquet(f"{tmp_path}/embeddings.parquet")
     result = embedding_groups(spark, tmp_path)
     found, true = result.toPandas().sort_values("vec_id"), linked.sum(axis=1) - 1
