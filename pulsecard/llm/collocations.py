@@ -212,7 +212,9 @@ def _count_by_ids(
             yield pa.record_batch({"lang": langs, "phrase": phrases, "count": batch["count"]})
 
     filters = texts.mapInArrow(lambda batches: counter.filters(pack(batches)), FILTERS)
-    return counter.frequent(filters, rules.min_count).mapInArrow(spell, _PHRASES)
+    # Stored in between, since two Python steps in one task would each keep a worker.
+    frequent = materialize(counter.frequent(filters, rules.min_count), "frequent-keys")
+    return frequent.mapInArrow(spell, _PHRASES)
 
 
 def _count_by_spelling(texts: DataFrame, shared: Broadcast, rules: PhraseRules) -> DataFrame:

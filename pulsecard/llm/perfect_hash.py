@@ -21,7 +21,7 @@ from pulsecard.llm.lexing import as_bytes, equal_runs
 
 ABSENT = -1
 LEXICON_BYTES = 48 * 1024 * 1024
-SHARD_WORDS = 50_000
+SHARD_WORDS = 2048
 
 # Beside its letters, a word takes a pilot and an offset.
 _WORD_OVERHEAD_BYTES = 8
