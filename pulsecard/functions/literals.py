@@ -1,4 +1,4 @@
-"""Large constants."""
+"""Constants for plans and for SQL text."""
 
 import json
 
@@ -13,3 +13,8 @@ def constant(value: object, kind: str) -> Column:
     is run again with other values is not compiled again.
     """
     return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def sql_text(text: str) -> str:
+    """Text as a literal of Spark's SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -6,18 +6,20 @@ by what its surveys contribute now, less what they contributed before. That cove
 surveys split over deliveries and late ages alike, with work in proportion to the delivery.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsecard.jobs.deliveries import Delivery, SurveyLog, Transform
+from pulsecard.jobs.deliveries import Delivery, SurveyLog
 from pulsecard.operators.tallies import sums
 from pulsecard.sources.published import PublishedTable
 from pulsecard.sources.scratch import temporary_tables
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 class RunningTotals:
     """A stored table of counts, and the history of answers that it was counted from.

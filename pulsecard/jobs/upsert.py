@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsecard.jobs.deliveries import Delivery, SurveyLog, new_deliveries
-from pulsecard.operators.ordering import greatest_per_key
 from pulsecard.sources.files import Location
+from pulsecard.sources.schemas import RESPONSES
 from pulsecard.sources.scratch import output_folder
 from pulsecard.sources.warehouse import Source, Warehouse
 
@@ -17,6 +17,15 @@ SET_ASIDE = "responses_without_question"
 
 YEAR_CUTOFFS = (date(2019, 1, 1), date(2020, 1, 1))
 
+_KEY = ("survey_id", "question_id")
+_RANKED = dict.fromkeys(["loaded_at", "value", *(name for name in RESPONSES if name not in _KEY)])
+_LATEST_ANSWERS = f"""
+SELECT {", ".join(name if name in _KEY else f"latest.{name}" for name in RESPONSES)}
+FROM (
+    SELECT {", ".join(_KEY)}, max(struct({", ".join(_RANKED)})) AS latest FROM {{rows}} GROUP BY ALL
+)
+"""
+
 
 def response_upsert(
     spark: SparkSession,
@@ -45,7 +54,7 @@ def response_upsert(
 
 def current_answers(folder: Location) -> SurveyLog:
     """The table that :func:`response_upsert` keeps in its output folder."""
-    return SurveyLog(folder / CURRENT, _latest_answers)
+    return SurveyLog(folder / CURRENT, _LATEST_ANSWERS)
 
 
 def merge_delivery(delivery: Delivery, folder: Location) -> None:
@@ -60,9 +69,5 @@ def merge_delivery(delivery: Delivery, folder: Location) -> None:
         stored = aside.of_surveys(unusable)
         unusable = unusable.select(*stored.columns).exceptAll(stored)
     aside.add(Delivery(delivery.name, unusable))
-    winners = _latest_answers(delivery.rows.where(has_question))
+    winners = folder.spark.sql(_LATEST_ANSWERS, rows=delivery.rows.where(has_question))
     current_answers(folder).add(delivery._replace(rows=winners))
-
-
-def _latest_answers(rows: DataFrame) -> DataFrame:
-    return greatest_per_key(rows, ["survey_id", "question_id"], ["loaded_at", "value"])

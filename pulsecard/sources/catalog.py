@@ -7,29 +7,33 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsecard.functions.literals import sql_text
 from pulsecard.sources.files import Location
 from pulsecard.sources.published import DEFAULT_PARTITION, PublishedTable
 from pulsecard.sources.schemas import Layout, LayoutError, conform, ddl, text_width, unbounded
 
+# Where Spark keeps the bounded type of a column that DataFrames see as a string.
+_DECLARED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
+
 
 class TypedTable:
     """A Parquet table in Spark's catalog, which holds every writer to its declared types.
 
-    New content is inserted into a second catalog table in a new folder, which then takes the
-    first one's place. The folder is published too, so a stop leaves the old rows or the new, and a
-    session with an empty catalog finds the table again.
+    New content is written to a new folder, and the catalog's entry is then pointed at it, so a
+    reader never finds the table missing. The folder is published too: a stop leaves the old rows or
+    the new, and a session with an empty catalog finds the table again.
 
     Attributes:
         name: Its name in SQL. The tables of one folder share a database.
     """
 
     def __init__(self, folder: Location, name: str) -> None:
-        database = f"pulsecard_{sha256(folder.qualified().encode()).hexdigest()[:12]}"
-        self.name = f"{database}.{name}"
-        self._spark, self._published = folder.spark, PublishedTable(folder / name)
-        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(folder)}")
-        if self.exists():
-            self._register()
+        self._database = f"pulsecard_{sha256(folder.qualified().encode()).hexdigest()[:12]}"
+        self.name = f"{self._database}.{name}"
+        self._spark, self._folder = folder.spark, folder
+        self._published = PublishedTable(folder / name)
+        if self.exists() and not self._is_current():
+            self._register(self.layout() if self._is_listed() else None)
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -37,7 +41,10 @@ class TypedTable:
 
     def layout(self) -> Layout:
         """The columns and their types, as the catalog declares them."""
-        return {row[0]: row[1] for row in self._spark.sql(f"DESCRIBE {self.name}").collect()}
+        return {
+            field.name: field.metadata.get(_DECLARED_TYPE, field.dataType.simpleString())
+            for field in self.read().schema
+        }
 
     def read(self) -> DataFrame:
         """The current rows; a later replacement doesn't affect the result."""
@@ -48,38 +55,57 @@ class TypedTable:
 
         Columns are matched by name, and those that ``rows`` lacks are null.
         """
-        layout, folder = layout or self.layout(), uuid4().hex
-        successor, place = f"{self.name}_{folder}", self._published.folder / "data" / folder
-        place.make_folder()
-        if rows is not None:
+        declared, folder = self._published.version.layout, uuid4().hex
+        layout, place = layout or declared, self._published.folder / "data" / folder
+        if rows is None:
+            place.make_folder()
+        else:
             rows = conform(rows, unbounded(layout))
             _check_widths(rows, layout)
-            self._declare(successor, layout, place)
-            try:
-                rows.write.insertInto(successor)
-            finally:
-                self._spark.sql(f"DROP TABLE {successor}")
+            rows.write.parquet(place.path)
         self._published.commit({DEFAULT_PARTITION: [folder]}, layout)
-        self._register()
+        self._register(declared)
 
     def create(self, layout: Layout) -> None:
         """Become an empty table of this layout, whatever was here before."""
         self.replace(None, layout)
 
     def truncate(self) -> None:
-        """Drop all rows and keep the layout."""
+        """Drop all rows, and keep the layout and the catalog's entry."""
         self.replace(None)
 
-    def _register(self) -> None:
-        """Point the catalog at the published files. The table is external: no file is deleted."""
-        (path,), layout = self._published.paths(), self._published.version.layout
-        self._spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self._declare(self.name, layout, Location(self._spark, path))
+    def _place(self) -> Location:
+        (path,) = self._published.paths()
+        return Location(self._spark, path)
+
+    def _is_listed(self) -> bool:
+        return self._spark.catalog.tableExists(self.name)
+
+    def _is_current(self) -> bool:
+        folder = self._place().path.rpartition("/")[2]
+        return self._is_listed() and folder in table_details(self._spark, self.name)["Location"]
 
-    def _declare(self, name: str, layout: Layout, place: Location) -> None:
-        self._spark.sql(
-            f"CREATE TABLE {name} ({ddl(layout)}) USING parquet LOCATION {_quoted(place)}"
-        )
+    def _register(self, declared: Layout | None) -> None:
+        """Point the catalog, which has ``declared`` these columns if any, at the published files.
+
+        Spark cannot change a Parquet table's types, so only another layout takes a new entry.
+        """
+        layout, sql = self._published.version.layout, self._spark.sql
+        location = f"LOCATION {sql_text(self._place().qualified())}"
+        if declared and ddl(declared) == ddl(layout):
+            sql(f"ALTER TABLE {self.name} SET {location}")
+            return
+        if self._is_listed():
+            sql(f"DROP TABLE {self.name}")
+        else:
+            home = sql_text(self._folder.qualified())
+            sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {home}")
+        sql(f"CREATE TABLE {self.name} ({ddl(layout)}) USING parquet {location}")
+
+
+def table_details(spark: SparkSession, name: str) -> dict[str, str]:
+    """What the catalog says of a table, such as its ``Location``."""
+    return {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
 
 
 def export_csv(rows: DataFrame, folder: Location) -> DataFrame:
@@ -97,7 +123,7 @@ def export_csv(rows: DataFrame, folder: Location) -> DataFrame:
 
 
 def expose(table: PublishedTable, view: str) -> DataFrame:
-    """Point a catalog view at a Parquet table's current files, replacing it in one step.
+    """Point a catalog view at a Parquet table's current rows, replacing it in one step.
 
     Call it after each change; until then the view keeps showing the version it was made for.
     """
@@ -109,6 +135,8 @@ def expose(table: PublishedTable, view: str) -> DataFrame:
     nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in layout.items())
     scans = [f"SELECT {names} FROM parquet.`{path.replace('`', '``')}`" for path in table.paths()]
     body = " UNION ALL ".join(scans) or f"SELECT {nulls} WHERE false"
+    if table.version.view:
+        body = table.version.view.format(rows=f"({body})")
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS {body}")
     return spark.table(view)
 
@@ -121,7 +149,3 @@ def _check_widths(rows: DataFrame, layout: Layout) -> None:
     longest = rows.agg(*(F.max(F.length(name)).alias(name) for name in widths)).first()
     if too_long := [name for name, width in widths.items() if (longest[name] or 0) > width]:
         raise LayoutError(f"text is too long for column {', '.join(too_long)}")
-
-
-def _quoted(place: Location) -> str:
-    return "'" + place.qualified().replace("\\", "\\\\").replace("'", "\\'") + "'"

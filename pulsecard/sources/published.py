@@ -45,6 +45,7 @@ class Version:
     parts: Parts = field(default_factory=dict)
     changes: list[str] = field(default_factory=list)
     notes: Mapping[str, str] = field(default_factory=dict)
+    view: str | None = None
 
 
 def combine_parts(first: Parts, second: Parts) -> Parts:
@@ -60,12 +61,18 @@ class PublishedTable:
         partition_by: A SQL expression that gives each row a date or a number. Rows with the same
             one are stored together, and can be read or replaced without touching the others.
         file_format: ``parquet`` or ``csv``.
+        view: For a table whose new rows supersede old ones, the SQL that selects the current rows
+            from all stored ``{rows}``. It is kept with the table, for every reader to go through.
 
     A table that already exists keeps the partitioning and the format that it was made with.
     """
 
     def __init__(
-        self, folder: Location, partition_by: str | None = None, file_format: str = "parquet"
+        self,
+        folder: Location,
+        partition_by: str | None = None,
+        file_format: str = "parquet",
+        view: str | None = None,
     ) -> None:
         self.folder = folder
         files = [name for name in (folder / "versions").names() if name.endswith(".json")]
@@ -73,6 +80,7 @@ class PublishedTable:
             self.version = Version(**json.loads((folder / "versions" / files[-1]).read_text()))
         else:
             self.version = Version(file_format=file_format, partition_by=partition_by)
+        self.version = replace(self.version, view=view or self.version.view)
 
     def exists(self) -> bool:
         """Whether anything, even an empty table, has been published here."""
@@ -101,11 +109,20 @@ class PublishedTable:
         """The partitions that ``rows`` belong in."""
         return [row[0] for row in rows.select(self.partition()).distinct().collect()]
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows in their declared types; later changes don't affect the result."""
+    def read(
+        self,
+        partitions: Collection[str] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The current rows in their declared types; later changes don't affect the result.
+
+        Args:
+            narrow: Leaves out stored rows before the table's view sees them.
+        """
         if not self.exists():
             raise FileNotFoundError(f"no table has been published in {self.folder}")
-        return self._load(self.paths(partitions), self.version.layout)
+        rows = narrow(self._load(self.paths(partitions), self.version.layout))
+        return rows.sparkSession.sql(self.version.view, rows=rows) if self.version.view else rows
 
     def open(self, parts: Parts, layout: Layout) -> DataFrame:
         """The rows in some written folders, whether or not they have been published."""

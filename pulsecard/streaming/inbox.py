@@ -1,5 +1,6 @@
 """Reading answers as a stream of files, and applying each batch to stored tables exactly once."""
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -19,6 +20,8 @@ REPLAY_BATCHES = 3
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -46,7 +49,9 @@ def replay(warehouse: Warehouse, table: PublishedTable) -> Inbox:
     The files are noted beside the table once they are complete, and a rerun reads the same ones.
     """
     note, responses = table.folder / "replayed_from", warehouse["responses"]
-    if not note.exists():
+    if note.exists():
+        log.warning("%s resumes its first replay; later answers need an inbox", table.folder)
+    else:
         folder = scratch_folder(warehouse.spark, "replay")
         batch_rows = math.ceil(responses.count() / REPLAY_BATCHES)
         writer = responses.write.options(**SMALL_ROW_GROUPS, maxRecordsPerFile=batch_rows)

@@ -1,6 +1,6 @@
 """What is known about each survey so far, and which ones call for a follow-up."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsecard.config import SurveyProgram
@@ -15,6 +15,21 @@ from pulsecard.sources.scratch import output_folder, temporary_tables
 from pulsecard.sources.warehouse import Source, Warehouse
 from pulsecard.streaming.inbox import Inbox, consume, replay
 
+# The aggregates that combine fragments in the same way, whichever questions they cover.
+_SHARED_FACTS = (
+    "min(first_loaded_at) AS first_loaded_at",
+    "max(last_loaded_at) AS last_loaded_at",
+    "max(age_text) AS age_text",
+    "max(overall) AS overall",
+    "sum(rows_seen) AS rows_seen",
+)
+(_BITS,) = BLOCK_BITMAP.words
+_MERGED_FRAGMENTS = f"""
+SELECT survey_id, block, bit_or({_BITS}) AS {_BITS}, {", ".join(_SHARED_FACTS)}
+FROM {{rows}}
+GROUP BY ALL
+"""
+
 
 def stream_survey_assembly(
     spark: SparkSession, source: Source, *, inbox: Inbox | None = None, output: str | None = None
@@ -26,12 +41,13 @@ def stream_survey_assembly(
     """
     warehouse = Warehouse.open(spark, source)
     surveys = SurveyStates(output_folder(spark, output) / "surveys")
-    fragments = SurveyLog(surveys.table.folder / "fragments", _merged)
+    fragments = SurveyLog(surveys.table.folder / "fragments", _MERGED_FRAGMENTS)
     inbox = inbox or replay(warehouse, surveys.table)
 
     def update(delivery: Delivery) -> None:
         with temporary_tables(spark, "batch") as keep:
-            arrived = keep(_merged(_as_fragments(delivery.rows, warehouse.program)))
+            singly = _as_fragments(delivery.rows, warehouse.program)
+            arrived = keep(singly.sparkSession.sql(_MERGED_FRAGMENTS, rows=singly))
             fragments.add(Delivery(delivery.name, arrived))
             assembled = _assembled(fragments.of_surveys(arrived), warehouse.program)
             surveys.replace(Delivery(delivery.name, assembled))
@@ -105,24 +121,11 @@ def _as_fragments(responses: DataFrame, program: SurveyProgram) -> DataFrame:
     return BLOCK_BITMAP.encode(in_blocks(facts))
 
 
-def _shared_facts() -> list[Column]:
-    """The aggregates that combine fragments in the same way, whichever questions they cover."""
-    return [
-        F.min("first_loaded_at").alias("first_loaded_at"),
-        *(F.max(name).alias(name) for name in ("last_loaded_at", "age_text", "overall")),
-        *sums("rows_seen"),
-    ]
-
-
-def _merged(fragments: DataFrame) -> DataFrame:
-    return BLOCK_BITMAP.merge(fragments, ["survey_id", "block"], *_shared_facts())
-
-
 def _assembled(fragments: DataFrame, program: SurveyProgram) -> DataFrame:
     return (
         fragments.withColumn("questions_answered", F.expr(BLOCK_BITMAP.count_sql()))
         .groupBy("survey_id")
-        .agg(*sums("questions_answered"), *_shared_facts())
+        .agg(*sums("questions_answered"), *map(F.expr, _SHARED_FACTS))
         .select(
             "survey_id",
             "first_loaded_at",

@@ -82,6 +82,31 @@ def test_feed_is_published_located_and_exposed(spark, hand_worked, tmp_path, cap
         assert_matches_sql(feed, definition("dashboard_feed"), hand_worked)
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("response_upsert", "current_responses"),
+        ("stream_survey_assembly", "surveys"),
+        ("stream_low_score_alerts", "low_score_alerts"),
+    ],
+)
+def test_every_reader_of_a_revised_table_gets_only_current_rows(
+    spark, awkward, tmp_path, job, table
+):
+    def assert_current(rows):
+        return assert_matches_sql(rows.drop("revision"), definition(job), awkward)
+
+    def stored():
+        return PublishedTable(Location(spark, f"{tmp_path}/{table}"))
+
+    COMMANDS[job](spark, awkward, output=tmp_path)
+    assert len(assert_current(stored().read())) < spark.read.parquet(*stored().paths()).count()
+    main(["table", f"{tmp_path}/{table}", "--view", table])
+    assert_current(spark.table(table))
+    main(["table", f"{tmp_path}/{table}", "--compact"])
+    assert_current(spark.read.parquet(*stored().paths()))
+
+
 def test_cell_is_drilled_into_a_database(spark, hand_worked):
     url = "jdbc:derby:memory:dashboard;create=true"
     options = ["--cell", '{"age_segment": "Peds"}', "--save-jdbc", json.dumps({"url": url})]

@@ -137,3 +137,28 @@ def test_promotion_declares_the_widths_and_cuts_nothing(spark, hand_worked, tmp_
     spark.sql(f"DROP TABLE {TypedTable(folder, 'goals').name}")
     found_again = TypedTable(folder, "goals")
     assert found_again.layout() == GOAL_TABLE and rows_of(found_again.read()) == promoted
+
+
+def test_opening_emptying_and_refilling_a_table_never_drop_it(
+    spark, hand_worked, tmp_path, monkeypatch
+):
+    goal_tables.goal_tables_setup(spark, hand_worked, output=tmp_path)
+    statements, sql = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda text: statements.append(text) or sql(text))
+    goal_tables.goal_release(spark, hand_worked, output=tmp_path)
+    staging = TypedTable(Location(spark, str(tmp_path)), "goals_staging")
+    assert_same_rows(targets(spark.newSession().table(staging.name)), RELEASED)
+    staging.truncate()
+    assert spark.table(staging.name).isEmpty() and staging.layout() == GOAL_TABLE
+    assert {text.split()[0] for text in statements} == {"ALTER", "DESCRIBE"}
+
+
+def test_an_entry_that_a_stop_left_behind_is_brought_up_to_date(
+    spark, hand_worked, tmp_path, monkeypatch
+):
+    goal_tables.promote_goals(spark, hand_worked, output=tmp_path)
+    live = TypedTable(Location(spark, str(tmp_path)), "goals")
+    monkeypatch.setattr(live, "_register", lambda declared: None)
+    live.truncate()
+    assert not spark.table(live.name).isEmpty()
+    assert TypedTable(Location(spark, str(tmp_path)), "goals").read().isEmpty()

@@ -220,5 +220,6 @@ def test_superseded_rows_are_dropped_after_enough_deliveries(spark, tmp_path, mo
         log.add(
             delivery(spark, str(day), answer(1, 323, str(day), loaded_at=datetime(2019, 8, day)))
         )
-    assert sorted(rows_of(log.table.read().select("value"))) == [("3",), ("4",)]
+    files = spark.read.parquet(*log.table.paths())
+    assert sorted(rows_of(files.select("value"))) == [("3",), ("4",)]
     assert rows_of(log.read().select("value")) == [("4",)] and log.table.has_applied("1")
