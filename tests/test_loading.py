@@ -11,6 +11,7 @@ from pulsecard.jobs import validation
 from pulsecard.jobs.extract import REPORTING_TABLES, extract_warehouse
 from pulsecard.jobs.ingest import REJECTED, ingest_response_files
 from pulsecard.sources.files import Location
+from pulsecard.sources.handover import replace_tables
 from pulsecard.sources.jdbc import Database
 from pulsecard.sources.mapping import SourceTable
 from pulsecard.sources.release import Release, RowCountMismatch
@@ -114,9 +115,8 @@ def test_extract_copies_every_row_and_type_and_resumes(spark, awkward, tmp_path,
     }
     source = Warehouse.open(spark, awkward)
     for name in INPUTS:
-        databases["reporting" if name in REPORTING_TABLES else "clinical"].replace_table(
-            source[name], name
-        )
+        home = databases["reporting" if name in REPORTING_TABLES else "clinical"]
+        home.append(source[name], name)
 
     add = Release.add
 
@@ -151,9 +151,8 @@ def test_extract_follows_changed_sources_and_refuses_a_wrong_count(
     def fill(warehouse, names):
         for name in names:
             table = mapped if name == "responses" else SourceTable(name)
-            database.replace_table(
-                warehouse[name].toDF(*map(table.column, INPUTS[name])), table.name
-            )
+            rows = warehouse[name].toDF(*map(table.column, INPUTS[name]))
+            replace_tables(database, {table.name: rows})
 
     earlier = {"responses": source["responses"].replace("5", "1"), "goals": source["goals_staging"]}
     fill(source.with_tables(**earlier), INPUTS)
@@ -176,7 +175,7 @@ def test_extract_follows_changed_sources_and_refuses_a_wrong_count(
 def test_outlying_keys_leave_no_connection_with_most_rows(spark):
     database = Database("jdbc:derby:memory:uneven;create=true")
     keys = spark.range(1000).union(spark.sql(f"VALUES (NULL), ({-(2**63)}L), ({2**63 - 1}L)"))
-    database.replace_table(keys, "numbers")
+    database.append(keys, "numbers")
     read = database.read_in_ranges(spark, "numbers", "id", connections=8)
     assert_same_rows(rows_of(read), rows_of(keys))
     loads = read.groupBy(F.spark_partition_id()).count().collect()
