@@ -20,7 +20,7 @@ from pulsecard.functions.answers import (
     scaled_value,
     top_box_flag,
 )
-from pulsecard.functions.dates import DateWindow, month_start
+from pulsecard.functions.dates import DateWindow, first_of_month, month_start
 from pulsecard.functions.labels import home_department, is_own_service
 from pulsecard.operators.answer_sets import AnswerSet, PackedAnswerSet
 from pulsecard.operators.calendar import with_received_day
@@ -56,6 +56,10 @@ PLACED_COLUMNS = (
 PACKED_TABLE = "packed_responses"
 SEGMENT_TABLE = "survey_segments"
 
+# The responses with the month that partitions them, and segments that lie in the same buckets.
+MONTHLY_TABLE = "responses_by_month"
+BUCKETED_SEGMENTS = "bucketed_segments"
+
 # Beside its survey, question and value, the columns that tell one scored answer from another.
 _DETAILS = ("account_key", "received_date", "discharge_date", "physician_key")
 
@@ -169,6 +173,13 @@ def segments_of(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def with_segment(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add the ``age_segment`` of each row's survey, bucket by bucket if they lie in buckets."""
+    if BUCKETED_SEGMENTS in warehouse.overrides:
+        return rows.join(warehouse[BUCKETED_SEGMENTS].hint("merge"), "survey_id", "left")
+    return join_skewed(rows, segments_of(warehouse), "survey_id", "left")
+
+
 def question_bitmap(program: SurveyProgram) -> Bitmap:
     """The bitmap in which the questions of scored answers are packed."""
     return Bitmap("question_id", program.questions)
@@ -193,6 +204,9 @@ def _encoded_in_scope(
     if responses is None and PACKED_TABLE in warehouse.overrides:
         packed = warehouse[PACKED_TABLE]
         return packed.where(window.holds("received_date")) if window else packed
+    if responses is None and window and MONTHLY_TABLE in warehouse.overrides:
+        months = DateWindow(first_of_month(window.start), window.end)
+        responses = warehouse[MONTHLY_TABLE].where(months.holds("received_month"))
     rows = warehouse["responses"] if responses is None else responses
     return _encoded(in_scope(rows, warehouse.program, window), warehouse.program)
 
@@ -203,7 +217,7 @@ def _distinct(
     bitmap = question_bitmap(warehouse.program)
     packed = bitmap.merge(encoded, ["survey_id", "value", *details])
     if segments:
-        packed = join_skewed(packed, segments_of(warehouse), "survey_id", "left")
+        packed = with_segment(packed, warehouse)
     return PackedAnswerSet(packed, bitmap)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pulsecard.config import SurveyProgram
 from pulsecard.operators.digests import bag_digest
+from pulsecard.sources.catalog import TypedTable
 from pulsecard.sources.files import Location
 from pulsecard.sources.mapping import TableMapping, source_table
 from pulsecard.sources.published import PublishedTable
@@ -29,6 +30,7 @@ class Warehouse:
 
     Attributes:
         stored: Published results that reports read instead of computing them again.
+        namer: Gives the name by which SQL reads a table, if the tables have such names.
     """
 
     spark: SparkSession
@@ -36,6 +38,7 @@ class Warehouse:
     program: SurveyProgram = field(default_factory=SurveyProgram)
     overrides: Mapping[str, DataFrame] = field(default_factory=dict)
     stored: Mapping[str, PublishedTable] = field(default_factory=dict)
+    namer: Callable[[str], str | None] | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, source: "Source") -> "Warehouse":
@@ -54,17 +57,23 @@ class Warehouse:
             schema = ddl(layout) if layout else None
             return spark.read.load((folder / f"{name}.parquet").path, "parquet", schema)
 
-        return cls(spark, read)
+        def sql_name(name: str) -> str | None:
+            if not PublishedTable(folder / name).exists():
+                path = (folder / f"{name}.parquet").qualified()
+                return f"parquet.`{path.replace('`', '``')}`"
+            return TypedTable(folder, name).name if name.startswith("goals") else None
+
+        return cls(spark, read, namer=sql_name)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, *databases: str) -> "Warehouse":
         """Read each table or view from the first of the catalog's databases that has it."""
 
-        def read(name: str, layout: Layout | None) -> DataFrame:
+        def sql_name(name: str) -> str:
             names = [f"{database}.{name}" for database in databases]
-            return spark.table(next(filter(spark.catalog.tableExists, names), names[0]))
+            return next(filter(spark.catalog.tableExists, names), names[0])
 
-        return cls(spark, read)
+        return cls(spark, lambda name, layout: spark.table(sql_name(name)), namer=sql_name)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.overrides:
@@ -73,6 +82,13 @@ class Warehouse:
         stored = self.reader(name, layout)
         return conform(stored if stored.columns == list(layout) else stored.select(*layout), layout)
 
+    def sql_name(self, name: str) -> str:
+        """The name by which SQL text reads an input table as it is at the time of each query."""
+        found = self.namer(name) if self.namer and name not in self.overrides else None
+        if found is None:
+            raise ValueError(f"SQL cannot follow {name}; make it a table or view of the catalog")
+        return found
+
     def has(self, name: str) -> bool:
         """Whether an input table exists."""
         try:
@@ -96,7 +112,7 @@ class Warehouse:
             source = source_table(mapping, name)
             return source.translate(self.reader(source.name, None), INPUTS[name])
 
-        return replace(self, reader=read)
+        return replace(self, reader=read, namer=None)
 
     def with_tables(self, **tables: DataFrame) -> "Warehouse":
         """Stand DataFrames in for input tables, or supply stored results for reports to share.
