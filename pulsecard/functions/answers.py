@@ -15,7 +15,12 @@ MIDDLE_RATING = 3
 POINTS_PER_STEP = 25
 
 # Nine digits always fit an integer. \z, unlike $, does not accept a trailing line break.
-_WHOLE_NUMBER = r"\A *[+-]?[0-9]{1,9} *\z"
+WHOLE_NUMBER = r"\A *[+-]?[0-9]{1,9} *\z"
+
+# Every way to write the best rating as such a number, without its outer spaces.
+TOP_BOX_SPELLINGS = tuple(
+    f"{sign}{TOP_RATING:0{digits}d}" for sign in ("", "+") for digits in range(1, 10)
+)
 
 
 def flag(condition: Column) -> Column:
@@ -47,7 +52,7 @@ def rating(value: Column) -> Column:
 
 def whole_number(value: Column) -> Column:
     """The answer as an integer, allowing a sign and outer spaces; null for any other text."""
-    return F.when(is_rating(value) | value.rlike(_WHOLE_NUMBER), value.try_cast("int"))
+    return F.when(is_rating(value) | value.rlike(WHOLE_NUMBER), value.try_cast("int"))
 
 
 def points(step: Column) -> Column:

@@ -38,11 +38,16 @@ class Bitmap:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace the column by a bitmap that holds just its value."""
+        words = {word: F.expr(sql) for word, sql in self.encode_sql().items()}
+        return rows.withColumns(words).drop(self.column)
+
+    def encode_sql(self) -> dict[str, str]:
+        """SQL for each column of the bitmap that holds just the column's value."""
         words = {}
         for word, bits in self._bits.items():
             cases = " ".join(f"WHEN {member:d}L THEN {bit}L" for member, bit in bits.items())
-            words[word] = F.expr(f"CASE {self.column} {cases} ELSE 0L END")
-        return rows.withColumns(words).drop(self.column)
+            words[word] = f"CASE {self.column} {cases} ELSE 0L END"
+        return words
 
     def merge(self, packed: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
         """One row for each combination of ``keys``, with the union of its rows' bitmaps."""
@@ -66,13 +71,17 @@ class Bitmap:
 
     def unpack(self, packed: DataFrame) -> DataFrame:
         """One row for each member in a row's bitmap."""
+        unfolded = packed.withColumn(self.column, F.expr(self.unpack_sql()))
+        return unfolded.where(F.col(self.column).isNotNull()).drop(*self.words)
+
+    def unpack_sql(self) -> str:
+        """SQL that gives a row for every member: itself if the bitmap has it, and else null."""
         slots = ", ".join(
             f"if({word} & {bit}L = 0, NULL, {member:d}L)"
             for word, bits in self._bits.items()
             for member, bit in bits.items()
         )
-        unfolded = packed.withColumn(self.column, F.expr(f"explode(array({slots}))"))
-        return unfolded.where(F.col(self.column).isNotNull()).drop(*self.words)
+        return f"explode(array({slots}))"
 
     def count_sql(self, members: Iterable[int] | None = None) -> str:
         """SQL for how many of some members, or of all, a row has; one named twice counts twice."""
