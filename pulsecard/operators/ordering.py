@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsecard.functions.labels import loose_label
 from pulsecard.sources.scratch import materialize
 
 
@@ -26,16 +27,22 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
     return greatest.select(*key, "_row.*").select(*rows.columns)
 
 
-def pair_by_position(left: DataFrame, right: DataFrame, *, keep_left: bool) -> DataFrame:
+def pair_by_position(
+    left: DataFrame, right: DataFrame, *, keep_left: bool, case_blind: bool = False
+) -> DataFrame:
     """Lay the sorted distinct labels of two one-column tables side by side, null first.
 
     The result ends with the shorter list, or with the left one if ``keep_left`` is set. This is
     meant for vocabularies: each list is numbered as one group, after ``distinct`` has reduced its
     table to the labels in use.
+
+    Args:
+        case_blind: Sort without regard to case and trailing spaces.
     """
     is_left, label = F.col("is_left"), F.col("label")
     labels = left.select(F.lit(True), "*").union(right.select(F.lit(False), "*"))
-    position = F.row_number().over(Window.partitionBy(is_left).orderBy(label))
+    order = [loose_label(label), label] if case_blind else [label]
+    position = F.row_number().over(Window.partitionBy(is_left).orderBy(*order))
     pairs = (
         labels.toDF("is_left", "label")
         .distinct()
@@ -58,9 +65,7 @@ def with_previous(rows: DataFrame, group: str, order: Sequence[str]) -> DataFram
     its predecessor from the end of the piece before. ``group`` must not be null, and ``order``
     must be unique within it.
     """
-    ranged = rows.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id())
-    # Range bounds are drawn from a sample, so they are pinned before two branches rely on them.
-    ranged = materialize(ranged, "ranges")
+    ranged = _in_ranges(rows, group, order)
     row = F.struct(*order, *(name for name in rows.columns if name not in (group, *order)))
 
     earlier_pieces = Window.partitionBy(group).orderBy("_range")
@@ -76,3 +81,22 @@ def with_previous(rows: DataFrame, group: str, order: Sequence[str]) -> DataFram
         .withColumn("previous", F.coalesce(F.lag(row).over(piece), "_handed_over"))
         .drop("_range", "_handed_over")
     )
+
+
+def with_position(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    """Add ``position``, which is ``row_number`` for groups of any size; ``group`` is never null."""
+    ranged, up_to_here = _in_ranges(rows, group, order), Window.partitionBy(group).orderBy("_range")
+    pieces = ranged.groupBy(group, "_range").count()
+    earlier = (F.sum("count").over(up_to_here) - F.col("count")).alias("_earlier")
+    in_piece = F.row_number().over(Window.partitionBy(group, "_range").orderBy(*order))
+    return (
+        ranged.join(pieces.select(group, "_range", earlier), [group, "_range"])
+        .withColumn("position", F.col("_earlier") + in_piece)
+        .drop("_range", "_earlier")
+    )
+
+
+def _in_ranges(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    ranged = rows.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id())
+    # Range bounds are drawn from a sample, so they are pinned before two branches rely on them.
+    return materialize(ranged, "ranges")

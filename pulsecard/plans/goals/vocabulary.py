@@ -1,4 +1,8 @@
-"""The labels that planners, goal tables and surveys use, laid out to be read side by side."""
+"""The labels that planners, goal tables and surveys use, laid out to be read side by side.
+
+With ``case_blind``, labels that differ only in case or trailing spaces are one, shown in its usual
+spelling, and the lists are sorted without regard to either.
+"""
 
 from datetime import date
 from functools import reduce
@@ -10,36 +14,47 @@ from pulsecard.config import PINNED_FISCAL_YEAR
 from pulsecard.functions.dates import DateWindow
 from pulsecard.operators.ordering import pair_by_position
 from pulsecard.plans.goals.loading import planned_goals
+from pulsecard.plans.quality.spelling import with_usual_spellings
 from pulsecard.plans.scoring import scored_answers
 from pulsecard.sources.warehouse import Source, Warehouse
 
 RECENT_FROM = DateWindow.fiscal_year(PINNED_FISCAL_YEAR).start
 
+_BOTH_SIDES = ("raw_goals", "question_attrs")
+
 
-def compare_goal_domains(spark: SparkSession, source: Source) -> DataFrame:
+def compare_goal_domains(
+    spark: SparkSession, source: Source, *, case_blind: bool = False
+) -> DataFrame:
     """The planners' sorted domain labels beside those of the live goals.
 
     The lists are paired by position, not by meaning: one missing label shifts all later pairs.
     """
     warehouse = Warehouse.open(spark, source)
+    if case_blind:
+        warehouse = with_usual_spellings(warehouse, "raw_goals", "goals")
     live = warehouse["goals"].where(F.col("service_code") == warehouse.program.goal_service_code)
     return pair_by_position(
         planned_goals(warehouse).select(F.col("domain").alias("raw_domain")),
         live.select(F.col("domain").alias("loaded_domain")),
         keep_left=True,
+        case_blind=case_blind,
     )
 
 
 def compare_goal_domains_to_questions(
-    spark: SparkSession, source: Source, *, question_service: str = "PD"
+    spark: SparkSession, source: Source, *, question_service: str = "PD", case_blind: bool = False
 ) -> DataFrame:
     """The planners' sorted domain labels beside those of one service's questions, by position."""
     warehouse = Warehouse.open(spark, source)
+    if case_blind:
+        warehouse = with_usual_spellings(warehouse, *_BOTH_SIDES, preferred=[question_service])
     questions = warehouse["question_attrs"].where(F.col("service_code") == question_service)
     return pair_by_position(
         planned_goals(warehouse).select(F.col("domain").alias("raw_domain")),
         questions.select(F.col("domain").alias("question_domain")),
         keep_left=False,
+        case_blind=case_blind,
     )
 
 
@@ -49,6 +64,7 @@ def compare_vocabularies(
     *,
     since: date = RECENT_FROM,
     whole_service: str = "Emergency",
+    case_blind: bool = False,
 ) -> DataFrame:
     """Five lists of the labels in raw goals and recent answers, to see what needs translating.
 
@@ -57,6 +73,8 @@ def compare_vocabularies(
         whole_service: What planners enter as both service line and unit for all ages together.
     """
     warehouse = Warehouse.open(spark, source)
+    if case_blind:
+        warehouse = with_usual_spellings(warehouse, *_BOTH_SIDES, preferred=[whole_service])
     planned = planned_goals(warehouse)
     all_ages = planned.where(
         (F.col("service_line") == whole_service) & (F.col("unit") == whole_service)
