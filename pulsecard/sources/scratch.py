@@ -34,13 +34,16 @@ def output_folder(spark: SparkSession, output: str | None) -> Location:
     return Location(spark, str(output)) if output else scratch_folder(spark, "output")
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, session: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from the files.
 
     Losing an executor afterwards costs a re-read, not a recomputation. The files stay, since the
     caller's result may still have to read them.
+
+    Args:
+        session: The session to continue in, if not that of ``rows``.
     """
-    return _through_files(rows, scratch_folder(rows.sparkSession, purpose))
+    return _through_files(rows, scratch_folder(session or rows.sparkSession, purpose))
 
 
 def materialize_in_buckets(rows: DataFrame, key: str, buckets: int, purpose: str) -> DataFrame:
