@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsecard.config import ALL_AGES
-from pulsecard.operators.digests import copies_on_each_side
-from pulsecard.operators.joins import join_null_safe
+from pulsecard.operators.digests import copies_on_each_side, row_hash
+from pulsecard.operators.joins import broadcast_if_small, join_null_safe
 from pulsecard.operators.tallies import sums
 from pulsecard.plans.dashboard.feed import FEED_COLUMNS, FEED_LAYOUT
 from pulsecard.sources.files import Location
@@ -27,19 +27,15 @@ def compare_feeds(
     Each feed is a published table or any folder of Parquet files with the feed's columns. An answer
     is added, removed or changed, and there are no rows exactly if the feeds are equal as bags.
     """
-    copies = copies_on_each_side(_open_feed(spark, old), _open_feed(spark, new), _SIDES)
-    copies = copies.withColumn("is_total", F.col("age_segment").eqNullSafe(ALL_AGES))
-    before, after = map(F.col, _SIDES)
-    kind = F.when(before == 0, "added").when(after == 0, "removed").otherwise("changed")
-    answers = copies.groupBy(*_ANSWER).agg(
-        F.bool_or(before != after).alias("differs"), *sums(*_SIDES)
-    )
+    feeds = [
+        _open_feed(spark, path).withColumn("is_total", F.col("age_segment").eqNullSafe(ALL_AGES))
+        for path in (old, new)
+    ]
     with temporary_tables(spark, "parity") as keep:
-        differing = keep(
-            answers.where("differs").select(*_ANSWER, kind.alias("difference"), *_SIDES)
-        )
-        changed = differing.where(F.col("difference") == "changed").select(*_ANSWER)
-        columns = _changed_columns(join_null_safe(copies, changed, _ANSWER, "left_semi"))
+        differing = keep(_differing_answers(*feeds))
+        changed = broadcast_if_small(differing.where("difference = 'changed'").select(*_ANSWER))
+        sides = (join_null_safe(feed, changed, _ANSWER, "left_semi") for feed in feeds)
+        columns = _changed_columns(copies_on_each_side(*sides, _SIDES))
         result = join_null_safe(differing, columns, _ANSWER, "left")
         return publish(result, output_folder(spark, output) / DIFFERENCES)
 
@@ -52,6 +48,23 @@ def _open_feed(spark: SparkSession, path: str) -> DataFrame:
     return feed.select(*FEED_COLUMNS)
 
 
+def _differing_answers(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The answers whose rows differ, found by shuffling a hash of each row in place of the row."""
+    hashed = row_hash(*FEED_COLUMNS).cast("decimal(20,0)")
+    signed = old.select(*_ANSWER, F.lit(1), F.lit(0), -hashed).union(
+        new.select(*_ANSWER, F.lit(0), F.lit(1), hashed)
+    )
+    before, after = map(F.col, _SIDES)
+    kind = F.when(before == 0, "added").when(after == 0, "removed").otherwise("changed")
+    return (
+        signed.toDF(*_ANSWER, *_SIDES, "balance")
+        .groupBy(*_ANSWER)
+        .agg(*sums(*_SIDES, "balance"))
+        .where((before != after) | (F.col("balance") != 0))
+        .select(*_ANSWER, kind.alias("difference"), *_SIDES)
+    )
+
+
 def _changed_columns(copies: DataFrame) -> DataFrame:
     """For each answer, the columns with a value that only one side has."""
     cells = F.array(*(F.col(name).cast("string") for name in FEED_COLUMNS))

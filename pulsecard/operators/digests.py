@@ -4,11 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def row_hash(*columns: str) -> Column:
+    """A 64-bit hash of a row's values."""
+    # The hash skips nulls, so it is also told where they are.
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def bag_digest(*columns: str) -> Column:
     """An aggregate of the row count and a hash that ignores order but not repeats, as text."""
-    # The hash skips nulls, so it is also told where they are.
-    hashed = F.xxhash64(*columns, *map(F.isnull, columns))
-    total = F.sum(hashed.cast("decimal(20,0)"))
+    total = F.sum(row_hash(*columns).cast("decimal(20,0)"))
     return F.concat_ws(":", F.count("*"), total).alias("digest")
 
 
