@@ -22,10 +22,13 @@ from pulsecard.commands import COMMANDS, SUBJECTS, Command
 from pulsecard.config import SurveyProgram
 from pulsecard.functions.dates import DateWindow, fiscal_year_of, parse_day, recent_fiscal_years
 from pulsecard.jobs.dashboard import with_stored_scores
+from pulsecard.jobs.month_reload import with_answer_table
 from pulsecard.plans.goals.coverage import with_loose_goal_labels
 from pulsecard.session import build_session
+from pulsecard.sources.answer_table import AnswerTable
 from pulsecard.sources.catalog import export_csv, expose
 from pulsecard.sources.files import Location
+from pulsecard.sources.handover import replace_tables
 from pulsecard.sources.jdbc import Database
 from pulsecard.sources.mapping import TableMapping
 from pulsecard.sources.published import PublishedTable, publish
@@ -139,6 +142,7 @@ def _add_input_options(parser: argparse.ArgumentParser) -> None:
         metavar="JSON",
         help="the warehouse's own names for the input tables and their columns",
     )
+    group.add_argument("--answers", metavar="TABLE", help="read the answers kept by reload_months")
     group.add_argument("--scores", metavar="FOLDER", help="reuse the scored answers stored here")
     group.add_argument(
         "--loose-labels", action="store_true", help="match goals ignoring case and trailing spaces"
@@ -158,7 +162,7 @@ def _add_result_options(parser: argparse.ArgumentParser) -> None:
         "--save-jdbc",
         type=_text_reader(Database),
         metavar="JSON",
-        help="write it to the database table named like the command",
+        help="replace the database table named like the command, in one transaction",
     )
 
 
@@ -175,6 +179,8 @@ def _open_warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Wareh
         warehouse = warehouse.with_program(replace(warehouse.program, loose_service_code=True))
     if arguments.loose_labels:
         warehouse = with_loose_goal_labels(warehouse)
+    if arguments.answers:
+        warehouse = with_answer_table(warehouse, AnswerTable(spark, arguments.answers))
     return with_stored_scores(warehouse, arguments.scores) if arguments.scores else warehouse
 
 
@@ -184,7 +190,7 @@ def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     elif arguments.save_csv:
         export_csv(result, Location(result.sparkSession, arguments.save_csv))
     elif arguments.save_jdbc:
-        arguments.save_jdbc.replace_table(result, arguments.command)
+        replace_tables(arguments.save_jdbc, {arguments.command: result})
     else:
         result.show(arguments.show, truncate=40)
 

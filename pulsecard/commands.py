@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame
 
 from pulsecard.jobs import (
     dashboard,
+    database_release,
+    erasure,
     extract,
     feed_archive,
     feed_parity,
     feed_roll,
+    filter_totals,
     goal_tables,
     ingest,
+    month_reload,
     onboarding,
     research_release,
     respondent_sketches,
@@ -32,10 +36,11 @@ from pulsecard.models import (
     weighting,
 )
 from pulsecard.plans import surveys
-from pulsecard.plans.dashboard import drilldowns, feed, measures, scorecards, summaries
+from pulsecard.plans.dashboard import drilldowns, feed, intake, measures, scorecards, summaries
 from pulsecard.plans.goals import assignment, attainment, coverage, loading, planning, vocabulary
-from pulsecard.plans.quality import completeness, integrity, reconciliation, sampling
-from pulsecard.plans.trends import comments, explanations, patients, returns, scores
+from pulsecard.plans.quality import completeness, integrity, reconciliation, sampling, spelling
+from pulsecard.plans.trends import comments, explanations, patients, returns, scores, visits
+from pulsecard.sql import reports
 from pulsecard.streaming import answers, progress, scoreboards
 
 Command = Callable[..., DataFrame]
@@ -48,18 +53,25 @@ SUBJECTS: dict[str, tuple[Command, ...]] = {
         validation.response_validation,
         upsert.response_upsert,
         snapshot_sync.sync_responses,
+        month_reload.reload_months,
+        erasure.erase_patients,
     ),
     "Publishing the dashboard": (
         dashboard.dashboard_refresh,
         dashboard.dashboard_feed,
         dashboard.feed_export_csv,
+        database_release.publish_feed,
+        database_release.publish_reports,
+        reports.sql_report_calls,
         dashboard.scored_responses,
         dashboard.scored_responses_by_department,
         feed_roll.feed_window_roll,
         feed_archive.feed_period_archive,
         summary_refresh.summary_incremental_refresh,
+        filter_totals.dashboard_filter_totals,
+        filter_totals.chosen_totals,
         respondent_sketches.approx_respondents_rollup,
-        research_release.survey_research_release,
+        research_release.release_for_research,
     ),
     "Summaries and scorecards": (
         summaries.response_summary,
@@ -74,6 +86,7 @@ SUBJECTS: dict[str, tuple[Command, ...]] = {
         measures.overall_mean_vs_goal,
         measures.scores_by_date_basis,
         measures.answer_distribution,
+        intake.live_intake,
         drilldowns.drilldown_by_question,
         drilldowns.drilldown_rows,
         drilldowns.drilldown_respondents,
@@ -118,6 +131,7 @@ SUBJECTS: dict[str, tuple[Command, ...]] = {
         returns.return_lag_triangle,
         returns.approx_return_lag_quantiles,
         patients.repeat_patient_change,
+        visits.survey_visit_history,
         comments.comment_rating_drivers,
     ),
     "Data quality": (
@@ -130,6 +144,7 @@ SUBJECTS: dict[str, tuple[Command, ...]] = {
         reconciliation.score_restatement,
         reconciliation.age_segment_check,
         reconciliation.service_match_normalized,
+        spelling.label_dictionary,
         feed_parity.compare_feeds,
         completeness.question_skip_rates,
         completeness.straight_lining_rates,

@@ -1,6 +1,5 @@
 """Releasing ratings to outside analysts, with ids replaced and rare traits masked."""
 
-import logging
 from functools import reduce
 from hashlib import sha256
 
@@ -28,14 +27,17 @@ MASKED_IN_TURN = ("department_key", "sex", "age_band")
 _OLDEST_BAND = 90
 _HASH_BLOCK_BYTES = 64
 
-log = logging.getLogger(__name__)
 
+def survey_research_release(spark: SparkSession, source: Source) -> DataFrame:
+    """A trial of :func:`release_for_research` under a public secret, never to be handed out."""
+    return release_for_research(spark, source, secret=TRIAL_SECRET)
 
-def survey_research_release(
+
+def release_for_research(
     spark: SparkSession,
     source: Source,
     *,
-    secret: str = TRIAL_SECRET,
+    secret: str,
     smallest_group: int = 11,
     output: str | None = None,
 ) -> DataFrame:
@@ -46,11 +48,11 @@ def survey_research_release(
     ``mask_level``, null being the withheld.
 
     Args:
-        secret: The key of the tokens. Give your own for a real release, and keep it from the
-            analysts; the default is public. It shows in this run's query plans, but in no table.
+        secret: The key of the tokens. Keep it from the analysts. It shows in this run's query
+            plans, but in no table.
     """
-    if secret == TRIAL_SECRET:
-        log.warning("the tokens use the public trial secret; do not hand this release out")
+    if not secret:
+        raise ValueError("the tokens need a secret")
     warehouse, folder = Warehouse.open(spark, source), output_folder(spark, output)
     level, release = F.col("mask_level"), PublishedTable(folder / RELEASE)
     masked = {name: F.when(level <= turn, F.col(name)) for turn, name in enumerate(MASKED_IN_TURN)}

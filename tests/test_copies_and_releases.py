@@ -16,7 +16,7 @@ from pulsecard.definitions import definition
 from pulsecard.jobs.feed_archive import feed_period_archive
 from pulsecard.jobs.feed_parity import compare_feeds
 from pulsecard.jobs.onboarding import onboard_warehouse
-from pulsecard.jobs.research_release import REPORT, keyed_token, survey_research_release
+from pulsecard.jobs.research_release import REPORT, keyed_token, release_for_research
 from pulsecard.jobs.snapshot_sync import sync_responses
 from pulsecard.plans.dashboard.feed import dashboard_feed_staging
 from pulsecard.sources.files import Location
@@ -187,6 +187,6 @@ def test_release_equals_masking_survey_by_survey(spark, request, tmp_path, name,
         waiting = [row for row in waiting if sizes[tuple(row[1:5])] < smallest]
 
     options = {"secret": "made up", "smallest_group": smallest, "output": tmp_path}
-    assert_same_rows(rows_of(survey_research_release(spark, folder, **options)), expected)
+    assert_same_rows(rows_of(release_for_research(spark, folder, **options)), expected)
     levels = Counter([row[5] for row in expected] + [None] * len(waiting))
     assert dict(rows_of(stored(spark, tmp_path, REPORT).read())) == levels
