@@ -20,7 +20,7 @@ TOP_TERMS = 50
 
 # A task compares two tiles of about this many sources on a band of about this many terms.
 _TILE_SOURCES = 64
-_BAND_TERMS = 4096
+_BAND_TERMS = 512
 
 
 def audit_sources(
