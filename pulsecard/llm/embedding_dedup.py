@@ -201,8 +201,8 @@ def _audit(
 ) -> tuple[int, float | None]:
     """The first beam whose recall passes, on the sample and on the hardest queries, and the recall.
 
-    Few vectors of a table may have a near copy, so the sample alone could prove too little. The
-    widening also ends with a beam that can hold the whole graph.
+    Few vectors of a table may have a near copy, so the sample alone could prove too little. A beam
+    as wide as the graph finds everything, which ends the widening.
     """
     vectors, chance = classes.vectors, np.random.default_rng(0)
     origins = vectors[chance.choice(classes.starts, search.audit_queries)]

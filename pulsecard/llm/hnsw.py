@@ -45,6 +45,10 @@ class Graph:
                 new = np.arange(placed, min(placed + min(placed // 4 + 1, 1024), size))
                 graph._insert(new, degree, beam)
                 placed += len(new)
+        # Pruning can cut a node off. With a ring through them, a wide enough beam finds all.
+        ring = np.roll(np.arange(placed, dtype=np.int32), -1)[:, None]
+        ring[(links == ring).any(axis=1)] = NO_NODE
+        graph.layers[-1] = np.hstack([links, ring])
         return graph
 
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
