@@ -51,21 +51,45 @@ DICTIONARY = tuple(
 
 # Words that announce a secret, and words that announce another sort of opaque value.
 SECRET_CUES = "password passwd pwd passphrase secret token key apikey auth bearer credentials?"
-HARMLESS_CUES = "commit sha md hash digest checksum etag rev id uuid version public cache example"
+HARMLESS_CUES = (
+    "commit sha md hash digest checksum etag rev id uuid version public cache example"
+    " primary foreign unique sort partition"
+)
+
+_KEY_FILE_EDGE = "-----{}[A-Z ]{{1,20}}PRIVATE KEY(?: BLOCK)?-----"
+_KEY_FILE_BODY = r"(?:\s*+[A-Z][\w-]*+: [^\n\\]*+)*+[\w+/=\s\\]*+"
+
+# An arrow, an equals sign, or a colon that is no part of an address.
+_ASSIGNS = r"""[:=](?!//)(?<!://[^\s:/@]{0,64}:)[=>]?+[ \t]{0,8}+["']?+"""
+_ASSIGNED = r"""(?<=")[^\s"]{6,}+(?=")|(?<=')[^\s']{6,}+(?=')|[^\s"'`,;<>()\[\]]{6,}+"""
 
-_KEY_FILE_EDGE = "-----{}[A-Z ]{{1,20}}PRIVATE KEY-----"
+# A secret's name as a setting, an option, an element or in a sentence. What follows may hold any
+# sign. It runs to its closing quote or tag, or else to the end of the word or of the setting.
+_SECRET_NAME = "(?i:pass(?:w(?:or)?d|phrase)|pwd|secret|token|api[_-]?key)"
+_ANNOUNCES = (
+    rf"""{_SECRET_NAME}(?:["']?+[ \t]{{0,8}}+{_ASSIGNS}|>| is ["']?+)"""
+    rf"""|--(?:[a-z]{{1,12}}-)?{_SECRET_NAME} ["']?+"""
+)
+_ANNOUNCED = "|".join(
+    [
+        *(rf"(?<={quote})(?:[^{quote}\\\n]|\\.){{6,}}+(?={quote})" for quote in "\"'"),
+        r"(?<=>)[^<\n]{6,}+(?=</)",
+        r"""(?:(?![;&]\w++=|[.,;)\]}]{1,8}+(?:\s|\z))[^\s"'`]){6,}+""",
+    ]
+)
 
-# An equals sign, or a colon that is no part of an address.
-_ASSIGNS = r"""[:=](?!//)(?<!://[^\s:/@]{0,64}:)[ \t]{0,8}+["']?"""
+# A variable, a gap in a template, or a call or a lookup in code.
+_STANDS_FOR_ONE = r"\A(?:[$%<{]{1,2}[A-Za-z_.]++[>}%]*+|[a-z_.]++[(\[][a-z_,]*+[)\]]?)\z"
 
 GENERATORS = (
     Generator(
         "private_key",
-        rf"{_KEY_FILE_EDGE.format('BEGIN')}[\w+/=\s\\]*+(?:{_KEY_FILE_EDGE.format('END')})?",
+        f"{_KEY_FILE_EDGE.format('BEGIN')}{_KEY_FILE_BODY}(?:{_KEY_FILE_EDGE.format('END')})?",
     ),
     Generator("api_key", "|".join(ISSUED_FORMATS), needs="[-_]|A[KS]IA|AIza|eyJ"),
     Generator("password", r"[^\s@/]{3,}+(?=@)", lead=r"://[^\s:/@]*+:"),
-    Generator("secret", r"""[^\s"'`,;<>()\[\]]{6,}+""", lead=_ASSIGNS),
+    Generator("secret", _ANNOUNCED, lead=_ANNOUNCES),
+    Generator("secret", _ASSIGNED, lead=_ASSIGNS),
     Generator("token", r"(?<![\w+/-])(?!.[a-z]*+(?![\w+/-]))[\w+/-]{20,}+={0,2}"),
 )
 
@@ -78,6 +102,14 @@ class SecretModel:
     dictionary: Sequence[str]
 
 
+def common_words(docs: DataFrame, size: int = 500, *, text: str = "text") -> tuple[str, ...]:
+    """A dictionary of :data:`DICTIONARY` and the ``size`` words that most documents have."""
+    words = F.regexp_extract_all(text_of(text), F.lit(r"\b[a-z]{3,20}\b"), 0)
+    counts = docs.select(F.explode(F.array_distinct(words)).alias("word")).groupBy("word").count()
+    commonest = counts.orderBy(F.desc("count"), "word").take(size)
+    return tuple(sorted({*DICTIONARY, *(row.word for row in commonest)}))
+
+
 def train(
     findings: DataFrame,
     *,
@@ -88,19 +120,24 @@ def train(
 ) -> SecretModel:
     """Learn from reviewed findings: ``text``, ``path``, ``start``, ``end`` and ``is_secret``.
 
-    Each candidate that overlaps a finding takes its label. Findings with a null position or label
-    are left out, and at most ``max_rows`` candidates are used, chosen by hash. With none, the model
-    removes nothing.
+    A harmless finding labels each candidate that overlaps it. A secret labels only the one that
+    holds most of it, since its pieces look like any opaque word. Findings with a null position or
+    label are left out, and at most ``max_rows`` candidates are used, chosen by hash. With none, the
+    model removes nothing.
 
     Args:
-        dictionary: Words of lower-case letters.
+        dictionary: Words of lower-case letters, such as a corpus's :func:`common_words`.
     """
-    finding = F.struct("start", "end", F.col("is_secret").cast("int").alias("label"))
-    labelled = (
-        findings.select(finding.alias("finding"), F.inline(_candidates("text", "path", dictionary)))
-        .where((F.col("start") < F.col("finding.end")) & (F.col("finding.start") < F.col("end")))
-        .select("features", "finding.label")
-    )
+
+    def overlap(span: Column) -> Column:
+        return F.least(span["end"], F.col("end")) - F.greatest(span["start"], F.col("start"))
+
+    touching = F.filter(_candidates("text", "path", dictionary), lambda span: overlap(span) > 0)
+    spans = F.array_sort(touching, lambda one, other: (overlap(other) - overlap(one)).cast("int"))
+    label = F.col("is_secret").cast("int").alias("label")
+    taught = F.filter(spans, lambda span, place: (label == 0) | (place == 0))["features"]
+    placed = findings.dropna(subset=["start", "end"])
+    labelled = placed.select(F.explode(taught).alias("features"), label)
     with temporary_tables(findings.sparkSession, "findings") as keep:
         sample = keep(repeatable_sample(labelled.dropna(), max_rows))
         if sample.isEmpty():
@@ -126,7 +163,7 @@ def with_secrets(
     The spans do not repeat the secrets. One that lies within another is left out; of equal spans,
     the earlier generator's stays. Null and empty texts have none, a null or missing path is an
     empty one, and texts of any length are searched whole. Every row is kept and judged by itself. A
-    column named ``output`` is replaced.
+    column named ``output`` is replaced, and an empty table gives an empty result.
     """
     likely = F.filter(scored(output, model.score_sql), lambda span: span["score"] >= min_score)
     proposed = docs.withColumn(output, _candidates(text, path, model.dictionary))
@@ -158,12 +195,13 @@ def _candidates(text: str, path: str | None, dictionary: Sequence[str]) -> Colum
     known_step = "|".join(
         f"{one}(?=[{''.join(sorted(next_))}])" for one, next_ in followers.items()
     )
+    names_secret = f"(?:{words_pattern(SECRET_CUES)}|{_SECRET_NAME})"
 
     def features(span: Column) -> list[Column]:
         value, before, length = span["value"], span["before"], F.length(span["value"])
         lowered = F.lower(value)
         return [
-            *(span["kind"] == generator.kind for generator in GENERATORS),
+            *(span["kind"] == kind for kind in dict.fromkeys(it.kind for it in GENERATORS)),
             length,
             F.size(F.array_distinct(F.split(value, ""))),
             F.regexp_count(value, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+")) / length,
@@ -171,10 +209,12 @@ def _candidates(text: str, path: str | None, dictionary: Sequence[str]) -> Colum
             F.regexp_count(lowered, F.lit(known_step)) / length,
             F.regexp_count(value, F.lit("[0-9]")) / length,
             1 - F.length(F.regexp_replace(lowered, known_word, "")) / length,
+            F.regexp_count(value, F.lit("[a-z_. ]")) / length,
+            value.rlike(_STANDS_FOR_ONE),
             place.rlike(words_pattern("tests? docs? examples? samples? fixtures? readme")),
             place.rlike(words_pattern("env config settings deploy credentials secrets?")),
-            before.rlike(words_pattern(SECRET_CUES) + r"(?: is)?[^a-z]{0,6}\z"),
-            before.rlike(words_pattern(HARMLESS_CUES) + r"(?:_key)?[^a-z]{0,8}\z"),
+            before.rlike(names_secret + r"(?: is)?[^a-z]{0,6}\z"),
+            before.rlike(words_pattern(HARMLESS_CUES) + r"(?:[ _]?key)?[^a-z]{0,8}\z"),
             F.concat_ws(" ", before, span["after"]).rlike(words_pattern(SECRET_CUES)),
         ]
 

@@ -22,6 +22,7 @@ ALPHABETS = {
     "¬": "0123456789ABCDEF",
     "&": string.ascii_letters + string.digits,
     "¤": "!#$%&*?+",
+    "§": ",;()[]>@",
 }
 
 _PROSE = ("", "~~~ ~~~~~~ ~~", "~~~~~~~~ ~~ ~~~~,", "~~~~ ~~~~~~~~~~ ~~~ ~~~~~~~ ~~~~~ ~~~~~~~~.")
@@ -85,11 +86,16 @@ _ISSUED = (
 )
 _RANDOM = tuple(sign * length for sign in "%¬&" for length in (16, 20, 32, 40, 64))
 _CHOSEN = ("^~~~~~##¤", "&&&&¤&&&&&", "~~~#~~~##", "&&&&&&&&&&&&¤¤¤", "%%%%%%%%%%%%%%%%¤¤¤")
+_PUNCTUATED = ("&&&§&&&&&&&&&&&&&", "&&&&&&&&§&&&&&&&&", "&&§&&&&¤&&§&&&", "^~~~ ~~~~#~ ~~~##¤")
 _PLACEHOLDERS = (
     *("changeme", "your_api_key_here", "YOUR_TOKEN", "x" * 12, "X" * 32, "*" * 8, "0" * 24),
     *("${DB_PASSWORD}", "$SECRET_KEY", "os.environ", "config.password", "self.token", "required"),
     *("example-secret-value", "process.env.API_KEY", "get_user_password", "~~~~~~~", "1234567890"),
 )
+_REFERENCES = (
+    *("${~~_~~~~}", "${DB_PWD}", "$~~~~~~", "$GIT_AUTH", "<~~~~_~~~>", "{{~~~~~}}", "{{ENV.PW}}"),
+    *("get_~~~~~(~~~~)", "~~~~.~~~~(path,name)", "~~~~~~~[~~~~]", "~~~~~()"),
+)
 _NAMES = (
     *("AbstractRequestHandlerFactory", "get_user_account_by_id2", "DEFAULT_CONNECTION_TIMEOUT"),
     *("src/main/~~~~~/^~~~~~~~~Service", "~~~~~~-~~~~~~~-20##-0#-1#", "^~~~~~~~~~~" * 2),
@@ -103,6 +109,12 @@ _AS_OTHER = (
     *("commit {}", "sha256: {}", "id={}", 'checksum = "{}"', '"etag": "{}",', "md5 {}", "rev: {}"),
     *('name = "{}"', "~~~~~: {}", "~~~~={}", "request_id={}", "public_key: {}", "cache_key={}"),
 )
+_QUOTED = ('password = "{}"', "'passwd' => '{}',", '"secret": "{}"', "pwd := '{}'")
+_ANNOUNCED = (*_QUOTED, "<password>{}</password>", "--password {}", "the password is {}")
+_COLUMNS = ("~~~~~_id", "~~~~~~~_id#", "~~~~~_~~~~~~", "account_number", "user_id", "~~~~~~~~#")
+_AS_COLUMN = ("primary key: {}", "foreign key: {}", "sort_key = '{}'", "partitionKey: {}")
+_PHRASES = ("incorrect", "required", "~~~~~~~~", "not set", "enter your password", "<password>")
+_ENCRYPTED = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC," + "¬" * 32 + "\n\n"
 _IN_URL = ("postgres://~~~~:{}@db.example.com/~~~~", "https://~~~~~:{}@example.org")
 _KEY_FILE = "-----BEGIN PRIVATE KEY-----\n{}\n-----END PRIVATE KEY-----"
 
@@ -114,6 +126,12 @@ SECRETS = (
     Recipe("secret", _CHOSEN, _AS_SECRET, _LIVE_PATHS),
     Recipe("secret", ("&" * 12, "~~~#~~~##", "%" * 24), _IN_URL),
     Recipe("secret", [_KEY_FILE.format("\n".join(["&" * 64] * n)) for n in (1, 3, 9)], ("{}",)),
+    Recipe("secret", [_KEY_FILE.format(_ENCRYPTED + "\n".join(["&" * 64] * 2))], ("{}",)),
+    Recipe("secret", _PUNCTUATED, _QUOTED, _LIVE_PATHS),
+    Recipe("secret", (*_CHOSEN, "&" * 12, "&" * 16, "&&&#&&#&&&"), _ANNOUNCED, _LIVE_PATHS),
+    Recipe(None, (*_PHRASES, *_PLACEHOLDERS), _ANNOUNCED),
+    Recipe(None, _REFERENCES, (*_AS_SECRET, *_ANNOUNCED)),
+    Recipe(None, _COLUMNS, _AS_COLUMN),
     Recipe(None, _CHOSEN[:3], _AS_SECRET, _TEST_PATHS),
     Recipe(None, _PLACEHOLDERS, _AS_SECRET),
     Recipe(None, _PLACEHOLDERS, (*_AS_SECRET, *_IN_URL)),

@@ -1,5 +1,9 @@
 """Secret scanning. Every credential here is made up for the tests and opens nothing."""
 
+import random
+import string
+from itertools import groupby, pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +47,85 @@ def test_secrets_are_replaced_and_their_look_alikes_are_not(spark, model):
     assert all(row.n_chars == len(row.text) for row in cleaned)
 
 
+def test_a_secret_goes_whole_whatever_signs_it_holds_and_however_it_is_given(spark, model):
+    line = "MIIEvQIBADANBgkqhkiG9w0BAQEFAASCBKcwggSjAgEAAoIBAQC7VJTUt9Us8cKj"
+    edge = "-----{} PRIVATE KEY{}-----".format
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: DES-EDE3-CBC,1A2B3C4D5E6F7081"
+    settings = {
+        'password = "{}"': ["Zk8qLw3v(Tb1xQ9rm", "Zk8;qLw3vTb1xQ9rm", 'Zk8q, Lw3\\"vT<b1x]'],
+        "'password' => '{}'": ["Zk8qLw3vTb1x"],
+        "<password>{}</password>": ["Zk8qLw3vTb1x"],
+        "login --password {} --verbose": ["Zk8qLw3vTb1x"],
+        "my password is {}.": ["Zk8qLw3vTb1x"],
+        "Server=db;Password={};Pool=5": ["Zk8qLw3v(Tb1xQ9rm"],
+    }
+    cases = {it.format(one): it.format("[SECRET]") for it in settings for one in settings[it]}
+    for kind, block, head in (("RSA", "", headers), ("PGP", " BLOCK", "Version: 2.1-beta")):
+        parts = edge(f"BEGIN {kind}", block), head, "", line, line[::-1], edge(f"END {kind}", block)
+        cases["Key:\n" + "\n".join(parts) + "\nBye"] = "Key:\n[PRIVATE_KEY]\nBye"
+    for harmless in ("primary key: customer_id2", "the password is incorrect", "a token is needed"):
+        cases[harmless] = harmless
+    cleaned = secret_scan.redact_secrets(documents(spark, list(cases)), model)
+    assert column(cleaned, "text") == list(cases.values())
+
+
+def test_formats_that_no_training_example_has(spark, model):
+    chance = random.Random(0)
+
+    def opaque():
+        alphabet = string.ascii_letters + string.digits
+        return "".join(chance.choices(alphabet, k=chance.randint(14, 44)))
+
+    secrets = [
+        *("X-Api-Key: {}", "spring.datasource.password={}", "//registry.example/:_authToken={}"),
+        *('<add key="db" password="{}"/>', "ENV SMTP_PASSWD={}", "$secret = '{}';", "--token {}"),
+        *("<apiKey>{}</apiKey>", "aws_secret_access_key = {}", "redis://:{}@cache:6379"),
+    ]
+    harmless = [
+        *("integrity sha512-{}", "trace_id: {}", "image@sha256:{}", "https://example.org/v/{}"),
+        *("password: str", "token = lexer.next_token()", "secret: see the vault"),
+        *("key: description", "The secret is patience.", 'label = "Forgot your password?"'),
+    ]
+    texts = [setting.format(opaque()) for setting in (*secrets, *harmless) for _ in range(10)]
+    found = column(secret_scan.with_secrets(documents(spark, texts), model), "secrets")
+    caught, mistaken = sum(map(bool, found[:100])), sum(map(bool, found[100:]))
+    print(f"recall {caught / 100:.2f}, precision {caught / (caught + mistaken):.2f}")
+    assert caught >= 90 and caught / (caught + mistaken) >= 0.85
+
+
+def test_candidates_and_features_equal_those_worked_out_plainly(spark):
+    values = ["Ab1-x_9ZZ", "passworddata77", "éé✓aaBB", HEX]
+    texts = [f"😀 Name: '{value}' end" for value in values]
+    dictionary = ["pass", "password", "data"]
+    candidates = secret_scan._candidates("text", None, dictionary).alias("found")
+    found = column(documents(spark, texts).select("doc_id", candidates), "found")
+
+    def class_of(letter):
+        alphabets = string.ascii_lowercase, string.ascii_uppercase, string.digits
+        return [letter in alphabet for alphabet in alphabets]
+
+    for value, (candidate, *others) in zip(values, found, strict=True):
+        lowered, length = value.lower(), len(value)
+        counts = [
+            len(list(groupby(value, class_of))),
+            sum(one == other for one, other in pairwise(value)),
+            sum(any("".join(it) in word for word in dictionary) for it in pairwise(lowered)),
+            sum(map(str.isdigit, value)),
+            length - len(lowered.replace("password", "").replace("data", "")),
+            sum(letter in string.ascii_lowercase + "_. " for letter in value),
+        ]
+        shares = [count / length for count in counts]
+        expected = [0, 0, 0, 1, 0, length, len(set(value)), *shares, 0, 0, 0, 0, 0, 0]
+        assert (candidate["start"], candidate["end"]) == (9, 9 + length)
+        assert candidate["features"] == pytest.approx(expected)
+        assert [other["kind"] for other in others] == ["token"] * (length >= 20)
+
+
+def test_a_dictionary_is_taken_from_a_corpus(spark):
+    docs = documents(spark, ["zebra zebra zebra ox", "yak Newt", "yak emu", "emu yak", None])
+    assert set(secret_scan.common_words(docs, 2)) - set(secret_scan.DICTIONARY) == {"yak", "emu"}
+
+
 def test_path_tells_a_fixture_from_a_setting(spark, model):
     paths = ["deploy/settings.yaml", "tests/test_login.py"]
     docs = table_of(spark, [(at, "password=Wnorth41!", "en", it) for at, it in enumerate(paths)])
