@@ -29,7 +29,6 @@ from pulsecard.llm.words import Words, fold
 from pulsecard.sources.scratch import temporary_tables
 
 MAX_TRAINING_ROWS = 30_000
-MAX_FEATURES = 4_000
 THRESHOLD = 0.5
 PASSAGE_WORDS = 500
 
@@ -84,7 +83,6 @@ def train(
     fairness: float = 1.0,
     identity_terms: Sequence[str] = IDENTITY_TERMS,
     max_rows: int = MAX_TRAINING_ROWS,
-    max_features: int = MAX_FEATURES,
     doc_id: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
@@ -107,7 +105,7 @@ def train(
     )
     with temporary_tables(docs.sparkSession, "toxicity") as keep:
         labelled = keep(labelled)
-        features = _telling_features(labelled, max_features)
+        features = _telling_features(labelled)
         row = partial(map_texts, partial(_feature_rows, features), _ROW)
         examples = labelled.select("toxic", row(F.col("text")).alias("row"))
         pairs = _counterfactuals(labelled, identity_terms).select(
@@ -126,7 +124,8 @@ def toxicity(model: ToxicityModel, text: str = "text") -> Column:
     """A score from 0 to 1 that depends on the text alone.
 
     A long text is cut into even passages and scored by the worst, so that length hides nothing.
-    Null and empty texts get the score of a text with no telling word.
+    Null and empty texts get the score of a text with no telling word, and an empty table has no
+    scores.
     """
     return map_texts(model.scores, pa.float64(), text_of(text))
 
@@ -192,8 +191,8 @@ def _feature_rows(features: np.ndarray, texts: pa.Array) -> pa.Array:
     return to_lists(entries, np.bincount(text, minlength=len(texts)))
 
 
-def _telling_features(labelled: DataFrame, max_features: int) -> np.ndarray:
-    """The features that toxic texts most clearly have far more often than others, by the G-test."""
+def _telling_features(labelled: DataFrame) -> np.ndarray:
+    """All features that toxic texts clearly have far more often than others, by the G-test."""
 
     def listed(texts: pa.Array) -> pa.Array:
         words = Words(fold(texts))
@@ -212,16 +211,14 @@ def _telling_features(labelled: DataFrame, max_features: int) -> np.ndarray:
     apart = log_likelihood(toxic, total) + log_likelihood(all_toxic - toxic, all_texts - total)
     evidence = 2 * (apart - log_likelihood(all_toxic, all_texts))
     is_lifted = toxic * (all_texts - all_toxic) > _MIN_LIFT * (total - toxic) * all_toxic
-    best = (
+    telling = (
         labelled.withColumn("features", map_texts(listed, pa.list_(pa.int64()), F.col("text")))
         .select("toxic", F.explode(F.array_distinct("features")).alias("feature"))
         .groupBy("feature")
         .agg(*tally)
         .where(is_lifted & (evidence >= _MIN_EVIDENCE))
-        .orderBy(evidence.desc(), "feature")
-        .limit(max_features)
     )
-    return np.array([row.feature for row in best.collect()], np.int64)
+    return np.sort(telling.select("feature").toArrow()["feature"].to_numpy())
 
 
 @dataclass(frozen=True)

@@ -1,13 +1,18 @@
 """The toxicity classifier on held-out rows. The insults and sentences are made up for the tests."""
 
+import math
 import random
+from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pulsecard.llm import toxicity
 from pulsecard.llm.queries import toxicity_scores
 from pulsecard.llm.rows import read_table
+from pulsecard.llm.words import Words
 from pulsecard.sources.schemas import inline_table
 from tests.llm.corpus import LONG_TEXT, ODD_IDS, column, documents, prose
 
@@ -46,6 +51,43 @@ def test_penalty_removes_the_false_positive_and_keeps_the_true_one(spark, slante
     assert mention == pytest.approx(other_mention, abs=0.01) and mention < 0.1 and insult > 0.9
 
 
+def test_fit_minimises_the_penalised_loss_as_written_out():
+    chance = np.random.default_rng(0)
+    texts, changes = chance.poisson(0.4, (80, 6)) * 1.0, chance.integers(-1, 2, (9, 6)) * 0.3
+    toxic = texts @ [2, 1, 0, 0, -1, 3] + chance.normal(0, 1, 80) > 1.5
+
+    def loss(weights):
+        logits = np.append(texts @ weights[:-1], 0) + weights[-1]
+        log_loss = np.logaddexp(0, logits).sum() - logits[:-1][toxic].sum()
+        swings = changes @ weights[:-1]
+        return log_loss + 0.7 * swings @ swings + toxicity._SPARSITY * weights[:-1].sum()
+
+    def sparse(matrix):
+        return toxicity._SparseRows(len(matrix), *np.nonzero(matrix), matrix[matrix != 0])
+
+    fitted = toxicity._fit(sparse(texts), toxic, sparse(changes), 0.7, 6)
+    nearby = fitted + chance.normal(0, 0.02, (3000, 7))
+    nearby[:, :-1] = np.maximum(nearby[:, :-1], 0)
+    assert fitted[0] > 0 == fitted[4] and loss(fitted) <= min(map(loss, nearby)) + 1e-4
+
+
+def test_scores_equal_those_worked_out_word_by_word(spark, model):
+    weights = dict(zip(model.features.tolist(), model.weights.tolist(), strict=True))
+
+    def logit(words):
+        hashes = (toxicity._feature_hashes(Words(pa.array([word])))[0].tolist() for word in words)
+        counts = Counter(feature for own in hashes for feature in own)
+        total = sum(weights.get(it, 0) * math.log2(1 + count) for it, count in counts.items())
+        short = toxicity._SHORT_TEXT_WORDS
+        return model.intercept + total * math.sqrt(short / max(len(words), short))
+
+    texts = ["dimwit", "a nitwit a nitwits nitwit", prose(300, 1) + " blockhead", prose(999, 2)]
+    texts[-1] += " dimwit"
+    passages = [[it[:500], it[500:] or it] for it in map(str.split, texts)]
+    expected = [1 / (1 + math.exp(-max(map(logit, own)))) for own in passages]
+    assert scores(spark, model, texts) == pytest.approx(expected)
+
+
 def test_swaps_stay_within_a_line_of_terms():
     swapped = toxicity.swap_identities("Men, women and a manager.", ["men women", "man boy"])
     assert swapped == "women, men and a manager."
