@@ -8,10 +8,12 @@ item within the radius is verified by the weighted Jaccard similarity of word sh
 A window's similarity to any item is at most the share of its shingles that occur in the benchmark
 at all. Windows that this bound already rules out are not fingerprinted, which changes no result.
 
-The corpus is scanned and never shuffled. The index goes to the tasks in blocks of bounded size,
-with one scan for each block.
+The corpus is scanned once and never shuffled. That scan applies the bound with a bitmap of all the
+benchmark's shingles, and stores the few documents that have a window left. The index is then taken
+to those in blocks of bounded size.
 """
 
+import logging
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,7 +32,7 @@ from pulsecard.llm.batches import map_texts
 from pulsecard.llm.rows import row_key, text_of
 from pulsecard.llm.words import Tokens, Words, fold
 from pulsecard.operators.joins import broadcast_if_small, join_skewed
-from pulsecard.sources.scratch import materialize
+from pulsecard.sources.scratch import materialize, temporary_tables
 
 _ITEM = pa.struct({"size": pa.int64(), "fingerprint": pa.int64(), "shingles": pa.list_(pa.int64())})
 _WINDOW = {
@@ -40,6 +42,12 @@ _WINDOW = {
     "similarity": pa.float64(),
 }
 
+# A fuller bitmap only lets more documents through to the index.
+_BITS_PER_SHINGLE = 256
+_MOST_BITS = 2**28
+
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LeakSearch:
@@ -76,7 +84,7 @@ def find_leaks(
     and punctuation are ignored. A shingle weighs less the more items have it.
 
     Texts of any length are read whole, and one that is shorter than an item is one window. Null
-    and empty texts hold nothing, and items without a whole shingle are never found. Null ids are
+    and empty texts hold nothing, and each of the :func:`skipped_items` is logged. Null ids are
     reported as they are. Repeated documents are each reported, and repeated items count once. Other
     columns are ignored, and the result is empty if either table is.
     """
@@ -97,6 +105,14 @@ def drop_contaminated(
     return docs.join(leaking, row_key(doc_id, text) == leaking["key"], "left_anti")
 
 
+def skipped_items(benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+    """The ``item_id`` and ``n_words`` of the items that are shorter than a shingle.
+
+    They are not searched for, since a word or two stand in countless documents that are no leaks.
+    """
+    return _too_short(_described_items(benchmark, search.shingle_words))
+
+
 class HammingIndex:
     """Finds all stored fingerprints of a group that lie within a radius of a query.
 
@@ -149,10 +165,8 @@ class _Scanner:
         self._known = pd.Index(np.unique(self._shingles))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        words = Words(fold(texts)).tokens()
-        hashes, places = words.runs(self._search.shingle_words)
-        shingles, owners = np.zeros(len(words.hashes), np.int64), words.owners()
-        shingles[places] = hashes.view(np.int64)
+        words, shingles = _shingled(texts, self._search)
+        owners = words.owners()
         best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
         for item, start, end, distance in self._candidates(words, shingles):
             leaks = best[owners[start]]
@@ -168,7 +182,8 @@ class _Scanner:
 
     def _candidates(self, words: Tokens, shingles: np.ndarray) -> Iterator[list[int]]:
         """(item, start, end, distance) for the windows whose SimHash is near that of an item."""
-        windows = list(self._possible_windows(words, shingles))
+        is_known = self._known.get_indexer(shingles) >= 0
+        windows = list(_possible_windows(words, is_known, self._sizes, self._search))
         depth = np.zeros(len(shingles) + 1, np.int32)
         for _, starts, ends in windows:
             depth[starts] += 1
@@ -181,25 +196,6 @@ class _Scanner:
             distance, window, item = self._index.near(size, prints).T
             yield from np.column_stack([item, starts[window], ends[window], distance]).tolist()
 
-    def _possible_windows(
-        self, words: Tokens, shingles: np.ndarray
-    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """(item size, starts, ends) for the windows with enough known shingles to be verified."""
-        overhang, share = self._search.shingle_words - 1, self._search.min_similarity - 1e-9
-        known = running_totals(self._known.get_indexer(shingles) >= 0, np.int32)
-        bounds, owners = running_totals(words.counts), words.owners()
-        held = words.counts - overhang
-        possible_whole = (held > 0) & (np.diff(known[bounds]) >= share * held)
-        for size in self._sizes:
-            span, fitting = size - overhang, max(len(shingles) - size + 1, 0)
-            enough = known[span : span + fitting] - known[:fitting] >= int(np.ceil(share * span))
-            starts = np.flatnonzero(enough)
-            starts = starts[owners[starts] == owners[starts + size - 1]]
-            short = np.flatnonzero(possible_whole & (words.counts < size))
-            if len(starts) or len(short):
-                ends = np.concatenate([starts + size, bounds[short + 1]], dtype=np.int32)
-                yield size, np.concatenate([starts, bounds[short]], dtype=np.int32), ends
-
     def _similarity(self, item: int, window: np.ndarray) -> float:
         """Weighted Jaccard similarity of two bags; a shingle that the item lacks weighs 1."""
         own = slice(self._bounds[item], self._bounds[item + 1])
@@ -210,22 +206,84 @@ class _Scanner:
         return shared / sum(weights.get(one, 1.0) * count for one, count in (ours | theirs).items())
 
 
+def _shingled(texts: pa.Array, search: LeakSearch) -> tuple[Tokens, np.ndarray]:
+    """The texts' words, and the shingle that starts at each, or 0 where none does."""
+    words = Words(fold(texts)).tokens()
+    hashes, places = words.runs(search.shingle_words)
+    shingles = np.zeros(len(words.hashes), np.int64)
+    shingles[places] = hashes.view(np.int64)
+    return words, shingles
+
+
+def _possible_windows(
+    words: Tokens, is_known: np.ndarray, sizes: list[int], search: LeakSearch
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(item size, starts, ends) for the windows with enough known shingles to be verified."""
+    overhang, share = search.shingle_words - 1, search.min_similarity - 1e-9
+    known = running_totals(is_known, np.int32)
+    bounds, owners = running_totals(words.counts), words.owners()
+    held = words.counts - overhang
+    possible_whole = (held > 0) & (np.diff(known[bounds]) >= share * held)
+    for size in sizes:
+        span, fitting = size - overhang, max(len(is_known) - size + 1, 0)
+        enough = known[span : span + fitting] - known[:fitting] >= int(np.ceil(share * span))
+        starts = np.flatnonzero(enough)
+        starts = starts[owners[starts] == owners[starts + size - 1]]
+        short = np.flatnonzero(possible_whole & (words.counts < size))
+        if len(starts) or len(short):
+            ends = np.concatenate([starts + size, bounds[short + 1]], dtype=np.int32)
+            yield size, np.concatenate([starts, bounds[short]], dtype=np.int32), ends
+
+
 def _leaks(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch, doc_id: str, text: str
 ) -> DataFrame:
     id_type, found = to_arrow_type(benchmark.schema["item_id"].dataType), []
-    for items in _blocks(_weighted_items(benchmark, search.shingle_words), search):
-        scanner = _Scanner(items, id_type, search)
-        scanned = docs.select(
-            row_key(doc_id, text).alias("key"),
-            map_texts(scanner, scanner.result, text_of(text)).alias("leaks"),
-        )
-        found.append(materialize(scanned.select("key", F.inline("leaks")), "leaks"))
+    rows = docs.select(row_key(doc_id, text).alias("key"), text_of(text).alias("text"))
+    with temporary_tables(docs.sparkSession, "suspects") as keep:
+        items = keep(_described_items(benchmark, search.shingle_words))
+        for item in _too_short(items).toLocalIterator():
+            log.warning("benchmark item %s has only %d words, and is not searched for", *item)
+        items = keep(_weighted_items(items.where(F.size("shingles") > 0)))
+        suspects = keep(_suspects(rows, items, search))
+        for block in _blocks(items, search):
+            scanner = _Scanner(block, id_type, search)
+            leaks = map_texts(scanner, scanner.result, F.col("text"))
+            scanned = suspects.withColumn("leaks", leaks)
+            found.append(materialize(scanned.select("key", F.inline("leaks")), "leaks"))
     return reduce(DataFrame.union, found)
 
 
-def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """Each item's size, fingerprint and shingles, with inverse item frequencies scaled to 1."""
+def _suspects(rows: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
+    """The rows that have a possible window, by a bitmap that lacks none of the items' shingles."""
+    sizes, shingles = items.agg(F.collect_set("size"), F.sum(F.size("shingles"))).first()
+    bits = min((shingles or 1) * _BITS_PER_SHINGLE, _MOST_BITS)
+    filled = (
+        items.select(F.explode("shingles").alias("shingle"))
+        .groupBy(F.shiftright(F.pmod("shingle", F.lit(bits)), 6).alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, shingle & 63)) AS bits"))
+        .toArrow()
+    )
+    bitmap = np.zeros(bits // 64, np.int64)
+    bitmap[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+
+    def has_window(texts: pa.Array) -> pa.Array:
+        words, shingles = _shingled(texts, search)
+        is_known = (bitmap[shingles % bits >> 6] >> (shingles & 63) & 1 > 0) & (shingles != 0)
+        suspected, owners = np.zeros(len(texts), bool), words.owners()
+        for _, starts, _ in _possible_windows(words, is_known, sizes, search):
+            suspected[owners[starts]] = True
+        return pa.array(suspected)
+
+    return rows.where(map_texts(has_window, pa.bool_(), F.col("text")))
+
+
+def _too_short(items: DataFrame) -> DataFrame:
+    return items.where(F.size("shingles") == 0).select("item_id", F.col("size").alias("n_words"))
+
+
+def _described_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
+    """Each distinct item's size, fingerprint and shingles."""
 
     def describe(texts: pa.Array) -> pa.Array:
         words = Words(fold(texts)).tokens()
@@ -237,8 +295,11 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
 
     items = benchmark.select("item_id", text_of("text").alias("text")).distinct()
     items = items.withColumn("item", map_texts(describe, _ITEM, F.col("text")))
-    items = items.select("item_id", F.xxhash64("text").alias("digest"), "item.*")
-    items = materialize(items.where(F.size("shingles") > 0), "items")
+    return items.select("item_id", F.xxhash64("text").alias("digest"), "item.*")
+
+
+def _weighted_items(items: DataFrame) -> DataFrame:
+    """Add the ``weights`` of the shingles: their inverse item frequencies, scaled to 1."""
     total = F.lit(items.count())
     weights = (
         items.select(F.explode(F.array_distinct("shingles")).alias("shingle"))
@@ -253,7 +314,7 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("bag"))
         .withColumns({"shingles": F.col("bag.shingle"), "weights": F.col("bag.weight")})
     )
-    return materialize(weighted.drop("bag"), "items")
+    return weighted.drop("bag")
 
 
 def _blocks(items: DataFrame, search: LeakSearch) -> Iterator[list[Row]]:

@@ -9,7 +9,13 @@ import pyarrow as pa
 import pytest
 
 from pulsecard.llm.arrays import to_bits
-from pulsecard.llm.decontamination import HammingIndex, LeakSearch, drop_contaminated, find_leaks
+from pulsecard.llm.decontamination import (
+    HammingIndex,
+    LeakSearch,
+    drop_contaminated,
+    find_leaks,
+    skipped_items,
+)
 from pulsecard.llm.queries import benchmark_leaks
 from pulsecard.llm.rows import read_table
 from pulsecard.llm.words import Words
@@ -88,6 +94,46 @@ def test_leaks_equal_those_of_every_window(spark, search):
     assert 2 * len(items) < len(expected) < len(texts)
 
 
+def test_the_radius_costs_few_of_the_edited_copies_that_would_be_verified(spark):
+    chance = random.Random(2)
+    items = [prose(size, seed=size) for size in range(20, 60, 8)]
+    texts = [edited(item, 1 + copy % 5, chance) for item in items for copy in range(40)]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, enumerate(items)))
+    found, true = {row[:2] for row in leaks.collect()}, every_window(texts, items, LeakSearch(64))
+    assert len(true) > 150 and found <= true.keys() and len(found) >= 0.95 * len(true)
+
+
+def test_the_corpus_is_read_once_for_any_number_of_index_blocks(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    texts = [prose(20, seed) for seed in range(9)]
+    docs, items = documents(spark, texts), benchmark(spark, enumerate(texts[:3]))
+    leaks = find_leaks(docs.mapInArrow(counting, docs.schema), items, LeakSearch(block_items=1))
+    assert column(leaks, "item_id") == [0, 1, 2] and rows_read.value == len(texts)
+
+
+def test_ties_go_to_the_nearer_and_then_the_earlier_window(spark):
+    words = prose(21, seed=7).split()
+    copies = [" ".join([*words[:-1], ending]) for ending in WORDS[:8]]
+    texts = [*copies, " ".join(f"{copy} {prose(9, seed=8)}" for copy in copies * 2)]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, [(0, " ".join(words))]))
+    *distances, best = column(leaks, "distance")
+    assert best == min(distances) < distances[0]
+    assert column(leaks, "first_word")[-1] == 30 * distances.index(best)
+
+
+def test_items_too_short_to_search_for_are_each_reported(spark, caplog):
+    items = benchmark(spark, [(1, "Yes."), (2, "New York"), (3, None), (4, "New York City")])
+    assert sorted(map(tuple, skipped_items(items).collect())) == [(1, 1), (2, 2), (3, 0)]
+    assert column(find_leaks(documents(spark, ["Yes, New York City"]), items), "item_id") == [4]
+    assert sorted(it.args[0] for it in caplog.records if "not searched" in it.msg) == [1, 2, 3]
+
+
 def test_case_and_punctuation_hide_nothing(spark):
     item = prose(20, seed=7)
     docs = documents(spark, ["Two words: “" + item.upper().replace(" ", "!! ") + "”", prose(99, 8)])
