@@ -2,7 +2,7 @@
 
 Perplexities of different languages are not comparable, so each language keeps its own best part, as
 in Wenzek et al., "CCNet" (2020). A trusted document that is scored too has been seen by the model,
-and ranks among the best.
+and its perplexity is far too low to say anything of the others. So it moves no threshold.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -30,6 +30,7 @@ def grade(
     docs: DataFrame,
     model: LanguageModel,
     *,
+    seen: DataFrame | None = None,
     kept_share: float = KEPT_SHARE,
     doc_id: str = "doc_id",
     language: str = "lang",
@@ -37,19 +38,26 @@ def grade(
 ) -> DataFrame:
     """One row per input row: id, language, ``n_tokens``, ``perplexity``, ``threshold``, ``kept``.
 
-    The threshold is the ``kept_share`` quantile over all of the language's documents, and those
+    The threshold is the ``kept_share`` quantile over the language's unseen documents, and those
     that tie with it are kept. Null is a language of its own. Null and blank texts are never kept
     and move no threshold. Texts of any length are scored whole, and repeated rows and null ids each
     get a row. Other columns are ignored, and an empty table gives an empty result.
+
+    Args:
+        seen: A table with the ids of the documents that the model was trained on. A language that
+            has no others has no threshold, and keeps all that have words.
     """
     scored = perplexities(docs.select(doc_id, language, text), model, text=text)
     scored = scored.withColumn("step", F.ceil(F.log("perplexity") * _STEPS_PER_NAT))
     has_words = F.col("n_tokens") > 1
 
+    unseen = scored
+    if seen is not None:
+        unseen = scored.join(broadcast_if_small(seen.select(doc_id)), doc_id, "left_anti")
     whole = Window.partitionBy(language)
     reached = F.sum("count").over(whole.orderBy("step")) / F.sum("count").over(whole)
     limits = (
-        scored.where(has_words)
+        unseen.where(has_words)
         .groupBy(language, "step")
         .count()
         .withColumn("reached", reached)
@@ -64,5 +72,5 @@ def grade(
         "n_tokens",
         "perplexity",
         F.exp(F.col("limit") / _STEPS_PER_NAT).alias("threshold"),
-        (has_words & (F.col("step") <= F.col("limit"))).alias("kept"),
+        (has_words & (F.col("step") <= F.coalesce("limit", "step"))).alias("kept"),
     )

@@ -80,7 +80,8 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 def perplexity_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's perplexity under a model of all those labelled good, and if it is kept."""
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
-    return quality.grade(docs, kneser_ney.train(quality.trusted_documents(docs, labels)))
+    model = kneser_ney.train(quality.trusted_documents(docs, labels))
+    return quality.grade(docs, model, seen=labels.where(F.col("quality").cast("int") == 1))
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -114,6 +114,15 @@ def test_each_language_keeps_its_own_share_and_all_ties(spark, model):
     assert all(row.kept == (row.perplexity <= row.threshold) for row in graded)
 
 
+def test_training_texts_move_no_threshold(spark, model):
+    unseen = table_of(spark, [(-1 - at, zipf_text(40, -at - 500), "en", None) for at in range(20)])
+    seen = documents(spark, TRUSTED).withColumn("lang", F.expr("if(doc_id = 0, 'la', lang)"))
+    alone = quality.grade(unseen, model).select("lang", "threshold").distinct().collect()
+    graded = quality.grade(unseen.union(seen), model, seen=seen).collect()
+    assert {(row.lang, row.threshold) for row in graded} == {*map(tuple, alone), ("la", None)}
+    assert all(row.kept == (row.n_tokens > 1) for row in graded if row.lang == "la")
+
+
 def test_held_out_documents_are_graded_well(spark, medium, tmp_path):
     docs, labels = (read_table(spark, medium, name) for name in ("documents", "labels"))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
