@@ -241,7 +241,8 @@ def encode(
     bytes, where SentencePiece would turn it into a space. Give each epoch another ``seed``.
 
     Null and empty texts have no ids, and texts and words of any length are encoded whole. Rows with
-    equal keys and texts get equal ids, and null is a key like any other. Every row is kept.
+    equal keys and texts get equal ids, and null is a key like any other. Every row is kept, and an
+    empty table gives an empty result.
 
     Args:
         verify: Decode the ids in the same task, and add ``round_trip``: whether that gave the text.

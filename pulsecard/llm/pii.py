@@ -157,7 +157,8 @@ def with_personal_data(
 
     A selected span that lies within another is left out unless it is certain; of equal spans, the
     earlier generator's stays. Null and empty texts have no spans, and texts of any length are
-    searched whole. Every row is kept and judged by itself. A column named ``output`` is replaced.
+    searched whole. Every row is kept and judged by itself. A column named ``output`` is replaced,
+    and an empty table gives an empty result.
     """
     thresholds = constant(dict(model.thresholds), "map<string, double>")
     selected = F.filter(

@@ -1,6 +1,7 @@
 """Encoding against SentencePiece itself, and dropout by its round trip and its laws."""
 
 import os
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from pulsecard.llm import pieces
+from pulsecard.llm.arrays import mix
 from pulsecard.llm.queries import dropout_token_ids
 from tests.llm.corpus import ODD_IDS, column, documents, prose
 
@@ -43,6 +45,31 @@ def test_any_text_decodes_to_itself(vocabulary, texts, dropout):
     assert vocabulary.decode(encoded(vocabulary, texts, dropout)).to_pylist() == texts
 
 
+@pytest.mark.parametrize("dropout", [0.1, 0.6])
+def test_dropout_skips_the_merges_that_a_plain_agenda_does(vocabulary, library, dropout):
+    def scrambled(number):
+        return mix(np.array([number % 2**64], np.uint64)).item()
+
+    def plain(key, text):
+        parts = list(enumerate(f" {text}".replace(" ", "▁")))
+        while True:
+            agenda = [
+                (-library.get_score(piece), at)
+                for at, ((place, left), (_, right)) in enumerate(pairwise(parts))
+                if (piece := library.piece_to_id(left + right)) != library.unk_id()
+                and scrambled(scrambled(key) + place) * (scrambled(piece) | 1) % 2**64
+                >= round(dropout * 2**64)
+            ]
+            if not agenda:
+                return [library.piece_to_id(part) for _, part in parts]
+            _, at = min(agenda)
+            parts[at : at + 2] = [(parts[at][0], parts[at][1] + parts[at + 1][1])]
+
+    texts = ["the other mother thereafter gathered nothing", "thereafter" * 8, "aaaaaaa banana"]
+    expected = [plain(key, text) for key, text in enumerate(texts)]
+    assert encoded(vocabulary, texts, dropout).to_pylist() == expected != library.encode(texts)
+
+
 def test_arrays_and_heap_skip_the_same_merges(vocabulary, monkeypatch):
     in_arrays = encoded(vocabulary, TEXTS, 0.3)
     monkeypatch.setattr(pieces, "_WORD_WIDTHS", (1,))
