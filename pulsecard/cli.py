@@ -30,6 +30,7 @@ from pulsecard.sources.catalog import export_csv, expose
 from pulsecard.sources.files import Location
 from pulsecard.sources.handover import replace_tables
 from pulsecard.sources.jdbc import Database
+from pulsecard.sources.live import live_warehouse
 from pulsecard.sources.mapping import TableMapping
 from pulsecard.sources.published import PublishedTable, publish
 from pulsecard.sources.warehouse import Warehouse
@@ -133,6 +134,13 @@ def _add_input_options(parser: argparse.ArgumentParser) -> None:
     source = group.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", metavar="FOLDER", help="folder of the input tables")
     source.add_argument("--databases", nargs="+", help="catalog databases that hold them instead")
+    source.add_argument(
+        "--live",
+        nargs="+",
+        type=_text_reader(Database),
+        metavar="JSON",
+        help="relational databases that hold them instead",
+    )
     group.add_argument(
         "--program", type=_text_reader(SurveyProgram), metavar="JSON", help="survey rules to change"
     )
@@ -169,6 +177,8 @@ def _add_result_options(parser: argparse.ArgumentParser) -> None:
 def _open_warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
     if arguments.data:
         warehouse = Warehouse.open(spark, arguments.data)
+    elif arguments.live:
+        warehouse = live_warehouse(spark, *arguments.live)
     else:
         warehouse = Warehouse.from_catalog(spark, *arguments.databases)
     if arguments.mapping:
