@@ -1,9 +1,12 @@
 """Exact totals for any choice of the dashboard's filters, from stored monthly summaries alone.
 
 Respondents don't add up: one survey answers many questions, and may come back in two months or for
-two departments. So each summary row holds its surveys as a bitmap of their ids, and the respondents
-of any rows are the bits of their union. A bitmap covers one range of ids, which keeps every row
-small and spreads even the grand total over many tasks.
+two departments. So each summary row holds its surveys as a bitmap, and the respondents of any rows
+are the bits of their union.
+
+The ids of one department's surveys lie far apart, so the surveys are numbered anew, by month and
+department. An answer then takes a few bits, whatever the ids are. A bitmap covers one range of
+those numbers, which keeps every row small and spreads even the grand total over many tasks.
 """
 
 from collections.abc import Sequence
@@ -17,19 +20,20 @@ from pyspark.sql import functions as F
 
 from pulsecard.config import ALL_AGES
 from pulsecard.functions.dates import FISCAL_START_MONTH, first_of_month
+from pulsecard.operators.joins import join_skewed
 from pulsecard.operators.segments import with_all_ages
 from pulsecard.operators.tallies import FLAGS, sums, tally, with_score
-from pulsecard.plans.scoring import placed_answers, question_bitmap
+from pulsecard.plans.scoring import placed_answers, reportable
 from pulsecard.sources.files import Location
 from pulsecard.sources.published import PublishedTable, publish
-from pulsecard.sources.scratch import output_folder
+from pulsecard.sources.scratch import materialize, output_folder
 from pulsecard.sources.warehouse import Source, Warehouse
 
 SUMMARIES = "filter_summaries"
 SURVEY_KEYS = ("received_month", "service_line", "department_key", "age_segment")
 KEYS = (*SURVEY_KEYS, "domain", "question_id")
 
-# Spark's bitmaps have room for 2**15 ids. One department's surveys are too sparse to fill that.
+# Spark's bitmaps have room for 2**15 numbers, far more than most departments have surveys a month.
 _RANGE_BITS = 10
 
 
@@ -100,21 +104,21 @@ def chosen_totals(
 
 
 def monthly_summaries(warehouse: Warehouse) -> DataFrame:
-    """The answers in a domain by :data:`KEYS` and ``id_range``, with a bitmap of their ``surveys``.
+    """The answers in a domain by :data:`KEYS` and ``range``, with a bitmap of their ``surveys``.
 
-    What is shuffled are a survey's packed rows. Each range's bitmaps are then made in one place.
+    The bitmaps of one call combine only with each other.
     """
-    survey, words = F.col("survey_id"), question_bitmap(warehouse.program).words
-    in_range = F.bitmap_construct_agg(survey.bitwiseAND(2**_RANGE_BITS - 1))
+    number = F.col("survey_number")
+    in_range = F.bitmap_construct_agg(number % 2**_RANGE_BITS)
     answers = (
         placed_answers(warehouse, responses=warehouse["responses"])
         .in_a_domain()
-        .transform(tally, [*SURVEY_KEYS, "survey_id", *words])
-        .with_columns(id_range=F.shiftright(survey, _RANGE_BITS))
-        .transform(lambda rows: rows.repartition("received_month", "department_key", "id_range"))
+        .transform(join_skewed, _survey_numbers(warehouse), "survey_id")
+        .with_columns(range=F.shiftright(number, _RANGE_BITS))
+        # Scattered over the tasks, each answer would cross the shuffle as a bitmap of its own.
+        .transform(DataFrame.hint, "rebalance", "range")
     )
-    surveys = F.substring(in_range, 1, 2**_RANGE_BITS // 8).alias("surveys")
-    return tally(answers.rows(), [*KEYS, "id_range"], surveys)
+    return tally(answers.rows(), [*KEYS, "range"], _trimmed(in_range))
 
 
 def period_totals(summaries: DataFrame) -> DataFrame:
@@ -137,9 +141,21 @@ def period_totals(summaries: DataFrame) -> DataFrame:
     return with_score(with_all_ages(totals, keys))
 
 
+def _survey_numbers(warehouse: Warehouse) -> DataFrame:
+    """Distinct numbers, which run without gaps through each task's share of the sorted surveys."""
+    home = ("received_month", "department_key")
+    surveys = reportable(warehouse, warehouse["responses"]).groupBy("survey_id")
+    ordered = surveys.agg(*(F.min(name).alias(name) for name in home)).orderBy(*home, "survey_id")
+    number = F.monotonically_increasing_id().alias("survey_number")
+    return materialize(ordered.select("survey_id", number), "survey-numbers")
+
+
+def _trimmed(bitmap: Column) -> Column:
+    return F.substring(bitmap, 1, 2**_RANGE_BITS // 8).alias("surveys")
+
+
 def _merged(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    union = F.substring(F.bitmap_or_agg("surveys"), 1, 2**_RANGE_BITS // 8).alias("surveys")
-    return tally(summaries, [*keys, "id_range"], union)
+    return tally(summaries, [*keys, "range"], _trimmed(F.bitmap_or_agg("surveys")))
 
 
 def _totals(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -78,3 +78,4 @@ def test_ids_of_any_size_count_once_across_months(spark, tmp_path):
     found = rows_of(overall.select("period_kind", "period_start", "respondents", "answered"))
     assert len(found) == 4 + 3 + 2 and {row[2] for row in found} == {len(ids)}
     assert ("fiscal_year", date(2019, 7, 1), len(ids), 3 * len(ids)) in found
+    assert spark.read.parquet(*totals.inputFiles()).count() == len(days)
