@@ -1,7 +1,6 @@
 """Erasing patients, with their visits and comments, while their ratings go on counting."""
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +29,8 @@ _REPORT_LAYOUT = {
 # A rating or an age says nothing of who gave it. Any other text might.
 _HARMLESS_VALUE = r"\A[0-9]{1,3}\z"
 
+Tables = dict[str, DataFrame]
+
 log = logging.getLogger(__name__)
 
 
@@ -44,7 +45,8 @@ def erase_patients(
 
     Their rows in ``patients`` and ``accounts`` go. Every row of a survey that refers to either gets
     the unmatched keys, and keeps its value only if that is one to three digits. The table
-    ``erasure_report`` counts the deleted and changed rows, and names no patient.
+    ``erasure_report`` counts the deleted and changed rows, and names no patient. Tables that the
+    output already has are used in place of the source's, so no earlier erasure is ever undone.
 
     The job leaves nothing of its own that holds erased content. It never deletes what it didn't
     make, so the erasure is complete only when the source's files, and the report's
@@ -54,37 +56,42 @@ def erase_patients(
         requests: A Parquet table, or a DataFrame, whose ``patient_key`` lists the patients.
     """
     warehouse, folder = Warehouse.open(spark, source), output_folder(spark, output)
-    before = {name: warehouse[name] for name in ERASED_TABLES}
+    tables = {name: PublishedTable(folder / name) for name in ERASED_TABLES}
+    before = {name: it.read() if it.exists() else warehouse[name] for name, it in tables.items()}
     if not isinstance(requests, DataFrame):
         requests = spark.read.parquet(str(requests))
     with temporary_tables(spark, "erasure") as keep:
         patients = keep(_real_keys(requests, "patient_key"))
         visits = keep(_real_keys(_among(before["accounts"], patients), "account_key"))
         surveys = keep(_surveys_of(before["responses"], patients, visits))
-        marked = join_skewed(
-            before["responses"],
-            broadcast_if_small(surveys.withColumn("affected", F.lit(True))),
-            "survey_id",
-            "left",
-        )
-        after = {
-            "responses": marked.withColumns(_anonymous(F.col("affected"))).drop("affected"),
-            "accounts": _among(before["accounts"], patients, "left_anti"),
-            "patients": _among(before["patients"], patients, "left_anti"),
-        }
-
-        def check(written: dict[str, DataFrame]) -> None:
-            traces = {name: _among(written[name], patients) for name in ("accounts", "patients")}
-            traces["responses"] = _surveys_of(written["responses"], patients, visits)
-            if left := [name for name, rows in traces.items() if not rows.isEmpty()]:
-                raise ErasureIncomplete(f"erased keys are left in {', '.join(left)}")
-
+        after = _without(before, patients, surveys)
+        parts = {name: table.write(after[name]) for name, table in tables.items()}
+        written = {name: table.open(parts[name], INPUTS[name]) for name, table in tables.items()}
+        _check(written, patients, visits)
         changed = _changed_rows(_among(before["responses"], surveys))
-        tables = _publish_checked(after, folder, check)
+    for name, table in tables.items():
+        table.commit(parts[name], INPUTS[name])
     _report(before, tables, {"responses": changed}, folder)
     return tables["responses"].read()
 
 
+def _without(tables: Tables, patients: DataFrame, surveys: DataFrame) -> Tables:
+    affected = broadcast_if_small(surveys.withColumn("affected", F.lit(True)))
+    marked = join_skewed(tables["responses"], affected, "survey_id", "left")
+    return {
+        "responses": marked.withColumns(_anonymous(F.col("affected"))).drop("affected"),
+        "accounts": _among(tables["accounts"], patients, "left_anti"),
+        "patients": _among(tables["patients"], patients, "left_anti"),
+    }
+
+
+def _check(written: Tables, patients: DataFrame, visits: DataFrame) -> None:
+    traces = {name: _among(written[name], patients) for name in ("accounts", "patients")}
+    traces["responses"] = _surveys_of(written["responses"], patients, visits)
+    if left := [name for name, rows in traces.items() if not rows.isEmpty()]:
+        raise ErasureIncomplete(f"erased keys are left in {', '.join(left)}")
+
+
 def _real_keys(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(F.col(key).cast("bigint")).where(F.col(key) != UNMATCHED_KEY).distinct()
 
@@ -115,22 +122,8 @@ def _changed_rows(affected: DataFrame) -> int:
     return affected.where(erased != F.struct(*columns)).count()
 
 
-def _publish_checked(
-    contents: dict[str, DataFrame], folder: Location, check: Callable[[dict[str, DataFrame]], None]
-) -> dict[str, PublishedTable]:
-    tables = {name: PublishedTable(folder / name) for name in ERASED_TABLES}
-    parts = {name: table.write(contents[name]) for name, table in tables.items()}
-    check({name: table.open(parts[name], INPUTS[name]) for name, table in tables.items()})
-    for name, table in tables.items():
-        table.commit(parts[name], INPUTS[name])
-    return tables
-
-
 def _report(
-    before: dict[str, DataFrame],
-    tables: dict[str, PublishedTable],
-    changed: dict[str, int],
-    folder: Location,
+    before: Tables, tables: dict[str, PublishedTable], changed: dict[str, int], folder: Location
 ) -> None:
     rows = []
     for name, table in tables.items():

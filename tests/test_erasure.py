@@ -72,10 +72,11 @@ def test_erasure_by_hand_leaves_no_other_copy(spark, folder, tmp_path_factory):
 
 
 def test_erasing_in_parts_and_again_gives_the_same_tables(spark, folder):
-    for keys in ([2], [1], [1, 2]):
-        erase(spark, folder, *keys)
-    assert_erased(spark, folder)
-    assert [(*row[1:3], len(row[3])) for row in report(spark, folder)] == [(0, 0, 2)] * 3
+    output = folder / "erased"
+    for key in (2, 1, 1):
+        erase(spark, folder, key, output=output)
+    assert_erased(spark, output)
+    assert [(*row[1:3], len(row[3])) for row in report(spark, output)] == [(0, 0, 2)] * 3
 
 
 @pytest.mark.parametrize("table", ERASED_TABLES[1:])
