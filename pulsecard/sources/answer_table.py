@@ -11,6 +11,7 @@ a running query::
 """
 
 import math
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,8 +66,7 @@ class AnswerTable:
 
     def read_unbucketed(self) -> DataFrame:
         """The same rows as plain files, any of which several tasks can share."""
-        folders = [place.path for place in self._newest_months().values()]
-        rows = self.spark.read.load(folders, "parquet", ddl(RESPONSES))
+        rows = self.spark.read.load(self._folders_in_use(), "parquet", ddl(RESPONSES))
         return rows.withColumn(MONTH, month_start("received_date"))
 
     def reload(self, delivery: DataFrame, buckets: int | None = None) -> None:
@@ -93,7 +93,7 @@ class AnswerTable:
 
     def has_hot_bucket(self) -> bool:
         """Whether one bucket's files are so large that its task would hold up all the others."""
-        folders = [place.path for place in self._newest_months().values()]
+        folders = self._folders_in_use()
         if not folders:
             return False
         bucket = F.regexp_extract("path", r"_(\d+)\.[^/]*$", 1)
@@ -104,9 +104,9 @@ class AnswerTable:
 
     def superseded_paths(self) -> list[str]:
         """The folders of months that were delivered again, for a retention policy to expire."""
-        current = self._newest_months().values()
+        needed = {*self._folders_in_use(), *map(Location.qualified, self._newest_months().values())}
         written = (place for load in self._loads() for place in self._months_of(load).values())
-        return [place.path for place in written if place not in current]
+        return [place.path for place in written if place.qualified() not in needed]
 
     def _create(self, buckets: int) -> None:
         self._folder.make_folder()
@@ -148,6 +148,10 @@ class AnswerTable:
         if added:
             self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(added)}")
 
+    def _folders_in_use(self) -> list[str]:
+        folders = {unquote(file.rpartition("/")[0]) for file in self.read().inputFiles()}
+        return [Location(self.spark, folder).qualified() for folder in sorted(folders)]
+
     def _loads(self) -> list[str]:
         """The deliveries that were written to their end, oldest first."""
         loads = self._folder / "loads"

@@ -76,6 +76,7 @@ def test_a_rerun_finishes_a_reload_that_stopped_between_months(spark, tmp_path,
         patch.setattr(AnswerTable, "_attach", attach_one_and_stop)
         AnswerTable(spark, name).reload(delivery(spark, *SECOND))
     assert_same_rows(stored(spark, name), [*FIRST[:2], FIRST[4], SECOND[0]])
+    assert [path[-10:] for path in AnswerTable(spark, name).superseded_paths()] == ["2019-06-01"]
 
     AnswerTable(spark, name).reload(delivery(spark, *SECOND))
     assert_same_rows(stored(spark, name), FIRST[:2] + SECOND)
