@@ -101,7 +101,9 @@ def goal_release(
     stage doubles nothing, and the dashboard never sees a partial load.
     """
     warehouse, folder = Warehouse.open(spark, source), output_folder(spark, output)
-    live, staging = (working_copy(warehouse, folder, name) for name in (LIVE, STAGING))
+    live, staging = working_copy(warehouse, folder, LIVE), TypedTable(folder, STAGING)
+    if not staging.exists():
+        staging.create(unbounded(GOAL_TABLE))
     staging.truncate()
     staging.replace(load_goals(spark, warehouse, fiscal_year=fiscal_year, run_time=run_time))
     correct(staging, corrections)

@@ -50,15 +50,17 @@ def with_day_if_listed(rows: DataFrame, column: str, days: DataFrame, name: str)
 
 
 def empty_days(rows: DataFrame, axes: Sequence[str], days: DataFrame) -> DataFrame:
-    """For each date column in ``axes``, the ``days`` that no row has, tagged with ``axis``.
+    """For each date column in ``axes``, the ``days`` that no row has, with its ``axis``.
 
     Only the set of occupied days leaves the tasks that read ``rows``. An outer join to the
     calendar would shuffle every row, once per axis, on a few hundred keys.
     """
     dates = [F.struct(F.lit(axis).alias("axis"), F.col(axis).alias("day_date")) for axis in axes]
-    occupied = rows.select(F.inline(F.array(*dates))).distinct()
+    occupied = rows.select(F.inline(F.array(*dates)), F.lit(True).alias("is_occupied"))
     wanted = days.withColumn("axis", F.explode(F.lit(list(axes))))
-    return wanted.join(occupied, ["axis", "day_date"], "left_anti")
+    facts = [F.max(name).alias(name) for name in ("is_occupied", "fiscal_year")]
+    both = wanted.unionByName(occupied, allowMissingColumns=True).groupBy("axis", "day_date")
+    return both.agg(*facts).where("is_occupied IS NULL").drop("is_occupied")
 
 
 def on_every_day(series: DataFrame, window: DateWindow) -> DataFrame:

@@ -18,7 +18,7 @@ from pulsecard.operators.goals import with_both_goals
 from pulsecard.operators.joins import broadcast_if_small
 from pulsecard.operators.ordering import sort_evenly
 from pulsecard.operators.segments import repeat_under_all_ages
-from pulsecard.plans.scoring import scored_answers
+from pulsecard.plans.scoring import scored_answers, scored_answers_and_dates
 from pulsecard.sources.schemas import Layout
 from pulsecard.sources.warehouse import Source, Warehouse
 
@@ -73,9 +73,8 @@ def build_feed(
     Args:
         by_month: Bring each month's answers together, for a table that is stored by month.
     """
-    scored = scored_answers(warehouse, window)
+    scored, occupied = scored_answers_and_dates(warehouse, window, AXES)
     answers = as_feed(scored.by_month() if by_month else scored, warehouse, goals, window)
-    occupied = scored_answers(warehouse, window, segments=False).occurring(AXES)
     return with_padding(answers, occupied, warehouse, window)
 
 

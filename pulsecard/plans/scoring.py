@@ -120,8 +120,20 @@ def scored_answers(
     """
     if responses is None and SCORED_TABLE in warehouse.stored:
         return _stored(warehouse.stored[SCORED_TABLE], window)
-    rows = own_service(_encoded_in_scope(warehouse, window, responses), warehouse.program)
-    return _scored(warehouse, rows, _DETAILS, segments)
+    return _scored(warehouse, _own_answers(warehouse, window, responses), segments)
+
+
+def scored_answers_and_dates(
+    warehouse: Warehouse, window: DateWindow, dates: Sequence[str]
+) -> tuple[AnswerSet, DataFrame]:
+    """:func:`scored_answers`, and the values that some of their dates take, from one shuffle."""
+    if SCORED_TABLE in warehouse.stored:
+        stored = scored_answers(warehouse, window)
+        return stored, stored.rows().select(*dates)
+    packed, bitmap = _own_answers(warehouse, window, None), question_bitmap(warehouse.program)
+    dated = with_received_day(bitmap.merge(packed, dates), warehouse["calendar"])
+    known = bitmap.unpack(dated).join(broadcast_if_small(warehouse["questions"]), "question_id")
+    return _scored(warehouse, packed, segments=True), known.select(*dates)
 
 
 def placed_answers(
@@ -141,7 +153,7 @@ def placed_answers(
     program, rows = warehouse.program, _encoded_in_scope(warehouse, window, responses)
     rows = rows.withColumn("department_key", home_department(program))
     return (
-        _scored(warehouse, rows, (*_DETAILS, "department_key"), segments)
+        _scored(warehouse, _packed(warehouse, rows, (*_DETAILS, "department_key")), segments)
         .transform(with_place, warehouse["departments"], warehouse["locations"], program.unit)
         .with_columns(survey_service_line=F.col("service_line"), survey_unit=F.col("unit"))
     )
@@ -187,7 +199,9 @@ def question_bitmap(program: SurveyProgram) -> Bitmap:
 
 def distinct_answers(warehouse: Warehouse, rows: DataFrame, details: Sequence[str]) -> AnswerSet:
     """The distinct combinations of survey, question, value and ``details`` among rows in scope."""
-    return _distinct(warehouse, _encoded(rows, warehouse.program), details, segments=True)
+    bitmap = question_bitmap(warehouse.program)
+    packed = bitmap.merge(_encoded(rows, warehouse.program), ["survey_id", "value", *details])
+    return PackedAnswerSet(with_segment(packed, warehouse), bitmap)
 
 
 def _encoded(rows: DataFrame, program: SurveyProgram) -> DataFrame:
@@ -211,19 +225,20 @@ def _encoded_in_scope(
     return _encoded(in_scope(rows, warehouse.program, window), warehouse.program)
 
 
-def _distinct(
-    warehouse: Warehouse, encoded: DataFrame, details: Sequence[str], segments: bool
-) -> AnswerSet:
-    bitmap = question_bitmap(warehouse.program)
-    packed = bitmap.merge(encoded, ["survey_id", "value", *details])
-    if segments:
-        packed = with_segment(packed, warehouse)
-    return PackedAnswerSet(packed, bitmap)
+def _own_answers(
+    warehouse: Warehouse, window: DateWindow | None, responses: DataFrame | None
+) -> DataFrame:
+    rows = own_service(_encoded_in_scope(warehouse, window, responses), warehouse.program)
+    return _packed(warehouse, rows, _DETAILS)
 
 
-def _scored(
-    warehouse: Warehouse, rows: DataFrame, details: Sequence[str], segments: bool
-) -> AnswerSet:
+def _packed(warehouse: Warehouse, encoded: DataFrame, details: Sequence[str]) -> DataFrame:
+    rows = merge_namesakes(encoded, warehouse["physicians"])
+    keys = ["survey_id", "value", *details, "is_age"]
+    return question_bitmap(warehouse.program).merge(rows, keys)
+
+
+def _scored(warehouse: Warehouse, packed: DataFrame, segments: bool) -> AnswerSet:
     program, physicians, value = warehouse.program, warehouse["physicians"], F.col("value")
 
     def with_labels(asked: DataFrame) -> DataFrame:
@@ -231,8 +246,10 @@ def _scored(
         is_custom = flag(asks(program.custom_questions))
         return labelled.withColumns({"goal_domain": F.col("domain"), "custom_question": is_custom})
 
+    if segments:
+        packed = with_segment(packed, warehouse)
     return (
-        _distinct(warehouse, merge_namesakes(rows, physicians), (*details, "is_age"), segments)
+        PackedAnswerSet(packed, question_bitmap(program))
         .transform_questions(with_labels)
         .transform(with_received_day, warehouse["calendar"])
         .transform(with_physician, physicians)
