@@ -136,9 +136,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "documents").select("doc_id", "text")
     )
     kept = F.trim(F.regexp_replace(text_of("text"), r"\s{2,}|[\t-\r]", " "))
-    return cleaned.select(
-        "doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"), "removed"
-    )
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,7 +90,7 @@ def test_what_stays_keeps_its_layout_and_no_window_crosses_texts(spark):
 @pytest.mark.parametrize("tables", ["small", "odd"])
 def test_query_matches_its_definition(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    result = repeated_passages(spark, folder).drop("removed")
+    result = repeated_passages(spark, folder)
     rows = assert_matches_sql(result, definition("repeated_passages"), folder)
     assert any(0 < removed < words for _, words, removed, _ in rows)
 
