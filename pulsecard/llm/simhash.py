@@ -22,7 +22,8 @@ from pulsecard.llm.arrays import Forest, enumerate_runs, from_bits, to_bits
 from pulsecard.llm.batches import limit_batches, map_texts
 from pulsecard.llm.linking import components
 from pulsecard.llm.rows import keep_once, row_key, text_of
-from pulsecard.operators.joins import join_skewed
+from pulsecard.operators.joins import broadcast_if_small, join_skewed
+from pulsecard.operators.tallies import row_count
 from pulsecard.sources.scratch import materialize, temporary_tables
 
 SHINGLE_WORDS = 3
@@ -64,12 +65,28 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of :func:`near_duplicate_groups`, with all of its columns.
 
-    The least id stays, and a null id counts as the greatest. Ties go by a hash of the row.
+    The least id stays, and a null id counts as the greatest. Ties go by a hash of the row. The rows
+    that go are chosen by their keys, and the texts are not shuffled while those fit a broadcast.
     """
     precedence = F.struct(F.col("key.id").isNull(), "key")
     grouped = _grouped(docs, shingle_words, radius, doc_id, text)
-    staying = grouped.groupBy("group").agg(F.min(precedence).alias("first")).select("first.key")
-    return keep_once(docs, row_key(doc_id, text), staying)
+    firsts = grouped.groupBy("group").agg(F.min(precedence)["key"].alias("first"), row_count())
+    contested = (
+        join_skewed(grouped, firsts.where(F.col("row_count") > 1), "group")
+        .groupBy("key", (F.col("key") == F.col("first")).alias("stays"))
+        .count()
+    )
+    going = materialize(contested.where(~F.col("stays") | (F.col("count") > 1)), "duplicates")
+
+    def matched(keys: DataFrame, how: str) -> DataFrame:
+        keys = broadcast_if_small(keys.select("key"))
+        return docs.join(keys, row_key(doc_id, text) == keys["key"], how)
+
+    # Rows that repeat a winner's id and text can only be told from it by bringing them together.
+    kept, tied = matched(going, "left_anti"), going.where("stays").select("key")
+    if tied.isEmpty():
+        return kept
+    return kept.union(keep_once(matched(tied, "left_semi"), row_key(doc_id, text), tied))
 
 
 def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> Column:

@@ -69,11 +69,19 @@ def test_odd_rows(odd_docs):
     assert column(groups, "component_id") == [1, 1, 1, 4, 4, 5, 5, 6, 7, 8, None]
 
 
-def test_dropping_shuffles_the_texts_once(odd_docs, settings):
+def test_dropping_shuffles_no_text(spark):
+    docs = documents(spark, [prose(40, seed % 3) for seed in range(7)])
+    kept = simhash.drop_near_duplicates(docs)
+    assert column(kept, "doc_id") == [0, 1, 2] and "Exchange hashpartitioning" not in plan_of(kept)
+
+
+def test_dropping_shuffles_the_texts_once_if_too_many_go(odd_docs, settings, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    plan = plan_of(simhash.drop_near_duplicates(odd_docs))
-    down_to_the_texts = plan[: plan.index("FileScan parquet [doc_id")]
+    monkeypatch.setattr(simhash, "broadcast_if_small", lambda keys: keys)
+    kept = simhash.drop_near_duplicates(odd_docs)
+    down_to_the_texts = plan_of(kept).partition("FileScan parquet [doc_id")[0]
     assert down_to_the_texts.count("Exchange") == 1
+    assert column(kept, "doc_id") == [1, 4, 5, 5, 6, 7, 8, None]
 
 
 def test_empty_table(no_docs):
