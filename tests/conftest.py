@@ -16,7 +16,8 @@ from tests import tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     derby_home = tmp_path_factory.mktemp("derby")
     session = build_session(
-        "local[*]",
+        # As on a cluster, a failed task is tried again.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
