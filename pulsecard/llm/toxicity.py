@@ -108,7 +108,8 @@ def train(
         features = _telling_features(labelled)
         row = partial(map_texts, partial(_feature_rows, features), _ROW)
         examples = labelled.select("toxic", row(F.col("text")).alias("row"))
-        pairs = _counterfactuals(labelled, identity_terms).select(
+        # Stored in between, since two Python steps in one task would each keep a worker.
+        pairs = keep(_counterfactuals(labelled, identity_terms)).select(
             row(F.col("sentence")).alias("row"), row(F.col("swapped")).alias("swapped")
         )
         examples, pairs = (
