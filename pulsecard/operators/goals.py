@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsecard.config import OVERALL_DOMAIN
-from pulsecard.operators.joins import broadcast_if_small
+from pulsecard.operators.joins import prepared_lookup
 from pulsecard.operators.tallies import row_count, with_score
 
 GOAL_KEY = ("fiscal_year", "age_segment", "domain")
@@ -31,13 +31,13 @@ def with_goal(
         segment: What to look up in place of the row's ``age_segment``.
         domain: What to look up in place of the row's ``domain``.
     """
-    targets = goals.select(*GOAL_KEY, "goal").distinct().toDF("_year", "_segment", "_domain", name)
+    targets = goals.select(*GOAL_KEY, "goal").toDF("_year", "_segment", "_domain", name)
     matches = [
         F.col("_year") == F.col("fiscal_year"),
         F.col("_segment") == (F.col("age_segment") if segment is None else segment),
         F.col("_domain") == (F.col("domain") if domain is None else domain),
     ]
-    joined = rows.join(broadcast_if_small(targets), matches, "left")
+    joined = rows.join(prepared_lookup(targets, lambda listed: listed.distinct()), matches, "left")
     return joined.drop("_year", "_segment", "_domain")
 
 

@@ -1,6 +1,6 @@
 """Joins that stay safe when a lookup outgrows memory or one key holds much of a table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,16 @@ def broadcast_if_small(lookup: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) ->
     return F.broadcast(lookup) if estimated_bytes(lookup) <= limit else lookup
 
 
+def prepared_lookup(lookup: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """:func:`broadcast_if_small` of a lookup that must first be grouped.
+
+    One that is small enough to broadcast is grouped by a single task, which spares it a shuffle.
+    """
+    if estimated_bytes(lookup) > BROADCAST_LIMIT_BYTES:
+        return prepare(lookup)
+    return F.broadcast(prepare(lookup.coalesce(1)))
+
+
 def join_skewed(
     rows: DataFrame, other: DataFrame, key: str, how: str = "inner", *, within: Sequence[str] = ()
 ) -> DataFrame:

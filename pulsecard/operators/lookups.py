@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsecard.functions.labels import OTHER_SERVICE_LINE, UNKNOWN, reported_service_line
-from pulsecard.operators.joins import broadcast_if_small
+from pulsecard.operators.joins import broadcast_if_small, prepared_lookup
 
 PHYSICIAN_LABELS = ("physician_name", "physician_dept", "physician_division")
 
@@ -22,7 +22,7 @@ def question_domains(question_attrs: DataFrame) -> DataFrame:
 def with_question(rows: DataFrame, questions: DataFrame, question_attrs: DataFrame) -> DataFrame:
     """Keep the rows of known questions, once for each of the question's labels."""
     known = rows.join(broadcast_if_small(questions), "question_id")
-    return known.join(broadcast_if_small(question_labels(question_attrs)), "question_id", "left")
+    return known.join(prepared_lookup(question_attrs, question_labels), "question_id", "left")
 
 
 def merge_namesakes(rows: DataFrame, physicians: DataFrame) -> DataFrame:
@@ -32,11 +32,12 @@ def merge_namesakes(rows: DataFrame, physicians: DataFrame) -> DataFrame:
     out of the shuffle. Unknown physicians, and those without any label, get a null key.
     """
     shared_key = F.min("physician_key").over(Window.partitionBy(*PHYSICIAN_LABELS))
-    keys = physicians.dropna("all", subset=PHYSICIAN_LABELS).select(
-        "physician_key", shared_key.alias("shared_key")
+    keys = prepared_lookup(
+        physicians.dropna("all", subset=PHYSICIAN_LABELS),
+        lambda labelled: labelled.select("physician_key", shared_key.alias("shared_key")),
     )
     return (
-        rows.join(broadcast_if_small(keys), "physician_key", "left")
+        rows.join(keys, "physician_key", "left")
         .drop("physician_key")
         .withColumnRenamed("shared_key", "physician_key")
     )
@@ -45,7 +46,7 @@ def merge_namesakes(rows: DataFrame, physicians: DataFrame) -> DataFrame:
 def with_physician(rows: DataFrame, physicians: DataFrame) -> DataFrame:
     """Swap ``physician_key`` for the physician's labels; an unmatched key loses no row."""
     # Knowing the key to be unique, Spark drops the join from reports that use none of the labels.
-    unique = broadcast_if_small(physicians.dropDuplicates(["physician_key"]))
+    unique = prepared_lookup(physicians, lambda listed: listed.dropDuplicates(["physician_key"]))
     return rows.join(unique, "physician_key", "left").drop("physician_key")
 
 
@@ -60,12 +61,13 @@ def with_place(
     line = reported_service_line(F.col("service_line"), F.col("operational_service"), unit)
     places = locations.select(
         "department_id", "department_name", "service_line_id", line.alias("service_line")
-    ).distinct()
+    )
+    places = prepared_lookup(places, lambda listed: listed.distinct())
     surveyed = departments.withColumnRenamed("department_id", "survey_department_id")
     surveyed_id = F.col("survey_department_id")
     return (
         rows.join(broadcast_if_small(surveyed), "department_key", "left")
-        .join(broadcast_if_small(places), surveyed_id == F.col("department_id"), "left")
+        .join(places, surveyed_id == F.col("department_id"), "left")
         .withColumns(
             {
                 "survey_department_id": F.coalesce(surveyed_id.cast("string"), F.lit(UNKNOWN)),
