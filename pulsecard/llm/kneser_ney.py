@@ -22,12 +22,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulsecard.functions.literals import constant
 from pulsecard.llm import packets
+from pulsecard.llm.arrays import running_totals
 from pulsecard.llm.batches import limit_batches, slices
 from pulsecard.llm.ngrams import BOUNDARY, FIRST_RARE, MAX_COMMON_WORDS, Layout, tokenize
 from pulsecard.llm.rows import text_of
@@ -166,7 +167,7 @@ def perplexities(
             ordered = rows.where(own_pass == part).sortWithinPartitions(content)
             requests = ordered.mapInArrow(partial(_requests, model.layout, lanes), request)
             joined = counts.unionByName(requests.withColumn("order", F.lit(_REQUEST)))
-            replies = joined.groupBy("shard", "lane").applyInArrow(answer, request)
+            replies = _lane_by_lane(joined, lanes).applyInArrow(answer, request)
             totals = replies.groupBy("batch").applyInArrow(_add_up_replies, result)
             scored.append(materialize(totals, "perplexities"))
     return reduce(DataFrame.union, scored)
@@ -382,6 +383,15 @@ def _lanes(rows: DataFrame, layout: Layout, task_tokens: int, fraction: float =
     return lanes
 
 
+def _lane_by_lane(rows: DataFrame, lanes: np.ndarray) -> GroupedData:
+    """Give each lane of each shard a task of its own. Hashing would pile several onto one."""
+    firsts = running_totals(lanes).tolist()
+    own = F.get(constant(firsts, "array<long>"), F.col("shard").cast("int")) + F.col("lane")
+    task = F.pmod(F.coalesce(own, F.xxhash64("batch")), F.lit(firsts[-1])).cast("int")
+    dealt = rows.withColumn("task", task).repartitionById(firsts[-1], "task")
+    return dealt.groupBy("task", "shard", "lane")
+
+
 def _questions(layout: Layout, texts: pa.Array) -> tuple[list[packets.Entries], dict]:
     """What to ask context shards and word shards, and each text's numbers of tokens and rare ones.
 
@@ -425,7 +435,7 @@ def _requests(
 
 def _answer(smoothing: Smoothing, rows: pa.Table) -> pa.Table:
     """Turn each request to one shard into its reply; a roster passes through."""
-    requests = rows.filter(pc.field("order") == _REQUEST).drop_columns("order")
+    requests = rows.filter(pc.field("order") == _REQUEST).drop_columns(["order", "task"])
     if not len(requests) or requests["shard"][0].as_py() == _ROSTER:
         return requests
     replies = map(_Shard(smoothing, rows).reply, map(packets.unpack, requests["packet"]))
