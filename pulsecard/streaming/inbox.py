@@ -1,18 +1,21 @@
 """Reading answers as a stream of files, and applying each batch to stored tables exactly once."""
 
-import logging
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulsecard.jobs.deliveries import Delivery
+from pulsecard.operators.digests import bag_digest, copies_on_each_side
+from pulsecard.operators.joins import broadcast_if_small, join_null_safe
 from pulsecard.sources.files import SMALL_ROW_GROUPS
 from pulsecard.sources.published import PublishedTable
 from pulsecard.sources.schemas import RESPONSES, ddl, inline_table
-from pulsecard.sources.scratch import scratch_folder
+from pulsecard.sources.scratch import scratch_folder, temporary_tables
 from pulsecard.sources.warehouse import Warehouse
 
 REPLAY_BATCHES = 3
@@ -20,8 +23,6 @@ REPLAY_BATCHES = 3
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Inbox:
@@ -46,20 +47,22 @@ class Inbox:
 def replay(warehouse: Warehouse, table: PublishedTable) -> Inbox:
     """Lay the warehouse's answers out as a few batches of files, to fill a table from history.
 
-    The files are noted beside the table once they are complete, and a rerun reads the same ones.
+    The files are noted beside the table once they are complete. A rerun keeps them, and adds files
+    of the rows that the warehouse has gained since, even back-dated or repeated ones.
+
+    Raises:
+        ValueError: If rows of an earlier replay were changed or deleted, which no stream can undo.
     """
-    note, responses = table.folder / "replayed_from", warehouse["responses"]
+    spark, note, responses = warehouse.spark, table.folder / "replayed_from", warehouse["responses"]
     if note.exists():
-        log.warning("%s resumes its first replay; later answers need an inbox", table.folder)
+        _catch_up(responses, note.read_text())
     else:
-        folder = scratch_folder(warehouse.spark, "replay")
-        batch_rows = math.ceil(responses.count() / REPLAY_BATCHES)
-        writer = responses.write.options(**SMALL_ROW_GROUPS, maxRecordsPerFile=batch_rows)
-        writer.parquet(folder.path)
-        note.create_text(folder.path)
-    path = note.read_text()
-    files = warehouse.spark.read.schema(ddl(RESPONSES)).parquet(path).inputFiles()
-    return Inbox(path, files_per_batch=max(1, round(len(files) / REPLAY_BATCHES)))
+        folder = scratch_folder(spark, "replay").path
+        _lay_out(responses, folder)
+        note.create_text(folder)
+    pattern = f"{note.read_text()}/*"
+    files = spark.read.schema(ddl(RESPONSES)).parquet(pattern).inputFiles()
+    return Inbox(pattern, files_per_batch=max(1, round(len(files) / REPLAY_BATCHES)))
 
 
 def consume(
@@ -106,6 +109,33 @@ def consume(
         apply(Delivery("no files yet", inline_table(stream.sparkSession, [], dict(stream.dtypes))))
 
 
+def _lay_out(rows: DataFrame, folder: str) -> None:
+    # In a folder of its own, a write cannot pick up the files of one that was stopped.
+    batch_rows = math.ceil(rows.count() / REPLAY_BATCHES)
+    writer = rows.write.options(**SMALL_ROW_GROUPS, maxRecordsPerFile=batch_rows)
+    writer.parquet(f"{folder}/{uuid4().hex}")
+
+
+def _catch_up(responses: DataFrame, folder: str) -> None:
+    """Lay out the rows that the folder lacks. Only load days whose digests differ are shuffled."""
+    spark = responses.sparkSession
+    replayed = spark.read.schema(ddl(RESPONSES)).parquet(f"{folder}/*")
+    day = F.to_date("loaded_at").alias("day")
+    sides = [rows.select(*RESPONSES, day) for rows in (replayed, responses)]
+    digests = (rows.groupBy("day").agg(bag_digest(*RESPONSES)) for rows in sides)
+    copies, gained = ("before", "now"), F.col("now") - F.col("before")
+    with temporary_tables(spark, "catch-up") as keep:
+        days = keep(copies_on_each_side(*digests, copies).where(gained != 0).select("day"))
+        if days.isEmpty():
+            return
+        changed = (join_null_safe(it, broadcast_if_small(days), ["day"], "semi") for it in sides)
+        differences = keep(copies_on_each_side(*changed, copies).where(gained != 0))
+        if not differences.where(gained < 0).isEmpty():
+            raise ValueError("answers that were replayed have changed or gone; use a new output")
+        each_copy = F.explode(F.sequence(F.lit(1), gained))
+        _lay_out(differences.withColumn("copy", each_copy).select(*RESPONSES), folder)
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Have a query that starts now keep its state off the heap, unless a store has been chosen."""

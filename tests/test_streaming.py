@@ -4,11 +4,11 @@ from datetime import datetime
 
 import pytest
 
-from pulsecard import PublishedTable
+from pulsecard import PublishedTable, Warehouse
 from pulsecard.commands import COMMANDS
 from pulsecard.definitions import definition
 from pulsecard.sources.files import Location
-from pulsecard.streaming.inbox import Inbox
+from pulsecard.streaming.inbox import Inbox, replay
 from pulsecard.streaming.progress import stream_low_score_alerts, stream_survey_assembly
 from pulsecard.streaming.scoreboards import stream_goal_tracking
 from tests import tables
@@ -51,6 +51,31 @@ def test_replay_comes_in_several_batches_and_only_once(spark, awkward, tmp_path)
     assert_matches_sql(surveys, definition("stream_survey_assembly"), awkward)
 
 
+def test_a_second_replay_takes_in_the_answers_added_since(spark, awkward, tmp_path):
+    content = tables.awkward()
+    content["responses"] = content["responses"][::2]
+    (tmp_path / "earlier").mkdir()
+    earlier = tables.write_tables(tmp_path / "earlier", **content)
+    for folder in (earlier, awkward):
+        surveys = stream_survey_assembly(spark, folder, output=tmp_path / "out")
+    assert_matches_sql(surveys, definition("stream_survey_assembly"), awkward)
+
+
+def test_a_replay_adds_each_missing_copy_and_refuses_to_lose_a_row(spark, tmp_path):
+    table = PublishedTable(Location(spark, f"{tmp_path}/out"))
+
+    def replayed(*rows):
+        write_table(tmp_path / "responses.parquet", "responses", list(rows))
+        inbox = replay(Warehouse.open(spark, tmp_path), table)
+        return sorted(value for (value,) in spark.read.parquet(inbox.folder)[["value"]].collect())
+
+    first, back_dated = answer(1, 323, "5"), answer(2, 323, "1", loaded_at=datetime(2001, 1, 1))
+    assert replayed(first) == ["5"]
+    assert replayed(first, back_dated, first, first) == ["1", "5", "5", "5"]
+    with pytest.raises(ValueError, match="changed or gone"):
+        replayed(first, back_dated, back_dated, first)
+
+
 def test_alert_is_raised_by_the_third_poor_question_and_never_withdrawn(spark, empty, tmp_path):
     def after(name, *rows):
         write_table(tmp_path / "inbox" / f"{name}.parquet", "responses", list(rows))
