@@ -63,6 +63,8 @@ SUBJECTS: dict[str, tuple[Command, ...]] = {
         database_release.publish_feed,
         database_release.publish_reports,
         reports.sql_report_calls,
+        reports.sql_feed_preview,
+        reports.sql_drilldown,
         dashboard.scored_responses,
         dashboard.scored_responses_by_department,
         feed_roll.feed_window_roll,

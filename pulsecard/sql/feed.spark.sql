@@ -39,11 +39,7 @@ SELECT
     question_id, var_name, question_text, domain, domain AS goal_domain,
     received_date, discharge_date, physician_name, physician_dept, physician_division,
     goal, goal_overall, $unit AS unit, value,
-    CASE
-        WHEN question_id = $age_question THEN NULL
-        WHEN value IN ($ratings) THEN (number - 1) * $points_per_step
-        ELSE number
-    END AS value_scaled,
+    $scaled_value AS value_scaled,
     if(question_id IN ($custom_questions), 1, 0) AS custom_question,
     top_box, answered, age_segment
 FROM answers

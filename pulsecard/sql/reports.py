@@ -1,4 +1,4 @@
-"""Defining the feed and the summary as Spark SQL table functions, and calling them.
+"""Defining the dashboard's reports as Spark SQL table functions, and calling them.
 
 The bodies are the ``.spark.sql`` files beside this one, with the program's rules and the names of
 the tables filled in. Spark resolves a body at each call, so a call reads the tables as they then
@@ -6,6 +6,7 @@ are, its dates reach the scans, and no Python takes part::
 
     SELECT * FROM dashboard_feed()
     SELECT * FROM response_summary('2019-07-01', '2019-12-29') WHERE age_segment = 'All'
+    SELECT * FROM drilldown_rows('2019-07-01', '2019-07-31', 'MAIN EMERGENCY DEPT', 'Arrival')
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,12 +16,15 @@ from pathlib import Path
 from string import Template
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulsecard import config
 from pulsecard.config import PINNED_RUN_DATE, SurveyProgram
 from pulsecard.functions import answers, labels
 from pulsecard.functions.dates import day_or_today, fiscal_year_of, given_window
 from pulsecard.functions.literals import sql_text
+from pulsecard.operators.calendar import span_of
+from pulsecard.plans.dashboard.drilldowns import DEFAULT_CELL, Cell
 from pulsecard.plans.dashboard.feed import dashboard_window
 from pulsecard.plans.dashboard.summaries import SUMMARY_LOOKUPS, summary_window
 from pulsecard.plans.scoring import question_bitmap
@@ -28,6 +32,10 @@ from pulsecard.sources.warehouse import Source, Warehouse
 
 FEED = "dashboard_feed"
 SUMMARY = "response_summary"
+PREVIEW = "dashboard_feed_staging"
+DRILLDOWN = "drilldown_rows"
+
+_RUN_DAY = "coalesce(run_date, current_date())"
 
 _BETWEEN = """
 CREATE OR REPLACE {scope} FUNCTION {name}_between(first_day DATE, last_day DATE) RETURNS TABLE
@@ -49,6 +57,15 @@ RETURN SELECT * FROM {name}_between(
 )
 """
 
+_OF_A_CELL = """
+CREATE OR REPLACE {scope} FUNCTION {name}(
+    first_day DATE, last_day DATE,
+    cell_department STRING, cell_domain STRING, cell_segment STRING DEFAULT {all_ages}
+) RETURNS TABLE
+COMMENT 'The scored answers of a department, domain and age segment, between two days inclusive'
+RETURN {body}
+"""
+
 _TOTALS = """
 SELECT
     '{name}' AS report_name, DATE'{window.start}' AS window_start, DATE'{window.end}' AS window_end,
@@ -95,6 +112,40 @@ def sql_report_calls(
         return spark.sql("UNION ALL".join(calls))
 
 
+def sql_feed_preview(
+    spark: SparkSession,
+    source: Source,
+    *,
+    database: str | None = None,
+    run_date: date | None = PINNED_RUN_DATE,
+) -> DataFrame:
+    """Make the feed on the candidate goals callable from SQL, and return it as of the run date.
+
+    Args:
+        database: The catalog database that keeps the function; without one it lasts a session.
+    """
+    define_preview(Warehouse.open(spark, source), database)
+    with _using(spark, database):
+        return spark.sql(f"SELECT * FROM {PREVIEW}(NULL, NULL, DATE'{day_or_today(run_date)}')")
+
+
+def sql_drilldown(
+    spark: SparkSession, source: Source, *, database: str | None = None, cell: Cell = DEFAULT_CELL
+) -> DataFrame:
+    """Make the answers behind any figure callable from SQL, and return those of one cell.
+
+    Args:
+        database: The catalog database that keeps the function; without one it lasts a session.
+    """
+    warehouse = Warehouse.open(spark, source)
+    define_drilldown(warehouse, database)
+    year = span_of(warehouse["calendar"], F.col("fiscal_year") == cell.fiscal_year)
+    days = f"DATE'{year.start}', DATE'{year.end}'"
+    names = ", ".join(map(sql_text, (cell.department_name, cell.domain, cell.age_segment)))
+    with _using(spark, database):
+        return spark.sql(f"SELECT * FROM {DRILLDOWN}({days}, {names})")
+
+
 def define_reports(
     warehouse: Warehouse, database: str | None = None, run_date: date | None = None
 ) -> None:
@@ -107,27 +158,58 @@ def define_reports(
             Spark calls table functions by their bare names, so callers first ``USE`` it.
         run_date: What a call without a run date goes by, in place of the day of the call.
     """
-    program, today = warehouse.program, "coalesce(run_date, current_date())"
-    tables = {name: warehouse.sql_name(name) for name in ("responses", *SUMMARY_LOOKUPS)}
-    terms = {**tables, **_program_terms(program), **_bitmap_terms(program)}
-    unassigned, main = config.UNASSIGNED_DEPARTMENT, program.main_department_key
-    reports = {
-        FEED: (
-            _body("feed", terms, service=_is_own_service(program), department="CAST(NULL AS INT)"),
-            f"trunc(add_months({today}, -{program.rolling_months:d}), 'month')",
-            f"last_day({today})",
-        ),
-        SUMMARY: (
-            _body(
-                "summary",
-                terms,
-                service="true",
-                department=f"if(department_key = {unassigned}, {main:d}, department_key)",
-            ),
-            f"DATE'{program.reporting_start}'",
-            f"date_sub({today}, 1)",
-        ),
-    }
+    body = _body("summary", warehouse)
+    summary = body, f"DATE'{warehouse.program.reporting_start}'", f"date_sub({_RUN_DAY}, 1)"
+    _define(warehouse, {FEED: _feed(warehouse, "goals"), SUMMARY: summary}, database, run_date)
+
+
+def define_preview(
+    warehouse: Warehouse, database: str | None = None, run_date: date | None = None
+) -> None:
+    """Create or replace ``dashboard_feed_staging``, the feed on the candidate goals.
+
+    It is defined and called like the functions of :func:`define_reports`.
+    """
+    _define(warehouse, {PREVIEW: _feed(warehouse, "goals_staging")}, database, run_date)
+
+
+def define_drilldown(warehouse: Warehouse, database: str | None = None) -> None:
+    """Create or replace ``drilldown_rows``, which lists the answers behind a figure.
+
+    It takes a first and a last day, the department as ``departments`` names it, the domain and
+    an age segment. The segment is all ages unless given, which takes in surveys of unknown age.
+    A null matches nothing. Only the answers of that department and domain are shuffled.
+    """
+    statement = _OF_A_CELL.format(
+        scope="" if database else "TEMPORARY",
+        name=DRILLDOWN,
+        all_ages=sql_text(config.ALL_AGES),
+        body=_body("drilldown", warehouse, candidates="candidates"),
+    )
+    with _using(warehouse.spark, database):
+        warehouse.spark.sql(statement)
+
+
+def _feed(warehouse: Warehouse, goal_table: str) -> tuple[str, str, str]:
+    program = warehouse.program
+    body = _body(
+        "feed",
+        warehouse,
+        goals=warehouse.sql_name(goal_table),
+        service=_is_own_service(program),
+        department="CAST(NULL AS INT)",
+    )
+    first_day = f"trunc(add_months({_RUN_DAY}, -{program.rolling_months:d}), 'month')"
+    return body, first_day, f"last_day({_RUN_DAY})"
+
+
+def _define(
+    warehouse: Warehouse,
+    reports: dict[str, tuple[str, str, str]],
+    database: str | None,
+    run_date: date | None,
+) -> None:
+    """Each report comes as its body, and its first and last day for a call without dates."""
     shared = {
         "scope": "" if database else "TEMPORARY",
         "run_date": f"DATE'{run_date}'" if run_date else "NULL",
@@ -149,12 +231,18 @@ def _using(spark: SparkSession, database: str | None) -> Iterator[None]:
         spark.catalog.setCurrentDatabase(current)
 
 
-def _body(report: str, terms: dict[str, object], **more: str) -> str:
-    def filled(name: str, **own: str) -> str:
+def _body(report: str, warehouse: Warehouse, **own_terms: str) -> str:
+    """A report's SQL. Unless its own terms say otherwise, it scores all answers by department."""
+    program = warehouse.program
+    tables = {name: warehouse.sql_name(name) for name in ("responses", *SUMMARY_LOOKUPS)}
+    terms = {**tables, **_program_terms(program), **_bitmap_terms(program)}
+    terms.update(candidates=terms["responses"], service="true", department=terms["home_department"])
+
+    def filled(name: str, **parts: str) -> str:
         text = Path(__file__).with_name(f"{name}.spark.sql").read_text(encoding="utf-8")
-        return Template(text).substitute(terms, **own)
+        return Template(text).substitute(terms, **own_terms, **parts)
 
-    return filled(report, scoring=filled("scoring", **more))
+    return filled(report, scoring=filled("scoring"))
 
 
 def _is_own_service(program: SurveyProgram) -> str:
@@ -176,6 +264,8 @@ def _program_terms(program: SurveyProgram) -> dict[str, object]:
         "other_line": labels.OTHER_SERVICE_LINE,
         "whole_number": answers.WHOLE_NUMBER,
     }
+    unassigned, main = config.UNASSIGNED_DEPARTMENT, program.main_department_key
+    ratings = ", ".join(f"'{rating}'" for rating in answers.RATINGS)
     return {
         **{name: sql_text(text) for name, text in texts.items()},
         "questions_in_scope": listed(program.questions),
@@ -184,9 +274,10 @@ def _program_terms(program: SurveyProgram) -> dict[str, object]:
         "adult_age": program.adult_age,
         "first_fiscal_year": fiscal_year_of(program.reporting_start),
         "answer_width": config.ANSWER_WIDTH,
-        "ratings": ", ".join(f"'{rating}'" for rating in answers.RATINGS),
         "top_rating": answers.TOP_RATING,
-        "points_per_step": answers.POINTS_PER_STEP,
+        "home_department": f"if(department_key = {unassigned}, {main:d}, department_key)",
+        "scaled_value": f"CASE WHEN question_id = {program.age_question:d} THEN NULL"
+        f" WHEN value IN ({ratings}) THEN (number - 1) * {answers.POINTS_PER_STEP} ELSE number END",
     }
 
 

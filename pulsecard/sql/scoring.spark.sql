@@ -1,4 +1,4 @@
--- The steps that both reports start with. A survey's questions are folded into a bitmap for each
+-- The steps that all reports start with. A survey's questions are folded into a bitmap for each
 -- value given, which removes repeats and shuffles a fraction of the rows.
 namesakes AS (
     SELECT
@@ -18,7 +18,7 @@ packed AS (
             $department AS department_key,
             left(value, $answer_width) AS value,
             $encoded_bits
-        FROM $responses
+        FROM $candidates
         WHERE $service
             AND question_id IN ($questions_in_scope)
             AND received_date >= first_day
@@ -40,7 +40,7 @@ ages AS (
 ),
 scored AS (
     SELECT
-        packed.*, fiscal_year, year_num, month_num, month_name,
+        packed.*, fiscal_year, year_num, quarter_name, month_num, month_name,
         CASE WHEN age < $adult_age THEN $child WHEN age >= $adult_age THEN $adult END
             AS own_segment,
         if(value RLIKE $whole_number, try_cast(value AS INT), NULL) AS number,
@@ -58,4 +58,14 @@ labels AS (
         USING (question_id)
     WHERE question_id IN ($questions_in_scope)
 ),
+places AS (
+    SELECT DISTINCT
+        department_id, department_name, service_line_id,
+        CASE
+            WHEN service_line <> $unknown THEN service_line
+            WHEN operational_service = $unit THEN $unit
+            ELSE $other_line
+        END AS line
+    FROM $locations
+),
 targets AS (SELECT DISTINCT fiscal_year, age_segment, domain, goal FROM $goals)

@@ -1,14 +1,4 @@
 WITH $scoring,
-places AS (
-    SELECT DISTINCT
-        department_id, department_name, service_line_id,
-        CASE
-            WHEN service_line <> $unknown THEN service_line
-            WHEN operational_service = $unit THEN $unit
-            ELSE $other_line
-        END AS line
-    FROM $locations
-),
 placed AS (
     SELECT
         fiscal_year, year_num, month_num, month_name, coalesce(line, $other_line) AS service_line,

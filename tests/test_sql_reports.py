@@ -1,4 +1,4 @@
-"""The feed and the summary as SQL table functions."""
+"""The dashboard's reports as SQL table functions."""
 
 from datetime import date
 
@@ -11,7 +11,7 @@ from pulsecard.functions.dates import last_of_month
 from pulsecard.jobs.goal_tables import goal_release, promote_goals
 from pulsecard.plans.dashboard.feed import dashboard_feed_staging
 from pulsecard.plans.dashboard.summaries import SUMMARY_LOOKUPS, response_summary
-from pulsecard.sql.reports import define_reports
+from pulsecard.sql.reports import define_drilldown, define_preview, define_reports
 from tests import tables
 from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
 
@@ -109,6 +109,36 @@ def test_functions_kept_in_a_database_serve_other_sessions(spark, hand_worked, e
     assert_matches_sql(feed, definition("dashboard_feed"), hand_worked)
 
 
+def test_the_preview_follows_the_candidate_goals_and_the_feed_does_not(spark, tmp_path):
+    folder = tables.write_tables(tmp_path, **tables.awkward())
+    warehouse = Warehouse.open(spark, folder)
+    define_reports(warehouse, run_date=PINNED_RUN_DATE)
+    define_preview(warehouse, run_date=PINNED_RUN_DATE)
+    tables.write_table(folder / "goals_staging.parquet", "goals_staging", [])
+    has_goals = "SELECT count(goal) > 0 FROM {}()"
+    assert rows_of(spark.sql(has_goals.format("dashboard_feed_staging"))) == [(False,)]
+    assert rows_of(spark.sql(has_goals.format("dashboard_feed"))) == [(True,)]
+
+
+def test_a_drilldown_is_of_all_ages_unless_told_and_its_dates_reach_the_scan(
+    spark, awkward, settings
+):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    define_drilldown(Warehouse.open(spark, awkward))
+    call = "SELECT * FROM drilldown_rows('2019-06-30', '2019-12-14', 'MAIN EMERGENCY DEPT', {})"
+    answers = spark.sql(call.format("'Arrival'"))
+    assert "GreaterThanOrEqual(received_date,2019-06-30)" in plan_of(answers)
+    expected = (
+        f"FROM ({definition('scored_responses_by_department')})"
+        " WHERE received_date BETWEEN '2019-06-30' AND '2019-12-14'"
+        " AND survey_department_name = 'MAIN EMERGENCY DEPT' AND domain = 'Arrival'"
+    )
+    segment = answers.columns.index("age_segment")
+    rows = assert_matches_sql(answers, expected, awkward)
+    assert {row[segment] for row in rows} == {"Adult", "Peds", None}
+    assert spark.sql(call.format("NULL")).isEmpty()
+
+
 def test_tables_that_sql_cannot_follow_are_refused(spark, hand_worked):
     warehouse = Warehouse.open(spark, hand_worked)
     with pytest.raises(ValueError, match="cannot follow goals"):
