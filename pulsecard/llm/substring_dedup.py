@@ -60,9 +60,10 @@ def remove_repeats(
     window: int = WINDOW_WORDS,
     prefilter: Prefilter = Prefilter(),
     *,
+    keep_first: bool = False,
     text: str = "text",
 ) -> DataFrame:
-    """Every row, without the words that a repeated window covers; no copy of a passage stays.
+    """Every row, without the words that a repeated window covers; by default no copy stays.
 
     Words lie between ASCII whitespace and are compared as they are. A window is repeated if the
     same words also start anywhere else in the input, in the same document too. A passage goes with
@@ -73,6 +74,11 @@ def remove_repeats(
     null text stays null and has no words. Texts shorter than a window stay, and those of any length
     are read whole. Repeated rows are copies of each other, whatever their ids. An empty table gives
     an empty result.
+
+    Args:
+        keep_first: Count a window as repeated only if its words also start earlier, in the order in
+            which Spark reads the rows. A passage's first copy then stays, except where a later
+            copy overlaps it.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -89,7 +95,8 @@ def remove_repeats(
     shape = CountMin.sized_for(
         (total_bytes or 0) // _USUAL_WORD_BYTES, shuffle_tasks(spark), prefilter.cells_per_window
     )
-    marks = materialize(_marks(blocks.select("block", "place", "text"), window, shape), "repeats")
+    texts = blocks.select("block", "place", "text")
+    marks = materialize(_marks(texts, window, shape, keep_first), "repeats")
 
     def cut(block: pa.Table, marks: pa.Table) -> pa.Table:
         return _cut(block.sort_by("place").drop_columns(["block", "place"]), marks, window)
@@ -122,10 +129,11 @@ def _stored_in_blocks(rows: DataFrame, total_bytes: int, block_bytes: int) -> Da
     return materialize_in_buckets(rows.mapInArrow(number, schema), "block", buckets, "blocks")
 
 
-def _marks(blocks: DataFrame, window: int, shape: CountMin) -> DataFrame:
+def _marks(blocks: DataFrame, window: int, shape: CountMin, keep_first: bool) -> DataFrame:
     """Each block's runs of ``suspects`` from a ``first`` window, and its false alarms, with 0.
 
-    A window is named for its first word, counted through the whole block.
+    A window is named for its first word, counted through the whole block. A first copy that is to
+    stay is listed like a false alarm.
     """
 
     def sketch(block: pa.Table) -> pa.Table:
@@ -157,12 +165,17 @@ def _marks(blocks: DataFrame, window: int, shape: CountMin) -> DataFrame:
         .groupBy("shard")
         .applyInArrow(merge, sketches)
     )
-    return (
+    alike = (
         blocks.groupBy("block")
         .cogroup(merged.groupBy("block"))
         .applyInArrow(suspect, "block long, first long, suspects long, high long, low long")
         .groupBy("high", "low", "suspects")
-        .agg(F.count("*").alias("copies"), *(F.max(it).alias(it) for it in ("block", "first")))
+    )
+    if keep_first:
+        earliest = alike.agg(F.min(F.struct("block", "first")).alias("earliest"))
+        return earliest.select("earliest.*", "suspects")
+    return (
+        alike.agg(F.count("*").alias("copies"), *(F.max(it).alias(it) for it in ("block", "first")))
         .where(F.col("copies") == 1)
         .select("block", "first", "suspects")
     )

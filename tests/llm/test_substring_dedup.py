@@ -78,6 +78,24 @@ def test_kept_words_are_those_of_a_plain_count(spark, window, prefilter):
     assert (cleaned.n_words - cleaned.n_removed).tolist() == list(map(len, expected))
 
 
+def test_the_first_copy_of_a_passage_stays_if_asked(spark):
+    chance = random.Random(0)
+    texts = [" ".join(chance.choices("abcd", k=chance.randrange(40))) for _ in range(30)]
+    docs = documents(spark, ["v w x y z", None, "", *texts, "v w x y z", "u w x y z"])
+    seen, expected = set(), {}
+    for row in docs.collect():
+        words, gone = (row.text or "").split(), set()
+        for start in range(len(words) - 3):
+            window = tuple(words[start : start + 4])
+            gone.update(range(start, start + 4) if window in seen else ())
+            seen.add(window)
+        expected[row.doc_id] = [word for at, word in enumerate(words) if at not in gone]
+    prefilter = Prefilter(block_bytes=500)
+    cleaned = remove_repeats(docs, 4, prefilter, keep_first=True)
+    kept = {row.doc_id: (row.text or "").split() for row in cleaned.collect()}
+    assert kept == expected and sum(words.count("z") for words in kept.values()) == 1
+
+
 def test_what_stays_keeps_its_layout_and_no_window_crosses_texts(spark):
     texts = [" A\n\nx y z  B\tx y z", "x y z x y z\n", "p q", "r p q r", "C x y z"]
     cleaned = remove_repeats(documents(spark, texts).coalesce(1), window=3)
