@@ -1,8 +1,10 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
 from collections.abc import Mapping
+from functools import lru_cache
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -28,3 +30,25 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a copy of their session, under settings that no other query sees."""
+    spark, view = rows.sparkSession, f"pulsecard_{uuid4().hex}"
+    tuned = _session_with(spark, frozenset({**spark.conf.getAll, **settings}.items()))
+    rows.createGlobalTempView(view)
+    try:
+        return tuned.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+# Each session compiles its generated code anew, so a copy is worth using again.
+@lru_cache(maxsize=8)
+def _session_with(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+    copy = spark.newSession()
+    for name, value in settings:
+        # Names outside Spark's own are options of the file systems, such as their credentials.
+        if copy.conf.isModifiable(name) or not name.startswith("spark."):
+            copy.conf.set(name, value)
+    return copy

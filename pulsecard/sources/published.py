@@ -21,6 +21,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsecard.session import with_settings
 from pulsecard.sources import delimited
 from pulsecard.sources.files import SMALL_ROW_GROUPS, Location
 from pulsecard.sources.schemas import Layout, conform, ddl, inline_table, unbounded
@@ -30,6 +31,11 @@ DEFAULT_PARTITION = "default"
 
 _PARTITION_COLUMN = "stored_under"
 
+# Left to itself, a task sorts all its rows by partition before it writes one, and unpacked answers
+# take fifty times the room there that they take in the files. With a file open for each partition
+# the rows stream through. Only a task that meets more partitions than these sorts the rest.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "48"}
+
 # The data folders of each partition, relative to the table's ``data`` folder.
 Parts = Mapping[str, list[str]]
 
@@ -230,7 +236,7 @@ class PublishedTable:
         writer = rows.write
         if self.version.partition_by:
             labelled = rows.withColumn(_PARTITION_COLUMN, self.partition())
-            writer = labelled.write.partitionBy(_PARTITION_COLUMN)
+            writer = with_settings(labelled, _OPEN_FILES).write.partitionBy(_PARTITION_COLUMN)
         is_text = self.version.file_format == "csv"
         options = delimited.write_options() if is_text else SMALL_ROW_GROUPS
         writer.save(target.path, self.version.file_format, **options)
