@@ -55,3 +55,7 @@ def test_settings_of_a_write_add_to_the_sessions_and_leave_it_alone(spark, setti
 
 def test_rolled_feed_is_written_without_a_sort(assert_streams):
     assert_streams("feed_window_roll")
+
+
+def test_archive_is_written_without_a_sort(assert_streams):
+    assert_streams("feed_period_archive")
