@@ -59,3 +59,7 @@ def test_rolled_feed_is_written_without_a_sort(assert_streams):
 
 def test_archive_is_written_without_a_sort(assert_streams):
     assert_streams("feed_period_archive")
+
+
+def test_feed_is_written_without_a_sort(assert_streams):
+    assert_streams("dashboard_feed")
