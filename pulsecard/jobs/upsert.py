@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsecard.jobs.deliveries import Delivery, SurveyLog, new_deliveries
+from pulsecard.operators.grouping import group_in_pieces
 from pulsecard.sources.files import Location
 from pulsecard.sources.schemas import RESPONSES
 from pulsecard.sources.scratch import output_folder
@@ -69,5 +70,9 @@ def merge_delivery(delivery: Delivery, folder: Location) -> None:
         stored = aside.of_surveys(unusable)
         unusable = unusable.select(*stored.columns).exceptAll(stored)
     aside.add(Delivery(delivery.name, unusable))
-    winners = folder.spark.sql(_LATEST_ANSWERS, rows=delivery.rows.where(has_question))
+    winners = group_in_pieces(delivery.rows.where(has_question), "survey_id", _latest_answers)
     current_answers(folder).add(delivery._replace(rows=winners))
+
+
+def _latest_answers(rows: DataFrame) -> DataFrame:
+    return rows.sparkSession.sql(_LATEST_ANSWERS, rows=rows)
