@@ -13,6 +13,8 @@ from pulsecard.sources.warehouse import Source, Warehouse
 COPY = "responses"
 CHANGES = "response_changes"
 
+_COPIES = ("copies_before", "copies_after")
+
 
 def sync_responses(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Make the stored answers equal to the source's, and return the rows whose number changed.
@@ -37,10 +39,9 @@ def sync_responses(spark: SparkSession, source: Source, *, output: str | None =
     after = copy.open(written, RESPONSES)
     if _digests(copy, after) != renewed:
         raise RowCountMismatch("the rows written differ from the snapshot's; it may have changed")
-    copies = copies_on_each_side(before, after, ("copies_before", "copies_after"))
-    log = publish(
-        copies.where("copies_before != copies_after"), folder / f"{CHANGES}/{stored.number + 1}"
-    )
+    copies = copies_on_each_side(before, after, _COPIES, deal_by="survey_id")
+    changes = copies.where("copies_before != copies_after").sortWithinPartitions("survey_id")
+    log = publish(changes, folder / f"{CHANGES}/{stored.number + 1}")
     copy.commit(combine_parts(kept, written), RESPONSES, notes=renewed)
     return log
 

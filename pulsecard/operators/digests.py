@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsecard.operators.grouping import group_in_pieces
+
 
 def row_hash(*columns: str) -> Column:
     """A 64-bit hash of a row's values."""
@@ -21,9 +23,20 @@ def digest_of(rows: DataFrame) -> str:
     return rows.agg(bag_digest(*rows.columns)).first()[0]
 
 
-def copies_on_each_side(old: DataFrame, new: DataFrame, names: tuple[str, str]) -> DataFrame:
-    """Each distinct row of either table, with how often each has it; null equals null."""
+def copies_on_each_side(
+    old: DataFrame, new: DataFrame, names: tuple[str, str], *, deal_by: str | None = None
+) -> DataFrame:
+    """Each distinct row of either table, with how often each has it; null equals null.
+
+    Args:
+        deal_by: For large tables of mostly distinct rows, a column to share them among tasks by.
+    """
     sides = [rows.withColumn("_is_new", F.lit(side == 1)) for side, rows in enumerate((old, new))]
     is_new = F.col("_is_new")
     counts = F.count_if(~is_new).alias(names[0]), F.count_if(is_new).alias(names[1])
-    return DataFrame.unionByName(*sides).groupBy(*old.columns).agg(*counts)
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*old.columns).agg(*counts)
+
+    both = DataFrame.unionByName(*sides)
+    return group_in_pieces(both, deal_by, counted) if deal_by else counted(both)

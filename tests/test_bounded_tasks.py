@@ -51,3 +51,12 @@ def test_upsert_merges_and_reads_in_bounded_tasks(spark, answers, tmp_path):
     paths = PublishedTable(Location(spark, f"{tmp_path}/current_responses")).paths()
     assert fullest(spark.read.parquet(*paths), F.input_file_name()) <= 2 * TASK_ROWS
     assert fullest(current, F.spark_partition_id()) <= 2 * TASK_ROWS
+
+
+def test_sync_compares_in_bounded_tasks_that_keep_surveys_together(spark, answers, tmp_path):
+    log = COMMANDS["sync_responses"](spark, answers, output=tmp_path)
+    counts = "0::BIGINT AS copies_before, count(*) AS copies_after"
+    assert_matches_sql(log, f"SELECT *, {counts} FROM responses GROUP BY ALL", answers)
+    assert fullest(log, F.input_file_name()) <= 2 * TASK_ROWS
+    places = log.where("survey_id != 7").select("survey_id", F.input_file_name()).distinct()
+    assert fullest(places, F.col("survey_id")) == 1
