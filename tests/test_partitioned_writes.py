@@ -63,3 +63,7 @@ def test_archive_is_written_without_a_sort(assert_streams):
 
 def test_feed_is_written_without_a_sort(assert_streams):
     assert_streams("dashboard_feed")
+
+
+def test_scored_answers_are_written_without_a_sort(assert_streams):
+    assert_streams("scored_responses")
