@@ -1,5 +1,7 @@
 """Comparing two stored feeds answer by answer, before one replaces the other."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,14 +28,19 @@ def compare_feeds(
 
     Each feed is a published table or any folder of Parquet files with the feed's columns. An answer
     is added, removed or changed, and there are no rows exactly if the feeds are equal as bags.
+    Whole surveys are compared first, and only those that differ answer by answer.
     """
     feeds = [
         _open_feed(spark, path).withColumn("is_total", F.col("age_segment").eqNullSafe(ALL_AGES))
         for path in (old, new)
     ]
     with temporary_tables(spark, "parity") as keep:
-        differing = keep(_differing_answers(*feeds))
-        changed = broadcast_if_small(differing.where("difference = 'changed'").select(*_ANSWER))
+        hashes = _signed_hashes(*feeds)
+        surveys = keep(_unbalanced(hashes, ["survey_id"]).select("survey_id"))
+        differing = keep(_differing_answers(hashes, broadcast_if_small(surveys)))
+        # Stored apart, these are judged by their own size, however many were added or removed.
+        changed = keep(differing.where("difference = 'changed'").select(*_ANSWER))
+        changed = broadcast_if_small(changed)
         sides = (join_null_safe(feed, changed, _ANSWER, "left_semi") for feed in feeds)
         columns = _changed_columns(copies_on_each_side(*sides, _SIDES))
         result = join_null_safe(differing, columns, _ANSWER, "left")
@@ -48,21 +55,30 @@ def _open_feed(spark: SparkSession, path: str) -> DataFrame:
     return feed.select(*FEED_COLUMNS)
 
 
-def _differing_answers(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The answers whose rows differ, found by shuffling a hash of each row in place of the row."""
+def _signed_hashes(old: DataFrame, new: DataFrame) -> list[DataFrame]:
+    """Each feed with a hash in place of each row, negative in the old one, so equal rows cancel."""
     hashed = row_hash(*FEED_COLUMNS).cast("decimal(20,0)")
-    signed = old.select(*_ANSWER, F.lit(1), F.lit(0), -hashed).union(
-        new.select(*_ANSWER, F.lit(0), F.lit(1), hashed)
+    sides = (
+        old.select(*_ANSWER, F.lit(1), F.lit(0), -hashed),
+        new.select(*_ANSWER, F.lit(0), F.lit(1), hashed),
     )
+    return [side.toDF(*_ANSWER, *_SIDES, "balance") for side in sides]
+
+
+def _unbalanced(hashes: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The groups whose rows differ between the feeds, with their number on each side."""
+    before, after = map(F.col, _SIDES)
+    totals = DataFrame.union(*hashes).groupBy(*keys).agg(*sums(*_SIDES, "balance"))
+    return totals.where((before != after) | (F.col("balance") != 0))
+
+
+def _differing_answers(hashes: Sequence[DataFrame], surveys: DataFrame) -> DataFrame:
+    """The answers of some distinct surveys whose rows differ."""
+    # Spark would move a semi join below the hashing, and a large one would shuffle whole rows.
+    suspects = [join_null_safe(side, surveys, ["survey_id"]) for side in hashes]
     before, after = map(F.col, _SIDES)
     kind = F.when(before == 0, "added").when(after == 0, "removed").otherwise("changed")
-    return (
-        signed.toDF(*_ANSWER, *_SIDES, "balance")
-        .groupBy(*_ANSWER)
-        .agg(*sums(*_SIDES, "balance"))
-        .where((before != after) | (F.col("balance") != 0))
-        .select(*_ANSWER, kind.alias("difference"), *_SIDES)
-    )
+    return _unbalanced(suspects, _ANSWER).select(*_ANSWER, kind.alias("difference"), *_SIDES)
 
 
 def _changed_columns(copies: DataFrame) -> DataFrame:

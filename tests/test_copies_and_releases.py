@@ -13,6 +13,7 @@ from pulsecard import PublishedTable
 from pulsecard.cli import main
 from pulsecard.commands import COMMANDS
 from pulsecard.definitions import definition
+from pulsecard.jobs import feed_parity
 from pulsecard.jobs.feed_archive import feed_period_archive
 from pulsecard.jobs.feed_parity import compare_feeds
 from pulsecard.jobs.onboarding import onboard_warehouse
@@ -159,6 +160,30 @@ def test_parity_names_the_columns_that_differ(spark, hand_worked, tmp_path):
         compare_feeds(spark, old=tmp_path / "old", new=tmp_path / "narrow")
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_parity_groups_only_the_answers_of_surveys_that_differ(
+    spark, hand_worked, tmp_path, monkeypatch, broadcast
+):
+    dashboard_feed_staging(spark, hand_worked, **TWO_DAYS).write.parquet(f"{tmp_path}/old")
+    old = spark.read.parquet(f"{tmp_path}/old")
+    old.where("survey_id != 1").write.parquet(f"{tmp_path}/new")
+    grouped, group_by = set(), type(old).groupBy
+
+    def recorded(rows, *keys):
+        if "question_id" in map(str, keys):
+            grouped.update(rows_of(rows.select("survey_id")))
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(type(old), "groupBy", recorded)
+    if not broadcast:
+        monkeypatch.setattr(feed_parity, "broadcast_if_small", lambda rows: rows.hint("merge"))
+    differences = compare_feeds(spark, old=tmp_path / "old", new=tmp_path / "new").collect()
+    removed = old.where("survey_id = 1 OR survey_id IS NULL").count()
+    assert grouped == {(1,), (None,)} and removed < old.count()
+    assert {row.difference for row in differences} == {"removed"}
+    assert sum(row.old_rows for row in differences) == removed
+
+
 # These keys are made up for the test.
 @pytest.mark.parametrize("secret", ["", "clé", "k" * 64, "k" * 65])
 def test_tokens_are_standard_keyed_hashes(spark, secret):
