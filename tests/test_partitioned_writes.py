@@ -67,3 +67,7 @@ def test_feed_is_written_without_a_sort(assert_streams):
 
 def test_scored_answers_are_written_without_a_sort(assert_streams):
     assert_streams("scored_responses")
+
+
+def test_placed_answers_are_written_without_a_sort(assert_streams):
+    assert_streams("scored_responses_by_department")
