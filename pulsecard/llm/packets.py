@@ -4,6 +4,7 @@ A row for each n-gram would shuffle many times the bytes of the corpus. Sorted k
 from their neighbours, so a run of them with their values compresses to a few bytes an entry.
 """
 
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -11,7 +12,10 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
+from pulsecard.llm.batches import release_memory
+
 SCHEMA = "shard long, packet binary"
+BLOCK_ENTRIES = 2**16
 
 # A matrix of 64-bit integers with a column for each entry: the three parts of its key, and a value.
 Entries = np.ndarray
@@ -27,13 +31,15 @@ def pack(entries: Entries) -> bytes:
     A part of a key is stored as the step from the previous key's if all earlier parts are equal.
     """
     is_wide = entries.view(np.uint64) >= _WIDE
-    narrow = np.ascontiguousarray(np.where(is_wide, _WIDE, entries), "<u4")
+    narrow = entries.astype("<u4", order="C")
+    narrow[is_wide] = _WIDE
     continues = True
     for part in narrow[:3]:
         part[1:] -= part[:-1] * continues
         continues = continues & (part[1:] == 0)
     planes = [plane for numbers in narrow for plane in numbers.view(np.uint8).reshape(-1, 4).T]
-    blocks = [np.array(entries.shape[1], "<i8"), *planes, entries[is_wide].astype("<i8")]
+    sizes = np.array([entries.shape[1], *map(np.count_nonzero, is_wide[:3])], "<i8")
+    blocks = [sizes, *planes, entries[is_wide].astype("<i8")]
     stream = zstandard.ZstdCompressor(level=1).compressobj(sum(it.nbytes for it in blocks))
     parts = []
     for block in blocks:
@@ -43,18 +49,27 @@ def pack(entries: Entries) -> bytes:
 
 def unpack(packet: pa.BinaryScalar) -> Entries:
     """The inverse of :func:`pack`."""
+    return next(unpack_blocks(packet, sys.maxsize))
+
+
+def unpack_blocks(packet: pa.BinaryScalar, size: int = BLOCK_ENTRIES) -> Iterator[Entries]:
+    """The entries in order, at most ``size`` at a time; there is always at least one block."""
     content = np.frombuffer(zstandard.decompress(packet.as_buffer()), np.uint8)
-    (length,) = content[:8].view("<i8")
-    planes, wide = np.split(content[8:], [16 * length])
-    narrow = np.stack(list(planes.reshape(4, 4, length).swapaxes(0, 1)), -1).view("<u4")[..., 0]
-    restarts = np.arange(length) == 0
-    for part in narrow[:3]:
-        firsts, reached = np.flatnonzero(restarts), np.cumsum(part, dtype=np.uint32)
-        restarts |= part != 0
-        part[:] = reached - np.repeat((reached - part)[firsts], np.diff(firsts, append=length))
-    entries = narrow.astype(np.int64)
-    entries[narrow == _WIDE] = wide.view("<i8")
-    return entries
+    length, *n_wide = content[:32].view("<i8").tolist()
+    planes, wide = np.split(content[32:], [16 * length])
+    planes, wide = planes.reshape(4, 4, length), np.split(wide.view("<i8"), np.cumsum(n_wide))
+
+    # A block's steps start from the last entry of the block before it.
+    last = np.zeros((4, 1), "<u4")
+    for start in range(0, max(length, 1), size):
+        own = planes[..., start : start + size].swapaxes(0, 1)
+        narrow = np.hstack([last, np.stack(list(own), -1).view("<u4")[..., 0]])
+        _add_up_steps(narrow)
+        last, entries = narrow[:, -1:], narrow[:, 1:].astype(np.int64)
+        for at, part in enumerate(entries):
+            places = np.flatnonzero(part == _WIDE)
+            part[places], wide[at] = wide[at][: len(places)], wide[at][len(places) :]
+        yield entries
 
 
 def names(first: np.ndarray, second: np.ndarray | int, third: np.ndarray | int) -> np.ndarray:
@@ -86,8 +101,10 @@ def merged(entries: Entries) -> Entries:
     named = names(*entries[:3])
     order = np.argsort(named, kind="stable")
     firsts = run_starts(named[order])
-    sums = entries.take(order[firsts], axis=1)
-    sums[3] = np.add.reduceat(entries[3].take(order), firsts)
+    values, chosen = np.add.reduceat(entries[3].take(order), firsts), order[firsts]
+    del named, order, firsts
+    sums = entries.take(chosen, axis=1)
+    sums[3] = values
     return sums
 
 
@@ -108,11 +125,22 @@ def summed(packets: DataFrame) -> DataFrame:
                 if unmerged >= held[0].size:
                     held, unmerged = [total(_drained(held))], 0
         packet = pack(total(_drained(held)))
+        release_memory()
         yield pa.record_batch({"shard": batch["shard"][:1], "packet": [packet]})
 
     return packets.groupBy("shard").applyInArrow(add_up, SCHEMA)
 
 
+def _add_up_steps(narrow: np.ndarray) -> None:
+    """Turn the steps between keys back into the keys, in place."""
+    length = narrow.shape[1]
+    restarts = np.arange(length) == 0
+    for part in narrow[:3]:
+        firsts, reached = np.flatnonzero(restarts), np.cumsum(part, dtype=np.uint32)
+        restarts |= part != 0
+        part[:] = reached - np.repeat((reached - part)[firsts], np.diff(firsts, append=length))
+
+
 def _drained(parts: list[Entries]) -> Iterator[Entries]:
     """Empty a list, so that its arrays are freed as soon as they have been copied."""
     while parts:

@@ -3,8 +3,10 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -91,6 +93,20 @@ def test_no_shard_holds_all_followers_of_a_frequent_context(spark):
     assert counted == 60 * 301 and max(held.values()) < 1000
 
 
+@pytest.mark.parametrize("first_word", [ngrams.FIRST_WORD, ngrams.FIRST_RARE])
+def test_opening_a_shard_takes_little_more_memory_than_its_tables(model, first_word):
+    v, u, w = np.random.default_rng(0).integers(0, [[500], [500], [100_000]], (3, 1_000_000))
+    trigrams = packets.merged(np.stack([v, u, w + first_word, np.ones_like(w)]))
+    counts = pa.table({"packet": [packets.pack(trigrams)], "order": [3]})
+    tracemalloc.start()
+    try:
+        kneser_ney._Shard(model.smoothing, counts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * trigrams.nbytes
+
+
 def test_training_computes_its_texts_once(spark):
     rows_read = spark.sparkContext.accumulator(0)
 

@@ -47,6 +47,15 @@ def test_packets_lose_nothing(rows):
     assert np.array_equal(packets.unpack(pa.scalar(packets.pack(entries))), entries)
 
 
+@quickly
+@given(st.lists(st.tuples(*[st.sampled_from([0, 7, 2**32 - 1, 2**61, -3])] * 4)), st.integers(1, 4))
+def test_packets_unpack_alike_in_blocks_of_any_size(rows, size):
+    entries = np.array(sorted(rows), np.int64).reshape(-1, 4).T
+    blocks = list(packets.unpack_blocks(pa.scalar(packets.pack(entries)), size))
+    assert np.array_equal(np.hstack(blocks), entries)
+    assert max(block.shape[1] for block in blocks) <= size
+
+
 @quickly
 @given(st.lists(st.tuples(*[st.sampled_from([0, 1, 2**20 - 1, 0x2545F4914F6CDD1D])] * 3)))
 def test_totals_count_each_key_by_itself(keys):
