@@ -1,8 +1,11 @@
 """Keeping a copy of the answers equal to a source that adds and deletes rows without notice."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from pulsecard.operators.digests import bag_digest, copies_on_each_side
+from pulsecard.operators.digests import bag_digest, copies_on_each_side, digest_totals, row_hash
+from pulsecard.operators.grouping import key_sizes
+from pulsecard.operators.tallies import row_count, sums
 from pulsecard.sources.monthly import received_in, table_by_month
 from pulsecard.sources.published import PublishedTable, combine_parts, publish
 from pulsecard.sources.release import RowCountMismatch
@@ -37,9 +40,10 @@ def sync_responses(spark: SparkSession, source: Source, *, output: str | None =
         {month: stored.parts[month] for month in stored.parts - kept.keys()}, RESPONSES
     )
     after = copy.open(written, RESPONSES)
-    if _digests(copy, after) != renewed:
+    rows_written, hash_total, sizes = _measure(before, after)
+    if (rows_written, hash_total) != digest_totals(renewed.values()):
         raise RowCountMismatch("the rows written differ from the snapshot's; it may have changed")
-    copies = copies_on_each_side(before, after, _COPIES, deal_by="survey_id")
+    copies = copies_on_each_side(before, after, _COPIES, deal_by="survey_id", sizes=sizes)
     changes = copies.where("copies_before != copies_after").sortWithinPartitions("survey_id")
     log = publish(changes, folder / f"{CHANGES}/{stored.number + 1}")
     copy.commit(combine_parts(kept, written), RESPONSES, notes=renewed)
@@ -48,3 +52,18 @@ def sync_responses(spark: SparkSession, source: Source, *, output: str | None =
 
 def _digests(copy: PublishedTable, rows: DataFrame) -> dict[str, str]:
     return dict(rows.groupBy(copy.partition()).agg(bag_digest(*RESPONSES)).collect())
+
+
+def _measure(before: DataFrame, after: DataFrame) -> Row:
+    """In one pass, the row count and the hash total of ``after``, and the survey sizes of both.
+
+    A row's hash covers its received date, so one total also notices a row that changed its month.
+    """
+    hashed = after.select("survey_id", row_hash(*RESPONSES).cast("decimal(20,0)").alias("hash"))
+    return (
+        hashed.unionByName(before.select("survey_id"), allowMissingColumns=True)
+        .groupBy("survey_id")
+        .agg(row_count("count"), F.count("hash").alias("written"), *sums("hash"))
+        .agg(*sums("written", "hash"), key_sizes("survey_id"))
+        .first()
+    )

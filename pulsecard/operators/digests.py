@@ -1,6 +1,8 @@
 """Telling whether, and how, two bags of rows differ."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pulsecard.operators.grouping import group_in_pieces
@@ -23,13 +25,25 @@ def digest_of(rows: DataFrame) -> str:
     return rows.agg(bag_digest(*rows.columns)).first()[0]
 
 
+def digest_totals(digests: Iterable[str]) -> tuple[int, int]:
+    """The row count and the sum of row hashes of some non-empty bags together, by their digests."""
+    parts = [digest.split(":") for digest in digests]
+    return sum(int(count) for count, _ in parts), sum(int(total) for _, total in parts)
+
+
 def copies_on_each_side(
-    old: DataFrame, new: DataFrame, names: tuple[str, str], *, deal_by: str | None = None
+    old: DataFrame,
+    new: DataFrame,
+    names: tuple[str, str],
+    *,
+    deal_by: str | None = None,
+    sizes: Row | None = None,
 ) -> DataFrame:
     """Each distinct row of either table, with how often each has it; null equals null.
 
     Args:
         deal_by: For large tables of mostly distinct rows, a column to share them among tasks by.
+        sizes: That column's ``key_sizes`` over both tables, if they are known.
     """
     sides = [rows.withColumn("_is_new", F.lit(side == 1)) for side, rows in enumerate((old, new))]
     is_new = F.col("_is_new")
@@ -39,4 +53,4 @@ def copies_on_each_side(
         return rows.groupBy(*old.columns).agg(*counts)
 
     both = DataFrame.unionByName(*sides)
-    return group_in_pieces(both, deal_by, counted) if deal_by else counted(both)
+    return group_in_pieces(both, deal_by, counted, sizes) if deal_by else counted(both)

@@ -8,7 +8,7 @@ similar rows together, so that the shuffle and the files written from it compres
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 500_000
@@ -22,22 +22,31 @@ def dealt_out(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
     return rows.repartition(max(row_count // ROWS_PER_TASK + 1, cores), *keys)
 
 
+def key_sizes(key: str) -> Column:
+    """An aggregate over each key's ``count`` of rows, for :func:`group_in_pieces` to go by."""
+    size = F.col("count")
+    overfills = size > ROWS_PER_TASK
+    return F.struct(
+        F.sum(F.when(overfills, 0).otherwise(size)).alias("usual_rows"),
+        F.sum(F.when(overfills, size)).alias("crowded_rows"),
+        F.collect_list(F.when(overfills, F.xxhash64(key))).alias("crowded"),
+    )
+
+
 def group_in_pieces(
-    rows: DataFrame, key: str, group: Callable[[DataFrame], DataFrame]
+    rows: DataFrame, key: str, group: Callable[[DataFrame], DataFrame], sizes: Row | None = None
 ) -> DataFrame:
     """``group(rows)``, for an aggregate that has the integer column ``key`` among its keys.
 
     The rows of a key that would overfill a task are spread evenly instead, and only what each task
     makes of its share is brought together. There are fewer such keys than tasks.
+
+    Args:
+        sizes: The rows' :func:`key_sizes` if they are known, which saves a pass over the rows.
     """
-    size = F.col("count")
-    overfills = size > ROWS_PER_TASK
-    measures = (
-        F.sum(F.when(overfills, 0).otherwise(size)),
-        F.sum(F.when(overfills, size)),
-        F.collect_list(F.when(overfills, F.xxhash64(key))),
-    )
-    usual_rows, crowded_rows, crowded = rows.groupBy(key).count().agg(*measures).first()
+    if sizes is None:
+        sizes = rows.groupBy(key).count().agg(key_sizes(key)).first()[0]
+    usual_rows, crowded_rows, crowded = sizes
     if not crowded:
         return group(dealt_out(rows, usual_rows or 0, key))
     # Unlike the key, its hash is never null.

@@ -4,6 +4,7 @@ import os
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
@@ -85,6 +86,26 @@ def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def rows_read(spark: SparkSession) -> Callable[[Callable[[], object]], int]:
+    """Run a job, and count the rows that its tasks read from files."""
+
+    def count(job: Callable[[], object]) -> int:
+        context, tag = spark.sparkContext._jsc.sc(), uuid4().hex
+        context.addJobTag(tag)
+        try:
+            job()
+        finally:
+            context.removeJobTag(tag)
+        context.listenerBus().waitUntilEmpty()
+        tracker = context.statusTracker()
+        jobs = [tracker.getJobInfo(number).get() for number in tracker.getJobIdsForTag(tag)]
+        stages = {stage for each in jobs for stage in each.stageIds()}
+        return sum(context.statusStore().lastStageAttempt(it).inputRecords() for it in stages)
+
+    return count
+
+
 @pytest.fixture
 def stopped_before() -> Callable[..., AbstractContextManager]:
     """Expect a job to be stopped just before it would publish a given version of a table."""

@@ -60,3 +60,21 @@ def test_sync_compares_in_bounded_tasks_that_keep_surveys_together(spark, answer
     assert fullest(log, F.input_file_name()) <= 2 * TASK_ROWS
     places = log.where("survey_id != 7").select("survey_id", F.input_file_name()).distinct()
     assert fullest(places, F.col("survey_id")) == 1
+
+
+def test_sync_spreads_a_survey_that_only_both_sides_together_crowd(spark, tmp_path, monkeypatch):
+    def sync(name, copies):
+        rows = [answer(1, 323, "4"), *[answer(7, 323, "4")] * copies]
+        source = write_tables(tmp_path / name, responses=rows)
+        return COMMANDS["sync_responses"](spark, source, output=tmp_path)
+
+    def recorded(rows, *share):
+        shares.append(share)
+        return dealt_out(rows, *share)
+
+    sync("first", TASK_ROWS)
+    shares, dealt_out = [], grouping.dealt_out
+    monkeypatch.setattr(grouping, "dealt_out", recorded)
+    log = sync("second", 1).select("survey_id", "copies_before", "copies_after")
+    assert rows_of(log) == [(7, TASK_ROWS, 1)]
+    assert shares == [(2, "survey_id"), (TASK_ROWS + 1,)]

@@ -18,7 +18,7 @@ from pulsecard.jobs.feed_archive import feed_period_archive
 from pulsecard.jobs.feed_parity import compare_feeds
 from pulsecard.jobs.onboarding import onboard_warehouse
 from pulsecard.jobs.research_release import REPORT, keyed_token, release_for_research
-from pulsecard.jobs.snapshot_sync import sync_responses
+from pulsecard.jobs.snapshot_sync import CHANGES, sync_responses
 from pulsecard.plans.dashboard.feed import dashboard_feed_staging
 from pulsecard.sources.files import Location
 from pulsecard.sources.mapping import SourceTable
@@ -104,6 +104,34 @@ def test_sync_publishes_nothing_if_rows_were_lost(spark, hand_worked, tmp_path,
     assert not stored(spark, tmp_path, "responses").exists()
 
 
+@pytest.mark.parametrize("altered", [{"value": "1"}, {"received_date": date(2019, 4, 5)}])
+def test_sync_publishes_nothing_if_rows_were_altered(spark, tmp_path, monkeypatch, altered):
+    rows = [answer(1, 323, "5", received_date=date(2019, month, 5)) for month in (3, 4)]
+    columns = {name: F.lit(value) for name, value in altered.items()}
+    monkeypatch.setattr(PublishedTable, "clustered", lambda table, rows: rows.withColumns(columns))
+    with pytest.raises(RowCountMismatch):
+        sync_responses(spark, write_tables(tmp_path / "in", responses=rows), output=tmp_path)
+    assert not any(stored(spark, tmp_path, name).exists() for name in ("responses", f"{CHANGES}/1"))
+
+
+def test_sync_reads_the_snapshot_and_the_written_months_twice_each(spark, tmp_path, rows_read):
+    rows = [answer(survey, 323, "5") for survey in range(100)]
+    source = write_tables(tmp_path / "in", responses=rows)
+    assert rows_read(lambda: sync_responses(spark, source, output=tmp_path)) == 4 * len(rows)
+
+
+def test_sync_follows_null_and_repeated_rows_down_to_an_empty_snapshot(spark, tmp_path):
+    def sync(name, *rows):
+        log = sync_responses(spark, write_tables(tmp_path / name, responses=rows), output=tmp_path)
+        return rows_of(log.select("survey_id", "value", "copies_before", "copies_after"))
+
+    blank, nulls = answer(1, 323, ""), answer(None, None, None, received_date=None)
+    assert_same_rows(sync("first", blank, nulls, nulls), [(1, "", 0, 1), (None, None, 0, 2)])
+    assert_same_rows(sync("second", blank, nulls), [(None, None, 2, 1)])
+    assert_same_rows(sync("emptied"), [(1, "", 1, 0), (None, None, 1, 0)])
+    assert not sync("still_empty") and not stored(spark, tmp_path, "responses").paths()
+
+
 def test_rebuilt_period_replaces_itself_and_no_other(spark, hand_worked, empty, tmp_path):
     feed_period_archive(spark, empty, **TWO_DAYS, output=tmp_path)
     feed_period_archive(spark, hand_worked, start="7/5/2019", end="7/5/2019", output=tmp_path)
