@@ -1,15 +1,18 @@
 """Comparing two stored feeds answer by answer, before one replaces the other."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pulsecard.config import ALL_AGES
 from pulsecard.operators.digests import copies_on_each_side, row_hash
-from pulsecard.operators.joins import broadcast_if_small, join_null_safe
+from pulsecard.operators.joins import BROADCAST_LIMIT_BYTES, broadcast_if_small, join_null_safe
+from pulsecard.operators.sizes import estimated_bytes
 from pulsecard.operators.tallies import sums
 from pulsecard.plans.dashboard.feed import FEED_COLUMNS, FEED_LAYOUT
+from pulsecard.session import with_settings
 from pulsecard.sources.files import Location
 from pulsecard.sources.published import PublishedTable, publish
 from pulsecard.sources.schemas import LayoutError, layout_faults
@@ -20,6 +23,9 @@ DIFFERENCES = "feed_differences"
 _ANSWER = ("survey_id", "question_id", "event_date", "event_date_discharge", "is_total")
 _SIDES = ("old_rows", "new_rows")
 
+# Writing a row costs several readings of it, so only a small share of the feeds is worth a copy.
+_SET_ASIDE_SHARE = 0.1
+
 
 def compare_feeds(
     spark: SparkSession, *, old: str, new: str, output: str | None = None
@@ -28,57 +34,96 @@ def compare_feeds(
 
     Each feed is a published table or any folder of Parquet files with the feed's columns. An answer
     is added, removed or changed, and there are no rows exactly if the feeds are equal as bags.
-    Whole surveys are compared first, and only those that differ answer by answer.
+    Whole surveys are compared first, and only those that differ answer by answer. If those are few,
+    their rows are set aside, so that each feed is read only twice.
     """
-    feeds = [
-        _open_feed(spark, path).withColumn("is_total", F.col("age_segment").eqNullSafe(ALL_AGES))
-        for path in (old, new)
-    ]
-    with temporary_tables(spark, "parity") as keep:
-        hashes = _signed_hashes(*feeds)
-        surveys = keep(_unbalanced(hashes, ["survey_id"]).select("survey_id"))
-        differing = keep(_differing_answers(hashes, broadcast_if_small(surveys)))
+    tables = [_open_feed(spark, path, side) for path, side in zip((old, new), _SIDES, strict=True)]
+    with temporary_tables(_with_task_per_file(spark), "parity") as keep:
+        hashes = [_signed_hashes(rows) for rows in tables]
+        surveys, share = _differing_surveys(hashes, keep)
+        if share <= _SET_ASIDE_SHARE and estimated_bytes(surveys) <= BROADCAST_LIMIT_BYTES:
+            tables = [keep(_rows_of_surveys(tables, surveys))]
+            suspects = [_signed_hashes(rows) for rows in tables]
+        else:
+            # Spark would move a semi join below the hashing, where a large one shuffles whole rows.
+            suspects = [join_null_safe(side, surveys, ["survey_id"]) for side in hashes]
+        differing = keep(_differing_answers(suspects))
         # Stored apart, these are judged by their own size, however many were added or removed.
         changed = keep(differing.where("difference = 'changed'").select(*_ANSWER))
-        changed = broadcast_if_small(changed)
-        sides = (join_null_safe(feed, changed, _ANSWER, "left_semi") for feed in feeds)
-        columns = _changed_columns(copies_on_each_side(*sides, _SIDES))
+        columns = _changed_columns(_copies(tables, broadcast_if_small(changed)))
         result = join_null_safe(differing, columns, _ANSWER, "left")
         return publish(result, output_folder(spark, output) / DIFFERENCES)
 
 
-def _open_feed(spark: SparkSession, path: str) -> DataFrame:
+def _with_task_per_file(spark: SparkSession) -> SparkSession:
+    """A session in which no task gets more of the rows set aside than one found in the feeds."""
+    whole_task = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    settings = {"spark.sql.files.openCostInBytes": whole_task}
+    return with_settings(spark.range(0), settings).sparkSession
+
+
+def _open_feed(spark: SparkSession, path: str, side: str) -> DataFrame:
+    """A feed's rows, each of which counts 1 on its own side and 0 on the other."""
     table = PublishedTable(Location(spark, str(path)))
     feed = table.read() if table.exists() else spark.read.parquet(str(path))
     if faults := layout_faults(feed, FEED_LAYOUT):
         raise LayoutError(f"{path} is not a feed: {'; '.join(faults)}")
-    return feed.select(*FEED_COLUMNS)
+    is_total = F.col("age_segment").eqNullSafe(ALL_AGES).alias("is_total")
+    counts = [F.lit(int(name == side)).alias(name) for name in _SIDES]
+    return feed.select(*FEED_COLUMNS, is_total, *counts)
 
 
-def _signed_hashes(old: DataFrame, new: DataFrame) -> list[DataFrame]:
-    """Each feed with a hash in place of each row, negative in the old one, so equal rows cancel."""
+def _signed_hashes(rows: DataFrame) -> DataFrame:
+    """A hash in place of each row, negative for the old feed, so that equal rows cancel."""
     hashed = row_hash(*FEED_COLUMNS).cast("decimal(20,0)")
-    sides = (
-        old.select(*_ANSWER, F.lit(1), F.lit(0), -hashed),
-        new.select(*_ANSWER, F.lit(0), F.lit(1), hashed),
-    )
-    return [side.toDF(*_ANSWER, *_SIDES, "balance") for side in sides]
+    balance = F.when(F.col("old_rows") == 1, -hashed).otherwise(hashed)
+    return rows.select(*_ANSWER, *_SIDES, balance.alias("balance"))
 
 
-def _unbalanced(hashes: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """The groups whose rows differ between the feeds, with their number on each side."""
+def _unbalanced(
+    hashes: Sequence[DataFrame], keys: Sequence[str], observed: Observation | None = None
+) -> DataFrame:
+    """The groups whose rows differ between the feeds, with their number on each side.
+
+    Args:
+        observed: Is told the ``share`` of all rows that these groups hold, or null for no groups.
+    """
     before, after = map(F.col, _SIDES)
-    totals = DataFrame.union(*hashes).groupBy(*keys).agg(*sums(*_SIDES, "balance"))
-    return totals.where((before != after) | (F.col("balance") != 0))
+    differs = (before != after) | (F.col("balance") != 0)
+    totals = reduce(DataFrame.union, hashes).groupBy(*keys).agg(*sums(*_SIDES, "balance"))
+    if observed:
+        share = F.sum(F.when(differs, before + after)) / F.sum(before + after)
+        totals = totals.observe(observed, share.alias("share"))
+    return totals.where(differs)
 
 
-def _differing_answers(hashes: Sequence[DataFrame], surveys: DataFrame) -> DataFrame:
-    """The answers of some distinct surveys whose rows differ."""
-    # Spark would move a semi join below the hashing, and a large one would shuffle whole rows.
-    suspects = [join_null_safe(side, surveys, ["survey_id"]) for side in hashes]
+def _differing_surveys(
+    hashes: Sequence[DataFrame], keep: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, float]:
+    """The stored ids of the surveys whose rows differ, and the share of all rows that they hold."""
+    observed = Observation()
+    surveys = keep(_unbalanced(hashes, ["survey_id"], observed).select("survey_id"))
+    return broadcast_if_small(surveys), observed.get["share"] or 0.0
+
+
+def _rows_of_surveys(feeds: Sequence[DataFrame], surveys: DataFrame) -> DataFrame:
+    """Both feeds' whole rows for a few surveys."""
+    return join_null_safe(DataFrame.union(*feeds), surveys, ["survey_id"], "left_semi")
+
+
+def _differing_answers(hashes: Sequence[DataFrame]) -> DataFrame:
+    """The answers whose rows differ."""
     before, after = map(F.col, _SIDES)
     kind = F.when(before == 0, "added").when(after == 0, "removed").otherwise("changed")
-    return _unbalanced(suspects, _ANSWER).select(*_ANSWER, kind.alias("difference"), *_SIDES)
+    return _unbalanced(hashes, _ANSWER).select(*_ANSWER, kind.alias("difference"), *_SIDES)
+
+
+def _copies(tables: Sequence[DataFrame], answers: DataFrame) -> DataFrame:
+    """The distinct rows of some answers, with how often each feed has them."""
+    rows = reduce(DataFrame.union, tables)
+    sides = (rows.where(F.col(side) == 1).drop(*_SIDES) for side in _SIDES)
+    old, new = (join_null_safe(side, answers, _ANSWER, "left_semi") for side in sides)
+    return copies_on_each_side(old, new, _SIDES)
 
 
 def _changed_columns(copies: DataFrame) -> DataFrame:

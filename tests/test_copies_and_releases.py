@@ -4,6 +4,7 @@ import hmac
 import json
 from collections import Counter
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -19,11 +20,11 @@ from pulsecard.jobs.feed_parity import compare_feeds
 from pulsecard.jobs.onboarding import onboard_warehouse
 from pulsecard.jobs.research_release import REPORT, keyed_token, release_for_research
 from pulsecard.jobs.snapshot_sync import CHANGES, sync_responses
-from pulsecard.plans.dashboard.feed import dashboard_feed_staging
+from pulsecard.plans.dashboard.feed import FEED_LAYOUT, dashboard_feed_staging
 from pulsecard.sources.files import Location
 from pulsecard.sources.mapping import SourceTable
 from pulsecard.sources.release import RowCountMismatch
-from pulsecard.sources.schemas import LayoutError
+from pulsecard.sources.schemas import LayoutError, conform
 from tests import tables
 from tests.comparing import assert_matches_sql, assert_same_rows, connect, rows_of
 from tests.tables import answer, write_tables
@@ -212,6 +213,70 @@ def test_parity_groups_only_the_answers_of_surveys_that_differ(
     assert sum(row.old_rows for row in differences) == removed
 
 
+def write_feeds(spark, folder, **feeds):
+    """Feeds of the given surveys and values, whose other columns are null."""
+    for name, rows in feeds.items():
+        feed = conform(spark.createDataFrame(rows, "survey_id bigint, value string"), FEED_LAYOUT)
+        feed.write.parquet(f"{folder}/{name}")
+    return {name: folder / name for name in feeds}
+
+
+def test_parity_reads_similar_feeds_only_twice(spark, tmp_path, rows_read):
+    same = [(survey, "5") for survey in range(1, 1000)]
+    feeds = write_feeds(spark, tmp_path, old=[*same, (0, "1")], new=[*same, (0, "2")])
+    assert rows_read(lambda: compare_feeds(spark, **feeds)) // 2000 == 2
+
+
+def test_parity_groups_rows_set_aside_in_a_task_for_each_file(
+    spark, tmp_path, monkeypatch, settings
+):
+    old = [(survey, "5") for survey in range(1000)]
+    new = [(survey, "5" if survey % 50 else "4") for survey in range(1000)]
+    feeds = write_feeds(spark, tmp_path, old=old, new=new)
+    settings({"spark.sql.files.minPartitionNum": "1"})
+    tasks, differing_answers = [], feed_parity._differing_answers
+
+    def recorded(hashes):
+        tasks.extend((it.rdd.getNumPartitions(), len(it.inputFiles())) for it in hashes)
+        return differing_answers(hashes)
+
+    monkeypatch.setattr(feed_parity, "_differing_answers", recorded)
+    assert compare_feeds(spark, **feeds).count() == 20
+    assert tasks == [(2, 2)]
+
+
+@pytest.mark.parametrize("equal_surveys", [0, 200])
+def test_parity_of_null_and_repeated_rows_with_and_without_a_copy(
+    spark, tmp_path, monkeypatch, equal_surveys
+):
+    same = [(100 + survey, "5") for survey in range(equal_surveys)]
+    old = [(None, None), (1, "4"), (1, "4"), (1, "5"), (2, None), (2, None)]
+    new = [(None, ""), (1, "4"), (1, "5"), (1, "5"), (3, None)]
+    feeds = write_feeds(spark, tmp_path, old=same + old, new=same + new)
+    set_aside = Mock(wraps=feed_parity._rows_of_surveys)
+    monkeypatch.setattr(feed_parity, "_rows_of_surveys", set_aside)
+    assert_same_rows(
+        [(row[0], *row[5:]) for row in rows_of(compare_feeds(spark, **feeds))],
+        [
+            (None, "changed", 1, 1, "value"),
+            (1, "changed", 3, 3, ""),
+            (2, "removed", 2, 0, None),
+            (3, "added", 0, 1, None),
+        ],
+    )
+    assert set_aside.called == bool(equal_surveys)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "5"), (None, None)]])
+def test_parity_of_empty_or_equal_feeds_has_no_rows(spark, tmp_path, rows):
+    assert compare_feeds(spark, **write_feeds(spark, tmp_path, old=rows, new=rows)).isEmpty()
+
+
+def test_parity_of_published_feeds_without_files_has_no_rows(spark, tmp_path):
+    stored(spark, tmp_path, "feed").commit({}, FEED_LAYOUT)
+    assert compare_feeds(spark, old=tmp_path / "feed", new=tmp_path / "feed").isEmpty()
+
+
 # These keys are made up for the test.
 @pytest.mark.parametrize("secret", ["", "clé", "k" * 64, "k" * 65])
 def test_tokens_are_standard_keyed_hashes(spark, secret):
