response_file_ingest: convert each field of an extract once

Symptom: Loading an extract converted every number and date twice, to judge the record and again to store it, from a cached batch of text that was also counted for nothing.
Evidence: On 7.06 million responses the query took 1954 CPU s/GB in 6 scans and 8 stages, and read a 255 MB cache three times.
Fix: A batch is converted once and cached in its types by the first write. Only rejected records keep their text.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1790 -> 1358 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 16.30 -> 10.61 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8640 -> 7195 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 94.43 -> 63.48 GB, longest task 20 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1554 -> 1535 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 16.29 -> 10.61 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -44,22 +44,43 @@ def ingest_response_files(
     accepted, rejected = table_by_month(folder / ACCEPTED), PublishedTable(folder / REJECTED)
 
     def load(delivery: Delivery) -> None:
-        is_good = F.col("reason").isNull()
-        typed = [_typed(name).alias(name) for name in RESPONSES]
-        rejected.append(delivery.rows.where(~is_good), delivery.name)
-        accepted.append(delivery.rows.where(is_good).select(typed), delivery.name)
+        rows, is_good = _parsed(delivery.rows).persist(), F.col("rejection").isNull()
+        try:
+            rejected.append(rows.where(~is_good).select("rejection.*"), delivery.name)
+            accepted.append(rows.where(is_good).drop("rejection"), delivery.name)
+        finally:
+            rows.unpersist()
 
     records = (
         spark.readStream.schema(ddl(_TEXT_RECORD))
         .options(**delimited.read_options(single_line=single_line, crlf=crlf))
         .option("columnNameOfCorruptRecord", "malformed_record")
         .csv(str(files))
-        .select("*", F.col("_metadata.file_path").alias("file"), _reason().alias("reason"))
+        .select("*", F.col("_metadata.file_path").alias("file"))
     )
-    consume(records, accepted, load, cache=True)
+    consume(records, accepted, load)
     return accepted.read()
 
 
+def _parsed(records: DataFrame) -> DataFrame:
+    """Convert each field once, up to a record's first fault.
+
+    Only a bad record keeps its text and its file, which stand with the reason in ``rejection``.
+    """
+    is_good = F.col("reason").isNull()
+    malformed = F.when(F.col("malformed_record").isNotNull(), "wrong number of fields")
+    rows = records.withColumn("reason", malformed)
+    for name in RESPONSES:
+        rows = rows.withColumn(f"typed_{name}", F.when(is_good, _typed(name)))
+        is_unreadable = F.col(name).isNotNull() & F.col(f"typed_{name}").isNull()
+        rows = rows.withColumn("reason", _reason(is_unreadable, f"unreadable {name}"))
+    for name in _REQUIRED:
+        rows = rows.withColumn("reason", _reason(F.col(name).isNull(), f"missing {name}"))
+    typed = [F.col(f"typed_{name}").alias(name) for name in RESPONSES]
+    rejection = F.when(~is_good, F.struct(*records.columns, "reason"))
+    return rows.select(*typed, rejection.alias("rejection"))
+
+
 def _typed(name: str) -> Column:
     """A text field in its declared type; null if it is null or cannot be read."""
     if RESPONSES[name] == "date":
@@ -67,13 +88,6 @@ def _typed(name: str) -> Column:
     return F.col(name).try_cast(RESPONSES[name])
 
 
-def _reason() -> Column:
-    """The first thing wrong with a record, or null."""
-    unreadable = [
-        F.when(F.col(name).isNotNull() & _typed(name).isNull(), f"unreadable {name}")
-        for name, kind in RESPONSES.items()
-        if kind != "string"
-    ]
-    missing = [F.when(F.col(name).isNull(), f"missing {name}") for name in _REQUIRED]
-    malformed = F.when(F.col("malformed_record").isNotNull(), "wrong number of fields")
-    return F.coalesce(malformed, *unreadable, *missing)
+def _reason(has_fault: Column, fault: str) -> Column:
+    """The first thing wrong with a record after one more check, or null."""
+    return F.coalesce("reason", F.when(has_fault, fault))

@@ -16,7 +16,7 @@ from pulsecard.sources.jdbc import Database
 from pulsecard.sources.mapping import SourceTable
 from pulsecard.sources.release import Release, RowCountMismatch
 from pulsecard.sources.schemas import INPUTS, RESPONSES
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
 
 HEADER = ",".join(RESPONSES)
 
@@ -73,6 +73,61 @@ def test_ingest_types_good_records_and_explains_bad_ones(spark, tmp_path, stoppe
     assert ingest_response_files(spark, files=files, output=output).count() == 4
 
 
+def test_ingest_converts_each_field_once_and_releases_the_batch(
+    spark, tmp_path, monkeypatch, settings
+):
+    settings({"spark.sql.debug.maxToStringFields": "100"})
+    (tmp_path / "first.csv").write_text(EXTRACT)
+    plans, append = [], PublishedTable.append
+
+    def recorded(table, rows, change):
+        plans.append(plan_of(rows).split("== Initial Plan ==")[0])
+        append(table, rows, change)
+
+    monkeypatch.setattr(PublishedTable, "append", recorded)
+    spark.catalog.clearCache()
+    ingest_response_files(spark, files=tmp_path)
+    assert [plan.count("gettimestamp(received_date") for plan in plans] == [1, 1]
+    assert all(plan.index("InMemoryRelation") < plan.index("gettimestamp") for plan in plans)
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_ingest_keeps_repeats_and_the_whole_text_of_bad_records(spark, tmp_path):
+    files, output = tmp_path / "files", tmp_path / "out"
+    files.mkdir()
+    assert ingest_response_files(spark, files=files, output=output).isEmpty()
+    # Made up for the test; all but the first are damaged on purpose.
+    lines = ["1,,,,,,,,,,2019-07-02 01:30:00", '02,x,,,"",0/0/0,7/1/2019, 5,,,', ",,,,,,,,,,", "4"]
+    (files / "odd.csv").write_text("\n".join([HEADER, *lines, *lines, ""]))
+    loaded = ingest_response_files(spark, files=files, output=output)
+    assert loaded.dtypes == list(RESPONSES.items())
+    assert rows_of(loaded) == 2 * [(1, *[None] * 9, datetime(2019, 7, 2, 1, 30))]
+
+    rejected = stored(spark, output, REJECTED).read()
+    assert rejected.columns == [*RESPONSES, "malformed_record", "file", "reason"]
+    assert all(file.endswith("/files/odd.csv") for (file,) in rows_of(rejected.select("file")))
+    texts = ("02", "x", None, None, "", "0/0/0", "7/1/2019", " 5")
+    expected = [
+        (*texts, *[None] * 4, "unreadable question_id"),
+        (*[None] * 12, "missing survey_id"),
+        ("4", *[None] * 10, "4", "wrong number of fields"),
+    ]
+    assert_same_rows(rows_of(rejected.drop("file")), 2 * expected)
+
+
+def test_ingest_reports_an_earlier_fault_beside_a_date_out_of_range(spark, tmp_path):
+    files, output = tmp_path / "files", tmp_path / "out"
+    files.mkdir()
+    # Made up for the test, and damaged on purpose.
+    lines = ["x,,,,,1/1/+999999999,,,,,", "2,,,,,1/1/+999999999", "3,,,,,0/0/0,1/1/+999999999,,,,"]
+    (files / "odd.csv").write_text("\n".join([HEADER, *lines, ""]))
+    assert ingest_response_files(spark, files=files, output=output).isEmpty()
+    assert_same_rows(
+        rows_of(stored(spark, output, REJECTED).read().select("reason")),
+        [("unreadable survey_id",), ("wrong number of fields",), ("unreadable received_date",)],
+    )
+
+
 def test_ingest_reads_windows_line_ends_and_keeps_those_within_a_field(spark, tmp_path):
     (tmp_path / "windows.csv").write_bytes(EXTRACT.replace("\n", "\r\n").encode())
     loaded = ingest_response_files(spark, files=tmp_path, crlf=True)
