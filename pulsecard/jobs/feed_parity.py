@@ -50,8 +50,9 @@ def compare_feeds(
         differing = keep(_differing_answers(suspects))
         # Stored apart, these are judged by their own size, however many were added or removed.
         changed = keep(differing.where("difference = 'changed'").select(*_ANSWER))
-        columns = _changed_columns(_copies(tables, broadcast_if_small(changed)))
-        result = join_null_safe(differing, columns, _ANSWER, "left")
+        explained = _changed_columns(_copies(tables, broadcast_if_small(changed)))
+        one_sided = differing.where("difference != 'changed'")
+        result = one_sided.unionByName(explained, allowMissingColumns=True)
         return publish(result, output_folder(spark, output) / DIFFERENCES)
 
 
@@ -127,15 +128,17 @@ def _copies(tables: Sequence[DataFrame], answers: DataFrame) -> DataFrame:
 
 
 def _changed_columns(copies: DataFrame) -> DataFrame:
-    """For each answer, the columns with a value that only one side has."""
+    """For each changed answer, its row counts and the columns with a value on only one side."""
     cells = F.array(*(F.col(name).cast("string") for name in FEED_COLUMNS))
-    one_sided = (F.sum(_SIDES[0]) == 0) | (F.sum(_SIDES[1]) == 0)
-    places = F.sort_array(F.collect_set(F.when(F.col("one_sided"), F.col("place"))))
+    before, after = map(F.col, _SIDES)
+    places = F.sort_array(F.collect_set(F.when((before == 0) | (after == 0), F.col("place"))))
     names = F.transform(places, lambda place: F.lit(list(FEED_COLUMNS))[place])
+    counts = [F.sum(F.when(F.col("place") == 0, F.col(side))).alias(side) for side in _SIDES]
     return (
         copies.select(*_ANSWER, *_SIDES, F.posexplode(cells).alias("place", "cell"))
         .groupBy(*_ANSWER, "place", "cell")
-        .agg(one_sided.alias("one_sided"))
+        .agg(*sums(*_SIDES))
         .groupBy(*_ANSWER)
-        .agg(F.array_join(names, ",").alias("changed_columns"))
+        .agg(*counts, F.array_join(names, ",").alias("changed_columns"))
+        .select(*_ANSWER, F.lit("changed").alias("difference"), *_SIDES, "changed_columns")
     )

@@ -26,7 +26,7 @@ from pulsecard.sources.mapping import SourceTable
 from pulsecard.sources.release import RowCountMismatch
 from pulsecard.sources.schemas import LayoutError, conform
 from tests import tables
-from tests.comparing import assert_matches_sql, assert_same_rows, connect, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, connect, plan_of, rows_of
 from tests.tables import answer, write_tables
 
 ITEMS = {"question_id": "Item No.", "var_name": "Item Name"}
@@ -245,6 +245,13 @@ def test_parity_groups_rows_set_aside_in_a_task_for_each_file(
     assert tasks == [(2, 2)]
 
 
+def test_parity_sorts_no_answers_to_put_its_result_together(spark, tmp_path, monkeypatch, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    feeds = write_feeds(spark, tmp_path, old=[(1, "4"), (2, "4")], new=[(2, "5"), (3, "5")])
+    monkeypatch.setattr(feed_parity, "publish", lambda result, folder: plan_of(result))
+    assert "SortMergeJoin" not in compare_feeds(spark, **feeds)
+
+
 @pytest.mark.parametrize("equal_surveys", [0, 200])
 def test_parity_of_null_and_repeated_rows_with_and_without_a_copy(
     spark, tmp_path, monkeypatch, equal_surveys
